@@ -6,34 +6,37 @@ key to one before the shuffle, so a key that was sent a billion times is no burd
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, key: str, stamp: str) -> DataFrame:
-    """For each non-null key, the row with the greatest stamp.
+def latest_per_key(rows: DataFrame, key: str, stamp: str, within: Sequence[str] = ()) -> DataFrame:
+    """For each non-null key, the row with the greatest stamp, overall or ``within`` some columns.
 
     Ties go to the row with the greatest other columns, from left to right, nulls being least.
     """
-    return _greatest_per_key(rows, key, [f"`{stamp}`", *_other_columns(rows, key, stamp)])
+    group = [key, *within]
+    return _greatest(rows, group, [f"`{stamp}`", *_other_columns(rows, *group, stamp)])
 
 
 def earliest_per_key(rows: DataFrame, key: str, stamp: str) -> DataFrame:
     """For each non-null key, the row with the least stamp; ties as in ``latest_per_key``."""
     ranking = [f"-unix_micros(`{stamp}`)", *_other_columns(rows, key, stamp), f"`{stamp}`"]
-    return _greatest_per_key(rows, key, ranking)
+    return _greatest(rows, [key], ranking)
 
 
 def _other_columns(rows: DataFrame, *excluded: str) -> list[str]:
     return [f"`{column}`" for column in rows.columns if column not in excluded]
 
 
-def _greatest_per_key(rows: DataFrame, key: str, ranking: list[str]) -> DataFrame:
+def _greatest(rows: DataFrame, group: list[str], ranking: list[str]) -> DataFrame:
     winners = (
-        rows.where(f"`{key}` IS NOT NULL")
-        .groupBy(key)
+        rows.where(f"`{group[0]}` IS NOT NULL")
+        .groupBy(*group)
         .agg(F.expr(f"max(struct({', '.join(ranking)})) AS _winner"))
     )
     return winners.selectExpr(
-        *(f"`{column}`" if column == key else f"_winner.`{column}`" for column in rows.columns)
+        *(f"`{column}`" if column in group else f"_winner.`{column}`" for column in rows.columns)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import count_where, ratio, sum_where
@@ -53,6 +53,29 @@ def on_time_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse and day with a change, the orders placed, first shipped and left waiting.
+
+    Cancelled and undated orders are left out. One that shipped before its own date is taken to
+    have shipped on it. The running sum goes over one row per day, however many orders there are.
+    """
+    orders = (
+        open_tables(spark, data_dir)
+        .read("gold_fact_orders", "warehouse_id", "order_date", "first_ship_date", "status")
+        .where("status IS DISTINCT FROM 'CANCELLED'")
+        .dropna(subset=["warehouse_id", "order_date"])
+    )
+    left_on = "if(first_ship_date < order_date, order_date, first_ship_date)"
+    so_far = Window.partitionBy("warehouse_id").orderBy("day")
+    return (
+        orders.selectExpr("warehouse_id", f"stack(2, order_date, 1, {left_on}, -1) AS (day, step)")
+        .where("day IS NOT NULL")
+        .groupBy("warehouse_id", "day")
+        .agg(count_where("step > 0").alias("placed"), count_where("step < 0").alias("shipped"))
+        .withColumn("waiting", F.sum(F.expr("placed - shipped")).over(so_far))
+    )
+
+
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers month by month on punctuality, transit time and cost per pound.
 

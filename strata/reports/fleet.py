@@ -31,12 +31,9 @@ def latest_windows(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFr
 
 
 def alert_summary(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    span: timedelta = timedelta(hours=24),
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours_back: int = 24
 ) -> DataFrame:
-    """Alerts and battery levels per warehouse, zone and hour since ``span`` before ``as_of``.
+    """Alerts and battery levels per warehouse, zone and hour since ``hours_back`` before ``as_of``.
 
     Every device weighs the same in ``avg_battery``, however often it reports.
     """
@@ -45,7 +42,7 @@ def alert_summary(
     # Whole hundredths add up exactly, so a mean that lies halfway always rounds the same way.
     mean_hundredths = F.expr("avg(rint(avg_battery_pct * 100))")
     return (
-        hours.where(F.col("window_start") >= instant(as_of - span))
+        hours.where(F.col("window_start") >= instant(as_of - timedelta(hours=hours_back)))
         .groupBy("warehouse_id", "zone", "window_start", "event_hour")
         .agg(
             alerts.alias("total_alerts"),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions import count_where, month_label, ratio, sum_or_zero
+from strata.functions import count_where, days_before, month_label, ratio, sum_or_zero, tidy_label
 from strata.operators.joins import lookup
 from strata.plans.catalog import DEFAULT_AS_OF, open_tables
 from strata.plans.gold import LOW_STOCK, OUT_OF_STOCK
@@ -65,6 +65,39 @@ def replenishment_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(short, terms, "sku").withColumn("suggested_qty", whole_lots).drop("reorder_qty")
 
 
+def stock_days_of_cover(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 90
+) -> DataFrame:
+    """How long each warehouse's stock of a product lasts at the rate at which it has been picked.
+
+    The rate is that of the ``days_back`` whole days before ``as_of``. Stock without a pick in that
+    time has no ``days_of_cover``: it is dead stock, last moved on ``last_picked_on``, if ever.
+    """
+    tables = open_tables(spark, data_dir, as_of)
+    stock = (
+        tables.read("silver_inventory", "sku", "warehouse_id", "qty_on_hand", "inventory_value")
+        .where("warehouse_id IS NOT NULL")
+        .groupBy("sku", "warehouse_id")
+        .agg(*(sum_or_zero(held).alias(held) for held in ("qty_on_hand", "inventory_value")))
+        .where("qty_on_hand > 0")
+    )
+    age = days_before(as_of, "txn_date")
+    picks = (
+        tables.read("silver_inventory_transactions")
+        .where((tidy_label("txn_type") == "PICK") & (F.col("qty_change") < 0) & (age > 0))
+        .groupBy("sku", "warehouse_id")
+        .agg(
+            (-F.sum(F.when(age <= days_back, F.col("qty_change")))).alias("units_picked"),
+            F.max("txn_date").alias("last_picked_on"),
+        )
+    )
+    return (
+        stock.join(picks, ["sku", "warehouse_id"], "left")
+        .fillna(0, "units_picked")
+        .withColumn("days_of_cover", ratio(f"qty_on_hand * {days_back}", "units_picked"))
+    )
+
+
 def month_end_balances(
     spark: SparkSession, data_dir: str, first_month: str = "2024-01", last_month: str = "2025-12"
 ) -> DataFrame:
