@@ -6,7 +6,7 @@ built-in functions, so no row ever passes through Python.
 
 from strata.functions.calendar import date_key, days_before, instant, month_label
 from strata.functions.labels import grouped_label, tidy_label, tier, verdict
-from strata.functions.measures import count_where, ratio, sum_or_zero, sum_where
+from strata.functions.measures import count_where, ratio, rounded_mean, sum_or_zero, sum_where
 from strata.functions.parsing import (
     parse_boolean,
     parse_date,
@@ -28,6 +28,7 @@ __all__ = [
     "parse_integer",
     "parse_timestamp",
     "ratio",
+    "rounded_mean",
     "sum_or_zero",
     "sum_where",
     "tidy_label",

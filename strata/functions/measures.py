@@ -12,6 +12,15 @@ def ratio(numerator: str, denominator: str, otherwise: float | None = None) -> C
     return F.expr(f"if(({denominator}) > 0, ({numerator}) / ({denominator}), {fallback})")
 
 
+def rounded_mean(total: str, count: str, digits: int) -> Column:
+    """``total / count`` rounded half away from zero; null for a count of 0.
+
+    The last bits of a sum of doubles depend on the order of its terms. They are rounded off first,
+    so that a mean which lies halfway comes out the same however its rows were split.
+    """
+    return F.expr(f"round(round(try_divide({total}, {count}), 10), {digits})")
+
+
 def count_where(condition: str) -> Column:
     """Aggregate: the number of rows for which ``condition`` is true."""
     return F.expr(f"count_if({condition})")

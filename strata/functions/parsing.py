@@ -1,7 +1,8 @@
 """Turn exported text into typed values. What cannot be read becomes null and never fails a job.
 
-A bare cast is too forgiving for this: it reads ``2025`` as a date and ``NaN`` or ``5d`` as numbers.
-So the shape of the text is checked first, and the cast only sees what passed.
+A bare cast is too forgiving for this: it reads ``45678`` as a date, ``08:30`` as a time of today
+and ``NaN`` or ``5d`` as numbers. So the shape of the text is checked before it is cast. A regular
+expression costs several times as much as the cast, so the usual spellings get by without one.
 """
 
 from __future__ import annotations
@@ -10,36 +11,46 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The spellings that the exports use.
-MOMENT = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)?"
 DECIMAL = r"[+-]?\d+(?:\.\d*)?"
 BARE_FRACTION = r"[+-]?\.\d+"
-EXPONENT = r"[eE][+-]?\d+"
-TRUE_WORDS = r"(?i)true|t|yes|y|1"
-FALSE_WORDS = r"(?i)false|f|no|n|0"
+EXPONENT = r"[eE][+-]?\d{1,2}"
+TRUE_WORDS = ("true", "t", "yes", "y", "1")
+FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 
 def _spelled(text: str, pattern: str) -> str:
     """SQL that says whether ``text``, outer spaces aside, matches ``pattern`` from end to end."""
-    return rf"({text}) RLIKE r'^ *(?:{pattern}) *\z'"
+    return rf"{text} RLIKE r'^ *(?:{pattern}) *\z'"
 
 
-def _cast_if_spelled(text: str, pattern: str, sql_type: str) -> Column:
-    return F.expr(f"if({_spelled(text, pattern)}, try_cast({text} AS {sql_type}), NULL)")
+def _has_digits_at_both_ends(text: str) -> str:
+    return f"{text} >= '0' AND {text} < ':' AND right({text}, 1) BETWEEN '0' AND '9'"
 
 
-def parse_date(text: str) -> Column:
-    """The day of ``yyyy-MM-dd`` text, which may be followed by a time."""
-    return _cast_if_spelled(text, MOMENT, "date")
+def _if_dated(text: str, value: str) -> Column:
+    """``value`` if ``text`` is long enough for a day and begins with a four-digit year."""
+    day = f"trim({text})"
+    is_dated = f"octet_length({day}) >= 10 AND instr({day}, '-') = 5 AND {day} NOT LIKE '0000%'"
+    return F.expr(f"if({is_dated}, {value}, NULL)")
 
 
 def parse_timestamp(text: str) -> Column:
     """The time in ``yyyy-MM-dd HH:mm:ss`` text, with ``T`` or a space and perhaps a fraction."""
-    return _cast_if_spelled(text, MOMENT, "timestamp")
+    return _if_dated(text, f"try_cast({text} AS timestamp)")
+
+
+def parse_date(text: str) -> Column:
+    """The day of ``yyyy-MM-dd`` text, which may be followed by a readable time."""
+    # The cheaper cast to a date would ignore whatever follows the day.
+    with_time = f"date(try_cast({text} AS timestamp))"
+    return _if_dated(text, f"if(octet_length({text}) = 10, try_cast({text} AS date), {with_time})")
 
 
 def parse_double(text: str) -> Column:
     """A decimal number. An exponent is allowed, because JVM exporters write 10000000 as 1.0E7."""
-    return _cast_if_spelled(text, f"(?:{DECIMAL}|{BARE_FRACTION})(?:{EXPONENT})?", "double")
+    is_plain = f"{_has_digits_at_both_ends(text)} AND {text} NOT LIKE ALL ('0x%', '0X%', '%e%', '%E%')"
+    is_number = _spelled(text, f"(?:{DECIMAL}|{BARE_FRACTION})(?:{EXPONENT})?")
+    return F.expr(f"if({is_plain} OR {is_number}, try_cast({text} AS double), NULL)")
 
 
 def parse_integer(text: str, sql_type: str = "int") -> Column:
@@ -47,16 +58,20 @@ def parse_integer(text: str, sql_type: str = "int") -> Column:
 
     The fraction is cut from the text: a detour through a double would alter 64-bit ids.
     """
-    whole_part = f"try_cast(substring_index({text}, '.', 1) AS {sql_type})"
     return F.expr(
-        f"CASE WHEN {_spelled(text, DECIMAL)} THEN {whole_part}"
-        f" WHEN {_spelled(text, BARE_FRACTION)} THEN 0 END"
+        f"""CASE
+            WHEN {_has_digits_at_both_ends(text)} AND NOT contains({text}, '.')
+                THEN try_cast({text} AS {sql_type})
+            WHEN {_spelled(text, DECIMAL)}
+                THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
+            WHEN {_spelled(text, BARE_FRACTION)} THEN 0
+        END"""
     )
 
 
 def parse_boolean(text: str) -> Column:
     """True for true/t/yes/y/1 and false for false/f/no/n/0, in any case."""
+    word = f"lower(trim({text}))"
     return F.expr(
-        f"CASE WHEN {_spelled(text, TRUE_WORDS)} THEN true"
-        f" WHEN {_spelled(text, FALSE_WORDS)} THEN false END"
+        f"CASE WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END"
     )

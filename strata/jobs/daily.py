@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.layers import Load
+from strata.jobs.load import Load
 from strata.operators.unions import union_all
 from strata.plans.catalog import GOLD_TABLES, SILVER_TABLES, DerivedTables
 from strata.quality.audits import audit_bronze, audit_gold, audit_silver
@@ -47,7 +47,7 @@ def run_daily(
     """
     lake = Lakehouse(spark, lake_dir)
     lake.create_layers()
-    sources = DerivedTables(open_raw(spark, raw_dir).records)
+    sources = DerivedTables(spark, open_raw(spark, raw_dir).records)
     load = Load(lake, sources, as_of or datetime.now(timezone.utc), run_id)
 
     reports = []

@@ -1,37 +1,63 @@
-"""Incremental loads: bring one stored table up to date from the records that have just arrived.
+"""Incremental loads: bring stored tables up to date from the records that have just arrived.
 
-Each job publishes its table once, at the end, so it can be interrupted and repeated freely.
+Each load publishes its table once, at the end, so it can be interrupted and repeated freely. They
+rely on exports arriving whole and in order, so that a record's ``_ingested_at`` lies after that of
+every record delivered before it. The daily full load relies on nothing of the kind.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_date, parse_timestamp
 from strata.operators.joins import having_key
-from strata.operators.merge import append_newer, upsert
+from strata.operators.merge import append_newer, fold_into, newer_than, upsert
 from strata.operators.unions import union_all
 from strata.plans import silver, telemetry
 from strata.plans.bronze import keyed
-from strata.plans.catalog import DerivedTables, Tables, build
-from strata.session import checkpointed
+from strata.plans.catalog import DerivedTables, Tables
+from strata.session import checkpointed, map_concurrently
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.table import stamped
+from strata.sources.raw import open_raw
+from strata.sources.schemas import INGESTED_AT, SOURCES, STATE
 
 TRANSACTION_LOG = "silver_transaction_log"
+ORDER_FACT_SOURCES = {"raw_orders", "raw_order_lines", "raw_shipments", "raw_products"}
 
-# A refresh rewrites whole partitions, so these are the units in which each table changes.
-PARTITION_COLUMNS = {
-    "silver_orders": "order_month",
-    "gold_fact_orders": "order_month",
-    "gold_kpi_iot_summary": "event_date",
-}
 
+def run_increment(spark: SparkSession, batch_dir: str, lake_dir: str) -> list[str]:
+    """Between two daily loads, apply a folder of newly exported records of any of the sources.
 
-def initial_load(lake: Lakehouse, name: str, inputs: Tables) -> None:
-    """Build a table in full, partitioned so that later refreshes rewrite only what they touch."""
-    lake.table(name).overwrite(stamped(build(name, inputs)), PARTITION_COLUMNS[name])
+    The records are appended to bronze. Then the orders, the order fact, the log of stock movements
+    and the daily telemetry mart are brought up to date; the other tables wait for the daily load.
+    Returns the names of the tables that were written.
+    """
+    lake, batch = Lakehouse.open(spark, lake_dir), open_raw(spark, batch_dir)
+    delivered = [name for name in SOURCES if batch.has(name)]
+    arrivals = DerivedTables(
+        spark, lambda name: batch.records(name) if name in delivered else lake.read(name).limit(0)
+    )
+
+    def append_to_bronze(name: str) -> None:
+        append_newer(lake.table(name), arrivals.read(name), INGESTED_AT)
+
+    map_concurrently(spark, append_to_bronze, delivered)
+    written = list(delivered)
+    if "raw_orders" in delivered:
+        merge_orders(lake, arrivals.read("raw_orders"))
+        written.append("silver_orders")
+    if ORDER_FACT_SOURCES.intersection(delivered):
+        refresh_fact_orders(lake, lake, arrivals)
+        written.append("gold_fact_orders")
+    if "raw_inventory_transactions" in delivered:
+        load_no = max(1, lake.table(TRANSACTION_LOG).version().number)
+        append_transactions(lake, lake.read("raw_inventory_transactions"), load_no)
+        written.append(TRANSACTION_LOG)
+    if "raw_iot_events" in delivered:
+        refresh_telemetry_summary(lake, arrivals.read("raw_iot_events"))
+        written.append("gold_kpi_iot_summary")
+    return written
 
 
 def logged_transactions(raw_transactions: DataFrame, load_no: int) -> DataFrame:
@@ -98,31 +124,32 @@ def refresh_fact_orders(lake: Lakehouse, bronze: Tables, arrivals: Tables) -> Da
         "raw_orders": having_key(bronze.read("raw_orders"), affected),
         "raw_order_lines": all_versions("raw_order_lines", "line_id"),
         "raw_shipments": all_versions("raw_shipments", "shipment_id"),
+        "raw_products": bronze.read("raw_products"),
+        "raw_carriers": bronze.read("raw_carriers"),
     }
-    inputs = DerivedTables(lambda name: relevant[name] if name in relevant else bronze.read(name))
-    changed = upsert(lake.table("gold_fact_orders"), inputs.read("gold_fact_orders"), "order_id")
+    recomputed = DerivedTables(lake.spark, relevant.__getitem__).read("gold_fact_orders")
+    changed = upsert(lake.table("gold_fact_orders"), recomputed, "order_id")
     refreshed = lake.read("gold_fact_orders").join(changed, "order_id", "left")
     return refreshed.withColumn("is_new", F.expr("existed IS FALSE")).drop("existed")
 
 
-def refresh_telemetry_summary(lake: Lakehouse, events: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Recompute the days of ``gold_kpi_iot_summary`` on which the arriving events happened.
+def refresh_telemetry_summary(lake: Lakehouse, arrivals: DataFrame) -> DataFrame:
+    """Add newly exported events to the days of ``gold_kpi_iot_summary`` on which they happened.
 
-    ``events`` holds the arrivals together with all earlier events; rounded averages cannot be
-    topped up, so a day is recomputed from all its events. The unknown day is a day like any other.
-    Returns the mart, with ``refreshed`` set on the rows of the recomputed days.
+    The arrivals are merged with the totals that the mart keeps of the earlier events, so the work
+    follows the size of the batch and not that of the history. The unknown day is a day like any
+    other. Events exported no later than the newest that the mart has counted are taken to be in it.
+
+    Returns the mart, with ``refreshed`` set on the rows of the days that the arrivals touch.
     """
     table = lake.table("gold_kpi_iot_summary")
-    event_date = parse_date("event_timestamp").alias("event_date")
-    days = checkpointed(keyed(arrivals).select(event_date).distinct())
-    numbers = [number for (number,) in days.select(F.unix_date("event_date")).collect()]
-
-    def is_touched(day: Column) -> Column:
-        known = F.unix_date(day).isin([number for number in numbers if number is not None])
-        return F.nvl2(day, known, F.lit(None in numbers))
-
-    recomputed = stamped(telemetry.daily_summary(events.where(is_touched(event_date))))
-    outdated = table.folders_for(days)
-    other_days = table.read(outdated).where(~is_touched(F.col("event_date")))
-    table.swap(outdated, recomputed.unionByName(other_days))
-    return lake.read("gold_kpi_iot_summary").withColumn("refreshed", is_touched(F.col("event_date")))
+    uncounted = newer_than(arrivals, INGESTED_AT, table.read().select(f"{STATE}.last_export"))
+    fold_into(table, telemetry.daily_summary(uncounted), telemetry.merge_days, "event_date")
+
+    days = keyed(arrivals).select(parse_date("event_timestamp").alias("day")).distinct()
+    return (
+        lake.read("gold_kpi_iot_summary")
+        .join(days.withColumn("refreshed", F.lit(True)), F.expr("event_date <=> day"), "left")
+        .fillna(False, "refreshed")
+        .drop("day")
+    )

@@ -1,120 +1,25 @@
-"""Full loads of tables and layers. A table is replaced as a whole or, on failure, not at all."""
+"""The stages of the daily load, each runnable by itself. Each returns the audit of its layer."""
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Iterable
-from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.layout import without_tiny_files, z_ordered
-from strata.plans.catalog import (
-    DEFAULT_AS_OF,
-    GOLD_TABLES,
-    SILVER_TABLES,
-    DerivedTables,
-    Tables,
-    build,
-    needs,
-    open_tables,
-)
+from strata.jobs.load import Load
+from strata.plans.catalog import DEFAULT_AS_OF, GOLD_TABLES, SILVER_TABLES, DerivedTables, needs
 from strata.quality.audits import audit_bronze, audit_gold, audit_silver
 from strata.quality.gate import validate
-from strata.session import cached, map_concurrently
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.raw import open_raw
 from strata.sources.schemas import SOURCES
-from strata.sources.table import stamped
-
-logger = logging.getLogger(__name__)
-
-# The two columns by which reports most often filter each fact and mart.
-CLUSTER_COLUMNS = {
-    "gold_fact_orders": ("order_date", "customer_id"),
-    "gold_fact_inventory": ("sku", "warehouse_id"),
-    "gold_fact_shipments": ("ship_date", "carrier_id"),
-    "gold_fact_labor": ("shift_date", "warehouse_id"),
-    "gold_fact_dock": ("activity_date", "warehouse_id"),
-    "gold_kpi_supplier": ("period_year", "period_month"),
-    "gold_kpi_returns": ("return_date", "reason_code"),
-    "gold_kpi_iot_summary": ("event_date", "warehouse_id"),
-}
-ROWS_PER_CLUSTERED_FILE = 1_000_000
-
-# Clustering looks at its two columns before it writes. For most tables Spark reduces that to a
-# narrow scan of silver; these would have to be aggregated again, so they are cached instead.
-_CACHED_FOR_CLUSTERING = {"gold_kpi_iot_summary"}
-
-
-class Load:
-    """Replaces tables of ``lake``, reading those that it has loaded from there, others from ``inputs``.
-
-    With a ``run_id``, a table that an earlier attempt of the same run finished is not loaded again.
-    """
-
-    def __init__(
-        self,
-        lake: Lakehouse,
-        inputs: Tables,
-        as_of: datetime = DEFAULT_AS_OF,
-        run_id: str | None = None,
-    ) -> None:
-        self.lake = lake
-        self._inputs = inputs
-        self._as_of = as_of
-        self._marks = {"run": run_id} if run_id else {}
-        self._loaded: set[str] = set()
-
-    @classmethod
-    def from_folder(
-        cls, spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
-    ) -> Load:
-        """A load within ``data_dir`` if that is a lakehouse, else from it into a scratch one."""
-        inputs = open_tables(spark, data_dir, as_of)
-        lake = inputs if isinstance(inputs, Lakehouse) else Lakehouse.scratch(spark)
-        return cls(lake, inputs, as_of)
-
-    def read(self, name: str, *columns: str) -> DataFrame:
-        """The named columns of a table as the next step of this load sees it."""
-        return (self.lake if name in self._loaded else self._inputs).read(name, *columns)
-
-    def replace(self, names: Iterable[str], clustered: bool = False) -> None:
-        """Load tables that do not depend on one another, side by side."""
-        names = list(names)
-        map_concurrently(self.lake.spark, lambda name: self._replace_one(name, clustered), names)
-        self._loaded.update(names)
-
-    def ensure(self, names: Iterable[str]) -> None:
-        """Load those of the tables that the lakehouse does not have yet."""
-        self.replace(name for name in names if not self.lake.table(name).exists())
-
-    def _replace_one(self, name: str, clustered: bool) -> None:
-        table = self.lake.table(name)
-        if self._marks and table.version().marks == self._marks:
-            logger.info("%s is already loaded", name)
-            return
-        rows = self._inputs.read(name) if name in SOURCES else build(name, self, self._as_of)
-        if clustered and name in CLUSTER_COLUMNS:
-            with cached(rows) if name in _CACHED_FOR_CLUSTERING else nullcontext():
-                table.overwrite(stamped(_clustered(rows, CLUSTER_COLUMNS[name])), **self._marks)
-        else:
-            table.overwrite(stamped(without_tiny_files(rows)), **self._marks)
-        logger.info("Loaded %s", name)
-
-
-def _clustered(rows: DataFrame, columns: tuple[str, str]) -> DataFrame:
-    count = rows.count()
-    return z_ordered(rows, columns, max(1, math.ceil(count / ROWS_PER_CLUSTERED_FILE)), count)
 
 
 def ingest_bronze(spark: SparkSession, raw_dir: str, lake_dir: str) -> DataFrame:
     """Load the 19 sources into bronze, without their keyless records, and audit the keys."""
     lake = Lakehouse(spark, lake_dir)
     lake.create_layers()
-    Load(lake, DerivedTables(open_raw(spark, raw_dir).records)).replace(SOURCES)
+    Load(lake, DerivedTables(spark, open_raw(spark, raw_dir).records)).replace(SOURCES)
     return audit_bronze(lake)
 
 

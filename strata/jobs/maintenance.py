@@ -6,15 +6,18 @@ Readers keep seeing the old files until the new ones are complete and published.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.layers import CLUSTER_COLUMNS, Load
-from strata.operators.layout import MEBIBYTE, scanned_bytes, z_ordered
+from strata.jobs.load import CLUSTER_COLUMNS, Load
+from strata.operators.layout import MEBIBYTE, packed, scanned_bytes, z_ordered
+from strata.session import map_concurrently
+from strata.sources.lakehouse import Lakehouse
 from strata.sources.schemas import INGESTED_AT
-from strata.sources.table import Table
+from strata.sources.table import Table, partition_of
 
 TARGET_FILE_BYTES = 128 * MEBIBYTE
 
@@ -23,16 +26,26 @@ def _files_needed(rows: DataFrame, file_bytes: int) -> int:
     return max(1, math.ceil(scanned_bytes(rows) / file_bytes))
 
 
+def optimize(lake: Lakehouse, names: Iterable[str], file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Cluster those of the tables that have clustering columns, and compact the others."""
+
+    def rewrite(name: str) -> None:
+        if name in CLUSTER_COLUMNS:
+            cluster(lake.table(name), CLUSTER_COLUMNS[name], file_bytes)
+        else:
+            compact(lake.table(name), file_bytes)
+
+    map_concurrently(lake.spark, rewrite, names)
+
+
 def cluster(
     table: Table, columns: Sequence[str], file_bytes: int = TARGET_FILE_BYTES, min_files: int = 1
 ) -> None:
     """Rewrite a whole table so that a filter on any one of ``columns`` can skip most files."""
     version = table.version()
-    if version.partition_by is not None:
-        raise ValueError(f"{table.path} is already laid out by {version.partition_by}")
     rows = table.read(version.folders)
     files = max(min_files, _files_needed(rows, file_bytes))
-    table.swap(version.folders, z_ordered(rows, columns, files, rows.count()))
+    table.swap(version.folders, z_ordered(rows, columns, files, rows.count(), version.partition_by))
 
 
 def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -43,21 +56,23 @@ def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> None:
     are merged, in which case the result is merged once more.
     """
     previous_count = math.inf
-    while small := _undersized_folders(table, file_bytes):
+    while small := _mergeable_folders(table, file_bytes):
         rows = table.read(small)
         files, count = _files_needed(rows, file_bytes), sum(small.values())
         if not files < count < previous_count:
             return
-        # Coalescing needs no shuffle, but for few files it would leave most cores without work.
-        fills_cluster = files >= table.spark.sparkContext.defaultParallelism
-        table.swap(small, rows.coalesce(files) if fills_cluster else rows.repartition(files))
+        table.swap(small, packed(rows, files, table.version().partition_by))
         previous_count = count
 
 
-def _undersized_folders(table: Table, file_bytes: int) -> dict[str, int]:
-    """The folders with small files, and how many files each has."""
+def _mergeable_folders(table: Table, file_bytes: int) -> dict[str, int]:
+    """The folders with small files that are not alone in their partition, and their file counts."""
     usage = {folder: table.usage(folder) for folder in table.version().folders}
-    return {name: files for name, (files, size) in usage.items() if size < files * file_bytes / 2}
+    small = {name: files for name, (files, size) in usage.items() if size < files * file_bytes / 2}
+    per_partition: Counter[str] = Counter()
+    for name, files in small.items():
+        per_partition[partition_of(name)] += files
+    return {name: files for name, files in small.items() if per_partition[partition_of(name)] > 1}
 
 
 def compact_events(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

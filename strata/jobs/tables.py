@@ -11,16 +11,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.layers import Load
+from strata.jobs.load import Load
 from strata.plans.catalog import DEFAULT_AS_OF
 
 
 def rebuild(
-    spark: SparkSession, data_dir: str, name: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    clustered: bool = False,
 ) -> DataFrame:
     """Replace the named table, stamped with ``_loaded_at``, and read it back without the stamp."""
     load = Load.from_folder(spark, data_dir, as_of)
-    load.replace([name])
+    load.replace([name], clustered)
     return load.read(name)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.catalog import open_tables
@@ -28,20 +28,13 @@ def device_usage_clusters(spark: SparkSession, data_dir: str, clusters: int = 4)
         .groupBy("device_id")
         .agg(*(F.expr(aggregate).alias(trait) for trait, aggregate in TRAITS.items()))
     )
-    if devices.isEmpty():
-        return devices.withColumn("cluster", F.lit(0))
-    points = devices.withColumn("features", _standardised(devices))
-    kmeans = KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=1)
-    return kmeans.fit(points).transform(points).drop("features")
-
-
-def _standardised(devices: DataFrame) -> Column:
-    """The vector of a device's traits, each in standard deviations; 0 for one that never varies."""
     deviations = devices.selectExpr(
         *(f"if(min({trait}) < max({trait}), stddev({trait}), NULL)" for trait in TRAITS)
     ).first()
-    scaled = (
-        F.col(trait) / deviation if deviation else F.lit(0.0)
-        for trait, deviation in zip(TRAITS, deviations)
-    )
-    return array_to_vector(F.array(*scaled))
+    scaled = [F.col(trait) / deviation for trait, deviation in zip(TRAITS, deviations) if deviation]
+    if not scaled:
+        # Spark's k-means fails on fewer than two different points.
+        return devices.withColumn("cluster", F.lit(0))
+    points = devices.withColumn("features", array_to_vector(F.array(*scaled)))
+    kmeans = KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=1)
+    return kmeans.fit(points).transform(points).drop("features")

@@ -11,11 +11,9 @@ from pyspark.sql.types import ArrayType
 
 MEBIBYTE = 2**20
 
-# A large table gets at most one file per 64 MiB of input. A small one may still be written by a
-# few tasks, as long as each has 2 MiB to work on.
-_INPUT_PER_FILE = 64 * MEBIBYTE
+# A table too small to fill a file may still be written by a few tasks, each with this part of one.
 _SMALL_TABLE_FILES = 8
-_SMALL_TABLE_INPUT_PER_FILE = 2 * MEBIBYTE
+_LEAST_PART_OF_A_FILE = 1 / 128
 
 _RANK_BITS = 10
 _CUT_POINT_SAMPLE_ROWS = 20_000
@@ -27,62 +25,85 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def without_tiny_files(rows: DataFrame) -> DataFrame:
-    """Limit the number of files that ``rows`` make by the size of their input, with no shuffle."""
-    size = scanned_bytes(rows)
-    few = min(_SMALL_TABLE_FILES, size // _SMALL_TABLE_INPUT_PER_FILE)
-    return rows.coalesce(min(max(1, few, math.ceil(size / _INPUT_PER_FILE)), 2**31 - 1))
+def file_count(amount: int, per_file: int, least_part: float = _LEAST_PART_OF_A_FILE) -> int:
+    """How many files to make of so many bytes or rows, and thus how many tasks write them."""
+    few = min(_SMALL_TABLE_FILES, int(amount / (per_file * least_part)))
+    return min(max(1, few, math.ceil(amount / per_file)), 2**31 - 1)
 
 
-def z_ordered(rows: DataFrame, columns: Sequence[str], files: int, row_count: int) -> DataFrame:
-    """Deal ``rows`` into partitions of similar size, each narrow in every one of ``columns``.
+def balanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Let adaptive execution size the files: one for a small partition, many for a large one."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+
+
+def packed(rows: DataFrame, files: int, partition_by: str | None = None) -> DataFrame:
+    """Deal stored ``rows`` into so many parts of similar size, keeping table partitions together."""
+    if partition_by:
+        return rows.repartitionByRange(files, partition_by, F.xxhash64(*rows.columns))
+    # Coalescing needs no shuffle, but for few files it would leave most cores without work.
+    fills_cluster = files >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(files) if fills_cluster else rows.repartition(files)
+
+
+def z_ordered(
+    rows: DataFrame,
+    columns: Sequence[str],
+    files: int,
+    row_count: int,
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Deal ``rows`` into so many parts of similar size, each narrow in every one of ``columns``.
 
     Each column is replaced by its quantile rank, so that dates, text and skewed values weigh the
     same, and the ranks' bits are interleaved into a position on the Z curve. A filter on any one
-    column can then skip most files by their min/max statistics.
+    column can then skip most files by their min/max statistics. With ``partition_by``, the curve
+    runs through one table partition after the other.
 
     ``rows`` are read more than once, so they should be stored or cheap to compute. ``row_count``
     only sizes the sample from which the quantiles are taken.
     """
+    outer = [partition_by] if partition_by else []
     if files == 1:
-        return rows.repartition(1).sortWithinPartitions(*columns)
-    cut_points = _cut_points(rows, columns, row_count)
-    ranks = {f"_rank_{i}": _rank(column, cut_points[column]) for i, column in enumerate(columns)}
+        return rows.repartition(1).sortWithinPartitions(*outer, *columns)
+    # Ranks need only be fine enough to cut each file into a few dozen cells.
+    bits = min(_RANK_BITS, math.ceil(math.log2(files) / len(columns)) + 3)
+    cut_points = _cut_points(rows, columns, 2**bits, row_count)
+    ranks = {f"_rank_{i}": _rank(name, cut_points[name], bits) for i, name in enumerate(columns)}
     position = " | ".join(
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(ranks) + offset})"
-        for bit in range(_RANK_BITS)
+        for bit in range(bits)
         for offset, rank in enumerate(reversed(ranks))
     )
     return (
         rows.withColumns(ranks)
-        .select(*rows.columns, F.expr(position).alias("_position"))
+        .selectExpr(*(f"`{name}`" for name in rows.columns), f"{position} AS _position")
         # The hash lets the rows of one crowded position spread over several files.
-        .repartitionByRange(files, "_position", F.xxhash64(*rows.columns))
-        .sortWithinPartitions("_position")
+        .repartitionByRange(files, *outer, "_position", F.xxhash64(*rows.columns))
+        .sortWithinPartitions(*outer, "_position")
         .drop("_position")
     )
 
 
-def _cut_points(rows: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, Column]:
+def _cut_points(
+    rows: DataFrame, columns: Sequence[str], steps: int, row_count: int
+) -> dict[str, Column]:
     """Per column, a literal array of evenly spaced quantiles from a sample of fixed size."""
     sample = rows.select(*columns).sample(min(1.0, _CUT_POINT_SAMPLE_ROWS / max(row_count, 1)), 0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
-    steps = 2**_RANK_BITS
-
-    def quantiles(name: str) -> Column:
-        positions = F.sequence(F.lit(1), F.lit(steps - 1))
-        return F.transform(positions, lambda i: F.get(name, (i * F.size(name) / steps).cast("int")))
-
-    found = ordered.select(*(F.to_json(quantiles(name)) for name in columns)).first()
+    quantiles = (
+        f"transform(sequence(1, {steps - 1}), i -> get(`{name}`, int(i * size(`{name}`) / {steps})))"
+        for name in columns
+    )
+    found = ordered.selectExpr(*(f"to_json({values})" for values in quantiles)).first()
     return {
         name: F.from_json(F.lit(values), ArrayType(rows.schema[name].dataType))
         for name, values in zip(columns, found)
     }
 
 
-def _rank(column: str, cut_points: Column) -> Column:
+def _rank(column: str, cut_points: Column, bits: int) -> Column:
     """How many cut points lie below the value, by binary search; 0 for a null."""
-    strides = F.lit([2**bit for bit in reversed(range(_RANK_BITS))])
+    strides = F.lit([2**bit for bit in reversed(range(bits))])
 
     def advance(rank: Column, stride: Column) -> Column:
         is_below = F.get(cut_points, rank + stride - 1) < F.col(column)

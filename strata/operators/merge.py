@@ -8,22 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import flag_known, having_key, lacking_key
+from strata.operators.layout import balanced
 from strata.session import cached, checkpointed
 from strata.sources.table import Table, stamped
 
 
-def append_newer(table: Table, source: DataFrame, column: str) -> None:
-    """Append the source rows whose ``column`` lies after its greatest value in the table.
+def newer_than(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
+    """The rows whose ``column`` lies after the greatest value of ``stored``, a single column.
 
-    Without such a high-water mark, every row with a value is appended. The mark reaches the source
-    as a literal, so that a scan of typed columns can skip the files below it.
+    Without such a high-water mark, that is every row with a value. The mark reaches the rows as a
+    literal, so that a scan of typed columns can skip the files below it.
     """
+    mark = stored.agg(F.max(stored.columns[0]).cast("string")).first()[0]
+    if mark is None:
+        return rows.where(F.col(column).isNotNull())
+    return rows.where(F.col(column) > F.lit(mark).cast(rows.schema[column].dataType))
+
+
+def append_newer(table: Table, source: DataFrame, column: str) -> None:
+    """Append the source rows whose ``column`` lies after its greatest value in the table."""
     table.create(stamped(source).schema)
-    mark = table.read().agg(F.max(column).cast("string")).first()[0]
-    newer = source.where(F.col(column).isNotNull())
-    if mark is not None:
-        newer = newer.where(F.col(column) > F.lit(mark).cast(source.schema[column].dataType))
-    table.append(stamped(newer).hint("rebalance"))
+    table.append(balanced(stamped(newer_than(source, column, table.read().select(column)))))
 
 
 def upsert(table: Table, changes: DataFrame, key: str) -> DataFrame:
@@ -38,7 +43,8 @@ def upsert(table: Table, changes: DataFrame, key: str) -> DataFrame:
     keys = changes.select(key)
     before = table.read()
     outdated = table.folders_for(having_key(before, keys))
-    table.swap(outdated, changes.unionByName(lacking_key(table.read(outdated), keys)))
+    merged = changes.unionByName(lacking_key(table.read(outdated), keys))
+    table.swap(outdated, balanced(merged, table.version().partition_by))
     return flag_known(keys, key, before.select(key), "existed")
 
 
@@ -48,21 +54,24 @@ def fold_into(
     combine: Callable[[DataFrame], DataFrame],
     partition_by: str | None = None,
     within_reach: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    **marks: int,
+    **marks: int | str,
 ) -> None:
     """Add partial aggregates to a table of running ones, rewriting only the partitions they touch.
 
     ``combine`` reduces rows with the columns of ``partials`` to one per group and may add derived
     columns. Old and new rows meet in a grouping rather than a join, so null keys match too.
 
-    A partial touches the partition that it falls in. Where it can reach into others,
-    ``within_reach(stored, partials)`` must give the stored rows that it may combine with.
+    ``partition_by`` applies to a table that is still empty. A partial touches the partition that
+    it falls in. Where it can reach into others, ``within_reach(stored, partials)`` must give the
+    stored rows that it may combine with.
     """
-    if not table.version().folders:
-        table.overwrite(stamped(combine(partials)), partition_by, **marks)
+    version = table.version()
+    if not version.folders:
+        table.overwrite(balanced(stamped(combine(partials)), partition_by), partition_by, **marks)
         return
     with cached(partials):
         touched = within_reach(table.read(), partials) if within_reach else partials
         outdated = table.folders_for(touched)
         stored = table.read(outdated).select(*partials.columns)
-        table.swap(outdated, stamped(combine(stored.unionByName(partials))), **marks)
+        combined = stamped(combine(stored.unionByName(partials)))
+        table.swap(outdated, balanced(combined, version.partition_by), **marks)

@@ -13,7 +13,7 @@ from strata.plans import gold, silver, telemetry
 from strata.plans.bronze import keyed
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.raw import open_raw
-from strata.sources.schemas import SOURCES
+from strata.sources.schemas import SOURCES, STATE
 
 # Ages and trailing windows are measured from a stated moment, so that a job can be repeated. This
 # one, the morning load that closed business year 2025, applies where the caller states none.
@@ -22,36 +22,37 @@ DEFAULT_AS_OF = datetime(2026, 1, 1, 6, tzinfo=timezone.utc)
 # A plan's parameters are named after the tables that it reads, plus ``as_of`` if it needs that.
 Plan = Callable[..., DataFrame]
 
+# Loads start in this order, so within a layer the tables that take longest come first.
 SILVER_TABLES: dict[str, Plan] = {
-    "silver_orders": silver.orders,
     "silver_order_lines": silver.order_lines,
-    "silver_customers": silver.customers,
-    "silver_products": silver.products,
-    "silver_inventory": silver.inventory,
     "silver_inventory_transactions": silver.inventory_transactions,
     "silver_shipments": silver.shipments,
-    "silver_purchase_orders": silver.purchase_orders,
-    "silver_returns": silver.returns,
-    "silver_supplier_performance": silver.supplier_performance,
-    "silver_employees": silver.employees,
+    "silver_orders": silver.orders,
     "silver_labor_shifts": silver.labor_shifts,
     "silver_dock_activity": silver.dock_activity,
+    "silver_inventory": silver.inventory,
+    "silver_purchase_orders": silver.purchase_orders,
+    "silver_supplier_performance": silver.supplier_performance,
+    "silver_returns": silver.returns,
+    "silver_customers": silver.customers,
     "silver_locations": silver.locations,
+    "silver_products": silver.products,
+    "silver_employees": silver.employees,
     "silver_date_dim": silver.calendar,
 }
 
 GOLD_TABLES: dict[str, Plan] = {
     "gold_fact_orders": gold.fact_orders,
-    "gold_fact_inventory": gold.fact_inventory,
+    "gold_kpi_iot_summary": telemetry.daily_summary,
     "gold_fact_shipments": gold.fact_shipments,
     "gold_fact_labor": gold.fact_labor,
     "gold_fact_dock": gold.fact_dock,
+    "gold_fact_inventory": gold.fact_inventory,
     "gold_kpi_supplier": gold.kpi_supplier,
     "gold_kpi_returns": gold.kpi_returns,
-    "gold_kpi_iot_summary": telemetry.daily_summary,
-    "gold_dim_date": gold.dim_date,
     "gold_dim_customer": gold.dim_customer,
     "gold_dim_product": gold.dim_product,
+    "gold_dim_date": gold.dim_date,
     "gold_dim_warehouse": gold.dim_warehouse,
 }
 
@@ -64,8 +65,10 @@ PLANS = {**SILVER_TABLES, **GOLD_TABLES, HOURLY_TABLE: telemetry.completed_hours
 class Tables(Protocol):
     """Anything that gives bronze, silver and gold tables by name."""
 
+    spark: SparkSession
+
     def read(self, name: str, *columns: str) -> DataFrame:
-        """The named columns of a table; by default all but the load stamp."""
+        """The named columns of a table; by default all that are published."""
 
 
 def needs(name: str) -> list[str]:
@@ -81,21 +84,27 @@ def build(name: str, inputs: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFra
 class DerivedTables:
     """Every table as a lazy plan over raw records, with nothing stored in between."""
 
-    def __init__(self, records: Callable[[str], DataFrame], as_of: datetime = DEFAULT_AS_OF) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        records: Callable[[str], DataFrame],
+        as_of: datetime = DEFAULT_AS_OF,
+    ) -> None:
+        self.spark = spark
         self._records = records
         self._as_of = as_of
         self._planned: dict[str, DataFrame] = {}
 
     def read(self, name: str, *columns: str) -> DataFrame:
-        """The named columns of a table; by default all."""
+        """The named columns of a table; by default all that are published."""
         if name not in self._planned:
             is_bronze = name in SOURCES
             rows = keyed(self._records(name)) if is_bronze else build(name, self, self._as_of)
-            self._planned[name] = rows
+            self._planned[name] = rows.drop(STATE)
         return self._planned[name].select(*columns) if columns else self._planned[name]
 
 
 def open_tables(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> Tables:
     """The stored tables if ``data_dir`` is a lakehouse, else tables derived from its raw data."""
     lake = Lakehouse(spark, data_dir)
-    return lake if lake.exists() else DerivedTables(open_raw(spark, data_dir).records, as_of)
+    return lake if lake.exists() else DerivedTables(spark, open_raw(spark, data_dir).records, as_of)

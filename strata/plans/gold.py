@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions import date_key, days_before, month_label, ratio, tier
 from strata.operators.joins import lookup
 from strata.plans.bronze import current, current_values
+from strata.sources.schemas import SOURCES
 
 # The unit price from which a product belongs to each tier.
 PRICE_TIER_FLOORS = {"Premium": 500, "Mid": 100}
@@ -84,7 +85,7 @@ def dim_warehouse(raw_warehouses: DataFrame) -> DataFrame:
     """Warehouses, straight from bronze. ``country`` and ``manager_id`` are null until exported."""
     optional = [
         F.col(name) if name in raw_warehouses.columns else F.lit(None).cast("string").alias(name)
-        for name in ("country", "manager_id")
+        for name in SOURCES["raw_warehouses"].optional
     ]
     return current(raw_warehouses).select(
         "warehouse_id",

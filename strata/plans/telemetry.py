@@ -1,7 +1,10 @@
 """Rollups of device telemetry, shared by the daily mart and the streams.
 
-A rollup is made in two steps. ``event_totals`` are sums, counts and extremes, which can be merged
-when more events arrive; ``kpis`` turns them into the rounded averages and rates that are published.
+A rollup is made in two steps. Its *totals* are sums, counts and extremes, which can be merged when
+more events arrive. Its *figures* are the rounded averages and rates that are published. A table
+that is topped up later keeps each row's totals beside its figures, so that old events need never be
+read again.
+
 Repeated events all count, and a null device, warehouse or zone is a group like any other.
 """
 
@@ -10,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import date_key, parse_date, parse_timestamp
+from strata.functions import date_key, parse_date, parse_timestamp, rounded_mean
 from strata.plans.bronze import keyed
+from strata.sources.schemas import INGESTED_AT, STATE
 
 DEVICE_PLACE = ("device_id", "device_type", "warehouse_id", "zone")
 ALLOWED_LATENESS = "1 hour"
@@ -31,38 +35,39 @@ _TOTALS = {
     "alert_count": ("count_if(event_type = 'ALERT')", "sum"),
     "idle_count": ("count_if(event_type = 'IDLE')", "sum"),
     "move_count": ("count_if(event_type = 'MOVE')", "sum"),
+    "last_export": (f"max({INGESTED_AT})", "max"),
 }
 
-_KPIS = {
-    "total_events": "total_events",
-    "avg_speed_mph": "round(try_divide(speed_sum, speed_readings), 2)",
-    "max_speed_mph": "round(speed_max, 2)",
-    "avg_battery_pct": "round(try_divide(battery_sum, battery_readings), 2)",
-    "min_battery_pct": "round(battery_min, 2)",
-    "avg_temp_f": "round(try_divide(temperature_sum, temperature_readings), 2)",
-    "total_carrying_qty": "total_carrying_qty",
-    "alert_count": "alert_count",
-    "idle_count": "idle_count",
-    "move_count": "move_count",
-    "alert_rate": "round(alert_count / total_events, 4)",
-}
-
-UNPUBLISHED_TOTALS = tuple(name for name in _TOTALS if name not in _KPIS)
-
 
 def event_totals() -> list[Column]:
     """The aggregates that reduce a group of events to its totals."""
     return [F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in _TOTALS.items()]
 
 
-def merged_totals() -> list[Column]:
-    """The aggregates that reduce several rows of totals to one."""
-    return [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _TOTALS.items()]
+def _merged_totals(rows: DataFrame, period: str) -> DataFrame:
+    """Reduce the totals kept in rows of a rollup to one row per device, place and period."""
+    merges = (F.expr(f"{merge}({STATE}.{name}) AS {name}") for name, (_, merge) in _TOTALS.items())
+    return rows.groupBy(*DEVICE_PLACE, period).agg(*merges)
 
 
-def kpis() -> list[Column]:
-    """The published figures of a row of totals."""
-    return [F.expr(f"{figure} AS {name}") for name, figure in _KPIS.items()]
+def _figures() -> list[Column | str]:
+    return [
+        "total_events",
+        rounded_mean("speed_sum", "speed_readings", 2).alias("avg_speed_mph"),
+        F.round("speed_max", 2).alias("max_speed_mph"),
+        rounded_mean("battery_sum", "battery_readings", 2).alias("avg_battery_pct"),
+        F.round("battery_min", 2).alias("min_battery_pct"),
+        rounded_mean("temperature_sum", "temperature_readings", 2).alias("avg_temp_f"),
+        "total_carrying_qty",
+        "alert_count",
+        "idle_count",
+        "move_count",
+        F.expr("round(alert_count / total_events, 4)").alias("alert_rate"),
+    ]
+
+
+def _kept_totals() -> Column:
+    return F.expr(f"struct({', '.join(_TOTALS)}) AS {STATE}")
 
 
 def timed_events(events: DataFrame) -> DataFrame:
@@ -75,28 +80,40 @@ def timed_events(events: DataFrame) -> DataFrame:
 def daily_summary(raw_iot_events: DataFrame) -> DataFrame:
     """The figures of each device, place and day. Events without a readable time have a null day."""
     event_date = parse_date("event_timestamp").alias("event_date")
-    totals = keyed(raw_iot_events).groupBy(*DEVICE_PLACE, event_date).agg(*event_totals())
-    return totals.select(
-        *DEVICE_PLACE, "event_date", date_key("event_date").alias("date_key"), *kpis()
-    )
+    return _day_rows(keyed(raw_iot_events).groupBy(*DEVICE_PLACE, event_date).agg(*event_totals()))
+
+
+def merge_days(rows: DataFrame) -> DataFrame:
+    """Combine daily summaries of different events into the summary of all of them."""
+    return _day_rows(_merged_totals(rows, "event_date"))
+
+
+def _day_rows(totals: DataFrame) -> DataFrame:
+    key = date_key("event_date").alias("date_key")
+    return totals.select(*DEVICE_PLACE, "event_date", key, *_figures(), _kept_totals())
+
+
+def hourly_summary(events: DataFrame) -> DataFrame:
+    """The figures of each device, place and hour. Events without a readable time are left out."""
+    hour = F.date_trunc("hour", "event_time").alias("window_start")
+    return hour_rows(timed_events(events).groupBy(*DEVICE_PLACE, hour).agg(*event_totals()))
 
 
-def hourly_totals(events: DataFrame) -> DataFrame:
-    """The totals of each device, place and hour, which begins at ``window_start``."""
-    window_start = F.date_trunc("hour", "event_time").alias("window_start")
-    return timed_events(events).groupBy(window_start, *DEVICE_PLACE).agg(*event_totals())
+def merge_hours(rows: DataFrame) -> DataFrame:
+    """Combine hourly summaries of different events into the summary of all of them."""
+    return hour_rows(_merged_totals(rows, "window_start"))
 
 
-def hourly_kpis(totals: DataFrame, *also: str) -> DataFrame:
-    """The published form of hourly totals, followed by any columns named in ``also``."""
+def hour_rows(totals: DataFrame) -> DataFrame:
+    """The rows of an hourly table, from the totals of the hours that begin at ``window_start``."""
     return totals.select(
         "window_start",
         F.expr("window_start + INTERVAL 1 HOUR").alias("window_end"),
         *DEVICE_PLACE,
-        *kpis(),
+        *_figures(),
         date_key("window_start").alias("date_key"),
         F.hour("window_start").alias("event_hour"),
-        *also,
+        _kept_totals(),
     )
 
 
@@ -104,4 +121,4 @@ def completed_hours(raw_iot_events: DataFrame) -> DataFrame:
     """In one batch, the rows that the hourly stream appends if all events are waiting for it."""
     newest = keyed(raw_iot_events).select(F.max(parse_timestamp("event_timestamp"))).scalar()
     watermark = newest - F.expr(f"INTERVAL {ALLOWED_LATENESS}")
-    return hourly_kpis(hourly_totals(raw_iot_events)).where(F.col("window_end") <= watermark)
+    return hourly_summary(raw_iot_events).where(F.col("window_end") <= watermark).drop(STATE)

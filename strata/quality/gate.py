@@ -15,8 +15,7 @@ from strata.quality.audits import audit_gold, check_report
 from strata.quality.rules import count_violations
 from strata.session import checkpointed
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.schemas import INGESTED_AT
-from strata.sources.table import LOADED_AT
+from strata.sources.schemas import INGESTED_AT, LOADED_AT
 
 logger = logging.getLogger(__name__)
 

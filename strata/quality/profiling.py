@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import parse_date, verdict
+from strata.functions import parse_date, parse_timestamp, verdict
 from strata.operators.unions import union_all
-from strata.quality.audits import check_report
+from strata.quality.audits import check_report, count_keys
+from strata.session import map_concurrently
+from strata.sources.csv import FIELD_PARSERS
 from strata.sources.raw import open_raw
 from strata.sources.schemas import DATE_TEXT, SOURCES, TIME_TEXT
 
@@ -39,22 +41,14 @@ _REPORTED_SHARE = 0.0075
 
 def raw_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per source, how many records have no key and how many repeat the key of another."""
-    raw = open_raw(spark, raw_dir)
-    counts = (
-        raw.records(name).selectExpr(
-            f"'{name}' AS tbl",
-            f"'{source.key}' AS primary_key",
-            "count(*) AS rows",
-            f"count_if({source.key} IS NULL) AS pk_nulls",
-            f"count(DISTINCT {source.key}) AS distinct_keys",
-        )
-        for name, source in SOURCES.items()
-    )
-    return check_report(counts, "tbl").withColumns(
-        {
-            "surplus_rows": F.expr("rows - pk_nulls - distinct_keys"),
-            "status": verdict("rows = distinct_keys", "OK", "FIX"),
-        }
+    return count_keys(spark, open_raw(spark, raw_dir).records, SOURCES).select(
+        "tbl",
+        "primary_key",
+        "rows",
+        F.expr("rows - keyed_rows").alias("pk_nulls"),
+        "distinct_keys",
+        F.expr("keyed_rows - distinct_keys").alias("surplus_rows"),
+        verdict("rows = distinct_keys", "OK", "FIX").alias("status"),
     )
 
 
@@ -63,27 +57,52 @@ def unreadable_date_audit(
 ) -> DataFrame:
     """Per date or time column, the texts that silver would turn into nulls and the others' range."""
     raw = open_raw(spark, raw_dir)
-    profiles = (_date_profile(name, raw.records(name)) for name in sources)
-    return check_report(profiles, "tbl", "column_name")
 
+    def profile(name: str) -> DataFrame:
+        columns = SOURCES[name].columns_of(DATE_TEXT, TIME_TEXT)
+        days = {column: parse_date(column) for column in columns}
+        span = "min({value}) AS earliest, max({value}) AS latest"
+        return _readability(name, raw.records(name), days, span)
 
-def _date_profile(name: str, records: DataFrame) -> DataFrame:
-    """One row per date or time column of a source, from a single pass over it."""
-    columns = SOURCES[name].columns_of(DATE_TEXT, TIME_TEXT)
+    return check_report(map_concurrently(spark, profile, sources), "tbl", "column_name")
+
+
+def unreadable_field_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per CSV column that is not plain text, the fields that typing would turn into nulls.
+
+    ``example`` is the least such field, to show the source's owner what is being sent.
+    """
+    raw = open_raw(spark, raw_dir)
+    parsers = {**FIELD_PARSERS, DATE_TEXT: parse_date, TIME_TEXT: parse_timestamp}
+
+    def profile(name: str) -> DataFrame:
+        kinds = SOURCES[name].columns
+        values = {column: parsers[kind](column) for column, kind in kinds.items() if kind in parsers}
+        example = "min(if({value} IS NULL, {text}, NULL)) AS example"
+        return _readability(name, raw.fields(name), values, example)
+
+    return check_report(map_concurrently(spark, profile, raw.text_sources), "tbl", "column_name")
+
+
+def _readability(name: str, records: DataFrame, values: dict[str, Column], more: str) -> DataFrame:
+    """One row per text column of a source, set against its value, from a single pass over it.
+
+    ``more`` are further aggregates over a column's ``{text}`` and ``{value}``.
+    """
     profiles = ", ".join(
         f"""struct(
             '{column}' AS column_name,
             count(*) AS rows,
             count(*) - count({column}) AS missing,
-            count({column}) - count({column}_day) AS unreadable,
-            min({column}_day) AS earliest,
-            max({column}_day) AS latest
+            count({column}) - count({column}_value) AS unreadable,
+            {more.format(text=column, value=f"{column}_value")}
         )"""
-        for column in columns
+        for column in values
     )
-    with_days = records.withColumns({f"{column}_day": parse_date(column) for column in columns})
-    return with_days.selectExpr(f"array({profiles}) AS profiles").selectExpr(
-        f"'{name}' AS tbl", "inline(profiles)"
+    return (
+        records.withColumns({f"{column}_value": value for column, value in values.items()})
+        .selectExpr(f"array({profiles}) AS profiles")
+        .selectExpr(f"'{name}' AS tbl", "inline(profiles)")
     )
 
 

@@ -1,8 +1,8 @@
-"""Checks of one table against another: links, order headers and stock ledgers."""
+"""Checks of one table against another: links, order headers, stock ledgers and telemetry marts."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from strata.functions import count_where, sum_or_zero
 from strata.operators.joins import flag_known
 from strata.operators.ordered import SLICE, sliced
-from strata.plans.catalog import open_tables
+from strata.operators.unions import union_all
+from strata.plans.catalog import HOURLY_TABLE, Tables, open_tables
 from strata.quality.audits import check_report
+from strata.session import map_concurrently
 
 # Half a cent: amounts closer than this are the same amount.
 VALUE_TOLERANCE = 0.005
@@ -53,20 +55,17 @@ STAR_LINKS = {
 def star_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per link of the star schema, the rows whose key is null and those whose key leads nowhere."""
     tables = open_tables(spark, data_dir)
-    keys = {parent: tables.read(parent, key).distinct() for parent, key in PARENT_KEYS.items()}
-    audits = (
-        _audit_links(name, tables.read(name, *links), links, keys)
-        for name, links in STAR_LINKS.items()
-    )
+    audits = map_concurrently(spark, partial(_audit_links, tables), STAR_LINKS)
     return check_report(audits, "tbl", "column_name")
 
 
-def _audit_links(
-    name: str, rows: DataFrame, links: Mapping[str, str], keys: Mapping[str, DataFrame]
-) -> DataFrame:
+def _audit_links(tables: Tables, name: str) -> DataFrame:
     """One row per link of a table, from a single pass over it."""
+    links = STAR_LINKS[name]
+    rows = tables.read(name, *links)
     for column, parent in links.items():
-        rows = flag_known(rows, column, keys[parent], f"{column}_known")
+        keys = tables.read(parent, PARENT_KEYS[parent]).distinct()
+        rows = flag_known(rows, column, keys, f"{column}_known")
     counts = ", ".join(
         f"""struct(
             '{column}' AS column_name,
@@ -170,3 +169,36 @@ def _chain(steps: DataFrame, group: list[str], order: list[str]) -> DataFrame:
         F.expr("max(qty_before) FILTER (WHERE is_first)").alias("qty_before"),
         F.expr("max(qty_after) FILTER (WHERE is_last)").alias("qty_after"),
     )
+
+
+def telemetry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and warehouse, the events of the daily mart against those of the hourly table.
+
+    ``status`` is ``untimed`` for events without a day, which no hour can hold, ``equal`` where the
+    counts agree, ``open`` from the day on which the stream's completed hours end, and otherwise
+    ``differs``: mostly events that reached the stream after its watermark had passed them.
+    """
+    tables = open_tables(spark, data_dir)
+    hours = tables.read(HOURLY_TABLE, "window_start", "window_end", "warehouse_id", "total_events")
+    counts = [
+        tables.read("gold_kpi_iot_summary").selectExpr(
+            "event_date", "warehouse_id", "total_events AS daily_events"
+        ),
+        hours.selectExpr(
+            "date(window_start) AS event_date", "warehouse_id", "total_events AS hourly_events"
+        ),
+    ]
+    first_open_day = hours.select(F.to_date(F.max("window_end"))).scalar()
+    status = (
+        F.when(F.isnull("event_date"), "untimed")
+        .when(F.col("missing_events") == 0, "equal")
+        .when(F.col("event_date") < first_open_day, "differs")
+        .otherwise("open")
+    )
+    return (
+        union_all(counts)
+        .groupBy("event_date", "warehouse_id")
+        .agg(*(sum_or_zero(count).alias(count) for count in ("daily_events", "hourly_events")))
+        .withColumn("missing_events", F.expr("daily_events - hourly_events"))
+        .withColumn("status", status)
+    )

@@ -13,6 +13,7 @@ from strata.operators.joins import flag_known
 from strata.operators.unions import union_all
 from strata.plans.catalog import Tables, open_tables
 from strata.quality.audits import check_report
+from strata.session import map_concurrently
 
 
 @dataclass(frozen=True)
@@ -82,14 +83,16 @@ RULES = (
 
 def count_violations(tables: Tables, rules: tuple[TableRules, ...] = RULES) -> DataFrame:
     """One row per rule with its number of ``violations`` and its ``status``, passing rules first."""
-    counts = (
-        group.breaches(tables)
-        .selectExpr(*(f"count_if({rule}) AS {rule}" for rule in group.names))
-        .unpivot([], group.names, "rule", "violations")
-        .withColumn("status", verdict("violations = 0", "PASS", "FAIL"))
-        for group in rules
-    )
-    return check_report(counts, F.desc("status"), "rule")
+
+    def count(group: TableRules) -> DataFrame:
+        return (
+            group.breaches(tables)
+            .selectExpr(*(f"count_if({rule}) AS {rule}" for rule in group.names))
+            .unpivot([], group.names, "rule", "violations")
+            .withColumn("status", verdict("violations = 0", "PASS", "FAIL"))
+        )
+
+    return check_report(map_concurrently(tables.spark, count, rules), F.desc("status"), "rule")
 
 
 def business_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +103,13 @@ def business_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def violating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the key of each gold row with each rule that it breaks, for correction at the source."""
     tables = open_tables(spark, data_dir)
-    return union_all(
-        group.breaches(tables)
-        .unpivot("row_key", group.names, "rule", "is_broken")
-        .where("is_broken")
-        .select("rule", F.lit(group.table).alias("tbl"), "row_key")
-        for group in RULES
-    )
+
+    def offenders(group: TableRules) -> DataFrame:
+        return (
+            group.breaches(tables)
+            .unpivot("row_key", group.names, "rule", "is_broken")
+            .where("is_broken")
+            .select("rule", F.lit(group.table).alias("tbl"), "row_key")
+        )
+
+    return union_all(map_concurrently(spark, offenders, RULES))

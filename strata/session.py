@@ -30,6 +30,22 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For a session of the library's own. None of them changes a result.
+OWN_SESSION_SETTINGS = {
+    # Jobs run unattended; the event log serves for looking into one.
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load runs a few hundred small stages, many alike. These let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder for a session of the library's own. Master and sizes come from spark-submit."""
+    return SparkSession.builder.appName(app_name).config(map=REQUIRED_SETTINGS | OWN_SESSION_SETTINGS)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on. Sizing is left to whoever runs the cluster."""

@@ -6,9 +6,10 @@ the record. Short lines get nulls for their missing fields, and surplus fields a
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -36,23 +37,36 @@ FIELD_PARSERS = {
 }
 
 
-def _text_schema(source: Source) -> str:
-    return ", ".join(f"`{column}` string" for column in source.columns)
+def _text_schema(columns: Iterable[str]) -> str:
+    return ", ".join(f"`{column}` string" for column in columns)
 
 
-def read_fields(reader: Reader, path: str, source: Source) -> DataFrame:
-    """The text fields of a CSV file or folder, as a batch or as a stream.
+def read_header(spark: SparkSession, path: str) -> list[str] | None:
+    """The column names in the first line of a CSV file or folder, if it has any line."""
+    first = spark.read.text(path).first()
+    return [name.strip(' "').lower() for name in first.value.split(",")] if first else None
 
-    A header that does not name the declared columns in order fails the job, where reading on would
-    put values in the wrong columns.
+
+def read_fields(
+    reader: Reader, path: str, source: Source, header: Sequence[str] | None = None
+) -> DataFrame:
+    """The declared text fields of a CSV file or folder, as a batch or as a stream.
+
+    ``header`` gives the files' columns, which may stand in any order and include undeclared ones;
+    by default they are the declared ones. A file with another header fails the job, where reading
+    on would put values in the wrong columns.
     """
-    reader = reader.schema(_text_schema(source))
-    return reader.options(header=True, enforceSchema=False, **DIALECT).csv(path)
+    header = header or list(source.columns)
+    if missing := [column for column in source.columns if column not in header]:
+        raise ValueError(f"{path} lacks these columns of {source.name}: {', '.join(missing)}")
+    reader = reader.schema(_text_schema(header)).options(header=True, enforceSchema=False, **DIALECT)
+    wanted = [*source.columns, *(column for column in source.optional if column in header)]
+    return reader.csv(path).selectExpr(*(f"`{column}`" for column in wanted))
 
 
 def split_fields(lines: DataFrame, column: str, source: Source) -> DataFrame:
     """The text fields of the CSV records held in ``column``, one row per line."""
-    record = F.from_csv(column, _text_schema(source), DIALECT)
+    record = F.from_csv(column, _text_schema(source.columns), DIALECT)
     # Unpacking through a generator keeps later filters from parsing each line a second time.
     return lines.select(F.inline(F.array(record)))
 

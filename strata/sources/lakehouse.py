@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import configure, scratch_folder
 from strata.sources.files import Folder
-from strata.sources.table import LOADED_AT, Table
+from strata.sources.schemas import LOADED_AT, STATE
+from strata.sources.table import Table
 
 # The layer that a table belongs to, by the first word of its name.
 LAYERS = {"raw": "bronze", "silver": "silver", "gold": "gold"}
@@ -28,6 +29,14 @@ class Lakehouse:
         self._root = Folder(spark, path)
         self.path = self._root.path
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Lakehouse:
+        """A lakehouse that must already be there."""
+        lake = cls(spark, path)
+        if not lake.exists():
+            raise FileNotFoundError(f"{path} holds no lakehouse; load bronze first")
+        return lake
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """An empty lakehouse in the shared scratch folder, for runs that name no output."""
@@ -52,9 +61,9 @@ class Lakehouse:
         return [name for name in folders if self.table(name).exists()]
 
     def read(self, name: str, *columns: str) -> DataFrame:
-        """The named columns of a table; by default all but the load stamp."""
+        """The named columns of a table; by default all that are published."""
         rows = self.table(name).read()
-        return rows.select(*columns) if columns else rows.drop(LOADED_AT)
+        return rows.select(*columns) if columns else rows.drop(LOADED_AT, STATE)
 
     def checkpoint_path(self, stream_name: str) -> str:
         """Where a stream keeps its progress, beside the tables that depend on it."""

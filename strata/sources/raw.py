@@ -50,16 +50,22 @@ class CsvLanding:
         """Where the files of a source lie."""
         return self._folder / (f"{name}.csv" if self._folder.exists(f"{name}.csv") else name)
 
+    def has(self, name: str) -> bool:
+        """Whether the source was delivered."""
+        return self._folder.exists(f"{name}.csv") or self._folder.exists(name)
+
     def fields(self, name: str) -> DataFrame:
         """The records of one of the ``text_sources``, with every field still as text."""
-        return csv.read_fields(self.spark.read, self.path_of(name), SOURCES[name])
+        path = self.path_of(name)
+        header = csv.read_header(self.spark, path)
+        return csv.read_fields(self.spark.read, path, SOURCES[name], header)
 
     def records(self, name: str) -> DataFrame:
         """The records of a source under its declared schema."""
         return csv.type_fields(self.fields(name), SOURCES[name])
 
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
-        """The records of a source as its files land."""
+        """The records of a source as its files land, which must have just the declared columns."""
         reader = stream_reader(self.spark, files_per_trigger)
         fields = csv.read_fields(reader, _as_glob(self.path_of(name)), SOURCES[name])
         return csv.type_fields(fields, SOURCES[name])
@@ -72,11 +78,15 @@ class ParquetExport:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = configure(spark)
-        self._path = str(path).rstrip("/")
+        self._folder = Folder(spark, path)
 
     def path_of(self, name: str) -> str:
         """Where one table of the export lies, as a file or a folder of files."""
-        return f"{self._path}/{name}.parquet"
+        return self._folder / f"{name}.parquet"
+
+    def has(self, name: str) -> bool:
+        """Whether the table that would hold the source was delivered."""
+        return self._folder.exists(f"{FEED_TABLES.get(name, name)}.parquet")
 
     def lines(self, name: str) -> DataFrame:
         """The ``line_text`` of a feed's records, without the headers of its files."""

@@ -9,7 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+# When a record was exported, when a row was written, and the unrounded or tie-breaking values that
+# an incremental job needs in order to carry a row forward. Readers are not shown the last two.
 INGESTED_AT = "_ingested_at"
+LOADED_AT = "_loaded_at"
+STATE = "_state"
 
 TEXT = "string"
 INT = "int"
@@ -23,10 +27,14 @@ TIME_TEXT = "time text"
 
 @dataclass(frozen=True)
 class Source:
-    """A raw source: its columns in file order, from the key to the export stamp."""
+    """A raw source: its columns in file order, from the key to the export stamp.
+
+    The ``optional`` text columns are loaded only from files that have them.
+    """
 
     name: str
     columns: Mapping[str, str]
+    optional: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -46,23 +54,25 @@ class Source:
         return [column for column, kind in self.columns.items() if kind in kinds]
 
 
-def _source(name: str, /, **columns: str) -> Source:
-    return Source(name, {**columns, INGESTED_AT: TIMESTAMP})
+def _source(name: str, /, optional: tuple[str, ...] = (), **columns: str) -> Source:
+    return Source(name, {**columns, INGESTED_AT: TIMESTAMP}, optional)
 
 
+# Loads start in this order, so the sources that take longest come first.
 _DECLARED = (
     _source(
-        "raw_orders",
-        order_id=BIGINT,
-        customer_id=TEXT,
+        "raw_iot_events",
+        event_id=BIGINT,
+        device_id=TEXT,
+        device_type=TEXT,
         warehouse_id=TEXT,
-        order_date=DATE_TEXT,
-        required_date=DATE_TEXT,
-        order_value=DOUBLE,
-        total_lines=INT,
-        status=TEXT,
-        priority=TEXT,
-        channel=TEXT,
+        zone=TEXT,
+        event_type=TEXT,
+        event_timestamp=TIME_TEXT,
+        speed_mph=DOUBLE,
+        battery_pct=DOUBLE,
+        temperature_f=DOUBLE,
+        carrying_qty=INT,
     ),
     _source(
         "raw_order_lines",
@@ -77,56 +87,6 @@ _DECLARED = (
         fulfilled_date=DATE_TEXT,
         is_backordered=BOOLEAN,
     ),
-    _source(
-        "raw_customers",
-        customer_id=TEXT,
-        first_name=TEXT,
-        last_name=TEXT,
-        email=TEXT,
-        phone=TEXT,
-        segment=TEXT,
-        account_status=TEXT,
-        credit_limit=DOUBLE,
-        city=TEXT,
-        state=TEXT,
-        region=TEXT,
-        country=TEXT,
-        created_date=DATE_TEXT,
-    ),
-    _source(
-        "raw_products",
-        sku=TEXT,
-        product_name=TEXT,
-        category=TEXT,
-        subcategory=TEXT,
-        supplier_id=TEXT,
-        unit_cost=DOUBLE,
-        unit_price=DOUBLE,
-        weight_kg=DOUBLE,
-        length_cm=DOUBLE,
-        width_cm=DOUBLE,
-        height_cm=DOUBLE,
-        reorder_point=INT,
-        reorder_qty=INT,
-        lead_time_days=INT,
-        is_hazmat=BOOLEAN,
-        is_perishable=BOOLEAN,
-    ),
-    _source(
-        "raw_inventory",
-        inventory_id=BIGINT,
-        sku=TEXT,
-        warehouse_id=TEXT,
-        location_id=TEXT,
-        qty_on_hand=INT,
-        qty_reserved=INT,
-        qty_available=INT,
-        qty_in_transit=INT,
-        unit_cost=DOUBLE,
-        reorder_point=INT,
-        last_counted_at=TIME_TEXT,
-        last_received_at=TIME_TEXT,
-    ),
     _source(
         "raw_inventory_transactions",
         txn_id=BIGINT,
@@ -143,6 +103,19 @@ _DECLARED = (
         txn_timestamp=TIME_TEXT,
         performed_by=TEXT,
     ),
+    _source(
+        "raw_orders",
+        order_id=BIGINT,
+        customer_id=TEXT,
+        warehouse_id=TEXT,
+        order_date=DATE_TEXT,
+        required_date=DATE_TEXT,
+        order_value=DOUBLE,
+        total_lines=INT,
+        status=TEXT,
+        priority=TEXT,
+        channel=TEXT,
+    ),
     _source(
         "raw_shipments",
         shipment_id=BIGINT,
@@ -159,47 +132,43 @@ _DECLARED = (
         is_on_time=BOOLEAN,
     ),
     _source(
-        "raw_carriers",
-        carrier_id=TEXT,
-        carrier_name=TEXT,
-        service_level=TEXT,
-        avg_transit_days=INT,
-        cost_per_lb=DOUBLE,
-        tracking_url=TEXT,
-        is_active=BOOLEAN,
-        contract_start=DATE_TEXT,
-        contract_end=DATE_TEXT,
-        account_number=TEXT,
+        "raw_labor_shifts",
+        shift_id=BIGINT,
+        employee_id=TEXT,
+        warehouse_id=TEXT,
+        zone_assigned=TEXT,
+        shift_type=TEXT,
+        shift_date=DATE_TEXT,
+        hours_worked=DOUBLE,
+        picks_completed=INT,
+        units_processed=INT,
     ),
     _source(
-        "raw_warehouses",
+        "raw_dock_activity",
+        dock_id=BIGINT,
         warehouse_id=TEXT,
-        name=TEXT,
-        region=TEXT,
-        address=TEXT,
-        city=TEXT,
-        state=TEXT,
-        zip=TEXT,
-        capacity_sqft=INT,
-        num_docks=INT,
-        num_zones=INT,
-        manager_name=TEXT,
-        phone=TEXT,
-        is_active=BOOLEAN,
+        carrier_id=TEXT,
+        shipment_id=BIGINT,
+        activity_type=TEXT,
+        arrived_at=TIME_TEXT,
+        departed_at=TIME_TEXT,
+        duration_minutes=INT,
+        num_pallets=INT,
     ),
     _source(
-        "raw_locations",
-        location_id=TEXT,
+        "raw_inventory",
+        inventory_id=BIGINT,
+        sku=TEXT,
         warehouse_id=TEXT,
-        zone=TEXT,
-        aisle=TEXT,
-        bay=TEXT,
-        level=TEXT,
-        position=TEXT,
-        location_type=TEXT,
-        max_weight_kg=DOUBLE,
-        max_volume_cuft=DOUBLE,
-        is_active=BOOLEAN,
+        location_id=TEXT,
+        qty_on_hand=INT,
+        qty_reserved=INT,
+        qty_available=INT,
+        qty_in_transit=INT,
+        unit_cost=DOUBLE,
+        reorder_point=INT,
+        last_counted_at=TIME_TEXT,
+        last_received_at=TIME_TEXT,
     ),
     _source(
         "raw_purchase_orders",
@@ -216,22 +185,6 @@ _DECLARED = (
         total_cost=DOUBLE,
         is_on_time=BOOLEAN,
     ),
-    _source(
-        "raw_suppliers",
-        supplier_id=TEXT,
-        company_name=TEXT,
-        contact_name=TEXT,
-        email=TEXT,
-        phone=TEXT,
-        address=TEXT,
-        city=TEXT,
-        country=TEXT,
-        payment_terms=TEXT,
-        lead_time_days=INT,
-        reliability_score=DOUBLE,
-        is_preferred=BOOLEAN,
-        since_date=DATE_TEXT,
-    ),
     _source(
         "raw_supplier_performance",
         perf_id=TEXT,
@@ -260,6 +213,55 @@ _DECLARED = (
         condition=TEXT,
         disposition=TEXT,
     ),
+    _source(
+        "raw_customers",
+        customer_id=TEXT,
+        first_name=TEXT,
+        last_name=TEXT,
+        email=TEXT,
+        phone=TEXT,
+        segment=TEXT,
+        account_status=TEXT,
+        credit_limit=DOUBLE,
+        city=TEXT,
+        state=TEXT,
+        region=TEXT,
+        country=TEXT,
+        created_date=DATE_TEXT,
+    ),
+    _source(
+        "raw_locations",
+        location_id=TEXT,
+        warehouse_id=TEXT,
+        zone=TEXT,
+        aisle=TEXT,
+        bay=TEXT,
+        level=TEXT,
+        position=TEXT,
+        location_type=TEXT,
+        max_weight_kg=DOUBLE,
+        max_volume_cuft=DOUBLE,
+        is_active=BOOLEAN,
+    ),
+    _source(
+        "raw_products",
+        sku=TEXT,
+        product_name=TEXT,
+        category=TEXT,
+        subcategory=TEXT,
+        supplier_id=TEXT,
+        unit_cost=DOUBLE,
+        unit_price=DOUBLE,
+        weight_kg=DOUBLE,
+        length_cm=DOUBLE,
+        width_cm=DOUBLE,
+        height_cm=DOUBLE,
+        reorder_point=INT,
+        reorder_qty=INT,
+        lead_time_days=INT,
+        is_hazmat=BOOLEAN,
+        is_perishable=BOOLEAN,
+    ),
     _source(
         "raw_employees",
         employee_id=TEXT,
@@ -274,42 +276,20 @@ _DECLARED = (
         is_active=BOOLEAN,
     ),
     _source(
-        "raw_labor_shifts",
-        shift_id=BIGINT,
-        employee_id=TEXT,
-        warehouse_id=TEXT,
-        zone_assigned=TEXT,
-        shift_type=TEXT,
-        shift_date=DATE_TEXT,
-        hours_worked=DOUBLE,
-        picks_completed=INT,
-        units_processed=INT,
-    ),
-    _source(
-        "raw_dock_activity",
-        dock_id=BIGINT,
-        warehouse_id=TEXT,
-        carrier_id=TEXT,
-        shipment_id=BIGINT,
-        activity_type=TEXT,
-        arrived_at=TIME_TEXT,
-        departed_at=TIME_TEXT,
-        duration_minutes=INT,
-        num_pallets=INT,
-    ),
-    _source(
-        "raw_iot_events",
-        event_id=BIGINT,
-        device_id=TEXT,
-        device_type=TEXT,
-        warehouse_id=TEXT,
-        zone=TEXT,
-        event_type=TEXT,
-        event_timestamp=TIME_TEXT,
-        speed_mph=DOUBLE,
-        battery_pct=DOUBLE,
-        temperature_f=DOUBLE,
-        carrying_qty=INT,
+        "raw_suppliers",
+        supplier_id=TEXT,
+        company_name=TEXT,
+        contact_name=TEXT,
+        email=TEXT,
+        phone=TEXT,
+        address=TEXT,
+        city=TEXT,
+        country=TEXT,
+        payment_terms=TEXT,
+        lead_time_days=INT,
+        reliability_score=DOUBLE,
+        is_preferred=BOOLEAN,
+        since_date=DATE_TEXT,
     ),
     _source(
         "raw_date_dim",
@@ -326,6 +306,36 @@ _DECLARED = (
         is_weekend=BOOLEAN,
         is_holiday=BOOLEAN,
     ),
+    _source(
+        "raw_warehouses",
+        warehouse_id=TEXT,
+        name=TEXT,
+        region=TEXT,
+        address=TEXT,
+        city=TEXT,
+        state=TEXT,
+        zip=TEXT,
+        capacity_sqft=INT,
+        num_docks=INT,
+        num_zones=INT,
+        manager_name=TEXT,
+        phone=TEXT,
+        is_active=BOOLEAN,
+        optional=("country", "manager_id"),
+    ),
+    _source(
+        "raw_carriers",
+        carrier_id=TEXT,
+        carrier_name=TEXT,
+        service_level=TEXT,
+        avg_transit_days=INT,
+        cost_per_lb=DOUBLE,
+        tracking_url=TEXT,
+        is_active=BOOLEAN,
+        contract_start=DATE_TEXT,
+        contract_end=DATE_TEXT,
+        account_number=TEXT,
+    ),
 )
 
 SOURCES = {source.name: source for source in _DECLARED}

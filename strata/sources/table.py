@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.sources.files import Folder
+from strata.sources.schemas import LOADED_AT
 
-LOADED_AT = "_loaded_at"
+# How long replaced files must stay for the readers that may still be using them.
 RETENTION = timedelta(hours=168)
 
 _VERSIONS = "_versions"
@@ -33,6 +34,11 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOADED_AT, F.current_timestamp())
 
 
+def partition_of(folder: str) -> str:
+    """The ``column=value`` that a table's folder holds; empty if the table has no partitions."""
+    return folder.partition("/")[2]
+
+
 @dataclass(frozen=True)
 class Version:
     """What a table consists of. ``marks`` let its writer remember how far it has come."""
@@ -66,12 +72,7 @@ class Table:
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [self._root / name for name in (version.folders if folders is None else folders)]
-        reader = self.spark.read.schema(schema)
-        if version.partition_by is None:
-            return reader.option("recursiveFileLookup", True).parquet(*paths)
-        return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+        return self._scan(version, version.folders if folders is None else folders)
 
     def folders_for(self, rows: DataFrame) -> list[str]:
         """The folders of the partitions that ``rows`` fall in; all, if there are no partitions."""
@@ -81,7 +82,7 @@ class Table:
             return version.folders
         labels = rows.selectExpr(f"coalesce(string({column}), '{_NULL_PARTITION}')").distinct()
         wanted = {f"{column}={label}" for (label,) in labels.collect()}
-        return [name for name in version.folders if name.rpartition("/")[2] in wanted]
+        return [name for name in version.folders if partition_of(name) in wanted]
 
     def usage(self, folder: str) -> tuple[int, int]:
         """The number of data files in one of the table's folders, and their size in bytes."""
@@ -111,8 +112,12 @@ class Table:
         self._publish(replace(version, folders=kept + written, marks=version.marks | marks))
 
     def append(self, rows: DataFrame, **marks: int | str) -> None:
-        """Add rows without touching the stored ones."""
-        self.swap([], rows, **marks)
+        """Add rows without touching the stored ones. If there are none, no file is added."""
+        version = self._version_accepting(rows)
+        written = self._write(rows, version.partition_by, _new_load())
+        if self._scan(version, written).isEmpty():
+            written = []
+        self._publish(replace(version, folders=version.folders + written, marks=version.marks | marks))
 
     def attach(self, folder: str, **marks: int | str) -> None:
         """Add a sub-folder of finished Parquet files to an unpartitioned table, as they are."""
@@ -120,20 +125,33 @@ class Table:
         folders = sorted({*version.folders, folder})
         self._publish(replace(version, folders=folders, marks=version.marks | marks))
 
-    def expired_loads(self, retention: timedelta = RETENTION) -> list[str]:
-        """Paths of the loads that no version has used within ``retention``, for housekeeping."""
+    def expired_paths(self, retention: timedelta = RETENTION) -> list[str]:
+        """The loads and versions that have not been current within ``retention``.
+
+        They are only listed; removing them is up to the site's housekeeping.
+        """
         cutoff = time.time() - retention.total_seconds()
         names = self._root.names(f"{_VERSIONS}/*.json")
         # The newest of the old versions was still the current one at the cutoff.
-        outdated = set(self._root.names(f"{_VERSIONS}/*.json", modified_before=cutoff)[:-1])
-        recent = [self._read_version(name) for name in names if name not in outdated]
+        outdated = self._root.names(f"{_VERSIONS}/*.json", modified_before=cutoff)[:-1]
+        recent = [self._read_version(name) for name in set(names) - set(outdated)]
         used = {name.partition("/")[0] for version in recent for name in version.folders}
-        loads = self._root.names("load=*", modified_before=cutoff)
-        return [self._root / load for load in loads if load not in used]
+        unused = [load for load in self._root.names("load=*", cutoff) if load not in used]
+        return [self._root / name for name in unused + [f"{_VERSIONS}/{n}" for n in outdated]]
 
     def _read_version(self, name: str) -> Version:
         return Version(**json.loads(self._root.read_text(f"{_VERSIONS}/{name}")))
 
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        reader, paths = self.spark.read.schema(schema), [self._root / name for name in folders]
+        if version.partition_by is None:
+            return reader.option("recursiveFileLookup", True).parquet(*paths)
+        return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+
     def _version_accepting(self, rows: DataFrame) -> Version:
         version = self.version()
         if version.schema is None:
@@ -147,9 +165,7 @@ class Table:
         if partition_by is None:
             rows.write.parquet(self._root / load)
             return [load]
-        # Rebalancing gives a small partition one file and shares a large one among many tasks.
-        balanced = rows.hint("rebalance", partition_by)
-        balanced.write.partitionBy(partition_by).parquet(self._root / load)
+        rows.write.partitionBy(partition_by).parquet(self._root / load)
         return [f"{load}/{name}" for name in self._root.names(f"{load}/{partition_by}=*")]
 
     def _publish(self, version: Version) -> None:

@@ -12,7 +12,7 @@ from strata.operators.merge import fold_into
 from strata.plans.catalog import Tables, open_tables
 from strata.plans.telemetry import timed_events
 from strata.sources.lakehouse import Lakehouse
-from strata.streaming.runtime import TRIGGER_INTERVAL, backlog, is_pending, start
+from strata.streaming.runtime import TRIGGER_INTERVAL, Batch, backlog, start
 
 REGION_ALERTS = "gold_kpi_region_alerts"
 
@@ -70,11 +70,11 @@ def start_region_alerts(
     table = lake.table(REGION_ALERTS)
     readings = timed_events(events).select("event_time", "warehouse_id", "event_type", "battery_pct")
 
-    def update(delivery: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
+    def update(delivery: DataFrame, batch: Batch) -> None:
+        if batch.is_pending(table):
             regions = (dimensions or lake).read("gold_dim_warehouse", "warehouse_id", "region")
             shares = _window_shares(delivery, regions)
-            fold_into(table, shares, _merge_windows, "window_date", batch=batch_id)
+            fold_into(table, shares, _merge_windows, "window_date", **batch.marks)
 
     return start(readings, lake, REGION_ALERTS, update, interval)
 

@@ -14,8 +14,8 @@ from strata.operators.merge import fold_into
 from strata.operators.sessions import join_spells, spells
 from strata.plans.telemetry import timed_events
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.schemas import INGESTED_AT
-from strata.streaming.runtime import TRIGGER_INTERVAL, backlog, is_pending, start
+from strata.sources.schemas import INGESTED_AT, STATE
+from strata.streaming.runtime import TRIGGER_INTERVAL, Batch, backlog, start
 
 DEVICE_STATE = "gold_device_state"
 DEVICE_SESSIONS = "gold_device_sessions"
@@ -44,7 +44,7 @@ def _device_events(events: DataFrame) -> DataFrame:
 
 def _merge_states(states: DataFrame) -> DataFrame:
     return states.groupBy("device_id").agg(
-        F.max("last_event").alias("last_event"),
+        F.max(STATE).alias(STATE),
         F.sum("total_events").alias("total_events"),
         F.max("last_alert_at").alias("last_alert_at"),
     )
@@ -53,14 +53,11 @@ def _merge_states(states: DataFrame) -> DataFrame:
 def _merge_and_unpack_states(states: DataFrame) -> DataFrame:
     return _merge_states(states).selectExpr(
         "device_id",
-        "last_event.event_time AS last_seen",
-        "last_event.warehouse_id",
-        "last_event.zone",
-        "last_event.event_type",
-        "last_event.battery_pct",
+        f"{STATE}.event_time AS last_seen",
+        *(f"{STATE}.{column}" for column in ("warehouse_id", "zone", "event_type", "battery_pct")),
         "total_events",
         "last_alert_at",
-        "last_event",
+        STATE,
     )
 
 
@@ -71,14 +68,14 @@ def start_device_state(
     table = lake.table(DEVICE_STATE)
     single_events = _device_events(events).selectExpr(
         "device_id",
-        f"struct({', '.join(_RECENCY)}) AS last_event",
+        f"struct({', '.join(_RECENCY)}) AS {STATE}",
         "1 AS total_events",
         "if(event_type = 'ALERT', event_time, NULL) AS last_alert_at",
     )
 
-    def update(delivery: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            fold_into(table, _merge_states(delivery), _merge_and_unpack_states, batch=batch_id)
+    def update(delivery: DataFrame, batch: Batch) -> None:
+        if batch.is_pending(table):
+            fold_into(table, _merge_states(delivery), _merge_and_unpack_states, **batch.marks)
 
     return start(single_events, lake, DEVICE_STATE, update, interval)
 
@@ -87,7 +84,7 @@ def catch_up_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting events, and return the state of every device."""
     events, lake = backlog(spark, data_dir)
     start_device_state(events, lake, interval=None).awaitTermination()
-    return lake.read(DEVICE_STATE).drop("last_event")
+    return lake.read(DEVICE_STATE)
 
 
 def _spells_of(events: DataFrame) -> DataFrame:
@@ -130,10 +127,10 @@ def start_device_sessions(
     table = lake.table(DEVICE_SESSIONS)
     readings = _device_events(events).select("device_id", "event_time", "event_type", "battery_pct")
 
-    def extend(delivery: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
+    def extend(delivery: DataFrame, batch: Batch) -> None:
+        if batch.is_pending(table):
             new_spells = _spells_of(delivery)
-            fold_into(table, new_spells, _sessions_of, "session_date", _within_reach, batch=batch_id)
+            fold_into(table, new_spells, _sessions_of, "session_date", _within_reach, **batch.marks)
 
     return start(readings, lake, DEVICE_SESSIONS, extend, interval)
 

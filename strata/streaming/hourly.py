@@ -11,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions import date_key
-from strata.jobs.maintenance import cluster
+from strata.jobs.maintenance import optimize
 from strata.operators.merge import fold_into
 from strata.plans import telemetry
 from strata.plans.catalog import HOURLY_TABLE
-from strata.plans.telemetry import ALLOWED_LATENESS, DEVICE_PLACE, UNPUBLISHED_TOTALS
+from strata.plans.telemetry import ALLOWED_LATENESS, DEVICE_PLACE
 from strata.sources.lakehouse import Lakehouse
+from strata.sources.schemas import STATE
 from strata.sources.table import stamped
-from strata.streaming.runtime import TRIGGER_INTERVAL, backlog, is_pending, start
+from strata.streaming.runtime import TRIGGER_INTERVAL, Batch, append_batch, backlog, start
 
 LIVE_HOURLY_TABLE = "gold_kpi_iot_live"
-HOURLY_CLUSTER_COLUMNS = ("window_start", "warehouse_id")
 
 
 def hourly_windows(events: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
@@ -37,7 +36,7 @@ def hourly_windows(events: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataF
         .groupBy(F.window("clock", "1 hour"), "window_start", *DEVICE_PLACE)
         .agg(*telemetry.event_totals())
     )
-    return telemetry.hourly_kpis(totals)
+    return telemetry.hour_rows(totals).drop(STATE)
 
 
 def start_hourly_rollup(
@@ -51,9 +50,9 @@ def start_hourly_rollup(
     table = lake.table(HOURLY_TABLE)
     table.create(stamped(windows).schema)
 
-    def append(completed: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            table.append(stamped(completed).hint("rebalance"), batch=batch_id)
+    def append(completed: DataFrame, batch: Batch) -> None:
+        if batch.is_pending(table):
+            append_batch(table, completed, batch)
         else:
             # Spark saves a batch's state only as its output is read, so a repeat is read too.
             completed.write.format("noop").mode("append").save()
@@ -76,12 +75,7 @@ def stop_and_compact(rollup: StreamingQuery, lake: Lakehouse) -> None:
     """
     rollup.stop()
     rollup.awaitTermination()
-    cluster(lake.table(HOURLY_TABLE), HOURLY_CLUSTER_COLUMNS)
-
-
-def _merge_hours(totals: DataFrame) -> DataFrame:
-    merged = totals.groupBy("window_start", *DEVICE_PLACE).agg(*telemetry.merged_totals())
-    return telemetry.hourly_kpis(merged, *UNPUBLISHED_TOTALS)
+    optimize(lake, [HOURLY_TABLE])
 
 
 def start_live_hours(
@@ -94,15 +88,9 @@ def start_live_hours(
     """
     table = lake.table(LIVE_HOURLY_TABLE)
 
-    def revise(delivery: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            totals = telemetry.hourly_totals(delivery)
-            by_day = totals.withColumn("date_key", date_key("window_start"))
-            fold_into(table, by_day, _merge_hours, "date_key", batch=batch_id)
+    def revise(delivery: DataFrame, batch: Batch) -> None:
+        if batch.is_pending(table):
+            hours = telemetry.hourly_summary(delivery)
+            fold_into(table, hours, telemetry.merge_hours, "date_key", **batch.marks)
 
     return start(events, lake, LIVE_HOURLY_TABLE, revise, interval)
-
-
-def live_hours(lake: Lakehouse) -> DataFrame:
-    """The published figures of the live table."""
-    return lake.read(LIVE_HOURLY_TABLE).drop(*UNPUBLISHED_TOTALS)

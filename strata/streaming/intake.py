@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions import parse_timestamp
 from strata.operators.dedup import earliest_per_key
 from strata.operators.joins import having_key
+from strata.operators.layout import balanced
 from strata.operators.merge import fold_into
 from strata.plans.bronze import keyed
 from strata.session import cached
@@ -24,8 +25,10 @@ from strata.streaming.runtime import (
     EVENT_LOG,
     EVENTS,
     TRIGGER_INTERVAL,
+    Batch,
+    append_batch,
     backlog,
-    is_pending,
+    compact_when_due,
     start,
 )
 
@@ -48,15 +51,16 @@ def start_event_log(
     table.create(stamped(events).schema)
     root = Folder(lake.spark, table.path)
 
-    def append(delivery: DataFrame, batch_id: int) -> None:
-        if not is_pending(table, batch_id):
+    def append(delivery: DataFrame, batch: Batch) -> None:
+        if not batch.is_pending(table):
             return
-        name = f"{DELIVERY_PREFIX}{batch_id:012d}"
+        name = f"{DELIVERY_PREFIX}{batch.number:012d}"
         if not root.exists(name):
             draft = f"load=draft-{uuid.uuid4().hex}"
             stamped(delivery).write.parquet(root / draft)
             root.rename(draft, name)
-        table.attach(name, batch=batch_id)
+        table.attach(name, **batch.marks)
+        compact_when_due(table, batch)
 
     return start(keyed(events), lake, EVENT_LOG, append, interval)
 
@@ -74,20 +78,21 @@ def start_deduplication(
     """
     table = lake.table(UNIQUE_EVENTS)
 
-    def keep_first_copies(delivery: DataFrame, batch_id: int) -> None:
-        if not is_pending(table, batch_id):
+    def keep_first_copies(delivery: DataFrame, batch: Batch) -> None:
+        if not batch.is_pending(table):
             return
         arrivals = _with_ingest_date(earliest_per_key(delivery, "event_id", INGESTED_AT))
         if table.version().folders:
             with cached(arrivals):
-                _merge_first_copies(table, arrivals, batch_id)
+                _merge_first_copies(table, arrivals, batch)
         else:
-            table.overwrite(stamped(arrivals), "ingest_date", batch=batch_id)
+            by_day = balanced(stamped(arrivals), "ingest_date")
+            table.overwrite(by_day, "ingest_date", **batch.marks)
 
     return start(events, lake, UNIQUE_EVENTS, keep_first_copies, interval)
 
 
-def _merge_first_copies(table: Table, arrivals: DataFrame, batch_id: int) -> None:
+def _merge_first_copies(table: Table, arrivals: DataFrame, batch: Batch) -> None:
     """Append the new events. A stored day is rewritten only if an arrival may predate a copy in it.
 
     Of the stored events, only ids and stamps are read, and only files whose ids overlap the arrivals.
@@ -104,7 +109,8 @@ def _merge_first_copies(table: Table, arrivals: DataFrame, batch_id: int) -> Non
         contested = no_resends.where("stored_at IS NOT NULL")
         outdated = table.folders_for(contested.select(F.to_date("stored_at").alias("ingest_date")))
         copies = table.read(outdated).unionByName(stamped(no_resends.drop("stored_at")))
-        table.swap(outdated, earliest_per_key(copies, "event_id", INGESTED_AT), batch=batch_id)
+        first_copies = earliest_per_key(copies, "event_id", INGESTED_AT)
+        table.swap(outdated, balanced(first_copies, "ingest_date"), **batch.marks)
 
 
 def catch_up_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +156,13 @@ def start_quarantine(
     """
     quarantine, counts = lake.table(QUARANTINE), lake.table(ARRIVAL_COUNTS)
 
-    def sort_out(delivery: DataFrame, batch_id: int) -> None:
-        if is_pending(quarantine, batch_id):
-            suspect = delivery.where("arrival <> 'on_time'")
-            quarantine.append(stamped(suspect).hint("rebalance"), batch=batch_id)
-        if is_pending(counts, batch_id):
+    def sort_out(delivery: DataFrame, batch: Batch) -> None:
+        if batch.is_pending(quarantine):
+            append_batch(quarantine, delivery.where("arrival <> 'on_time'"), batch)
+        if batch.is_pending(counts):
             singly = delivery.selectExpr("*", "1 AS total_events", "lag_seconds AS max_lag_seconds")
             partials = _merge_arrival_counts(singly)
-            fold_into(counts, partials, _merge_arrival_counts, "ingest_date", batch=batch_id)
+            fold_into(counts, partials, _merge_arrival_counts, "ingest_date", **batch.marks)
 
     return start(with_arrival(events), lake, QUARANTINE, sort_out, interval)
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.jobs.maintenance import compact
+from strata.operators.layout import balanced
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.raw import open_raw, stream_reader
 from strata.sources.schemas import SOURCES
-from strata.sources.table import Table
+from strata.sources.table import Table, stamped
 
 EVENTS = SOURCES["raw_iot_events"]
 
@@ -23,6 +26,34 @@ DELIVERY_PREFIX = "load=delivery-"
 TRIGGER_INTERVAL = "5 minutes"
 FILES_PER_TRIGGER = 1
 
+# A table that a stream appends to is compacted after this many batches: at that pace, four hours.
+BATCHES_PER_COMPACTION = 48
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch. The id of its stream lasts as long as the stream's checkpoint."""
+
+    stream_id: str
+    number: int
+
+    @property
+    def marks(self) -> dict[str, int | str]:
+        """What to publish together with the batch's rows."""
+        return {"stream": self.stream_id, "batch": self.number}
+
+    def is_pending(self, table: Table) -> bool:
+        """Whether the batch has yet to be written to a table.
+
+        Spark repeats the last batch if it stopped before noting it in the checkpoint. The table's
+        marks tell whether the first attempt got through. A stream that has lost its checkpoint
+        would count every event again, and is stopped.
+        """
+        written = table.version().marks
+        if written.get("stream", self.stream_id) != self.stream_id:
+            raise RuntimeError(f"{table.path} was written by a stream with another checkpoint")
+        return self.number > written.get("batch", -1)
+
 
 def read_events(
     spark: SparkSession, data_dir: str, files_per_trigger: int | None = FILES_PER_TRIGGER
@@ -47,10 +78,15 @@ def start(
     rows: DataFrame,
     lake: Lakehouse,
     name: str,
-    write_batch: Callable[[DataFrame, int], None],
+    write: Callable[[DataFrame, Batch], None],
     interval: str | None,
 ) -> StreamingQuery:
     """Start or resume a stream. Without an ``interval`` it stops once it has caught up."""
+
+    def write_batch(delivery: DataFrame, number: int) -> None:
+        stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(delivery, Batch(stream_id, number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(write_batch)
@@ -60,13 +96,32 @@ def start(
     )
 
 
-def is_pending(table: Table, batch_id: int) -> bool:
-    """Whether a micro-batch has yet to be written, going by the table's ``batch`` mark.
-
-    Spark repeats the last batch if it stopped before noting it in the checkpoint. The mark is
-    published together with the batch's rows, so it tells whether the first attempt got through.
-    """
-    written = table.version().marks.get("batch", -1)
-    if batch_id < written:
-        raise RuntimeError(f"{table.path} is ahead of the stream; was its checkpoint replaced?")
-    return batch_id > written
+def append_batch(table: Table, rows: DataFrame, batch: Batch) -> None:
+    """Append the rows of a batch to a table, stamped and in as few files as they need."""
+    rows = stamped(rows)
+    table.create(rows.schema)
+    # A stateful stream's session has no adaptive execution and would write a file per partition of
+    # its state. The union moves the write to the table's session.
+    table.append(balanced(table.read(folders=[]).unionByName(rows)), **batch.marks)
+    compact_when_due(table, batch)
+
+
+def compact_when_due(table: Table, batch: Batch) -> None:
+    """Merge a table's small files from time to time, between two batches of its only writer."""
+    if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+        compact(table)
+
+
+def progress(query: StreamingQuery) -> dict[str, object]:
+    """What a stream is doing, and the size, speed and watermark of its last batch."""
+    summary: dict[str, object] = {"status": query.status["message"]}
+    if last := query.lastProgress:
+        summary |= {
+            "batch": last.batchId,
+            "input_rows": last.numInputRows,
+            "input_rows_per_second": last.inputRowsPerSecond,
+            "duration_ms": last.durationMs.get("triggerExecution"),
+            "watermark": last.eventTime.get("watermark"),
+            "groups_too_late": sum(state.numRowsDroppedByWatermark for state in last.stateOperators),
+        }
+    return summary
