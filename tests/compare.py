@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strata.crosscheck import sql_for
+
 
 def connect(export_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view per table of a Parquet export."""
@@ -36,10 +38,16 @@ def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small result in ascending order, nulls first, with times as zoneless UTC."""
+    rows = _rows(_plain((result.select(*columns) if columns else result).toArrow()))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def _sort_key(row: tuple) -> list:
     """Exact values come first, so that the last digits of a sum do not decide the order."""
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in exact_first]
+    return [f"{each + 0.0:.6e}" if isinstance(each, float) else repr(each) for each in exact_first]
 
 
 def _same(actual: object, expected: object) -> bool:
@@ -61,3 +69,8 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool
         wanted_rows.sort(key=_sort_key)
     for row, wanted_row in zip(got_rows, wanted_rows):
         assert all(map(_same, row, wanted_row)), f"\n{row}\n-- instead of --\n{wanted_row}"
+
+
+def assert_matches_sql(actual: DataFrame, name: str, export_dir: str, ordered: bool = False) -> None:
+    """Fail unless a result equals that of the named cross-check SQL over an export."""
+    assert_same(actual, query(export_dir, sql_for(name)), ordered)
