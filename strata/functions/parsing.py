@@ -23,8 +23,9 @@ def _spelled(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^ *(?:{pattern}) *\z'"
 
 
-def _has_digits_at_both_ends(text: str) -> str:
-    return f"{text} >= '0' AND {text} < ':' AND right({text}, 1) BETWEEN '0' AND '9'"
+def _has_no_tab(text: str) -> str:
+    """A cast ignores outer tabs as well as outer spaces, but only spaces are padding."""
+    return rf"NOT contains({text}, '\t')"
 
 
 def _if_dated(text: str, value: str) -> Column:
@@ -47,8 +48,8 @@ def parse_date(text: str) -> Column:
 
 
 def parse_double(text: str) -> Column:
-    """A decimal number. An exponent is allowed, because JVM exporters write 10000000 as 1.0E7."""
-    is_plain = f"{_has_digits_at_both_ends(text)} AND {text} NOT LIKE ALL ('0x%', '0X%', '%e%', '%E%')"
+    """A decimal number. Its only letter may be an exponent: JVM exporters write 1.0E7."""
+    is_plain = f"lower({text}) = upper({text}) AND {_has_no_tab(text)}"
     is_number = _spelled(text, f"(?:{DECIMAL}|{BARE_FRACTION})(?:{EXPONENT})?")
     return F.expr(f"if({is_plain} OR {is_number}, try_cast({text} AS double), NULL)")
 
@@ -60,7 +61,7 @@ def parse_integer(text: str, sql_type: str = "int") -> Column:
     """
     return F.expr(
         f"""CASE
-            WHEN {_has_digits_at_both_ends(text)} AND NOT contains({text}, '.')
+            WHEN NOT contains({text}, '.') AND {_has_no_tab(text)}
                 THEN try_cast({text} AS {sql_type})
             WHEN {_spelled(text, DECIMAL)}
                 THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_date, parse_timestamp
-from strata.operators.joins import having_key
+from strata.operators.joins import broadcast_if_small, having_key
 from strata.operators.merge import append_newer, fold_into, newer_than, upsert
 from strata.operators.unions import union_all
 from strata.plans import silver, telemetry
@@ -113,21 +113,19 @@ def refresh_fact_orders(lake: Lakehouse, bronze: Tables, arrivals: Tables) -> Da
     ``bronze`` holds them together with all earlier ones. Returns the fact, with ``is_new`` set on
     the orders that this refresh added.
     """
-    affected = checkpointed(affected_orders(bronze, arrivals))
+    affected = broadcast_if_small(checkpointed(affected_orders(bronze, arrivals)))
 
-    def all_versions(name: str, key: str) -> DataFrame:
-        # The current version of a record may belong to another order than an earlier one did.
+    def relevant(name: str) -> DataFrame:
         records = bronze.read(name)
-        return having_key(records, having_key(records, affected).select(key))
-
-    relevant = {
-        "raw_orders": having_key(bronze.read("raw_orders"), affected),
-        "raw_order_lines": all_versions("raw_order_lines", "line_id"),
-        "raw_shipments": all_versions("raw_shipments", "shipment_id"),
-        "raw_products": bronze.read("raw_products"),
-        "raw_carriers": bronze.read("raw_carriers"),
-    }
-    recomputed = DerivedTables(lake.spark, relevant.__getitem__).read("gold_fact_orders")
+        if name == "raw_orders":
+            return having_key(records, affected)
+        if "order_id" not in records.columns:
+            return records
+        # All versions are needed, as the current one may belong to another order than an earlier.
+        ids = having_key(records, affected).select(SOURCES[name].key)
+        return having_key(records, broadcast_if_small(checkpointed(ids)))
+
+    recomputed = DerivedTables(lake.spark, relevant).read("gold_fact_orders")
     changed = upsert(lake.table("gold_fact_orders"), recomputed, "order_id")
     refreshed = lake.read("gold_fact_orders").join(changed, "order_id", "left")
     return refreshed.withColumn("is_new", F.expr("existed IS FALSE")).drop("existed")

@@ -1,6 +1,6 @@
 """Joins of many rows to one, in a shape that lets Spark split hot keys.
 
-No side is forced to broadcast, because products and customers grow with the business. Spark
+No side is broadcast unmeasured, because products and customers grow with the business. Spark
 broadcasts a side whose size it finds to be under its threshold and shuffles it otherwise.
 """
 
@@ -9,9 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_HASHED_ROW = 32
 _NO_PARTITION_LIMIT = 2**31 - 1
 
 
+def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure stored rows, and mark them for broadcast if they take no more than ``limit`` bytes.
+
+    Adaptive execution finds a small side too, but only once it has begun to shuffle the large one.
+    That would make a job on a few changed keys as dear as one on the whole table.
+    """
+    width = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW
+    size = keys.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(keys) if size <= limit else keys
+
+
 def _with_own_shuffle(side: DataFrame) -> DataFrame:
     """Make a shuffled join exchange ``side`` even if it was just grouped by the join key.
 

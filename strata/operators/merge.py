@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import flag_known, having_key, lacking_key
+from strata.operators.joins import broadcast_if_small, flag_known, having_key, lacking_key
 from strata.operators.layout import balanced
 from strata.session import cached, checkpointed
 from strata.sources.table import Table, stamped
@@ -40,12 +40,12 @@ def upsert(table: Table, changes: DataFrame, key: str) -> DataFrame:
     """
     changes = checkpointed(stamped(changes))
     table.create(changes.schema)
-    keys = changes.select(key)
+    keys = broadcast_if_small(changes.select(key))
     before = table.read()
     outdated = table.folders_for(having_key(before, keys))
     merged = changes.unionByName(lacking_key(table.read(outdated), keys))
     table.swap(outdated, balanced(merged, table.version().partition_by))
-    return flag_known(keys, key, before.select(key), "existed")
+    return flag_known(changes.select(key), key, before.select(key), "existed")
 
 
 def fold_into(

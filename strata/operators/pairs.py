@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import having_key, lacking_key, lookup
+from strata.operators.joins import broadcast_if_small, having_key, lacking_key, lookup
 from strata.session import checkpointed
 
 TILE_ITEMS = 256
@@ -36,7 +36,8 @@ def frequent_pairs(
     support = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     oversized = checkpointed(sizes.where(F.col("size") > tile_items))
-    members = lookup(having_key(contents, support.select("item")), oversized, "basket")
+    frequent = having_key(contents, support.select("item"))
+    members = lookup(frequent, broadcast_if_small(oversized), "basket")
 
     set_aside = min(min_baskets - 1, oversized.count())
     if set_aside:

@@ -28,6 +28,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM would interpret a longer method, such as the one that types a wide CSV record.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # For a session of the library's own. None of them changes a result.

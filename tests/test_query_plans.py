@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
-from strata.operators.joins import having_key, lacking_key, lookup
+from strata.operators.joins import broadcast_if_small, having_key, lacking_key, lookup
 from strata.operators.merge import newer_than
 from strata.plans.catalog import PLANS, build
 from strata.quality.audits import audit_gold
@@ -50,6 +50,12 @@ def test_a_hot_key_is_split_among_tasks(spark, settings, plan_of, join):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("count, is_broadcast", [(0, True), (20, True), (40, False)])
+def test_keys_are_broadcast_only_up_to_a_measured_size(spark, plan_of, count, is_broadcast):
+    keys = broadcast_if_small(spark.range(count), limit=1000)
+    assert ("BroadcastHashJoin" in plan_of(having_key(spark.range(10**9), keys))) == is_broadcast
+
+
 def test_copies_of_a_key_are_reduced_before_the_shuffle(odd_lake, plan_of):
     before_shuffle, *further_shuffles = plan_of(build("silver_orders", odd_lake)).split("Exchange")[1:]
     assert "partial_max" in before_shuffle
