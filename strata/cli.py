@@ -172,9 +172,14 @@ def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
             print(path)
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL query over the stored tables."""
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point the catalog's bronze, silver and gold views at the tables as they are now."""
     Lakehouse.open(spark, args.lake).register_views()
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Register the views and run a Spark SQL query over them."""
+    _register(spark, args)
     return spark.sql(args.query)
 
 
@@ -224,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("stream", _stream, "job", "data", "lake", "--interval", "--files-per-trigger", "--once"),
         ("optimize", _optimize, "lake", "tables", "--file-mib"),
         ("expired", _expired, "lake"),
+        ("register", _register, "lake"),
         ("sql", _sql, "lake", "query", "--output"),
     ):
         add(commands, name, run, run.__doc__, *accepted)

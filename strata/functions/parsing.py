@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The spellings that the exports use.
+# The spellings that the exports use. No double has an exponent above 308.
 DECIMAL = r"[+-]?\d+(?:\.\d*)?"
 BARE_FRACTION = r"[+-]?\.\d+"
-EXPONENT = r"[eE][+-]?\d{1,2}"
+EXPONENT = r"[eE](?:-\d+|\+?[0-2]?\d\d?|\+?30[0-8])"
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 

@@ -53,9 +53,10 @@ def run_daily(
     reports = []
     for stage, tables, audit in STAGES:
         load.replace(tables, clustered=True)
-        report = checkpointed(audit(lake).selectExpr(f"'{stage}' AS stage", "tbl", "rows", "status"))
+        report = audit(lake).selectExpr(f"'{stage}' AS stage", "tbl", "rows", "status")
+        report = checkpointed(report)
         for finding in report.where("status <> 'OK'").collect():
-            logger.warning("The %s audit gives %s the status %s", stage, finding.tbl, finding.status)
+            logger.warning("The audit gives %s the status %s", finding.tbl, finding.status)
         reports.append(report)
 
     gate = validate(spark, lake_dir, fail_on_error).selectExpr(

@@ -21,6 +21,7 @@ from strata.session import checkpointed, map_concurrently
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.raw import open_raw
 from strata.sources.schemas import INGESTED_AT, SOURCES, STATE
+from strata.sources.table import stamped
 
 TRANSACTION_LOG = "silver_transaction_log"
 ORDER_FACT_SOURCES = {"raw_orders", "raw_order_lines", "raw_shipments", "raw_products"}
@@ -45,14 +46,15 @@ def run_increment(spark: SparkSession, batch_dir: str, lake_dir: str) -> list[st
     map_concurrently(spark, append_to_bronze, delivered)
     written = list(delivered)
     if "raw_orders" in delivered:
-        merge_orders(lake, arrivals.read("raw_orders"))
+        # With all versions of its orders, an old batch that is applied again undoes no correction.
+        changed = arrivals.read("raw_orders", "order_id")
+        merge_orders(lake, having_key(lake.read("raw_orders"), broadcast_if_small(changed)))
         written.append("silver_orders")
     if ORDER_FACT_SOURCES.intersection(delivered):
         refresh_fact_orders(lake, lake, arrivals)
         written.append("gold_fact_orders")
     if "raw_inventory_transactions" in delivered:
-        load_no = max(1, lake.table(TRANSACTION_LOG).version().number)
-        append_transactions(lake, lake.read("raw_inventory_transactions"), load_no)
+        append_transactions(lake, lake.read("raw_inventory_transactions"))
         written.append(TRANSACTION_LOG)
     if "raw_iot_events" in delivered:
         refresh_telemetry_summary(lake, arrivals.read("raw_iot_events"))
@@ -60,21 +62,22 @@ def run_increment(spark: SparkSession, batch_dir: str, lake_dir: str) -> list[st
     return written
 
 
-def logged_transactions(raw_transactions: DataFrame, load_no: int) -> DataFrame:
-    """Stock movements as the log holds them: repeats included, timed, and with their load's number."""
-    return keyed(raw_transactions).withColumns(
-        {"txn_timestamp": parse_timestamp("txn_timestamp"), "load_no": F.lit(load_no)}
-    )
-
+def append_transactions(lake: Lakehouse, raw_transactions: DataFrame) -> DataFrame:
+    """Load stock movements into their log, repeats included and numbered by load, and return it.
 
-def append_transactions(lake: Lakehouse, raw_transactions: DataFrame, load_no: int) -> DataFrame:
-    """Append the stock movements that are newer than the newest in the log, and return the log.
-
-    This is the cheapest kind of load, at a price: a movement that is exported late, or has no
+    The first load takes them all, and each later one those that are newer than the newest in the
+    log. That is the cheapest kind of load, at a price: a movement that is exported late, or has no
     readable time, is never picked up.
     """
-    movements = logged_transactions(raw_transactions, load_no)
-    append_newer(lake.table(TRANSACTION_LOG), movements, "txn_timestamp")
+    log = lake.table(TRANSACTION_LOG)
+    load_no = log.version().marks.get("load", 0) + 1
+    movements = keyed(raw_transactions).withColumns(
+        {"txn_timestamp": parse_timestamp("txn_timestamp"), "load_no": F.lit(load_no)}
+    )
+    if log.exists():
+        append_newer(log, movements, "txn_timestamp", load=load_no)
+    else:
+        log.overwrite(stamped(movements), load=load_no)
     return lake.read(TRANSACTION_LOG)
 
 
@@ -84,7 +87,8 @@ def merge_orders(lake: Lakehouse, raw_batch: DataFrame) -> DataFrame:
     Returns the table with the ``merge_action`` that each order met: inserted, updated or kept.
     """
     changed = upsert(lake.table("silver_orders"), silver.orders(raw_batch), "order_id")
-    action = F.expr("CASE existed WHEN true THEN 'updated' WHEN false THEN 'inserted' ELSE 'kept' END")
+    existed = F.col("existed")
+    action = F.when(existed, "updated").when(~existed, "inserted").otherwise("kept")
     merged = lake.read("silver_orders").join(changed, "order_id", "left")
     return merged.withColumn("merge_action", action).drop("existed")
 
@@ -92,7 +96,7 @@ def merge_orders(lake: Lakehouse, raw_batch: DataFrame) -> DataFrame:
 def affected_orders(bronze: Tables, arrivals: Tables) -> DataFrame:
     """The ids of the orders whose fact row the arrivals may change.
 
-    Bronze keeps every version of a line or shipment, so one that has moved names both the order that
+    Bronze keeps every version of a line or shipment, so a moved one names both the order that
     it left and the one that it joined.
     """
     lines, shipments = bronze.read("raw_order_lines"), bronze.read("raw_shipments")

@@ -45,7 +45,7 @@ def build_gold(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_
 
 
 def preview_gate(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """What the quality gate makes of some data, as a warning; missing gold tables are loaded first."""
+    """Run the quality gate with failures as warnings, loading any missing gold tables first."""
     load = Load.from_folder(spark, data_dir, as_of)
     load.ensure(GOLD_TABLES)
     return validate(spark, load.lake.path, fail_on_error=False)

@@ -121,7 +121,7 @@ class Load:
 def _clustered(
     name: str, rows: DataFrame, input_bytes: int, partition_by: str | None
 ) -> Iterator[DataFrame]:
-    """The table's rows in clustered order, with whatever that caches held until they are written."""
+    """The table's rows in clustered order. What this caches is held until they are written."""
     columns = CLUSTER_COLUMNS[name]
     if input_bytes < _ONE_FILE_INPUT_BYTES:
         yield z_ordered(rows, columns, files=1, row_count=0, partition_by=partition_by)

@@ -76,7 +76,7 @@ def _mergeable_folders(table: Table, file_bytes: int) -> dict[str, int]:
 
 
 def compact_events(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compact a bronze table of events, and return its control totals to compare with earlier ones."""
+    """Compact a bronze table of events, and return control totals to compare with earlier ones."""
     compact(table, file_bytes)
     return event_control_totals(table.read())
 
@@ -102,7 +102,7 @@ def recluster_fact_orders(spark: SparkSession, data_dir: str, min_files: int = 1
     load.ensure([name])
     table = load.lake.table(name)
     cluster(table, CLUSTER_COLUMNS[name], min_files=min_files)
-    file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("file_no")
+    file_no = F.expr(r"int(regexp_extract(_metadata.file_name, r'^part-(\d+)')) AS file_no")
     return table.read().select(
         "order_id", "order_date", "customer_id", "order_value", "total_margin", file_no
     )

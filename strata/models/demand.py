@@ -63,7 +63,7 @@ def warehouse_demand_forecast(
     start: date = DEFAULT_FORECAST_START,
     end: date = DEFAULT_FORECAST_END,
 ) -> DataFrame:
-    """Forecast the orders per warehouse and day from the days before ``start``, beside the actual."""
+    """Forecast each warehouse's daily orders from the days before ``start``, beside the actual."""
     tables = open_tables(spark, data_dir)
     demand = checkpointed(
         tables.read("silver_orders", "warehouse_id", "order_date")

@@ -54,7 +54,7 @@ def train(shipments: DataFrame) -> PipelineModel:
         "double(id) AS label", "1L AS shipments"
     )
     cases = checkpointed(union_all([outcomes, prior]))
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASH_BUCKETS)
+    hasher = FeatureHasher(inputCols=[*FEATURES], outputCol="features", numFeatures=_HASH_BUCKETS)
     regression = LogisticRegression(
         weightCol="shipments",
         regParam=_PRIOR_PRECISION / cases.agg(F.sum("shipments")).first()[0],

@@ -37,7 +37,7 @@ def balanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def packed(rows: DataFrame, files: int, partition_by: str | None = None) -> DataFrame:
-    """Deal stored ``rows`` into so many parts of similar size, keeping table partitions together."""
+    """Deal stored ``rows`` into so many parts of similar size, keeping partitions together."""
     if partition_by:
         return rows.repartitionByRange(files, partition_by, F.xxhash64(*rows.columns))
     # Coalescing needs no shuffle, but for few files it would leave most cores without work.
@@ -91,7 +91,7 @@ def _cut_points(
     sample = rows.select(*columns).sample(min(1.0, _CUT_POINT_SAMPLE_ROWS / max(row_count, 1)), 0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
     quantiles = (
-        f"transform(sequence(1, {steps - 1}), i -> get(`{name}`, int(i * size(`{name}`) / {steps})))"
+        f"transform(sequence(1, {steps - 1}), i -> get(`{name}`, i * size(`{name}`) DIV {steps}))"
         for name in columns
     )
     found = ordered.selectExpr(*(f"to_json({values})" for values in quantiles)).first()

@@ -25,10 +25,11 @@ def newer_than(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
     return rows.where(F.col(column) > F.lit(mark).cast(rows.schema[column].dataType))
 
 
-def append_newer(table: Table, source: DataFrame, column: str) -> None:
+def append_newer(table: Table, source: DataFrame, column: str, **marks: int | str) -> None:
     """Append the source rows whose ``column`` lies after its greatest value in the table."""
     table.create(stamped(source).schema)
-    table.append(balanced(stamped(newer_than(source, column, table.read().select(column)))))
+    newer = newer_than(source, column, table.read().select(column))
+    table.append(balanced(stamped(newer)), **marks)
 
 
 def upsert(table: Table, changes: DataFrame, key: str) -> DataFrame:

@@ -72,7 +72,8 @@ def _count_by_tile(members: DataFrame, tile_items: int) -> DataFrame:
         tiles.withColumn("one", F.explode("low_items"))
         .withColumn("other", F.explode("high_items"))
         .where("low <> high OR one < other")
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("together"))
     )
 
@@ -95,7 +96,7 @@ def _count_in_two_steps(
     aside_by_item = aside.groupBy("item").agg(F.collect_list("basket"))
     probes = lookup(candidates, aside_by_item.toDF("item_a", "aside_a"), "item_a")
     probes = lookup(probes, aside_by_item.toDF("item_b", "aside_b"), "item_b")
-    uncounted = probes.select(*_PAIR, F.explode(F.array_union("aside_a", "aside_b")).alias("basket"))
+    uncounted = probes.selectExpr(*_PAIR, "explode(array_union(aside_a, aside_b)) AS basket")
     for side in _PAIR:
         uncounted = having_key(uncounted, in_oversized.select("basket", F.col("item").alias(side)))
     return (

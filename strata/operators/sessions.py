@@ -21,20 +21,22 @@ def spells(
     leaves a key no more rows than there are slots, however many events it has.
     """
     slot = F.window(time, f"{gap // timedelta(microseconds=1)} microseconds")
-    bounds = F.min(time).alias("session_start"), F.max(time).alias("session_end")
-    return events.groupBy(key, slot).agg(*bounds, *measures).drop("window")
+    return events.groupBy(key, slot).agg(*_bounds(time, time), *measures).drop("window")
 
 
 def join_spells(rows: DataFrame, key: str, gap: timedelta, measures: Sequence[Column]) -> DataFrame:
     """Merge the spells of each key that overlap or lie no more than ``gap`` apart."""
     in_order = Window.partitionBy(key).orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    bounds = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
     idle_micros = F.unix_micros("session_start") - F.unix_micros(reach)
     return (
         rows.withColumn("_opens", idle_micros > gap // timedelta(microseconds=1))
         .withColumn("_session", F.count_if("_opens").over(in_order))
         .groupBy(key, "_session")
-        .agg(*bounds, *measures)
+        .agg(*_bounds("session_start", "session_end"), *measures)
         .drop("_session")
     )
+
+
+def _bounds(start: str, end: str) -> tuple[Column, Column]:
+    return F.min(start).alias("session_start"), F.max(end).alias("session_end")

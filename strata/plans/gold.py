@@ -41,7 +41,7 @@ def dim_date(silver_date_dim: DataFrame) -> DataFrame:
 
 
 def dim_customer(silver_customers: DataFrame) -> DataFrame:
-    """Customers without their contact details. The full name is null unless both parts are known."""
+    """Customers without contact details. The full name is null unless both parts are known."""
     return silver_customers.select(
         "customer_id",
         "first_name",
@@ -106,7 +106,7 @@ def fact_orders(
     """Each order with the totals of its lines and of its shipments, null where it has none.
 
     Lines and shipments are reduced to one row per order before they meet. They cannot multiply each
-    other, an order with very many lines is shrunk by every task that holds some, and the three sides
+    other, an order with very many lines is shrunk by every task that holds some, and all sides
     arrive already partitioned by ``order_id``.
     """
     line_totals = silver_order_lines.groupBy("order_id").agg(
@@ -258,7 +258,7 @@ def fact_dock(silver_dock_activity: DataFrame) -> DataFrame:
 
 
 def kpi_supplier(silver_supplier_performance: DataFrame, raw_suppliers: DataFrame) -> DataFrame:
-    """Each supplier month's score and tier beside the supplier's standing reliability (0 to 100)."""
+    """Each supplier month's score and tier beside the supplier's reliability (0 to 100)."""
     standing = current_values(raw_suppliers, "reliability_score")
     return lookup(silver_supplier_performance, standing, "supplier_id").select(
         "perf_id",

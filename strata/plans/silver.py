@@ -47,7 +47,8 @@ def _each(convert: Callable[[str], Column], *columns: str) -> dict[str, Column]:
 def _days_overdue(actual_text: str, due_text: str) -> Column:
     """Days between two date texts: 0 while either is absent, but null if one is unreadable."""
     both_given = F.expr(f"{actual_text} IS NOT NULL AND {due_text} IS NOT NULL")
-    return F.when(both_given, F.datediff(parse_date(actual_text), parse_date(due_text))).otherwise(0)
+    days = F.datediff(parse_date(actual_text), parse_date(due_text))
+    return F.when(both_given, days).otherwise(0)
 
 
 def orders(raw_orders: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def validate(
 
     Raises ``DataQualityError`` if a check fails, or only warns if ``fail_on_error`` is off.
     """
-    checks = checkpointed(_all_checks(Lakehouse(spark, lake_dir), now or datetime.now(timezone.utc)))
+    lake = Lakehouse.open(spark, lake_dir)
+    checks = checkpointed(_all_checks(lake, now or datetime.now(timezone.utc)))
     failed = []
     for check_type, subject, measured, status in checks.collect():
         logger.info("%s %s, %s: %s", status, check_type, subject, measured)

@@ -55,7 +55,7 @@ def raw_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 def unreadable_date_audit(
     spark: SparkSession, raw_dir: str, sources: tuple[str, ...] = OPERATIONAL_SOURCES
 ) -> DataFrame:
-    """Per date or time column, the texts that silver would turn into nulls and the others' range."""
+    """Per date or time column, the texts that silver would turn into nulls and the rest's range."""
     raw = open_raw(spark, raw_dir)
 
     def profile(name: str) -> DataFrame:
@@ -77,7 +77,8 @@ def unreadable_field_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     def profile(name: str) -> DataFrame:
         kinds = SOURCES[name].columns
-        values = {column: parsers[kind](column) for column, kind in kinds.items() if kind in parsers}
+        typed = SOURCES[name].columns_of(*parsers)
+        values = {column: parsers[kinds[column]](column) for column in typed}
         example = "min(if({value} IS NULL, {text}, NULL)) AS example"
         return _readability(name, raw.fields(name), values, example)
 
@@ -125,5 +126,8 @@ def heavy_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
         for name, column in SKEW_PRONE_COLUMNS.items()
     )
     return sketches.select(
-        "tbl", "column_name", F.inline("frequent").alias("key_value", "approx_count"), "total_values"
+        "tbl",
+        "column_name",
+        F.inline("frequent").alias("key_value", "approx_count"),
+        "total_values",
     ).where(F.col("approx_count") >= F.col("total_values") * _REPORTED_SHARE)

@@ -82,7 +82,7 @@ RULES = (
 
 
 def count_violations(tables: Tables, rules: tuple[TableRules, ...] = RULES) -> DataFrame:
-    """One row per rule with its number of ``violations`` and its ``status``, passing rules first."""
+    """One row per rule with its ``violations`` and its ``status``, passing rules first."""
 
     def count(group: TableRules) -> DataFrame:
         return (
@@ -96,7 +96,7 @@ def count_violations(tables: Tables, rules: tuple[TableRules, ...] = RULES) -> D
 
 
 def business_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the violations of each business rule: ranges, missing values, key format and orphans."""
+    """Count each business rule's violations: ranges, missing values, key format and orphans."""
     return count_violations(open_tables(spark, data_dir))
 
 

@@ -1,6 +1,6 @@
 """Read-only reports over the star schema.
 
-Each takes ``(spark, data_dir)``. If ``data_dir`` is a lakehouse the stored tables are read; if it is
+Each takes ``(spark, data_dir)``. If that is a lakehouse, the stored tables are read; if it is
 a folder of raw data they are derived on the fly. Unless a report says otherwise, null is a group
 like any other, orders of every status count, and nothing is rounded.
 """

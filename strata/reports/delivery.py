@@ -83,14 +83,15 @@ def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shipments = open_tables(spark, data_dir).read("gold_fact_shipments")
     weighed = "shipping_cost IS NOT NULL AND weight_lbs > 0"
+    cost_per_lb = sum_where("shipping_cost", weighed) / sum_where("weight_lbs", weighed)
     return shipments.groupBy("carrier_id", "ship_month", "carrier_name", "service_level").agg(
         F.count("*").alias("shipments"),
         F.count("actual_delivery").alias("delivered"),
         ratio("count_if(is_on_time)", "count(is_on_time)").alias("on_time_rate"),
-        F.expr("avg(delay_days) FILTER (WHERE actual_delivery IS NOT NULL)").alias("avg_delay_days"),
+        F.avg(F.when(F.isnotnull("actual_delivery"), F.col("delay_days"))).alias("avg_delay_days"),
         F.avg(F.datediff("actual_delivery", "ship_date")).alias("avg_days_in_transit"),
         F.sum("shipping_cost").alias("shipping_cost"),
-        (sum_where("shipping_cost", weighed) / sum_where("weight_lbs", weighed)).alias("cost_per_lb"),
+        cost_per_lb.alias("cost_per_lb"),
     )
 
 

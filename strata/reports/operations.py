@@ -115,10 +115,10 @@ def _hourly_peaks(visits: DataFrame) -> DataFrame:
     """Per warehouse and hour with an arrival, the most ``trucks`` present at one, and when first.
 
     Occupancy is a running sum of arrivals less departures. It runs within each hour, and the trucks
-    left from earlier hours are added from one total per hour, so no task sees a warehouse's history.
+    left from earlier hours are added from one total per hour, so no task sees a site's history.
     """
     changes = (
-        visits.selectExpr("warehouse_id", "stack(2, arrived_at, 1, departed_at, -1) AS (time, step)")
+        visits.selectExpr("*", "stack(2, arrived_at, 1, departed_at, -1) AS (time, step)")
         .groupBy("warehouse_id", "time")
         .agg(F.sum("step").alias("change"), count_where("step > 0").alias("arrivals"))
         .withColumn("hour", F.date_trunc("hour", "time"))
@@ -135,4 +135,5 @@ def _hourly_peaks(visits: DataFrame) -> DataFrame:
         )
     )
     at_end_of_hour = F.sum("change").over(Window.partitionBy("warehouse_id").orderBy("hour"))
-    return hours.withColumn("trucks", at_end_of_hour + F.expr("rise - change")).where("arrivals > 0")
+    trucks = at_end_of_hour + F.expr("rise - change")
+    return hours.withColumn("trucks", trucks).where("arrivals > 0")

@@ -85,7 +85,7 @@ def revenue_to_date_by_warehouse(spark: SparkSession, data_dir: str) -> DataFram
         daily.withColumn("revenue_mtd", F.sum("revenue").over(month_so_far))
         .withColumn("revenue_ytd", F.sum("revenue").over(year_so_far))
         .withColumn("prior", prior)
-        .withColumn("revenue_ytd_prior", F.expr("if(prior.year = year - 1, prior.revenue_ytd, NULL)"))
+        .selectExpr("*", "if(prior.year = year - 1, prior.revenue_ytd, NULL) AS revenue_ytd_prior")
         .drop("year", "date_key", "prior")
     )
 
@@ -175,7 +175,7 @@ def return_loss_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's returns against its sales, to find those that come back or lose their margin."""
+    """Each product's returns against its sales, to find those that come back or lose money."""
     tables = open_tables(spark, data_dir)
     sales = tables.read("silver_order_lines", "sku", "qty_fulfilled", "line_margin")
     returns = tables.read("silver_returns", "sku", "qty_returned", "refund_amount")

@@ -68,7 +68,8 @@ def sku_slotting_groups(
     A group is named by its least sku. ``links`` counts a product's direct partners.
     """
     is_strong = f"100 * orders_together >= {min_affinity_percent} * ({_ORDERS_WITH_EITHER})"
-    links = checkpointed(sku_pair_affinity(spark, data_dir).where(is_strong).select("sku_a", "sku_b"))
+    pairs = sku_pair_affinity(spark, data_dir)
+    links = checkpointed(pairs.where(is_strong).select("sku_a", "sku_b"))
     partners = (
         links.selectExpr("explode(array(sku_a, sku_b)) AS sku")
         .groupBy("sku")

@@ -180,7 +180,9 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's yearly score, that of the year before, and the purchases placed with it."""
     tables = open_tables(spark, data_dir)
     year_before = (
-        Window.partitionBy("supplier_id").orderBy(F.expr("bigint(period_year)")).rangeBetween(-1, -1)
+        Window.partitionBy("supplier_id")
+        .orderBy(F.col("period_year").cast("bigint"))
+        .rangeBetween(-1, -1)
     )
     scores = (
         tables.read("gold_kpi_supplier")

@@ -46,16 +46,24 @@ OWN_SESSION_SETTINGS = {
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder for a session of the library's own. Master and sizes come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=REQUIRED_SETTINGS | OWN_SESSION_SETTINGS)
+    settings = REQUIRED_SETTINGS | OWN_SESSION_SETTINGS
+    return SparkSession.builder.appName(app_name).config(map=settings)
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on. Sizing is left to whoever runs the cluster."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    # By default a stream would keep its state in 200 parts, far too many for one machine.
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch location that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -65,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="strata-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -98,7 +106,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent Spark jobs side by side, so that small tables don't leave cores idle.
+    """Plan or run independent Spark jobs side by side, so that none leaves the cores idle.
 
     The first failure cancels the jobs that have not started and is raised once the rest have ended.
     """

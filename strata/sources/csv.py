@@ -59,7 +59,8 @@ def read_fields(
     header = header or list(source.columns)
     if missing := [column for column in source.columns if column not in header]:
         raise ValueError(f"{path} lacks these columns of {source.name}: {', '.join(missing)}")
-    reader = reader.schema(_text_schema(header)).options(header=True, enforceSchema=False, **DIALECT)
+    reader = reader.schema(_text_schema(header))
+    reader = reader.options(header=True, enforceSchema=False, **DIALECT)
     wanted = [*source.columns, *(column for column in source.optional if column in header)]
     return reader.csv(path).selectExpr(*(f"`{column}`" for column in wanted))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import configure, scratch_folder
+from strata.session import configure, map_concurrently, scratch_folder
 from strata.sources.files import Folder
 from strata.sources.schemas import LOADED_AT, STATE
 from strata.sources.table import Table
@@ -70,6 +70,12 @@ class Lakehouse:
         return self._root / f"checkpoints/{stream_name}"
 
     def register_views(self) -> None:
-        """Make every table, as it is now, available to ``spark.sql`` under its own name."""
-        for name in self.table_names():
-            self.table(name).read().createOrReplaceTempView(name)
+        """Enter every table, as it is now, in the session's catalog as ``<layer>.<table>``."""
+        for layer in LAYERS.values():
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+
+        def register(name: str) -> None:
+            query = self.table(name).as_sql()
+            self.spark.sql(f"CREATE OR REPLACE VIEW {layer_of(name)}.{name} AS {query}")
+
+        map_concurrently(self.spark, register, self.table_names())

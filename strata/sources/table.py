@@ -74,6 +74,11 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return self._scan(version, version.folders if folders is None else folders)
 
+    def as_sql(self) -> str:
+        """A query for the rows that the table has now, which any Spark session can run."""
+        version = self.version()
+        return self._query(StructType.fromJson(version.schema), version.folders)
+
     def folders_for(self, rows: DataFrame) -> list[str]:
         """The folders of the partitions that ``rows`` fall in; all, if there are no partitions."""
         version = self.version()
@@ -117,7 +122,8 @@ class Table:
         written = self._write(rows, version.partition_by, _new_load())
         if self._scan(version, written).isEmpty():
             written = []
-        self._publish(replace(version, folders=version.folders + written, marks=version.marks | marks))
+        folders = version.folders + written
+        self._publish(replace(version, folders=folders, marks=version.marks | marks))
 
     def attach(self, folder: str, **marks: int | str) -> None:
         """Add a sub-folder of finished Parquet files to an unpartitioned table, as they are."""
@@ -126,7 +132,7 @@ class Table:
         self._publish(replace(version, folders=folders, marks=version.marks | marks))
 
     def expired_paths(self, retention: timedelta = RETENTION) -> list[str]:
-        """The loads and versions that have not been current within ``retention``.
+        """The folders and versions that have not been current within ``retention``.
 
         They are only listed; removing them is up to the site's housekeeping.
         """
@@ -135,9 +141,12 @@ class Table:
         # The newest of the old versions was still the current one at the cutoff.
         outdated = self._root.names(f"{_VERSIONS}/*.json", modified_before=cutoff)[:-1]
         recent = [self._read_version(name) for name in set(names) - set(outdated)]
-        used = {name.partition("/")[0] for version in recent for name in version.folders}
-        unused = [load for load in self._root.names("load=*", cutoff) if load not in used]
-        return [self._root / name for name in unused + [f"{_VERSIONS}/{n}" for n in outdated]]
+        used = {name for version in recent for name in version.folders}
+        expired = []
+        for load in sorted(set(self._root.names("load=*", modified_before=cutoff)) - used):
+            partitions = {f"{load}/{name}" for name in self._root.names(f"{load}/*=*")}
+            expired += sorted(partitions - used) if partitions & used else [load]
+        return [self._root / name for name in expired + [f"{_VERSIONS}/{n}" for n in outdated]]
 
     def _read_version(self, name: str) -> Version:
         return Version(**json.loads(self._root.read_text(f"{_VERSIONS}/{name}")))
@@ -145,13 +154,22 @@ class Table:
     def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            return self.spark.sql(self._query(schema, folders))
         reader, paths = self.spark.read.schema(schema), [self._root / name for name in folders]
         if version.partition_by is None:
             return reader.option("recursiveFileLookup", True).parquet(*paths)
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
+    def _query(self, schema: StructType, folders: Collection[str]) -> str:
+        def column(name: str, kind: str) -> str:
+            return f"CAST({f'`{name}`' if folders else 'NULL'} AS {kind}) AS `{name}`"
+
+        columns = ", ".join(column(each.name, each.dataType.simpleString()) for each in schema)
+        if not folders:
+            return f"SELECT {columns} LIMIT 0"
+        files = self._root / f"{{{','.join(folders)}}}"
+        return f"SELECT {columns} FROM parquet.`{files}` WITH (basePath = '{self.path}')"
+
     def _version_accepting(self, rows: DataFrame) -> Version:
         version = self.version()
         if version.schema is None:

@@ -68,7 +68,8 @@ def start_region_alerts(
     unknown warehouse counts under a null region.
     """
     table = lake.table(REGION_ALERTS)
-    readings = timed_events(events).select("event_time", "warehouse_id", "event_type", "battery_pct")
+    needed = ("event_time", "warehouse_id", "event_type", "battery_pct")
+    readings = timed_events(events).select(*needed)
 
     def update(delivery: DataFrame, batch: Batch) -> None:
         if batch.is_pending(table):

@@ -1,4 +1,4 @@
-"""What each device is doing now, and its spells of work. Neither depends on the order of arrival."""
+"""What each device is doing now, and its spells of work, whatever the order of arrival."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def _merge_and_unpack_states(states: DataFrame) -> DataFrame:
 def start_device_state(
     events: DataFrame, lake: Lakehouse, interval: str | None = TRIGGER_INTERVAL
 ) -> StreamingQuery:
-    """Keep one row per device in ``gold_device_state``: its last place, activity and battery level."""
+    """Keep each device's last place, activity and battery level in ``gold_device_state``."""
     table = lake.table(DEVICE_STATE)
     single_events = _device_events(events).selectExpr(
         "device_id",
@@ -108,7 +108,7 @@ def _sessions_of(device_spells: DataFrame) -> DataFrame:
 
 
 def _within_reach(sessions: DataFrame, new_spells: DataFrame) -> DataFrame:
-    """The stored sessions that a new spell might extend: the device's, on a day next to the spell."""
+    """The stored sessions that a new spell might extend: its device's, on a day next to it."""
     gap = f"INTERVAL {SESSION_GAP.total_seconds()} SECONDS"
     near = F.expr(f"explode(sequence(date(session_start - {gap}), date(session_end + {gap})))")
     covered = F.expr("explode(sequence(date(session_start), date(session_end)))")

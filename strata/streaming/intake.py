@@ -88,6 +88,7 @@ def start_deduplication(
         else:
             by_day = balanced(stamped(arrivals), "ingest_date")
             table.overwrite(by_day, "ingest_date", **batch.marks)
+        compact_when_due(table, batch)
 
     return start(events, lake, UNIQUE_EVENTS, keep_first_copies, interval)
 
@@ -95,7 +96,7 @@ def start_deduplication(
 def _merge_first_copies(table: Table, arrivals: DataFrame, batch: Batch) -> None:
     """Append the new events. A stored day is rewritten only if an arrival may predate a copy in it.
 
-    Of the stored events, only ids and stamps are read, and only files whose ids overlap the arrivals.
+    Of the stored events only ids and stamps are read, from files whose ids overlap the arrivals'.
     """
     lowest, highest = arrivals.agg(F.min("event_id"), F.max("event_id")).first()
     in_range = table.read().where(F.col("event_id").between(lowest, highest))

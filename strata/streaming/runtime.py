@@ -58,7 +58,7 @@ class Batch:
 def read_events(
     spark: SparkSession, data_dir: str, files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Stream the event log if ``data_dir`` is a lakehouse, else the raw event files landing in it."""
+    """Stream the event log if ``data_dir`` is a lakehouse, else the event files landing in it."""
     lake = Lakehouse(spark, data_dir)
     if not lake.exists():
         return open_raw(spark, data_dir).stream(EVENTS.name, files_per_trigger)
@@ -68,7 +68,7 @@ def read_events(
 
 
 def backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lakehouse]:
-    """All waiting events as one delivery, and where they go: ``data_dir`` or a scratch lakehouse."""
+    """All waiting events as one delivery, and their target: ``data_dir`` or a scratch lakehouse."""
     lake = Lakehouse(spark, data_dir)
     events = read_events(spark, data_dir, files_per_trigger=None)
     return events, lake if lake.exists() else Lakehouse.scratch(spark)
@@ -122,6 +122,6 @@ def progress(query: StreamingQuery) -> dict[str, object]:
             "input_rows_per_second": last.inputRowsPerSecond,
             "duration_ms": last.durationMs.get("triggerExecution"),
             "watermark": last.eventTime.get("watermark"),
-            "groups_too_late": sum(state.numRowsDroppedByWatermark for state in last.stateOperators),
+            "groups_too_late": sum(each.numRowsDroppedByWatermark for each in last.stateOperators),
         }
     return summary

@@ -71,6 +71,8 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool
         assert all(map(_same, row, wanted_row)), f"\n{row}\n-- instead of --\n{wanted_row}"
 
 
-def assert_matches_sql(actual: DataFrame, name: str, export_dir: str, ordered: bool = False) -> None:
+def assert_matches_sql(
+    actual: DataFrame, name: str, export_dir: str, ordered: bool = False
+) -> None:
     """Fail unless a result equals that of the named cross-check SQL over an export."""
     assert_same(actual, query(export_dir, sql_for(name)), ordered)

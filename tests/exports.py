@@ -120,7 +120,7 @@ _ODD_DAYS = (
 )
 _ODD_BY_KIND = {
     # The last two are in one order by code point and in the other as UTF-16.
-    schemas.TEXT: ("plain", " é ", "tab\t", 'say "hi", then', "back\\", "倉庫", "\uff5e", "\U0001f4e6"),
+    schemas.TEXT: ("plain", " é ", "tab\t", '"hi", then', "back\\", "倉庫", "～", "\U0001f4e6"),
     schemas.INT: (0, 0, 1, 1, 2, 3, 7, 12, 40, -1, -5, 2**31 - 1, -(2**31)),
     schemas.DOUBLE: (0.0, 0.25, 0.875, 1.0, 12.5, 99.75, 100.0, 500.0, -40.0, 12_345_678.5),
     schemas.BOOLEAN: (True, False),
@@ -156,7 +156,7 @@ _ODD_BY_COLUMN = {
 
 
 def _odd_time(chance: random.Random) -> str:
-    """Mostly a multiple of five minutes near the turn of the year, so that limits are hit exactly."""
+    """Mostly a multiple of five minutes late in the year, so that limits are hit exactly."""
     if chance.random() < 0.1:
         return chance.choice(("N/A", "08:30:00", "2025-02-30 10:00:00", "1969-12-31 23:10:00.5"))
     start = chance.choice((datetime(2025, 12, 24, 23), datetime(2025, 12, 31, 22)))

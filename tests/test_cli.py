@@ -36,7 +36,8 @@ def test_a_day_of_jobs_run_one_by_one(tmp_path, lake, odd_export, capsys):
     capsys.readouterr()
     assert main(["expired", lake.path]) == 0
     assert capsys.readouterr().out == ""
-    assert main(["sql", lake.path, "SELECT date_key FROM gold_fact_orders WHERE order_id = 777"]) == 0
+    query = "SELECT date_key FROM gold.gold_fact_orders WHERE order_id = 777"
+    assert main(["sql", lake.path, query]) == 0
     assert "20260101" in capsys.readouterr().out
 
 
@@ -52,5 +53,6 @@ def test_a_stage_does_not_start_without_a_lakehouse(spark, odd_export):
 
 def test_a_report_takes_options_and_is_written_whole(spark, tmp_path, odd_lake):
     output = str(tmp_path / "top")
-    assert main(["report", "top_skus_per_warehouse", odd_lake.path, "--top=2", "--output", output]) == 0
+    options = ["--top=2", "--output", output]
+    assert main(["report", "top_skus_per_warehouse", odd_lake.path, *options]) == 0
     assert set(rows_of(spark.read.parquet(output), "sku_rank")) == {(1,), (2,)}

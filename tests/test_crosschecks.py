@@ -1,4 +1,4 @@
-"""Every exact result against its DuckDB SQL: from raw samples, and from odd and empty lakehouses."""
+"""Every exact result against its DuckDB SQL, from raw samples and from odd and empty lakehouses."""
 
 import pytest
 

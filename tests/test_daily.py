@@ -16,7 +16,9 @@ ALL_TABLES = [*SOURCES, *SILVER_TABLES, *GOLD_TABLES]
 @pytest.fixture(scope="module")
 def loads(odd_lake):
     """The name, load stamp and row count of each load in a lakehouse that was loaded once."""
-    stamps = (odd_lake.read(name, "_loaded_at").withColumn("tbl", F.lit(name)) for name in ALL_TABLES)
+    stamps = (
+        odd_lake.read(name, "_loaded_at").withColumn("tbl", F.lit(name)) for name in ALL_TABLES
+    )
     return rows_of(union_all(stamps).groupBy("tbl", "_loaded_at").count())
 
 

@@ -57,7 +57,8 @@ def test_active_customers(spark, export):
             for seen, more in zip(exact[warehouse, period], ({order}, {customer}, skus[order])):
                 seen |= more - {None}
 
-    estimates = {row[:2]: row[2:] for row in rows_of(sales.active_customer_estimates(spark, export))}
+    result = rows_of(sales.active_customer_estimates(spark, export))
+    estimates = {row[:2]: row[2:] for row in result}
     assert estimates.keys() == exact.keys()
     for group, (order_count, *distinct) in estimates.items():
         assert order_count == len(exact[group][0])
@@ -148,9 +149,10 @@ def test_demand_is_forecast_better_than_by_the_usual_day(spark, samples):
 def test_orders_in_the_forecast_span_do_not_move_the_forecast(spark, tmp_path):
     def forecast(*later_days):
         days = ["2024-10-15", "2025-10-30", "2025-10-31", "N/A", *later_days]
+        orders = [("W", number, day) for number, day in enumerate(days)]
         export = write_export(
             tmp_path / str(len(days)),
-            raw_orders=records("warehouse_id order_id order_date", *(("W", *d) for d in enumerate(days))),
+            raw_orders=records("warehouse_id order_id order_date", *orders),
             raw_warehouses=records("warehouse_id", ("W",), ("idle",)),
         )
         return [row[-1] for row in rows_of(demand.warehouse_demand_forecast(spark, export))]

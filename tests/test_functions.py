@@ -21,7 +21,7 @@ def any_sql_mode(request, settings):
 
 
 def test_dates(spark):
-    junk = ["2025-02-30", "0000-00-00", "0000-01-01", "31/12/2024", "N/A", "45678", "2025", "2025-12"]
+    junk = "2025-02-30 0000-00-00 0000-01-01 31/12/2024 N/A 45678 2025 2025-12".split()
     expected = {
         "2024-02-29": date(2024, 2, 29),
         "  2024-02-29 ": date(2024, 2, 29),
@@ -47,6 +47,7 @@ def test_times(spark):
 def test_doubles(spark):
     expected = {
         **{"12.5": 12.5, " -3 ": -3.0, "+.5": 0.5, "7.": 7.0, "007": 7.0, "1.0E7": 1e7},
+        **{"1.7E308": 1.7e308, "-1.5e+100": -1.5e100, "4.9E-324": 4.9e-324},
         **dict.fromkeys(["1,250", "$40", "n/a", "NaN", "Infinity", "5d", "0x1p3", "1e999", "7\t"]),
     }
     assert evaluate(spark, "string", expected, fn.parse_double("x")) == expected

@@ -23,7 +23,7 @@ def tables_of(spark, condition="true", **sources):
 
 
 def load_partitioned(lake, name, inputs):
-    """Load a table, and return a function that tells which of its partitions are still as loaded."""
+    """Load a table, and return a function that lists the partitions that are still as loaded."""
     Load(lake, inputs, partition_from_bytes=0).replace([name])
     loaded = set(lake.table(name).version().folders)
     return lambda: sorted(map(partition_of, loaded & set(lake.table(name).version().folders)))
@@ -32,16 +32,24 @@ def load_partitioned(lake, name, inputs):
 def test_only_movements_after_the_high_water_mark_are_appended(spark, lake):
     times = ["2025-01-02 00:00:00.000001", "N/A", "2025-01-01", "2025-01-02 00:00:00.000002"]
     source = raw(spark, "raw_inventory_transactions", "txn_id txn_timestamp", *enumerate(times * 2))
-    incremental.append_transactions(lake, source.where("txn_id < 2"), load_no=1)
-    incremental.append_transactions(lake, source, load_no=2)
-    log = incremental.append_transactions(lake, source, load_no=3)
-    assert rows_of(log, "txn_id", "load_no") == [(0, 1), (3, 2), (7, 2)]
+    incremental.append_transactions(lake, source.where("txn_id < 2"))
+    incremental.append_transactions(lake, source)
+    log = incremental.append_transactions(lake, source)
+    assert rows_of(log, "txn_id", "load_no") == [(0, 1), (1, 1), (3, 2), (7, 2)]
+
+
+def test_without_a_mark_every_timed_movement_is_appended(spark, lake):
+    times = ["N/A", "0224-01-01 00:00:00", None]
+    source = raw(spark, "raw_inventory_transactions", "txn_id txn_timestamp", *enumerate(times))
+    incremental.append_transactions(lake, source.where("txn_id = 0"))
+    log = incremental.append_transactions(lake, source)
+    assert rows_of(log, "txn_id", "load_no") == [(0, 1), (1, 2)]
 
 
 def test_a_merge_moves_orders_between_months_and_survives_a_crash(spark, lake, crash):
     columns = "order_id order_date channel _ingested_at"
     days = {1: "2025-01-05", 2: "2025-02-05", 3: "2025-02-06", 4: "N/A"}
-    stored = raw(spark, "raw_orders", columns, *((key, day, "WEB", OLD) for key, day in days.items()))
+    stored = raw(spark, "raw_orders", columns, *((*order, "WEB", OLD) for order in days.items()))
     untouched = load_partitioned(lake, "silver_orders", tables_of(spark, raw_orders=stored))
     changes = [(2, "2025-03-01"), (2, "2025-03-05"), (4, "N/A"), (5, "2025-01-09"), (None, None)]
     batch = raw(spark, "raw_orders", columns, *((key, day, None, NEW) for key, day in changes))
@@ -64,7 +72,8 @@ def test_a_merge_moves_orders_between_months_and_survives_a_crash(spark, lake, c
 
 def test_moved_records_and_new_costs_refresh_just_their_orders(spark, lake):
     orders = [(key, f"2025-0{key}-01", NEW if key == 7 else OLD) for key in range(1, 8)]
-    lines = [(1, 1, "a", OLD), (1, 2, "a", NEW), (2, 3, "b", OLD), (3, 6, "a", OLD), (4, 7, "a", OLD)]
+    moved_line = [(1, 1, "a", OLD), (1, 2, "a", NEW)]
+    lines = [*moved_line, (2, 3, "b", OLD), (3, 6, "a", OLD), (4, 7, "a", OLD)]
     sources = {
         "raw_orders": raw(spark, "raw_orders", "order_id order_date _ingested_at", *orders),
         "raw_order_lines": raw(
@@ -107,21 +116,22 @@ def test_late_events_top_up_their_days_once(spark, lake):
 
 
 @pytest.mark.parametrize("partition_from_bytes", [0, 2**40], ids=["partitioned", "unpartitioned"])
-def test_an_interrupted_increment_ends_like_a_full_load(
+def test_interrupted_and_replayed_increments_end_like_a_full_load(
     spark, tmp_path, lake, crash, odd_export, odd_lake, partition_from_bytes
 ):
     names = [*incremental.ORDER_FACT_SOURCES, "raw_iot_events", "raw_inventory_transactions"]
     everything = odd_records()
     earlier = {name: [row for row in everything[name] if row[INGESTED_AT] < NEW] for name in names}
     later = {name: [row for row in everything[name] if row[INGESTED_AT] >= NEW] for name in names}
-    inputs = open_tables(spark, write_export(tmp_path / "earlier", **earlier))
-    load = Load(lake, inputs, partition_from_bytes=partition_from_bytes)
+    old_batch = write_export(tmp_path / "earlier", **earlier)
+    load = Load(lake, open_tables(spark, old_batch), partition_from_bytes=partition_from_bytes)
     load.replace([*names, "raw_carriers", *PARTITION_COLUMNS], clustered=True)
 
     batch = land_csv(tmp_path / "later", **later)
     with crash("gold_fact_orders"):
         incremental.run_increment(spark, batch, lake.path)
     written = incremental.run_increment(spark, batch, lake.path)
+    incremental.run_increment(spark, old_batch, lake.path)
 
     assert set(written) == {*names, *PARTITION_COLUMNS, incremental.TRANSACTION_LOG}
     for name in names:

@@ -15,7 +15,7 @@ from tests.compare import assert_matches_sql, assert_same, rows_of
 
 
 def mean_spread(rows, file, column):
-    """The share of a column's values that lie strictly inside a file's range, averaged over files."""
+    """The mean share of a column's values that lie strictly inside the range of a file."""
     by_file = defaultdict(list)
     for name, value in rows_of(rows.select(file, column).dropna()):
         by_file[name].append(value)

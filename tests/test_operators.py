@@ -72,7 +72,7 @@ def test_a_long_ledger_is_chained_across_slices(spark, many_slices):
     chance = random.Random(1)
     quantities = [1, 2, None]
     movements = [
-        (chance.choice([0, 0, 0, 0, 1, number % 9]), EARLY + timedelta(seconds=chance.randrange(50)))
+        (chance.choice([0, 0, 0, 0, 1, number % 9]), EARLY.replace(second=chance.randrange(50)))
         + (number, chance.choice(quantities), chance.choice(quantities), chance.random() < 0.1)
         for number in range(400)
     ]
@@ -104,7 +104,8 @@ def test_frequent_pairs_are_exact_with_oversized_baskets(spark, min_baskets, til
     alone = Counter(item for basket in baskets for item in set(basket))
     together = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     expected = [(a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= min_baskets]
-    assert rows_of(frequent_pairs(rows, "cart", "good", min_baskets, tile_items)) == sorted(expected)
+    pairs = frequent_pairs(rows, "cart", "good", min_baskets, tile_items)
+    assert rows_of(pairs) == sorted(expected)
 
 
 def test_a_giant_basket_is_never_paired_with_itself(spark):
@@ -112,7 +113,8 @@ def test_a_giant_basket_is_never_paired_with_itself(spark):
     giant = spark.range(items).selectExpr("-1L AS cart", "id AS good")
     couples = spark.range(2 * items).selectExpr("id DIV 2 AS cart", f"id % {items} AS good")
     pairs = frequent_pairs(giant.union(couples), "cart", "good", min_baskets=3)
-    assert rows_of(pairs.groupBy(F.expr("item_b - item_a"), "together").count()) == [(1, 3, items / 2)]
+    kinds = pairs.groupBy(F.expr("item_b - item_a"), "together").count()
+    assert rows_of(kinds) == [(1, 3, items / 2)]
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
@@ -163,6 +165,7 @@ def test_history_and_the_values_in_force_on_a_day(spark):
     assert rows_of(history) == [("a", january(a), january(b), cost) for a, b, cost in spans]
 
     costs = {None: None, 1: 1.0, 9: 1.0, 10: None, 19: None, 20: 1.0, 31: 1.0}
-    expected = [*(("a", january(day), cost) for day, cost in costs.items()), ("b", january(9), None)]
+    expected = [("a", january(day), cost) for day, cost in costs.items()]
+    expected.append(("b", january(9), None))
     sales = frame(spark, "sku string, day date", [row[:2] for row in expected])
     assert rows_of(lookup_as_of(sales, history, "sku", "day")) == expected

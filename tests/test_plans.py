@@ -13,7 +13,8 @@ AS_OF = datetime(2026, 1, 1, 6)
 
 
 def test_a_corrected_product_neither_doubles_lines_nor_keeps_its_old_cost(spark):
-    products = raw(spark, "raw_products", "sku unit_cost _ingested_at", ("a", 9, OLD), ("a", 2, NEW))
+    versions = [("a", 9, OLD), ("a", 2, NEW)]
+    products = raw(spark, "raw_products", "sku unit_cost _ingested_at", *versions)
     lines = raw(
         spark,
         "raw_order_lines",
@@ -22,7 +23,7 @@ def test_a_corrected_product_neither_doubles_lines_nor_keeps_its_old_cost(spark)
         (2, "A", 0, 1, 30),
         (3, "a", 4, None, 30),
     )
-    result = silver.order_lines(lines, products).select("line_id", "fulfillment_rate", "line_margin")
+    result = silver.order_lines(lines, products)["line_id", "fulfillment_rate", "line_margin"]
     assert rows_of(result) == [(1, 1.25, 20.0), (2, 0.0, None), (3, None, None)]
 
 

@@ -44,7 +44,8 @@ def test_a_hot_key_is_split_among_tasks(spark, settings, plan_of, join):
         }
     )
     lines = spark.range(30_000).selectExpr("xxhash64(id) AS line", "if(id % 3 = 0, 0, id) AS sku")
-    products = latest_per_key(spark.range(500).selectExpr("id % 400 AS sku", "id AS at"), "sku", "at")
+    versions = spark.range(500).selectExpr("id % 400 AS sku", "id AS at")
+    products = latest_per_key(versions, "sku", "at")
     joined = join(lines, products, "sku") if join is lookup else join(lines, products.select("sku"))
     joined.collect()
     assert "skew=true" in plan_of(joined)
@@ -57,14 +58,16 @@ def test_keys_are_broadcast_only_up_to_a_measured_size(spark, plan_of, count, is
 
 
 def test_copies_of_a_key_are_reduced_before_the_shuffle(odd_lake, plan_of):
-    before_shuffle, *further_shuffles = plan_of(build("silver_orders", odd_lake)).split("Exchange")[1:]
+    plan = plan_of(build("silver_orders", odd_lake))
+    _, before_shuffle, *further_shuffles = plan.split("Exchange")
     assert "partial_max" in before_shuffle
     assert "PushedFilters: [IsNotNull(order_id)]" in before_shuffle
     assert not further_shuffles
 
 
 def test_the_order_fact_joins_without_shuffling_its_totals_again(odd_lake, plan_of):
-    keys = re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan_of(build("gold_fact_orders", odd_lake)))
+    plan = plan_of(build("gold_fact_orders", odd_lake))
+    keys = re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan)
     assert sorted(re.sub(r"#\w+", "", key) for key in keys) == [*["order_id"] * 3, "order_id, sku"]
 
 

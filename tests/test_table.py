@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.table import partition_of, stamped
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 from tests.exports import frame
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -78,22 +78,25 @@ def test_only_the_named_partitions_are_replaced(spark, table):
     assert list(map(partition_of, before & set(table.version().folders))) == [f"day={MONDAY}"]
 
 
-def test_a_load_expires_a_week_after_it_was_replaced(spark, table):
-    def let_pass(span):
-        for path in Path(table.path).rglob("*"):
-            earlier = path.stat().st_mtime - span.total_seconds()
-            os.utime(path, (earlier, earlier))
+def let_pass(table, days):
+    for path in Path(table.path).rglob("*"):
+        earlier = path.stat().st_mtime - timedelta(days).total_seconds()
+        os.utime(path, (earlier, earlier))
 
-    table.overwrite(spark.range(1))
-    (first_load,) = table.version().folders
-    let_pass(timedelta(days=30))
-    table.overwrite(spark.range(2))
-    let_pass(timedelta(days=6))
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_folder_expires_a_week_after_it_was_replaced(spark, table, partition_by):
+    rows = frame(spark, "day date, amount int", [(MONDAY, 1), (TUESDAY, 2)])
+    table.overwrite(rows, partition_by)
+    let_pass(table, days=30)
+    (replaced,) = table.folders_for(rows.where("amount = 1"))
+    table.swap([replaced], table.read([replaced]))
+    let_pass(table, days=6)
     assert table.expired_paths() == []
 
-    let_pass(timedelta(days=2))
-    expired = [Path(path) for path in table.expired_paths()]
-    assert [path.name for path in expired] == [first_load, "000000000001.json"]
+    let_pass(table, days=2)
+    expired = [Path(table.path, name) for name in (replaced, "_versions/000000000001.json")]
+    assert table.expired_paths() == list(map(str, expired))
     assert all(path.exists() for path in expired)
 
 
@@ -102,3 +105,17 @@ def test_readers_get_the_load_stamp_only_on_request(spark, lake, table):
     assert lake.table_names() == ["gold_numbers"]
     assert lake.read("gold_numbers").columns == ["id"]
     assert lake.read("gold_numbers", "_loaded_at").distinct().count() == 1
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_registered_view_shows_just_the_published_rows(spark, lake, table, partition_by):
+    rows = frame(spark, "day date, amount int", [(MONDAY, 1), (None, 2)])
+    for write in (
+        lambda: table.create(rows.schema, partition_by),
+        lambda: table.append(rows.where("day IS NULL")),
+        lambda: table.overwrite(rows, partition_by),
+        lambda: table.append(rows),
+    ):
+        write()
+        lake.register_views()
+        assert_same(spark.table("gold.gold_numbers"), table.read())
