@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.jobs import layers
 from strata.jobs.daily import run_daily
 from strata.jobs.incremental import run_increment
-from strata.jobs.maintenance import TARGET_FILE_BYTES, optimize
+from strata.jobs.maintenance import optimize
 from strata.jobs.tables import rebuild
 from strata.models import demand, device_usage, dock_time, late_delivery
 from strata.operators.layout import MEBIBYTE
@@ -161,7 +161,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _optimize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact and cluster tables. Stop any stream that writes to them first."""
-    optimize(Lakehouse.open(spark, args.lake), args.tables, args.file_mib * MEBIBYTE)
+    file_bytes = args.file_mib * MEBIBYTE if args.file_mib else None
+    optimize(Lakehouse.open(spark, args.lake), args.tables, file_bytes)
 
 
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -205,7 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--interval": {"default": runtime.TRIGGER_INTERVAL, "help": "time between batches"},
         "--files-per-trigger": {"type": int, "default": runtime.FILES_PER_TRIGGER},
         "--once": {"action": "store_true", "help": "take all waiting files as one batch and stop"},
-        "--file-mib": {"type": int, "default": TARGET_FILE_BYTES // MEBIBYTE},
+        "--file-mib": {"type": int, "help": "target file size; by default it grows with the table"},
         "--output": {"help": "new folder for the whole result as Parquet, instead of showing it"},
     }
 

@@ -146,7 +146,8 @@ def refresh_telemetry_summary(lake: Lakehouse, arrivals: DataFrame) -> DataFrame
     """
     table = lake.table("gold_kpi_iot_summary")
     uncounted = newer_than(arrivals, INGESTED_AT, table.read().select(f"{STATE}.last_export"))
-    fold_into(table, telemetry.daily_summary(uncounted), telemetry.merge_days, "event_date")
+    additions = telemetry.without_figures(telemetry.daily_summary(uncounted))
+    fold_into(table, additions, telemetry.merge_days, "event_date")
 
     days = keyed(arrivals).select(parse_date("event_timestamp").alias("day")).distinct()
     return (

@@ -19,14 +19,19 @@ from strata.sources.lakehouse import Lakehouse
 from strata.sources.schemas import INGESTED_AT
 from strata.sources.table import Table, partition_of
 
-TARGET_FILE_BYTES = 128 * MEBIBYTE
+MIN_FILE_BYTES, MAX_FILE_BYTES = 4 * MEBIBYTE, 128 * MEBIBYTE
+
+
+def usual_file_bytes(table: Table) -> int:
+    """The default size of a table's files: an eighth of it, so that a few tasks share its work."""
+    return min(max(scanned_bytes(table.read()) // 8, MIN_FILE_BYTES), MAX_FILE_BYTES)
 
 
 def _files_needed(rows: DataFrame, file_bytes: int) -> int:
     return max(1, math.ceil(scanned_bytes(rows) / file_bytes))
 
 
-def optimize(lake: Lakehouse, names: Iterable[str], file_bytes: int = TARGET_FILE_BYTES) -> None:
+def optimize(lake: Lakehouse, names: Iterable[str], file_bytes: int | None = None) -> None:
     """Cluster those of the tables that have clustering columns, and compact the others."""
 
     def rewrite(name: str) -> None:
@@ -39,22 +44,23 @@ def optimize(lake: Lakehouse, names: Iterable[str], file_bytes: int = TARGET_FIL
 
 
 def cluster(
-    table: Table, columns: Sequence[str], file_bytes: int = TARGET_FILE_BYTES, min_files: int = 1
+    table: Table, columns: Sequence[str], file_bytes: int | None = None, min_files: int = 1
 ) -> None:
     """Rewrite a whole table so that a filter on any one of ``columns`` can skip most files."""
     version = table.version()
     rows = table.read(version.folders)
-    files = max(min_files, _files_needed(rows, file_bytes))
+    files = max(min_files, _files_needed(rows, file_bytes or usual_file_bytes(table)))
     table.swap(version.folders, z_ordered(rows, columns, files, rows.count(), version.partition_by))
 
 
-def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(table: Table, file_bytes: int | None = None) -> None:
     """Merge a table's small files into files near ``file_bytes``.
 
     Folders whose files already reach half that size on average are left alone, so the work follows
     what has been added since the last compaction. Tiny files are mostly footer and shrink when they
     are merged, in which case the result is merged once more.
     """
+    file_bytes = file_bytes or usual_file_bytes(table)
     previous_count = math.inf
     while small := _mergeable_folders(table, file_bytes):
         rows = table.read(small)
@@ -75,7 +81,7 @@ def _mergeable_folders(table: Table, file_bytes: int) -> dict[str, int]:
     return {name: files for name, files in small.items() if per_partition[partition_of(name)] > 1}
 
 
-def compact_events(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_events(table: Table, file_bytes: int | None = None) -> DataFrame:
     """Compact a bronze table of events, and return control totals to compare with earlier ones."""
     compact(table, file_bytes)
     return event_control_totals(table.read())

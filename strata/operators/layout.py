@@ -41,7 +41,7 @@ def packed(rows: DataFrame, files: int, partition_by: str | None = None) -> Data
     if partition_by:
         return rows.repartitionByRange(files, partition_by, F.xxhash64(*rows.columns))
     # Coalescing needs no shuffle, but for few files it would leave most cores without work.
-    fills_cluster = files >= rows.sparkSession.sparkContext.defaultParallelism
+    fills_cluster = files >= rows.sparkSession.sparkContext.defaultParallelism / 2
     return rows.coalesce(files) if fills_cluster else rows.repartition(files)
 
 

@@ -50,20 +50,29 @@ def _merged_totals(rows: DataFrame, period: str) -> DataFrame:
     return rows.groupBy(*DEVICE_PLACE, period).agg(*merges)
 
 
-def _figures() -> list[Column | str]:
-    return [
-        "total_events",
-        rounded_mean("speed_sum", "speed_readings", 2).alias("avg_speed_mph"),
-        F.round("speed_max", 2).alias("max_speed_mph"),
-        rounded_mean("battery_sum", "battery_readings", 2).alias("avg_battery_pct"),
-        F.round("battery_min", 2).alias("min_battery_pct"),
-        rounded_mean("temperature_sum", "temperature_readings", 2).alias("avg_temp_f"),
-        "total_carrying_qty",
-        "alert_count",
-        "idle_count",
-        "move_count",
-        F.expr("round(alert_count / total_events, 4)").alias("alert_rate"),
-    ]
+def _figures() -> dict[str, Column]:
+    return {
+        "total_events": F.col("total_events"),
+        "avg_speed_mph": rounded_mean("speed_sum", "speed_readings", 2),
+        "max_speed_mph": F.round("speed_max", 2),
+        "avg_battery_pct": rounded_mean("battery_sum", "battery_readings", 2),
+        "min_battery_pct": F.round("battery_min", 2),
+        "avg_temp_f": rounded_mean("temperature_sum", "temperature_readings", 2),
+        "total_carrying_qty": F.col("total_carrying_qty"),
+        "alert_count": F.col("alert_count"),
+        "idle_count": F.col("idle_count"),
+        "move_count": F.col("move_count"),
+        "alert_rate": F.expr("round(alert_count / total_events, 4)"),
+    }
+
+
+def _named_figures() -> list[Column]:
+    return [figure.alias(name) for name, figure in _figures().items()]
+
+
+def without_figures(rollup: DataFrame) -> DataFrame:
+    """Just what it takes to merge the rows of a rollup with others."""
+    return rollup.drop(*_figures())
 
 
 def _kept_totals() -> Column:
@@ -90,7 +99,7 @@ def merge_days(rows: DataFrame) -> DataFrame:
 
 def _day_rows(totals: DataFrame) -> DataFrame:
     key = date_key("event_date").alias("date_key")
-    return totals.select(*DEVICE_PLACE, "event_date", key, *_figures(), _kept_totals())
+    return totals.select(*DEVICE_PLACE, "event_date", key, *_named_figures(), _kept_totals())
 
 
 def hourly_summary(events: DataFrame) -> DataFrame:
@@ -110,7 +119,7 @@ def hour_rows(totals: DataFrame) -> DataFrame:
         "window_start",
         F.expr("window_start + INTERVAL 1 HOUR").alias("window_end"),
         *DEVICE_PLACE,
-        *_figures(),
+        *_named_figures(),
         date_key("window_start").alias("date_key"),
         F.hour("window_start").alias("event_hour"),
         _kept_totals(),

@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
@@ -32,31 +33,46 @@ REQUIRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# For a session of the library's own. None of them changes a result.
-OWN_SESSION_SETTINGS = {
+# These apply where the session does not say otherwise.
+PREFERRED_SETTINGS = {
+    # Split a partition once it would take twice as long as the others, not five times.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+# Beyond 2,000 shuffle partitions Spark keeps only the average size of a task's blocks, and a hot
+# key goes unnoticed unless this is set.
+_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
+# These can only be set when a session starts.
+STARTUP_SETTINGS = {
+    _SKEWED_BLOCKS: "2",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs run unattended; the event log serves for looking into one.
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A load runs a few hundred small stages, many alike. These let them share compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder for a session of the library's own. Master and sizes come from spark-submit."""
-    settings = REQUIRED_SETTINGS | OWN_SESSION_SETTINGS
-    return SparkSession.builder.appName(app_name).config(map=settings)
+    return SparkSession.builder.appName(app_name).config(map=REQUIRED_SETTINGS | STARTUP_SETTINGS)
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on. Sizing is left to whoever runs the cluster."""
-    for name, value in REQUIRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if _is_local(spark):
+        # By default a stream would keep its state in 200 parts, far too many for one machine.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A task costs little there, so even a shuffle of a megabyte is worth sharing out.
+        preferred["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "256k"
+    elif spark.conf.get(_SKEWED_BLOCKS, None) is None:
+        warnings.warn(f"Start Spark with {_SKEWED_BLOCKS}=2, or large joins may not split hot keys")
+
+    unset = {name: value for name, value in preferred.items() if not spark.conf.get(name, None)}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
-    # By default a stream would keep its state in 200 parts, far too many for one machine.
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 

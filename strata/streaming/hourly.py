@@ -90,7 +90,7 @@ def start_live_hours(
 
     def revise(delivery: DataFrame, batch: Batch) -> None:
         if batch.is_pending(table):
-            hours = telemetry.hourly_summary(delivery)
+            hours = telemetry.without_figures(telemetry.hourly_summary(delivery))
             fold_into(table, hours, telemetry.merge_hours, "date_key", **batch.marks)
 
     return start(events, lake, LIVE_HOURLY_TABLE, revise, interval)

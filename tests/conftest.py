@@ -27,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        # Shuffle statistics are then as coarse at 32 partitions as on a cluster at thousands.
+        .config("spark.shuffle.minNumPartitionsToHighlyCompress", "16")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

@@ -1,10 +1,25 @@
-"""Scratch space and concurrent jobs."""
+"""Settings, scratch space and concurrent jobs."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from strata.session import checkpointed, map_concurrently, scratch_folder, shared_folder
+from strata.session import (
+    checkpointed,
+    configure,
+    map_concurrently,
+    scratch_folder,
+    shared_folder,
+)
+
+
+def test_a_session_keeps_its_sizing_but_not_its_time_zone(spark, settings):
+    factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    own = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.shuffle.partitions": "200"}
+    settings(own)
+    spark.conf.unset(factor)
+    configure(spark)
+    assert [spark.conf.get(name) for name in (*own, factor)] == ["UTC", "200", "2"]
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
