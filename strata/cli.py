@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -151,6 +151,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a telemetry stream until it is stopped, or once over the waiting files."""
     files, interval = (None, None) if args.once else (args.files_per_trigger, args.interval)
     events = runtime.read_events(spark, args.data, files)
+    if args.max_clock_lead is not None:
+        events = intake.without_fast_clocks(events, timedelta(minutes=args.max_clock_lead))
     query = STREAMS[args.job](events, Lakehouse(spark, args.lake), interval)
     try:
         while not query.awaitTermination(_PROGRESS_SECONDS):
@@ -184,72 +186,50 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.query)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run an audit, a report or a model."""
+    options = {name: getattr(args, name) for name in _options_of(args.report)}
+    return args.report(spark, args.data, **options)
+
+
 def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
+    moment = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. Ages are measured from now unless ``--as-of`` says otherwise."""
-    now = datetime.now(timezone.utc)
-    arguments = {
-        "raw": {"help": "folder of raw CSV files or of a Parquet export"},
-        "lake": {"help": "root folder of the lakehouse"},
-        "data": {"help": "a lakehouse, or a folder of raw data"},
-        "table": {"choices": [*SILVER_TABLES, *GOLD_TABLES], "metavar": "table"},
-        "tables": {"nargs": "+"},
-        "job": {"choices": list(STREAMS)},
-        "query": {},
-        "--as-of": {"type": _moment, "default": now, "help": "UTC time that ages count from"},
-        "--warn-only": {"action": "store_true", "help": "let failed checks pass with a warning"},
-        "--run-id": {"help": "skip the tables that an attempt with the same id has finished"},
-        "--interval": {"default": runtime.TRIGGER_INTERVAL, "help": "time between batches"},
-        "--files-per-trigger": {"type": int, "default": runtime.FILES_PER_TRIGGER},
-        "--once": {"action": "store_true", "help": "take all waiting files as one batch and stop"},
-        "--file-mib": {"type": int, "help": "target file size; by default it grows with the table"},
-        "--output": {"help": "new folder for the whole result as Parquet, instead of showing it"},
-    }
-
-    def add(commands, name: str, run: Command, about: str, *accepted: str):
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"))
-        command.set_defaults(run=run)
-        for argument in accepted:
-            command.add_argument(argument, **arguments[argument])
-        return command
-
-    parser = argparse.ArgumentParser("strata", description="A lakehouse for warehouse operations.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, run, *accepted in (
-        ("daily", _daily, "raw", "lake", "--as-of", "--warn-only", "--run-id"),
-        ("bronze", _bronze, "raw", "lake"),
-        ("silver", _silver, "lake", "--as-of"),
-        ("gold", _gold, "lake", "--as-of"),
-        ("validate", _validate, "lake", "--warn-only"),
-        ("rebuild", _rebuild, "lake", "table", "--as-of"),
-        ("increment", _increment, "raw", "lake"),
-        ("stream", _stream, "job", "data", "lake", "--interval", "--files-per-trigger", "--once"),
-        ("optimize", _optimize, "lake", "tables", "--file-mib"),
-        ("expired", _expired, "lake"),
-        ("register", _register, "lake"),
-        ("sql", _sql, "lake", "query", "--output"),
-    ):
-        add(commands, name, run, run.__doc__, *accepted)
-
-    report_command = commands.add_parser("report", help="Run an audit, a report or a model.")
-    reports = report_command.add_subparsers(required=True, metavar="name")
-    for report in REPORTS:
-        options = _options_of(report)
-        command = add(reports, report.__name__, _report, report.__doc__, "data", "--output")
-        command.set_defaults(report=report, options=options)
-        for name, default in options.items():
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=_OPTION_TYPES[type(default)],
-                default=now if name == "as_of" else default,
-                help="default: %(default)s",
-            )
-    return parser
+_ARGUMENTS = {
+    "raw": {"help": "folder of raw CSV files or of a Parquet export"},
+    "lake": {"help": "root folder of the lakehouse"},
+    "data": {"help": "a lakehouse, or a folder of raw data"},
+    "table": {"choices": [*SILVER_TABLES, *GOLD_TABLES], "metavar": "table"},
+    "tables": {"nargs": "+"},
+    "job": {"choices": list(STREAMS)},
+    "query": {},
+    "--as-of": {"type": _moment, "default": "now", "help": "UTC time that ages count from"},
+    "--warn-only": {"action": "store_true", "help": "let failed checks pass with a warning"},
+    "--run-id": {"help": "skip the tables that an attempt with the same id has finished"},
+    "--interval": {"default": runtime.TRIGGER_INTERVAL, "help": "time between batches"},
+    "--files-per-trigger": {"type": int, "default": runtime.FILES_PER_TRIGGER},
+    "--once": {"action": "store_true", "help": "take all waiting files as one batch and stop"},
+    "--max-clock-lead": {"type": int, "help": "skip events dated so many minutes after export"},
+    "--file-mib": {"type": int, "help": "target file size; by default it grows with the table"},
+    "--output": {"help": "new folder for the whole result as Parquet, instead of showing it"},
+}
 
+_COMMANDS: dict[str, tuple[Command, str]] = {
+    "daily": (_daily, "raw lake --as-of --warn-only --run-id"),
+    "bronze": (_bronze, "raw lake"),
+    "silver": (_silver, "lake --as-of"),
+    "gold": (_gold, "lake --as-of"),
+    "validate": (_validate, "lake --warn-only"),
+    "rebuild": (_rebuild, "lake table --as-of"),
+    "increment": (_increment, "raw lake"),
+    "stream": (_stream, "job data lake --interval --files-per-trigger --once --max-clock-lead"),
+    "optimize": (_optimize, "lake tables --file-mib"),
+    "expired": (_expired, "lake"),
+    "register": (_register, "lake"),
+    "sql": (_sql, "lake query --output"),
+}
 
 _OPTION_TYPES = {int: int, str: str, date: date.fromisoformat, datetime: _moment}
 
@@ -260,5 +240,30 @@ def _options_of(report: Callable[..., DataFrame]) -> dict[str, object]:
     return {each.name: each.default for each in parameters if type(each.default) in _OPTION_TYPES}
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return args.report(spark, args.data, **{name: getattr(args, name) for name in args.options})
+def _help_for(function: Callable[..., object]) -> dict[str, str]:
+    text = inspect.getdoc(function).replace("``", "")
+    return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands, which takes their help from the functions behind them."""
+    parser = argparse.ArgumentParser("strata", description="A lakehouse for warehouse operations.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, **_help_for(run))
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+
+    report_command = commands.add_parser("report", **_help_for(_report))
+    reports = report_command.add_subparsers(required=True, metavar="name")
+    for report in REPORTS:
+        command = reports.add_parser(report.__name__, **_help_for(report))
+        command.set_defaults(run=_report, report=report)
+        for argument in ("data", "--output"):
+            command.add_argument(argument, **_ARGUMENTS[argument])
+        for name, default in _options_of(report).items():
+            option = f"--{name.replace('_', '-')}"
+            inferred = {"type": _OPTION_TYPES[type(default)], "default": default}
+            command.add_argument(option, **_ARGUMENTS.get(option, inferred))
+    return parser

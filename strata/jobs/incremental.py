@@ -99,14 +99,19 @@ def affected_orders(bronze: Tables, arrivals: Tables) -> DataFrame:
     Bronze keeps every version of a line or shipment, so a moved one names both the order that
     it left and the one that it joined.
     """
-    lines, shipments = bronze.read("raw_order_lines"), bronze.read("raw_shipments")
-    touched = (
-        arrivals.read("raw_orders"),
-        having_key(lines, arrivals.read("raw_order_lines", "line_id")),
-        having_key(lines, arrivals.read("raw_products", "sku")),
-        having_key(shipments, arrivals.read("raw_shipments", "shipment_id")),
+
+    def orders_of(name: str, arriving: str) -> DataFrame:
+        keys = broadcast_if_small(arrivals.read(arriving, SOURCES[arriving].key))
+        return having_key(bronze.read(name), keys).select("order_id")
+
+    order_ids = union_all(
+        [
+            arrivals.read("raw_orders", "order_id"),
+            orders_of("raw_order_lines", arriving="raw_order_lines"),
+            orders_of("raw_order_lines", arriving="raw_products"),
+            orders_of("raw_shipments", arriving="raw_shipments"),
+        ]
     )
-    order_ids = union_all(rows.select("order_id") for rows in touched)
     return order_ids.where("order_id IS NOT NULL").distinct()
 
 

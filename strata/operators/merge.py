@@ -54,7 +54,7 @@ def fold_into(
     partials: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     partition_by: str | None = None,
-    within_reach: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    reach: Callable[[DataFrame], DataFrame] | None = None,
     **marks: int | str,
 ) -> None:
     """Add partial aggregates to a table of running ones, rewriting only the partitions they touch.
@@ -63,16 +63,15 @@ def fold_into(
     columns. Old and new rows meet in a grouping rather than a join, so null keys match too.
 
     ``partition_by`` applies to a table that is still empty. A partial touches the partition that
-    it falls in. Where it can reach into others, ``within_reach(stored, partials)`` must give the
-    stored rows that it may combine with.
+    it falls in. Where it can combine with rows of others, ``reach(partials)`` must give a row in
+    each of those.
     """
     version = table.version()
     if not version.folders:
         table.overwrite(balanced(stamped(combine(partials)), partition_by), partition_by, **marks)
         return
     with cached(partials):
-        touched = within_reach(table.read(), partials) if within_reach else partials
-        outdated = table.folders_for(touched)
+        outdated = table.folders_for(reach(partials) if reach else partials)
         stored = table.read(outdated).select(*partials.columns)
         combined = stamped(combine(stored.unionByName(partials)))
         table.swap(outdated, balanced(combined, version.partition_by), **marks)

@@ -80,7 +80,10 @@ class Table:
         return self._query(StructType.fromJson(version.schema), version.folders)
 
     def folders_for(self, rows: DataFrame) -> list[str]:
-        """The folders of the partitions that ``rows`` fall in; all, if there are no partitions."""
+        """The folders of the partitions that ``rows`` fall in; all, if there are no partitions.
+
+        Partitions are days or months, so no more labels are collected than the calendar has.
+        """
         version = self.version()
         column = version.partition_by
         if column is None or not version.folders:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions import count_where
-from strata.operators.joins import having_key
 from strata.operators.merge import fold_into
 from strata.operators.sessions import join_spells, spells
 from strata.plans.telemetry import timed_events
@@ -104,17 +103,17 @@ def _sessions_of(device_spells: DataFrame) -> DataFrame:
         F.min("min_battery_pct").alias("min_battery_pct"),
     ]
     sessions = join_spells(device_spells, "device_id", SESSION_GAP, measures)
-    return sessions.withColumn("session_date", F.to_date("session_start"))
+    # A session is filed under its first day. The few that outlast the next day are filed together
+    # under none, so that a new spell never has to look further back than that.
+    is_short = F.datediff("session_end", "session_start") <= 1
+    return sessions.withColumn("session_date", F.when(is_short, F.to_date("session_start")))
 
 
-def _within_reach(sessions: DataFrame, new_spells: DataFrame) -> DataFrame:
-    """The stored sessions that a new spell might extend: its device's, on a day next to it."""
+def _dates_in_reach(new_spells: DataFrame) -> DataFrame:
+    """Every ``session_date`` under which a session that a new spell extends could be filed."""
     gap = f"INTERVAL {SESSION_GAP.total_seconds()} SECONDS"
-    near = F.expr(f"explode(sequence(date(session_start - {gap}), date(session_end + {gap})))")
-    covered = F.expr("explode(sequence(date(session_start), date(session_end)))")
-    return having_key(
-        sessions.withColumn("day", covered), new_spells.select("device_id", near.alias("day"))
-    )
+    near = f"sequence(date(session_start - {gap}) - 1, date(session_end + {gap}))"
+    return new_spells.selectExpr(f"explode(array_append({near}, date(NULL))) AS session_date")
 
 
 def start_device_sessions(
@@ -129,8 +128,8 @@ def start_device_sessions(
 
     def extend(delivery: DataFrame, batch: Batch) -> None:
         if batch.is_pending(table):
-            new_spells = _spells_of(delivery)
-            fold_into(table, new_spells, _sessions_of, "session_date", _within_reach, **batch.marks)
+            new = _spells_of(delivery)
+            fold_into(table, new, _sessions_of, "session_date", _dates_in_reach, **batch.marks)
 
     return start(readings, lake, DEVICE_SESSIONS, extend, interval)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from strata.jobs.maintenance import optimize
 from strata.operators.merge import fold_into
@@ -18,11 +19,20 @@ from strata.plans.catalog import HOURLY_TABLE
 from strata.plans.telemetry import ALLOWED_LATENESS, DEVICE_PLACE
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.schemas import STATE
-from strata.sources.table import stamped
 from strata.streaming.runtime import TRIGGER_INTERVAL, Batch, append_batch, backlog, start
 
 LIVE_HOURLY_TABLE = "gold_kpi_iot_live"
 
+# Dashboards are built on the rollup's table before it has rows, so its columns are declared.
+HOURLY_SCHEMA = """
+    window_start timestamp, window_end timestamp,
+    device_id string, device_type string, warehouse_id string, zone string,
+    total_events bigint, avg_speed_mph double, max_speed_mph double,
+    avg_battery_pct double, min_battery_pct double, avg_temp_f double, total_carrying_qty bigint,
+    alert_count bigint, idle_count bigint, move_count bigint, alert_rate double,
+    date_key int, event_hour int, _loaded_at timestamp
+"""
+
 
 def hourly_windows(events: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
     """The stream of completed hours. Spark keeps state only for the hours that are still open."""
@@ -48,7 +58,7 @@ def start_hourly_rollup(
     """Append each completed hour once to ``gold_kpi_iot_stream``, creating it if it is absent."""
     windows = hourly_windows(events, lateness)
     table = lake.table(HOURLY_TABLE)
-    table.create(stamped(windows).schema)
+    table.create(StructType.fromDDL(HOURLY_SCHEMA))
 
     def append(completed: DataFrame, batch: Batch) -> None:
         if batch.is_pending(table):

@@ -141,6 +141,15 @@ def with_arrival(events: DataFrame) -> DataFrame:
     )
 
 
+def without_fast_clocks(events: DataFrame, lead: timedelta) -> DataFrame:
+    """Leave out the events that are dated more than ``lead`` after their export.
+
+    A single one would move a watermark so far ahead that every later event counted as too late.
+    """
+    is_too_early = parse_timestamp("event_timestamp") > F.col(INGESTED_AT) + F.lit(lead)
+    return events.where(~is_too_early.eqNullSafe(True))
+
+
 def _merge_arrival_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("ingest_date", "warehouse_id", "arrival").agg(
         F.sum("total_events").alias("total_events"),

@@ -26,7 +26,7 @@ def test_a_day_of_jobs_run_one_by_one(tmp_path, lake, odd_export, capsys):
         ["validate", lake.path, "--warn-only"],
         ["increment", land_csv(tmp_path / "batch", raw_orders=order), lake.path],
         ["stream", "event-log", odd_export, lake.path, "--once"],
-        ["stream", "hourly", lake.path, lake.path, "--once"],
+        ["stream", "hourly", lake.path, lake.path, "--once", "--max-clock-lead=2000000"],
         ["optimize", lake.path, HOURLY_TABLE, "raw_orders"],
     ):
         assert main(command) == 0

@@ -1,6 +1,6 @@
 """The streams: any split of the input, and a crash at any point, must give the same tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -85,6 +85,30 @@ def test_a_late_event_joins_two_sessions_across_midnight(lake, deliver):
     ]
 
 
+@pytest.mark.parametrize("last_day", [10, 11, 12, 15])
+def test_a_session_of_any_length_is_extended_at_both_ends(lake, deliver, last_day):
+    quarters = (f"{hour:02}:{minute:02}" for hour in range(24) for minute in (0, 15, 30, 45))
+    times = [f"{day} {time}" for time in quarters for day in range(10, last_day + 1)]
+    deliver(devices.start_device_sessions, events_at("01 08:00", *times))
+    (unrelated,) = (f for f in lake.read(devices.DEVICE_SESSIONS).inputFiles() if "12-01/" in f)
+
+    later, earlier = events_at(f"{last_day + 1} 00:00"), events_at("09 23:45")
+    deliver(devices.start_device_sessions, later, earlier)
+    assert rows_of(lake.read(devices.DEVICE_SESSIONS), "total_events") == [(1,), (len(times) + 2,)]
+    assert unrelated in lake.read(devices.DEVICE_SESSIONS).inputFiles()
+
+
+def test_a_fast_clock_can_be_kept_from_the_watermark(lake, deliver):
+    def guarded_rollup(events, lake, interval):
+        plausible = intake.without_fast_clocks(events, timedelta(days=365))
+        return hourly.start_hourly_rollup(plausible, lake, interval)
+
+    far_ahead = records("event_id event_timestamp", (9, "2099-01-01 00:00:00"))
+    deliver(guarded_rollup, far_ahead)
+    deliver(guarded_rollup, events_at("20 08:10", "20 10:00"))
+    assert hours_in(lake) == [(8, 1)]
+
+
 def test_an_hour_is_appended_when_the_watermark_reaches_its_end(lake, deliver):
     deliver(hourly.start_hourly_rollup, events_at("20 08:10", "20 09:59"))
     assert hours_in(lake) == []
