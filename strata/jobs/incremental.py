@@ -24,7 +24,14 @@ from strata.sources.schemas import INGESTED_AT, SOURCES, STATE
 from strata.sources.table import stamped
 
 TRANSACTION_LOG = "silver_transaction_log"
-ORDER_FACT_SOURCES = {"raw_orders", "raw_order_lines", "raw_shipments", "raw_products"}
+
+# The tables that are kept up to date between daily loads, and the sources that change each.
+FOLLOWED_SOURCES = {
+    "silver_orders": {"raw_orders"},
+    "gold_fact_orders": {"raw_orders", "raw_order_lines", "raw_shipments", "raw_products"},
+    "gold_kpi_iot_summary": {"raw_iot_events"},
+    TRANSACTION_LOG: {"raw_inventory_transactions"},
+}
 
 
 def run_increment(spark: SparkSession, batch_dir: str, lake_dir: str) -> list[str]:
@@ -43,23 +50,22 @@ def run_increment(spark: SparkSession, batch_dir: str, lake_dir: str) -> list[st
     def append_to_bronze(name: str) -> None:
         append_newer(lake.table(name), arrivals.read(name), INGESTED_AT)
 
-    map_concurrently(spark, append_to_bronze, delivered)
-    written = list(delivered)
-    if "raw_orders" in delivered:
+    def changed_orders() -> DataFrame:
         # With all versions of its orders, an old batch that is applied again undoes no correction.
-        changed = arrivals.read("raw_orders", "order_id")
-        merge_orders(lake, having_key(lake.read("raw_orders"), broadcast_if_small(changed)))
-        written.append("silver_orders")
-    if ORDER_FACT_SOURCES.intersection(delivered):
-        refresh_fact_orders(lake, lake, arrivals)
-        written.append("gold_fact_orders")
-    if "raw_inventory_transactions" in delivered:
-        append_transactions(lake, lake.read("raw_inventory_transactions"))
-        written.append(TRANSACTION_LOG)
-    if "raw_iot_events" in delivered:
-        refresh_telemetry_summary(lake, arrivals.read("raw_iot_events"))
-        written.append("gold_kpi_iot_summary")
-    return written
+        changed = broadcast_if_small(arrivals.read("raw_orders", "order_id"))
+        return having_key(lake.read("raw_orders"), changed)
+
+    events, movements = "raw_iot_events", "raw_inventory_transactions"
+    loads = {
+        "silver_orders": lambda: merge_orders(lake, changed_orders()),
+        "gold_fact_orders": lambda: refresh_fact_orders(lake, lake, arrivals),
+        "gold_kpi_iot_summary": lambda: refresh_telemetry_summary(lake, arrivals.read(events)),
+        TRANSACTION_LOG: lambda: append_transactions(lake, lake.read(movements)),
+    }
+    due = [name for name in loads if not FOLLOWED_SOURCES[name].isdisjoint(delivered)]
+    map_concurrently(spark, append_to_bronze, delivered)
+    map_concurrently(spark, lambda name: loads[name](), due)
+    return delivered + due
 
 
 def append_transactions(lake: Lakehouse, raw_transactions: DataFrame) -> DataFrame:

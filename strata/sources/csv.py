@@ -43,7 +43,8 @@ def _text_schema(columns: Iterable[str]) -> str:
 
 def read_header(spark: SparkSession, path: str) -> list[str] | None:
     """The column names in the first line of a CSV file or folder, if it has any line."""
-    first = spark.read.text(path).first()
+    file_starts = spark.read.text(path).where("_metadata.file_block_start = 0")
+    first = file_starts.where("trim(value) <> ''").first()
     return [name.strip(' "').lower() for name in first.value.split(",")] if first else None
 
 

@@ -27,6 +27,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        # The tests run the same plans over and over on few rows, so compiling is the main cost.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Shuffle statistics are then as coarse at 32 partitions as on a cluster at thousands.
         .config("spark.shuffle.minNumPartitionsToHighlyCompress", "16")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

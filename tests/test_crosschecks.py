@@ -1,13 +1,18 @@
 """Every exact result against its DuckDB SQL, from raw samples and from odd and empty lakehouses."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from strata.cli import REPORTS
 from strata.jobs import layers, tables
 from strata.models import demand, device_usage, late_delivery
 from strata.plans.catalog import GOLD_TABLES, HOURLY_TABLE, SILVER_TABLES
-from strata.quality import gate, profiling, rules
-from strata.reports import delivery, fleet, sales
+from strata.quality import profiling
+from strata.reports import delivery, sales
+from strata.sources.lakehouse import Lakehouse
 from strata.streaming import alerts, devices, hourly, intake
 from tests.compare import assert_matches_sql
 
@@ -22,12 +27,14 @@ ESTIMATES = (
     device_usage.device_usage_clusters,
 )
 EXACT_REPORTS = [report for report in REPORTS if report not in ESTIMATES]
-SORTED_REPORTS = (
-    gate.row_count_checks,
-    gate.export_freshness_checks,
-    rules.business_rule_checks,
-    fleet.latest_windows,
-    fleet.alert_summary,
+SORTED_RESULTS = (
+    "row_count_checks",
+    "export_freshness_checks",
+    "business_rule_checks",
+    "latest_windows",
+    "alert_summary",
+    "silver_audit",
+    "gold_audit",
 )
 
 JOBS = {
@@ -43,46 +50,59 @@ JOBS = {
 }
 
 
-@pytest.fixture(params=["odd", "empty"])
-def loaded(request):
-    """A lakehouse, and an export of the records that it was loaded from."""
-    return [request.getfixturevalue(f"{request.param}_{form}") for form in ("lake", "export")]
+class Check(NamedTuple):
+    """What to run on which data, and the SQL that states its result."""
 
+    data: str
+    sql: str
+    run: Callable
 
-def folder_for(report, lake, export):
-    """Profiles describe records that a load drops, so they read the export itself."""
-    return export if report.__module__ == profiling.__name__ else lake.path
 
+def stored(name):
+    return lambda spark, lake_dir: Lakehouse(spark, lake_dir).read(name)
 
-@pytest.mark.parametrize("name", TABLES)
-def test_table_from_raw_data(spark, sample_export, name):
-    assert_matches_sql(getattr(tables, name)(spark, sample_export), name, sample_export)
 
+FROM_RAW = {**JOBS, **{name: getattr(tables, name) for name in TABLES}}
+FROM_LAKE = {"completed_hours": stored(HOURLY_TABLE), **{name: stored(name) for name in TABLES}}
+FROM_EITHER = {report.__name__: report for report in EXACT_REPORTS}
+CHECKS = [
+    Check(data, sql, run)
+    for data, runs in (("sample", FROM_RAW), ("odd", FROM_LAKE), ("empty", FROM_LAKE))
+    for sql, run in (runs | FROM_EITHER).items()
+]
 
-@pytest.mark.parametrize("report", EXACT_REPORTS)
-def test_report_from_raw_data(spark, sample_export, report):
-    result = report(spark, sample_export)
-    assert_matches_sql(result, report.__name__, sample_export, ordered=report in SORTED_REPORTS)
+
+def folder_for(run, folder, export):
+    """Profiles describe records that a load drops, so they read the export itself."""
+    return export if run.__module__ == profiling.__name__ else folder
 
 
-@pytest.mark.parametrize("sql", JOBS)
-def test_job_from_raw_data(spark, sample_export, sql):
-    assert_matches_sql(JOBS[sql](spark, sample_export), sql, sample_export, ordered="audit" in sql)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_export, odd_lake, odd_export, empty_lake, empty_export):
+    """The selected checks, started side by side: they share no output and each fills few cores."""
+    folders = {
+        "sample": (sample_export, sample_export),
+        "odd": (odd_lake.path, odd_export),
+        "empty": (empty_lake.path, empty_export),
+    }
 
+    def compare(check):
+        folder, export = folders[check.data]
+        result = check.run(spark, folder_for(check.run, folder, export))
+        assert_matches_sql(result, check.sql, export, ordered=check.sql in SORTED_RESULTS)
 
-@pytest.mark.parametrize("name", [*TABLES, HOURLY_TABLE])
-def test_stored_table(loaded, name):
-    lake, export = loaded
-    assert_matches_sql(lake.read(name), "completed_hours" if name == HOURLY_TABLE else name, export)
+    tests = (item for item in request.session.items if item.function is test_result_equals_its_sql)
+    pool = ThreadPoolExecutor(4)
+    selected = (test.callspec.params["check"] for test in tests)
+    yield {check: pool.submit(compare, check) for check in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("report", EXACT_REPORTS)
-def test_report_from_stored_tables(spark, loaded, report):
-    lake, export = loaded
-    result = report(spark, folder_for(report, lake, export))
-    assert_matches_sql(result, report.__name__, export, ordered=report in SORTED_REPORTS)
+@pytest.mark.parametrize("check", CHECKS, ids=lambda check: f"{check.data}-{check.sql}")
+def test_result_equals_its_sql(outcomes, check):
+    outcomes[check].result()
 
 
 @pytest.mark.parametrize("report", ESTIMATES)
 def test_estimate_without_stored_rows_is_empty(spark, empty_lake, empty_export, report):
-    assert report(spark, folder_for(report, empty_lake, empty_export)).collect() == []
+    assert report(spark, folder_for(report, empty_lake.path, empty_export)).collect() == []

@@ -43,6 +43,13 @@ def test_a_compressed_file_from_a_spreadsheet(spark, tmp_path):
     assert rows_of(keyed(CsvLanding(spark, tmp_path).records("raw_carriers"))) == RECORDS
 
 
+def test_a_file_that_is_split_among_tasks_has_one_header(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "raw_carriers.csv").write_text("\n".join(["", HEADER, *LINES * 100]))
+    carriers = keyed(CsvLanding(spark, tmp_path).records("raw_carriers"))
+    assert rows_of(carriers) == sorted(RECORDS * 100)
+
+
 @pytest.mark.parametrize("name", SOURCES)
 def test_bronze_from_csv_keeps_every_value(spark, odd_lake, odd_export, name):
     assert_same(odd_lake.read(name), keyed(open_raw(spark, odd_export).records(name)))

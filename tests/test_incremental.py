@@ -119,7 +119,7 @@ def test_late_events_top_up_their_days_once(spark, lake):
 def test_interrupted_and_replayed_increments_end_like_a_full_load(
     spark, tmp_path, lake, crash, odd_export, odd_lake, partition_from_bytes
 ):
-    names = [*incremental.ORDER_FACT_SOURCES, "raw_iot_events", "raw_inventory_transactions"]
+    names = sorted(set().union(*incremental.FOLLOWED_SOURCES.values()))
     everything = odd_records()
     earlier = {name: [row for row in everything[name] if row[INGESTED_AT] < NEW] for name in names}
     later = {name: [row for row in everything[name] if row[INGESTED_AT] >= NEW] for name in names}
