@@ -106,18 +106,15 @@ def affected_orders(bronze: Tables, arrivals: Tables) -> DataFrame:
     it left and the one that it joined.
     """
 
-    def orders_of(name: str, arriving: str) -> DataFrame:
-        keys = broadcast_if_small(arrivals.read(arriving, SOURCES[arriving].key))
-        return having_key(bronze.read(name), keys).select("order_id")
-
-    order_ids = union_all(
-        [
-            arrivals.read("raw_orders", "order_id"),
-            orders_of("raw_order_lines", arriving="raw_order_lines"),
-            orders_of("raw_order_lines", arriving="raw_products"),
-            orders_of("raw_shipments", arriving="raw_shipments"),
-        ]
-    )
+    def orders_touched_by(source: str) -> DataFrame:
+        keys = arrivals.read(source, SOURCES[source].key)
+        if source == "raw_orders":
+            return keys
+        records = bronze.read("raw_order_lines" if source == "raw_products" else source)
+        return having_key(records, broadcast_if_small(keys)).select("order_id")
+
+    sources = sorted(FOLLOWED_SOURCES["gold_fact_orders"])
+    order_ids = union_all(map_concurrently(bronze.spark, orders_touched_by, sources))
     return order_ids.where("order_id IS NOT NULL").distinct()
 
 
@@ -130,17 +127,19 @@ def refresh_fact_orders(lake: Lakehouse, bronze: Tables, arrivals: Tables) -> Da
     """
     affected = broadcast_if_small(checkpointed(affected_orders(bronze, arrivals)))
 
-    def relevant(name: str) -> DataFrame:
+    def all_versions(name: str) -> DataFrame:
+        # The current version of a record may belong to another order than an earlier one did.
         records = bronze.read(name)
-        if name == "raw_orders":
-            return having_key(records, affected)
-        if "order_id" not in records.columns:
-            return records
-        # All versions are needed, as the current one may belong to another order than an earlier.
         ids = having_key(records, affected).select(SOURCES[name].key)
         return having_key(records, broadcast_if_small(checkpointed(ids)))
 
-    recomputed = DerivedTables(lake.spark, relevant).read("gold_fact_orders")
+    details = ("raw_order_lines", "raw_shipments")
+    relevant = dict(zip(details, map_concurrently(lake.spark, all_versions, details)))
+    relevant["raw_orders"] = having_key(bronze.read("raw_orders"), affected)
+    inputs = DerivedTables(
+        lake.spark, lambda name: relevant[name] if name in relevant else bronze.read(name)
+    )
+    recomputed = inputs.read("gold_fact_orders")
     changed = upsert(lake.table("gold_fact_orders"), recomputed, "order_id")
     refreshed = lake.read("gold_fact_orders").join(changed, "order_id", "left")
     return refreshed.withColumn("is_new", F.expr("existed IS FALSE")).drop("existed")
