@@ -21,7 +21,7 @@ def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     Adaptive execution finds a small side too, but only once it has begun to shuffle the large one.
     That would make a job on a few changed keys as dear as one on the whole table.
     """
-    width = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW
+    width = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASHED_ROW
     size = keys.agg(F.sum(width)).first()[0] or 0
     return F.broadcast(keys) if size <= limit else keys
 
@@ -40,7 +40,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Append the columns of ``dimension``, which has one row per key; nulls where none matches."""
     columns = dict.fromkeys([*rows.columns, *dimension.columns])
     joined = rows.join(_with_own_shuffle(dimension), key, "left")
-    return joined.selectExpr(*(f"`{column}`" for column in columns))
+    return joined.selectExpr(*(f"`{column.replace('`', '``')}`" for column in columns))
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
