@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes and returns DataFrames. Unless its docstring says otherwise, an operator gives one row per
-input row, repeated rows included, and an empty table for an empty one. It passes the other columns
-through whatever their names, except that a result column replaces one of the same name.
+Each takes and returns DataFrames. Unless its docstring says otherwise, an operator gives one row
+per input row, repeated rows included, and an empty table for an empty one. It passes the other
+columns through whatever their names, except that a result column replaces one of the same name.
 """
 
 import sys

@@ -35,7 +35,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def reach_back(partial: Column, stride: Column) -> Column:
         return F.transform(
             partial,
-            lambda value, i: F.when(i < stride, value).otherwise(combine(partial[i - stride], value)),
+            lambda value, i: F.when(i < stride, value).otherwise(
+                combine(partial[i - stride], value)
+            ),
         )
 
     return let(values, lambda start: F.aggregate(_strides(start), start, reach_back))

@@ -57,8 +57,9 @@ def add(addends: Iterable[tuple[int, np.ndarray]]) -> list[np.ndarray]:
 def top_rows(slices: Sequence[np.ndarray], eligible: np.ndarray, k: int) -> np.ndarray:
     """A truth value per row: whether it is among the ``k`` eligible rows with the greatest numbers.
 
-    From the most significant slice down, ``above`` gathers the rows that are surely in, and ``level``
-    narrows to those that tie with the k-th. Of these boundary rows, the first fill the last places.
+    From the most significant slice down, ``above`` gathers the rows that are surely in, and
+    ``level`` narrows to those that tie with the k-th. Of these boundary rows, the first fill the
+    last places.
     """
     above, level = np.zeros_like(eligible), eligible
     for digit in reversed(slices):

@@ -27,7 +27,9 @@ def load_ranks(path: str | Path) -> dict[bytes, int]:
     entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError(f"{path} lacks a token for some single byte, so it cannot encode every text")
+        raise ValueError(
+            f"{path} lacks a token for some single byte, so it cannot encode every text"
+        )
     return ranks
 
 
@@ -52,8 +54,8 @@ def encode(
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -> DataFrame:
     """Add the bytes that each array of ids stands for as ``decoded``.
 
-    They are bytes because ids may end within a character. An empty array gives no bytes. A null one,
-    or one that holds a null or an unknown id, gives null.
+    They are bytes because ids may end within a character. An empty array gives no bytes. A null
+    one, or one that holds a null or an unknown id, gives null.
     """
 
     def convert(codec: Codec, lists: pa.Array) -> list[pa.Array]:

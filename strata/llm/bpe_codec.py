@@ -27,8 +27,9 @@ JOIN vocabulary AS tail ON tail.hex = substring(whole.hex, whole.cut + 1)
 """
 
 # A row is a token of a word, the bytes from start to stop that it covers, and the token after it.
-# Each step finds every word's leftmost pair of least rank, packed into one number. The pair's left row
-# goes, its right row becomes the merged token, and the row before them learns of its new neighbour.
+# Each step finds every word's leftmost pair of least rank, packed into one number. The pair's left
+# row goes, its right row becomes the merged token, and the row before them learns of its new
+# neighbour.
 MERGE_WORDS_SQL = """
 WITH RECURSIVE state AS (
     SELECT word, start, start + 1 AS stop, token, following, false AS is_final FROM word_bytes
@@ -95,7 +96,9 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Whatever the texts have in common is split and merged only once."""
         fragments, per_text = _fragments(texts)
-        split = [self._pattern.findall(each, concurrent=False) for each in fragments.dictionary.tolist()]
+        split = [
+            self._pattern.findall(each, concurrent=False) for each in fragments.dictionary.tolist()
+        ]
         words = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
         of_words = self._encode_words(words.dictionary).take(words.indices)
         of_fragments = _concatenated(of_words, [len(each) for each in split])
@@ -109,7 +112,9 @@ class Codec:
         flat = ids.flatten()
         rows = {"text": pc.list_parent_indices(ids), "place": np.arange(len(flat)), "id": flat}
         found = self._query(DECODE_SQL, "text_tokens", rows)
-        by_text = found["bytes"].take(pc.index_in(np.arange(len(ids)), found["text"].combine_chunks()))
+        by_text = found["bytes"].take(
+            pc.index_in(np.arange(len(ids)), found["text"].combine_chunks())
+        )
         is_empty = pc.equal(ids.value_lengths(), 0)
         return pc.if_else(is_empty, b"", by_text.combine_chunks().cast(pa.binary()))
 
@@ -146,7 +151,10 @@ class Codec:
         def remerge(ids: list[int]) -> list[int]:
             return merge_one(b"".join(self._bytes_of[each] for each in ids))
 
-        cut = [[word[at : at + _SEGMENT_BYTES] for at in range(0, len(word), _SEGMENT_BYTES)] for word in words]
+        cut = [
+            [word[at : at + _SEGMENT_BYTES] for at in range(0, len(word), _SEGMENT_BYTES)]
+            for word in words
+        ]
         distinct = pa.array(set(chain.from_iterable(cut)), pa.binary())
         merged = (self._merge(chunk).tolist() for chunk in in_chunks(distinct, _ROWS_PER_QUERY))
         ids_of = dict(zip(distinct.tolist(), chain.from_iterable(merged)))

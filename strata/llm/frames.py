@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder as Parquet and read them back, safe from lost executors."""
+    """Keep ``rows`` as Parquet in the shared folder, safe from lost executors, and reread them."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)

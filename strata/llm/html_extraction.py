@@ -30,8 +30,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Add each page's article as ``text``: its blocks in order, joined by single spaces.
 
-    Lengths are summed over ``window`` lines, and a surge is a sum of at least ``surge_share`` of the
-    page's highest. So the shortest article is still found, and equally high surges are all kept.
+    Lengths are summed over ``window`` lines, and a surge is a sum of at least ``surge_share`` of
+    the page's highest. So the shortest article is still found, and equally high surges are all
+    kept.
 
     A null or empty page, or one without an article, gives the empty text. A page of any length is
     read whole, and faulty or cut-off markup is read as far as it goes.
@@ -39,7 +40,9 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def extract(batch: pa.Array) -> pa.Array:
-        return pa.array((main_text(page.as_py(), window, surge_share) for page in batch), pa.string())
+        return pa.array(
+            (main_text(page.as_py(), window, surge_share) for page in batch), pa.string()
+        )
 
     return with_fields(pages, record(text=extract(text_or_empty(html))))
 
@@ -59,7 +62,7 @@ def main_text(html: str, window: int = WINDOW, surge_share: float = SURGE_SHARE)
 def surges_and_dives(
     lengths: Sequence[int], window: int, surge_share: float
 ) -> Iterator[tuple[int, int]]:
-    """For each surge of the windowed sums, the line where it takes off and that of its dive to 0."""
+    """For each surge of the windowed sums, the lines where it takes off and dives to 0."""
     running = [0, *accumulate([*lengths, *[0] * window])]
     sums = [running[line + window] - running[line] for line in range(len(lengths) + 1)]
     surge_height = max(surge_share * max(sums), 1)

@@ -1,8 +1,8 @@
 """Exact similarity join on word n-grams (after Xiao, Wang, Lin and Yu, WWW 2008).
 
 Equal texts are first reduced to one class. Classes meet only on the n-grams of their rare-first
-prefixes, where length, positional and suffix filters discard most pairs within the join. What is left
-is verified once, on the two sets. N-grams are compared by a 56-bit hash.
+prefixes, where length, positional and suffix filters discard most pairs within the join. What is
+left is verified once, on the two sets. N-grams are compared by a 56-bit hash.
 """
 
 from __future__ import annotations
@@ -66,8 +66,8 @@ def near_duplicate_groups(
     """Per row, its ``id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
     These are exactly the components of ``jaccard_join``. A text without words is a component of its
-    own. Repeated ids are separate rows. A null id links like any row but never names a component, so
-    ``component_id`` is null only where all ids are.
+    own. Repeated ids are separate rows. A null id links like any row but never names a component,
+    so ``component_id`` is null only where all ids are.
     """
     rows = _grouped_rows(docs, similarity, key, text, block_bytes)
     least_ids = rows.groupBy("group").agg(F.min("id").alias("least_id"))
@@ -87,8 +87,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one whole row of each of the ``near_duplicate_groups``: that with the least id.
 
-    Null ids come last, and of repeated rows one stays. Texts without words are all kept. ``docs`` is
-    read several times, so it should be stored or cheap to compute.
+    Null ids come last, and of repeated rows one stays. Texts without words are all kept. ``docs``
+    is read several times, so it should be stored or cheap to compute.
     """
     rows = _grouped_rows(docs, similarity, key, text, block_bytes).where("size > 0")
     first = F.min(F.struct(F.isnull("id"), "id", "class"))["class"]
@@ -118,7 +118,11 @@ def _prepare(
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's id and class, and each class's set."""
     members = stored(
-        docs.select(F.col(key).alias("id"), class_of(text).alias("class"), F.octet_length(text).alias("bytes"))
+        docs.select(
+            F.col(key).alias("id"),
+            class_of(text).alias("class"),
+            F.octet_length(text).alias("bytes"),
+        )
     )
     text_bytes = members.agg(F.sum("bytes")).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -141,8 +145,9 @@ def _find_merges(sets: DataFrame, similarity: Similarity) -> list[DataFrame]:
     """The successive tables that say which ``group`` has ``merged`` into which.
 
     Two classes need no comparing once they are in one group. So each n-gram's postings are first
-    compared with two leaders among them, which gathers any number of near copies in linear time. That
-    is repeated while it thins out crowded n-grams. Last, all remaining pairs across groups are tried.
+    compared with two leaders among them, which gathers any number of near copies in linear time.
+    That is repeated while it thins out crowded n-grams. Last, all remaining pairs across groups are
+    tried.
     """
     merges: list[DataFrame] = []
     tried: list[DataFrame] = []
@@ -152,7 +157,9 @@ def _find_merges(sets: DataFrame, similarity: Similarity) -> list[DataFrame]:
             pairs = lacking_key(pairs, earlier.select("a", "b"))
         tried.append(stored(pairs))
         links = stored(_verified(tried[-1], sets, similarity).select("group_a", "group_b"))
-        merges.append(stored(connected_components(links).selectExpr("node AS group", "component AS merged")))
+        merges.append(
+            stored(connected_components(links).selectExpr("node AS group", "component AS merged"))
+        )
 
     postings = _postings(sets).withColumn("is_stray", F.lit(True))
     crowded = math.inf
@@ -179,10 +186,14 @@ def _postings(sets: DataFrame) -> DataFrame:
     prefix = F.expr(f"slice(shared, 1, size(signatures) DIV {SIGNATURE_WORDS})")
 
     def posting(ngram: Column, i: Column) -> Column:
-        words = (F.col("signatures")[i * SIGNATURE_WORDS + w].alias(n) for w, n in enumerate(_SIGNATURE))
+        words = (
+            F.col("signatures")[i * SIGNATURE_WORDS + w].alias(n) for w, n in enumerate(_SIGNATURE)
+        )
         return F.struct(ngram.alias("ngram"), (F.size("shared") - i).alias("suffix"), *words)
 
-    return sets.select("class", F.col("class").alias("group"), "size", F.inline(F.transform(prefix, posting)))
+    return sets.select(
+        "class", F.col("class").alias("group"), "size", F.inline(F.transform(prefix, posting))
+    )
 
 
 def _entry() -> Column:
@@ -192,11 +203,13 @@ def _entry() -> Column:
 def _leaders(postings: DataFrame) -> DataFrame:
     """Per n-gram with several postings, the two strays to compare them all with.
 
-    One has the fewest rarer n-grams, as an original has among its edited copies. The other is as good
-    as random, and thus likely to belong to the largest family.
+    One has the fewest rarer n-grams, as an original has among its edited copies. The other is as
+    good as random, and thus likely to belong to the largest family.
     """
     stray = F.col("is_stray")
-    most_central = F.min(F.when(stray, F.struct(F.col("size") - F.col("suffix"), _entry().alias("entry"))))
+    most_central = F.min(
+        F.when(stray, F.struct(F.col("size") - F.col("suffix"), _entry().alias("entry")))
+    )
     leaders = F.array_distinct(F.array(most_central["entry"], F.min(F.when(stray, _entry()))))
     chosen = postings.groupBy("ngram").agg(leaders.alias("leaders"), F.count("*").alias("postings"))
     return chosen.where("postings > 1").drop("postings")
@@ -217,7 +230,9 @@ def _with_census(postings: DataFrame) -> DataFrame:
         .count()
         .groupBy("ngram")
         .agg(F.sum("count").alias("postings"), F.max(F.struct("count", "group")).alias("largest"))
-        .selectExpr("ngram", "postings", "postings - largest.count AS strays", "largest.group AS main")
+        .selectExpr(
+            "ngram", "postings", "postings - largest.count AS strays", "largest.group AS main"
+        )
         .where("strays > 0")
     )
     counted = lookup(postings, census, "ngram").where("strays > 0")
@@ -234,7 +249,10 @@ def _all_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _TILE) - 1))
 
     strays = postings.where("is_stray").select(
-        "ngram", dealt("strays").alias("row"), repeated("postings").alias("column"), _entry().alias("x")
+        "ngram",
+        dealt("strays").alias("row"),
+        repeated("postings").alias("column"),
+        _entry().alias("x"),
     )
     everyone = postings.select(
         "ngram",
@@ -243,7 +261,9 @@ def _all_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
         _entry().alias("y"),
         "is_stray",
     )
-    meetings = strays.join(everyone, ["ngram", "row", "column"]).where("NOT is_stray OR x.class < y.class")
+    meetings = strays.join(everyone, ["ngram", "row", "column"]).where(
+        "NOT is_stray OR x.class < y.class"
+    )
     return _distinct_pairs(meetings.where(_may_link(similarity)))
 
 

@@ -1,9 +1,9 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 Each language has a Bloom filter of its typical n-grams. All filters use the same hash functions and
-are stored side by side, one bit per language in each slot. The AND of an n-gram's slots is therefore
-a mask of all the languages that contain it. A text's masks are counted per language, the hits that
-each filter would give by chance are taken off, and the highest count wins.
+are stored side by side, one bit per language in each slot. The AND of an n-gram's slots is
+therefore a mask of all the languages that contain it. A text's masks are counted per language, the
+hits that each filter would give by chance are taken off, and the highest count wins.
 """
 
 from __future__ import annotations
@@ -56,13 +56,13 @@ def fit_language_filters(
     """Learn the filters from rows with a text and a language; rows that lack either are ignored.
 
     About ``texts_per_language`` of each language are chosen by hash, and copies count once. An
-    n-gram is typical of a language if it makes up ``min_rate`` of its n-grams, and ``dominance`` times
-    its highest rate in any language; so quotations and wrong labels do not spoil a filter.
+    n-gram is typical of a language if it makes up ``min_rate`` of its n-grams, and ``dominance``
+    times its highest rate in any language; so quotations and wrong labels do not spoil a filter.
 
     Hence a filter holds at most 1 / ``min_rate`` n-grams, in 512 KiB by default, however large the
     corpus is. More than ``MAX_LANGUAGES`` labels are taken for a wrong column and refused.
     """
-    examples = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
+    examples = labelled.select(language, text).toDF("language", "text").dropna()
     by_size = examples.groupBy("language").count().orderBy(F.desc("count"), "language")
     sizes = dict(by_size.limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
@@ -94,9 +94,10 @@ def fit_language_filters(
 def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
     """Add each text's language as ``lang_pred``, and a ``score`` from 0 to 1. There is no shuffle.
 
-    The score is the winner's lead over the runner-up, as a share of its own count. A tie scores 0 and
-    goes to the language that had more training rows. A text of any length is read whole. One that is
-    null or has no letter is ``und`` with score 0, as is every text if no language was learned.
+    The score is the winner's lead over the runner-up, as a share of its own count. A tie scores 0
+    and goes to the language that had more training rows. A text of any length is read whole. One
+    that is null or has no letter is ``und`` with score 0, as is every text if no language was
+    learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(filters))
 
@@ -113,7 +114,8 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts end to end as lower-case code points, 0 for a non-letter, and where each begins.
 
-    Each is padded with non-letters to a multiple of eight, so that it fills whole bytes of a bitmap.
+    Each is padded with non-letters to a multiple of eight, so that it fills whole bytes of a
+    bitmap.
     """
     padded = [f" {text}" + " " * (8 - (len(text) + 1) % 8) for text in texts.to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
@@ -166,7 +168,7 @@ def _filters_of(ngrams: dict[str, np.ndarray]) -> LanguageFilters:
 
 
 def corrected_hits(texts: pa.Array, filters: LanguageFilters) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, an estimate of how many of its n-grams each language has, and how many there are."""
+    """Per text, about how many of its n-grams each language has, and how many there are."""
     letters, starts = _letters(texts)
 
     def popcounts(bits: np.ndarray) -> np.ndarray:

@@ -19,7 +19,9 @@ MIN_PAGES = 5
 
 def host_of(url: Column | str) -> Column:
     """The host of a URL in lower case and without ``www.``; null if it has none."""
-    host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)", 1)
+    host = F.regexp_extract(
+        F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)", 1
+    )
     return F.nullif(host, F.lit(""))
 
 
@@ -33,8 +35,8 @@ def boilerplate_lines(
     """Each ``site`` and ``line``, both as hashes, with the line's ``pages`` and their ``share``.
 
     A line is boilerplate if it is on more than ``max_share`` of the site's pages, and on at least
-    ``min_pages``, since on a tiny site any line has a large share. Pages of a site with the same text
-    count as one, or a much-copied article would be taken for boilerplate and lost altogether.
+    ``min_pages``, since on a tiny site any line has a large share. Pages of a site with the same
+    text count as one, or a much-copied article would be taken for boilerplate and lost altogether.
     """
     worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     pages = (
@@ -68,15 +70,15 @@ def remove_boilerplate_lines(
     min_pages: int = MIN_PAGES,
     text: str = "text",
 ) -> DataFrame:
-    """Add ``clean_text``, the text without its site's ``boilerplate_lines``, and ``n_lines_removed``.
+    """Add ``clean_text``, without the site's ``boilerplate_lines``, and ``n_lines_removed``.
 
     ``site`` is a column such as a source name or ``host_of("url")``; rows where it is null form one
     site. Lines are compared without their outer white space and count once per page. Blank lines
-    stay, as does a line exactly at ``max_share``. A null text stays null and is no page, an empty one
-    is a page without lines, and one of any length is read whole.
+    stay, as does a line exactly at ``max_share``. A null text stays null and is no page, an empty
+    one is a page without lines, and one of any length is read whole.
 
-    A site has at most its mean number of lines per page over ``max_share`` boilerplate lines. If these
-    lists are small together they are broadcast, and the texts are not shuffled at all.
+    A site has at most its mean number of lines per page over ``max_share`` boilerplate lines. If
+    these lists are small together they are broadcast, and the texts are not shuffled at all.
     """
     key, listing = working_name(), working_name()
     by_site = (
@@ -84,7 +86,9 @@ def remove_boilerplate_lines(
         .groupBy(F.col("site").alias(key))
         .agg(F.sort_array(F.collect_list("line")).alias(listing))
     )
-    listed = lookup(docs.withColumn(key, F.xxhash64(site)), broadcast_if_small(stored(by_site)), key)
+    listed = lookup(
+        docs.withColumn(key, F.xxhash64(site)), broadcast_if_small(stored(by_site)), key
+    )
 
     def is_content(line: Column) -> Column:
         return ~let(_line_hash(line), lambda line: sorted_contains(F.col(listing), line))

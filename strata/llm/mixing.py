@@ -1,8 +1,8 @@
 """Sample a corpus so that its tokens meet target shares by source, language and topic at once.
 
 Spark sums the tokens of every combination of the three. Iterative proportional fitting then scales
-the sampling probabilities of these cells to each target in turn until all are met, and each document
-is kept with its cell's probability. The texts are never shuffled.
+the sampling probabilities of these cells to each target in turn until all are met, and each
+document is kept with its cell's probability. The texts are never shuffled.
 
 Values that the targets do not name are pooled. The number of cells, which are all that the driver
 sees, is therefore set by the targets and not by the corpus.
@@ -49,8 +49,8 @@ def tempered_marginal(
 ) -> Marginal:
     """Shares in proportion to each value's tokens raised to ``exponent``.
 
-    At 1 the mix stays as it is, and towards 0 it grows even. The largest ``named_values`` get a share
-    each. The others, and null, are one more value together, and are sampled alike.
+    At 1 the mix stays as it is, and towards 0 it grows even. The largest ``named_values`` get a
+    share each. The others, and null, are one more value together, and are sampled alike.
     """
     sizes = docs.groupBy(F.col(column).cast("string").alias("value")).agg(
         F.sum(_token_count(tokens)).alias("size")
@@ -73,13 +73,14 @@ def mix_to_targets(
 ) -> DataFrame:
     """Add each document's sampling ``probability``, and whether it was ``sampled``.
 
-    The sample is expected to hold ``keep_share`` of all tokens, divided in each column of ``targets``
-    as its marginal says. No document is repeated. So a value with too few tokens is kept whole and the
-    others make up for it, and targets that exclude one another are met nearly, with a warning.
+    The sample is expected to hold ``keep_share`` of all tokens, divided in each column of
+    ``targets`` as its marginal says. No document is repeated. So a value with too few tokens is
+    kept whole and the others make up for it, and targets that exclude one another are met nearly,
+    with a warning.
 
-    The draw is a hash of the ``identity`` columns and the ``seed``, the same on every run; rows that
-    agree in them, nulls included, share a draw. A null or negative token count is 0, and such a
-    document is sampled like the others of its cell.
+    The draw is a hash of the ``identity`` columns and the ``seed``, the same on every run; rows
+    that agree in them, nulls included, share a draw. A null or negative token count is 0, and such
+    a document is sampled like the others of its cell.
     """
     shape = [len(marginal.shares) + 1 for marginal in targets.values()]
     if math.prod(shape) > MAX_CELLS:
@@ -127,7 +128,9 @@ def rake(
         if worst_miss <= _TOLERANCE * budget:
             break
     else:
-        logger.warning("The targets conflict: one is missed by %.2g of the sample", worst_miss / budget)
+        logger.warning(
+            "The targets conflict: one is missed by %.2g of the sample", worst_miss / budget
+        )
     return np.minimum(weights, 1)
 
 

@@ -1,9 +1,10 @@
 """The word n-grams of every distinct text, rarest first.
 
 How many texts hold each n-gram is counted over the whole corpus, and neither broadcast nor joined
-row by row. The texts are dealt into blocks and the n-grams into as many buckets. Each block sends each
-bucket one packed list of its counts, and hears back only about the n-grams that some other text has
-too. That moves about four bytes per n-gram, and one that is in every text costs an entry per block.
+row by row. The texts are dealt into blocks and the n-grams into as many buckets. Each block sends
+each bucket one packed list of its counts, and hears back only about the n-grams that some other
+text has too. That moves about four bytes per n-gram, and one that is in every text costs an entry
+per block.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ _REMEMBERED_CLASSES = 500_000
 class Similarity:
     """Two texts link if the Jaccard similarity of their sets of n-grams reaches ``threshold``.
 
-    Words lie between ASCII white space, with A to Z in lower case, and an n-gram is ``words`` of them.
-    A shorter text is one n-gram. A null text, or one without a word, has none and links to nothing.
+    Words lie between ASCII white space, with A to Z in lower case, and an n-gram is ``words`` of
+    them. A shorter text is one n-gram. A null text, or one without a word, has none and links to
+    nothing.
     """
 
     words: int = 5
@@ -62,9 +64,9 @@ def rare_first_sets(docs: DataFrame, text: str, similarity: Similarity, blocks:
     """One row per ``class`` of equal texts, with the ``size`` of its set of n-grams.
 
     Two sets that link have an n-gram in common among the first size - ceil(threshold * size) + 1 of
-    each, its prefix. N-grams that no other text has come first in a set and are left out, since they
-    can match nothing; ``shared`` holds the others, as numbers that ascend with their frequency. It is
-    empty if none of them is in the prefix, which is so for most texts.
+    each, its prefix. N-grams that no other text has come first in a set and are left out, since
+    they can match nothing; ``shared`` holds the others, as numbers that ascend with their
+    frequency. It is empty if none of them is in the prefix, which is so for most texts.
 
     For each shared n-gram of the prefix, ``signatures`` has ``SIGNATURE_WORDS`` longs that describe
     the suffix from there on: all n-grams fall into 256 parts, and a bit says that the suffix has an
@@ -84,7 +86,9 @@ def rare_first_sets(docs: DataFrame, text: str, similarity: Similarity, blocks:
         described = [_describe(each, keys, frequencies, blocks, similarity) for each in sets]
         shared, signatures = (pa.array(each, pa.list_(pa.int64())) for each in zip(*described))
         sizes = pa.array(map(len, sets), pa.int32())
-        return pa.table([classes, sizes, shared, signatures], ["class", "size", "shared", "signatures"])
+        return pa.table(
+            [classes, sizes, shared, signatures], ["class", "size", "shared", "signatures"]
+        )
 
     by_block = (
         docs.select(class_of(text).alias("class"), F.col(text).alias("text"))
@@ -129,14 +133,18 @@ def _distinct_sets(texts: pa.Table, n: int) -> tuple[pa.Array, list[np.ndarray]]
 def _counting_keys(ngrams: np.ndarray, buckets: int) -> np.ndarray:
     """An n-gram's bucket and 32 more bits of its hash.
 
-    The few n-grams that agree in these are counted together. That makes them seem less rare, but the
-    order is still the same for all texts, and nothing else is needed for exact results.
+    The few n-grams that agree in these are counted together. That makes them seem less rare, but
+    the order is still the same for all texts, and nothing else is needed for exact results.
     """
     return (ngrams >> 32) % buckets << 32 | ngrams & 0xFFFFFFFF
 
 
 def _packed(
-    blocks: np.ndarray, buckets: np.ndarray, offsets: np.ndarray, keys: np.ndarray, counts: np.ndarray
+    blocks: np.ndarray,
+    buckets: np.ndarray,
+    offsets: np.ndarray,
+    keys: np.ndarray,
+    counts: np.ndarray,
 ) -> pa.Table:
     def cut(values: np.ndarray) -> pa.Array:
         narrow = values.astype(np.uint32)
@@ -144,12 +152,15 @@ def _packed(
 
     places = [pa.array(np.asarray(each, np.int32)) for each in (blocks, buckets)]
     lists = [cut(keys), cut(np.minimum(counts, 0xFFFFFFFF))]
-    return pa.table(places + lists, ["block", "bucket", "keys", "counts"]).filter(np.diff(offsets) > 0)
+    table = pa.table(places + lists, ["block", "bucket", "keys", "counts"])
+    return table.filter(np.diff(offsets) > 0)
 
 
 def _unpacked(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The counting keys and counts of all rows, and where each row's begin."""
-    keys, counts = (np.frombuffer(b"".join(lists[c].to_pylist()), np.uint32) for c in ("keys", "counts"))
+    keys, counts = (
+        np.frombuffer(b"".join(lists[c].to_pylist()), np.uint32) for c in ("keys", "counts")
+    )
     sizes = pc.binary_length(lists["keys"]).to_numpy() // 4
     buckets = np.repeat(lists["bucket"].to_numpy().astype(np.uint64), sizes)
     return buckets << 32 | keys, counts, offsets_of(sizes)
@@ -162,11 +173,17 @@ def _total_bucket(lists: pa.Table) -> pa.Table:
     totals = np.bincount(entry, counts)[entry]
     is_shared = totals > 1
     blocks, buckets = lists["block"].to_numpy(), lists["bucket"].to_numpy()
-    return _packed(blocks, buckets, offsets_of(is_shared)[offsets], keys[is_shared], totals[is_shared])
+    return _packed(
+        blocks, buckets, offsets_of(is_shared)[offsets], keys[is_shared], totals[is_shared]
+    )
 
 
 def _describe(
-    ngrams: np.ndarray, keys: np.ndarray, frequencies: np.ndarray, buckets: int, similarity: Similarity
+    ngrams: np.ndarray,
+    keys: np.ndarray,
+    frequencies: np.ndarray,
+    buckets: int,
+    similarity: Similarity,
 ) -> tuple[np.ndarray, np.ndarray]:
     """A set's shared n-grams in order and their signatures, given its block's shared ``keys``."""
     nothing = np.empty(0, np.int64)

@@ -24,8 +24,8 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None, text: str = "text")
     less any candidate that another span covers. ``spans.redacted`` blanks them out. Without a
     ``model`` from ``fit_pii_model``, one is first fitted on the starter sentences.
 
-    A null or empty text has no spans, and one of any length is read whole. Of candidates for the same
-    stretch the surest stays, and of equally sure ones the last kind in the alphabet.
+    A null or empty text has no spans, and one of any length is read whole. Of candidates for the
+    same stretch the surest stays, and of equally sure ones the last kind in the alphabet.
     """
     model = model or fit_pii_model(starter_sentences(docs.sparkSession))
     whole, proposals = text_or_empty(text), working_name()

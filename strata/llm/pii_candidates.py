@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import let, record, total
 from strata.llm.spans import as_span, matches, valid_spans
 
-# An address starts where a run of its characters does, or where the last match ended. Saying so, and
-# repeating possessively, changes no match but keeps the search linear on very long runs.
+# An address starts where a run of its characters does, or where the last match ended. Saying so,
+# and repeating possessively, changes no match but keeps the search linear on very long runs.
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+_AT = r"(?:@|\x20?[(\[]at[)\]]\x20?)"
+_DOT = r"(?:\.|\x20?[(\[]dot[)\]]\x20?)"
 
 STRICT_FORMATS = {
     "email": _MAILBOX + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -21,8 +23,7 @@ STRICT_FORMATS = {
 
 # Loose on purpose: several may claim the same digits, and the model sorts them out.
 GENERATORS = {
-    "email": _MAILBOX
-    + r"(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)*+",
+    "email": f"{_MAILBOX}{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)*+",
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}|\p{XDigit}{4}(?:::?\p{XDigit}{1,4}){2,7}",
     "card": r"[0-9]{13,19}|[0-9]{4}(?:[\x20.-][0-9]{4,6}){2,3}",
     "national_id": r"[0-9]{3}[\x20-]?[0-9]{2}[\x20-]?[0-9]{4}",
@@ -130,7 +131,9 @@ def _features(match: Column) -> list[Column]:
         F.coalesce(*(F.when(kind == name, announced_by(cues)) for name, cues in CUES.items())),
         announced_by(OTHER_CUES),
         # Whether the span is only a part of some longer word or number.
-        before.rlike(r"(?:[\p{L}\p{N}_]|\p{N}[.,:-])\z") | after.rlike(r"^(?:[\p{L}\p{N}_]|[.,:-]\p{N})"),
+        before.rlike(r"(?:[\p{L}\p{N}_]|\p{N}[.,:-])\z") | after.rlike(
+            r"^(?:[\p{L}\p{N}_]|[.,:-]\p{N})"
+        ),
         before.rlike(r"[$€£#]\x20?\z"),
     ]
     return of_format + of_context

@@ -58,7 +58,7 @@ def fit_pii_model(
         proposed.select(
             "span.kind",
             "features",
-            F.exists("spans", lambda true: true == F.col("span")).eqNullSafe(True).alias("is_right"),
+            F.array_contains("spans", F.col("span")).eqNullSafe(True).alias("is_right"),
             (F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0).alias("held_out"),
             F.xxhash64("text", "span").alias("ticket"),
         )
@@ -66,12 +66,15 @@ def fit_pii_model(
         .limit(max_candidates)
     )
     training = examples.where("NOT held_out").select(
-        array_to_vector("features").alias("features"), F.col("is_right").cast("double").alias("label")
+        array_to_vector("features").alias("features"),
+        F.col("is_right").cast("double").alias("label"),
     )
     if training.isEmpty():
         return PiiModel("0D", dict.fromkeys(GENERATORS, 2.0))
 
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0, checkpointInterval=-1)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0, checkpointInterval=-1
+    )
     score_sql = score_expression(booster.fit(training))
     steps = (
         examples.where("held_out")

@@ -20,7 +20,9 @@ _PERSONAL = {
     "ip": ("1##.##.1##.#", "##.2#.##.1##", "21#.1##.1##.22#", "2001:%%%:%%%%::%%%%:%%"),
     "card": ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "################"),
     "national_id": ("###-##-####",),
-    "phone": ("+1 (###) ###-####", "(###) ###-####", "###-###-####", "+## ## ########", "0# ## ## ## ##"),
+    "phone": (
+        "+1 (###) ###-####", "(###) ###-####", "###-###-####", "+## ## ########", "0# ## ## ## ##"
+    ),
 }
 # Formats that are personal data only if the words before them say so.
 _AMBIGUOUS = {
@@ -50,7 +52,9 @@ _HARMLESS = (
     "?????@#.#.#",
     "????@??????",
 )
-_PLAIN_OPENINGS = ("", "see", "it was", "and then", "we noted that", "here it is:", "und die", "de la")
+_PLAIN_OPENINGS = (
+    "", "see", "it was", "and then", "we noted that", "here it is:", "und die", "de la"
+)
 _JOINTS = (" ", " ", ": ", " is ", " no. ")
 _ENDINGS = ("", ".", ", thanks", " and so on", "\nNext line", "!!", ") or else", " for now.")
 
@@ -58,9 +62,11 @@ _ENDINGS = ("", ".", ", thanks", " and so on", "\nNext line", "!!", ") or else",
 def starter_sentences(spark: SparkSession, count: int = 6_000) -> DataFrame:
     """So many made-up sentences, each a ``text`` with its true ``spans``, the same on every run.
 
-    Each holds one random value in a personal or a look-alike format, after a telling or a plain word.
+    Each holds one random value in a personal or a look-alike format, after a telling or a plain
+    word.
     """
-    # Each case is a format, the words that may come before it, and the kind of data that it then is.
+    # Each case is a format, the words that may come before it, and the kind of data that it then
+    # is.
     cases = [(form, _PLAIN_OPENINGS + OTHER_CUES, None) for form in _HARMLESS]
     for kind, forms in _PERSONAL.items():
         for form in forms:
@@ -74,9 +80,10 @@ def starter_sentences(spark: SparkSession, count: int = 6_000) -> DataFrame:
     forms, openings, kinds = zip(*cases)
     case = (F.col("id") % len(cases)).cast("int")
     words = F.split(F.lit(["|".join(words) for words in openings])[case], r"\|")
+    joint = _any_of(F.lit(list(_JOINTS)), "joint")
     parts = spark.range(count).select(
         F.lit(list(kinds))[case].alias("kind"),
-        F.concat(_any_of(words, "opening"), _any_of(F.lit(list(_JOINTS)), "joint")).alias("opening"),
+        F.concat(_any_of(words, "opening"), joint).alias("opening"),
         _filled_in(F.lit(list(forms))[case]).alias("value"),
         _any_of(F.lit(list(_ENDINGS)), "ending").alias("ending"),
     )

@@ -20,9 +20,9 @@ _CHUNK_BYTES = 2**21
 def with_profile(docs: DataFrame, topics: int = 8, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, the number of words, a ``keyword``, and a ``topic`` below ``topics``.
 
-    The keyword is the text's most repeated word of seven or more letters, in lower case; of several,
-    the one that comes first. The topic is a hash of it, so texts about the same thing share one. A
-    text without such a word has neither, and a null text has no tokens.
+    The keyword is the text's most repeated word of seven or more letters, in lower case; of
+    several, the one that comes first. The topic is a hash of it, so texts about the same thing
+    share one. A text without such a word has neither, and a null text has no tokens.
     """
 
     @F.arrow_udf("n_tokens long, keyword string")

@@ -94,11 +94,11 @@ def apply_quality_rules(
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in a
     three-word window that occurs twice or more) and ``base_failed`` (too few words or too many
     repeated ones). Then the cleaning: ``clean_text``, the lines removed by each rule
-    (``n_navigation_lines``, ``n_boilerplate_lines``, ``n_punctuation_lines``), the ``lost_share`` of
-    characters, and ``kept``, which is true unless the document failed or lost too much.
+    (``n_navigation_lines``, ``n_boilerplate_lines``, ``n_punctuation_lines``), the ``lost_share``
+    of characters, and ``kept``, which is true unless the document failed or lost too much.
 
-    A null text counts as empty: all counts are 0 and it is not kept. Blank lines stay. A text of any
-    length is read whole, and one exactly at a limit passes.
+    A null text counts as empty: all counts are 0 and it is not kept. Blank lines stay. A text of
+    any length is read whole, and one exactly at a limit passes.
     """
 
     def judge(known: Column) -> Column:

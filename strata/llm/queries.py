@@ -1,8 +1,8 @@
 """Each operator applied with its production settings to a whole table of a corpus folder.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``pages.parquet``
-(page_id, url, html) and ``embeddings.parquet`` (vec_id, embedding). Long outputs are given as digests,
-so that two runs are cheap to compare.
+(page_id, url, html) and ``embeddings.parquet`` (vec_id, embedding). Long outputs are given as
+digests, so that two runs are cheap to compare.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def page_articles(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The language of every document, learned from two thirds of them; the rest are ``held_out``."""
+    """The language of every document, learned from the two thirds that are not ``held_out``."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     docs = read_table(spark, corpus_dir, "documents").withColumn("held_out", held_out)
     filters = fit_language_filters(docs.where("NOT held_out"))
@@ -82,12 +82,14 @@ def _span_report(docs: DataFrame, base: str, kinds: Iterable[str]) -> DataFrame:
 def tempered_mix(docs: DataFrame) -> DataFrame:
     """Sample 60% of the tokens, with less weight on the largest sources, languages and topics.
 
-    Returns, per document and without its text, the columns that decide and the decision. ``identity``
-    is ``document_identity()``.
+    Returns, per document and without its text, the columns that decide and the decision.
+    ``identity`` is ``document_identity()``.
     """
     identified = with_profile(docs).withColumn("identity", document_identity())
     profiles = stored(identified.select("doc_id", "identity", *MIX_COLUMNS, "n_tokens"))
-    targets = {name: tempered_marginal(profiles, name, "n_tokens", MIX_EXPONENT) for name in MIX_COLUMNS}
+    targets = {
+        name: tempered_marginal(profiles, name, "n_tokens", MIX_EXPONENT) for name in MIX_COLUMNS
+    }
     return mix_to_targets(profiles, targets, MIX_KEEP_SHARE, identity=["identity"])
 
 
@@ -111,7 +113,9 @@ def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product in 64ths."""
     embeddings = read_table(spark, corpus_dir, "embeddings")
     vectors = top_k_search.quantised(embeddings, "vec_id", "embedding", scale=64)
-    found = top_k_search.search(top_k_search.build_index(vectors), vectors.where("id % 20 = 0"), k=20)
+    found = top_k_search.search(
+        top_k_search.build_index(vectors), vectors.where("id % 20 = 0"), k=20
+    )
     return found.withColumnRenamed("id", "vec_id")
 
 

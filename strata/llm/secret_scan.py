@@ -1,9 +1,9 @@
 """Find keys and passwords: known shapes by pattern, all others by their Shannon entropy.
 
 A window slides over each candidate string. As one character enters and one leaves, their two counts
-and the sum of c·log2(c) are updated, so a step costs the same whatever the window's width. Averaging
-over a whole string instead would let a long, dull prefix hide a key. Everything happens within a
-row, in Spark's own functions, so there is no shuffle and no Python.
+and the sum of c·log2(c) are updated, so a step costs the same whatever the window's width.
+Averaging over a whole string instead would let a long, dull prefix hide a key. Everything happens
+within a row, in Spark's own functions, so there is no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ PATTERN_KINDS = ("assign", "access", "hex")
 
 # The shapes that are secrets whatever their entropy: a value given to a telling name, an access key
 # id, and a long run of hexadecimal digits.
-_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGN = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _ACCESS = "AKIA[A-Z0-9]{14,}"
 _HEX = "[0-9a-f]{16,}"
 _LEAST_ASSIGNED_CHARS = 12
@@ -125,8 +127,8 @@ def _run_of(alphabet: str, least: int) -> str:
 def peak_entropy(run: Column, character_class: CharacterClass) -> Column:
     """The highest entropy of any window of a run of the class's characters, in bits per character.
 
-    A window's entropy is log2(w) - sum(c·log2(c)) / w over its counts c, so the least sum is wanted.
-    A run shorter than the window gives null.
+    A window's entropy is log2(w) - sum(c·log2(c)) / w over its counts c, so the least sum is
+    wanted. A run shorter than the window gives null.
     """
     alphabet, window = character_class.alphabet, character_class.window
     c_log_c = F.lit([0.0, *(count * math.log2(count) for count in range(1, window + 1))])

@@ -19,7 +19,8 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty text.
 
-    Each is a span with its ``value``, and the text ``before`` and ``after`` it up to the next match.
+    Each is a span with its ``value``, and the text ``before`` and ``after`` it up to the next
+    match.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -86,7 +87,9 @@ def extended(certain: Column, proposed: Column) -> Column:
             ),
         )
 
-    return let(F.sort_array(F.concat(sortable(certain, True), sortable(proposed, False))), uncovered)
+    return let(
+        F.sort_array(F.concat(sortable(certain, True), sortable(proposed, False))), uncovered
+    )
 
 
 def count_of(spans: Column, kind: str) -> Column:
@@ -111,7 +114,9 @@ def redacted(text: Column, spans: Column) -> Column:
         def after_span(i: Column, end: Column) -> Column:
             start = F.coalesce(F.get(reach, i), F.lit(0))
             piece = F.substring(points, start * 4 + 1, (end - start) * 4)
-            return F.when(start <= end, F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
+            return F.when(
+                start <= end, F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+            )
 
         pieces = F.transform(
             spans,

@@ -2,8 +2,8 @@
 
 The quantised vectors are dealt into blocks, and each block is stored as one bitmap per bit of each
 component. A block of queries meets a block of the index in one task, which adds up the slices that
-the queries' weights select and reads the best rows off the sums. Only k rows per query leave a task,
-and nothing is broadcast, so both the index and the queries may be of any size.
+the queries' weights select and reads the best rows off the sums. Only k rows per query leave a
+task, and nothing is broadcast, so both the index and the queries may be of any size.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ _QUERIES_AT_ONCE = 32
 def quantised(rows: DataFrame, key: str, vector: str, scale: float) -> DataFrame:
     """Each row as an ``id`` and a ``vector`` of the integers floor(``scale`` * component).
 
-    A row takes no part if its key or vector is null, if a component is null or not finite, or if the
-    vector is so long (over 3e9 once scaled) that a score might not fit 64 bits.
+    A row takes no part if its key or vector is null, if a component is null or not finite, or if
+    the vector is so long (over 3e9 once scaled) that a score might not fit 64 bits.
     """
     floors = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
@@ -41,9 +41,10 @@ def quantised(rows: DataFrame, key: str, vector: str, scale: float) -> DataFrame
 
 
 def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
-    """Index ``quantised`` vectors, one row per block of about ``block_rows``; it can be saved as is.
+    """Index ``quantised`` vectors as a table with one row per block of about ``block_rows``.
 
-    Blocks are chosen by hash, so equal vectors spread evenly. Rows equal in id and vector count once.
+    Blocks are chosen by hash, so equal vectors spread evenly. Rows equal in id and vector count
+    once.
     """
     distinct = stored(vectors.distinct())
     blocks = max(1, math.ceil(distinct.count() / block_rows))
@@ -59,8 +60,8 @@ def search(
 
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``. Ties go to the smaller id. With
     ``skip_own_id``, a query is not answered by rows of its own id. Missing components of a shorter
-    vector are 0. Queries equal in id and vector are answered once, and those that share only their id
-    one by one. An empty index gives no rows.
+    vector are 0. Queries equal in id and vector are answered once, and those that share only their
+    id one by one. An empty index gives no rows.
     """
     queries = stored(queries.distinct().withColumn("variant", F.xxhash64("id", "vector")))
     query_blocks = max(1, math.ceil(queries.count() / block_queries))
@@ -71,7 +72,9 @@ def search(
         F.pmod("variant", query_blocks).cast("int").alias("query_block"),
         F.explode(F.sequence(F.lit(0), F.lit(last_block))).alias("block"),
     )
-    asked = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    asked = index.withColumn(
+        "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
+    )
 
     def search_tile(some_queries: pa.Table, block: pa.Table) -> pa.Table:
         names = ["query_id", "variant", "id", "score"]
@@ -120,7 +123,9 @@ def _slice_block(rows: pa.Table) -> pa.Table:
     )
 
 
-def _search_block(queries: pa.Table, block: dict, k: int, skip_own_id: bool) -> Iterator[np.ndarray]:
+def _search_block(
+    queries: pa.Table, block: dict, k: int, skip_own_id: bool
+) -> Iterator[np.ndarray]:
     """The query ids, variants, row ids and scores of each query's best rows in one block."""
     ids, least = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["least"], np.int64)
     shape = (len(least) // _COMPONENTS_PER_GROUP, _COMPONENTS_PER_GROUP, block["width"], -1)
@@ -152,8 +157,9 @@ def _weighted_sums(
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """Each query's bit-sliced scores, and the constant that must be added to them.
 
-    Each bit of the weights selects a subset of every group, whose sum is shifted by that bit's place.
-    The sign bit counts negatively, and subtracting a bitmap is adding its complement, less one.
+    Each bit of the weights selects a subset of every group, whose sum is shifted by that bit's
+    place. The sign bit counts negatively, and subtracting a bitmap is adding its complement, less
+    one.
     """
     sign_bit = int(np.abs(weights).max()).bit_length()
     grouped = weights.reshape(len(weights), -1, _COMPONENTS_PER_GROUP)

@@ -18,7 +18,13 @@ from strata.crosscheck import sql_for
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        {
+            "doc_id": "int64",
+            "text": "string",
+            "lang": "string",
+            "source": "string",
+            "n_chars": "int64",
+        }
     ),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
     "embeddings": pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32())}),
@@ -124,5 +130,7 @@ def sql_rows(name: str, corpus: str) -> list[tuple]:
     with duckdb.connect() as database:
         for table, schema in SCHEMAS.items():
             columns = ", ".join(schema.names)
-            database.execute(f"CREATE VIEW {table} AS SELECT {columns} FROM '{corpus}/{table}.parquet'")
+            database.execute(
+                f"CREATE VIEW {table} AS SELECT {columns} FROM '{corpus}/{table}.parquet'"
+            )
         return database.sql(sql_for(name)).fetchall()

@@ -19,7 +19,9 @@ from tests.llm.corpora import assert_same_rows, by_id, numbered, rows_of
 
 
 def _tiktoken(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def _assert_encoded_as_by_tiktoken(ranks: dict[bytes, int], texts: list[str]) -> None:
@@ -46,14 +48,18 @@ def test_digests_of_a_corpus(spark, corpus, ranks):
 
 
 def test_jumbled_spaces_scripts_and_contractions(ranks):
-    pieces = [*" " * 6, *"\n\t\r\x1c\x85\xa0\u1680\u2003\u3000\x00", *"'sS1²é€…あ世😀\u0301.", "'ll", "the"]
+    pieces = [
+        *" " * 6, *"\n\t\r\x1c\x85\xa0\u1680\u2003\u3000\x00", *"'sS1²é€…あ世😀\u0301.", "'ll", "the"
+    ]
     texts = ["".join(random.Random(seed).choices(pieces, k=seed % 60)) for seed in range(2000)]
     _assert_encoded_as_by_tiktoken(ranks, [*texts, "<|endoftext|>"])
 
 
 def test_very_long_words(ranks):
     letters = "".join(random.Random(0).choices(string.ascii_letters, k=8_000))
-    texts = [letters, " " + "a" * 200_001, " " * 50_000 + "x", "-" * 9_999, "ab" * 5_000, "世界" * 3_000]
+    texts = [
+        letters, " " + "a" * 200_001, " " * 50_000 + "x", "-" * 9_999, "ab" * 5_000, "世界" * 3_000
+    ]
     _assert_encoded_as_by_tiktoken(ranks, texts)
 
 
@@ -77,7 +83,9 @@ def test_round_trip_through_spark(spark, ranks):
 
 def test_ids_that_cannot_be_decoded(spark, ranks):
     lists = [[ranks[b"\xc3"]], None, [10**6], [ranks[b"a"], None], []]
-    rows = spark.createDataFrame(list(enumerate(lists)), "doc_id int, token_ids array<int>").coalesce(1)
+    rows = spark.createDataFrame(
+        list(enumerate(lists)), "doc_id int, token_ids array<int>"
+    ).coalesce(1)
     assert by_id(bpe.decode(rows, ranks), "decoded") == [b"\xc3", None, None, None, b""]
 
 

@@ -35,7 +35,8 @@ LAYOUTS = {
         <div class="k5"><div><b>Ann</b><p>{prose(10, 25)}</p></div>
         <div><b>Bo</b><p>{prose(11, 25)}</p></div></div><div class="k6">{prose(14, 20)}</div>""",
     "divs for paragraphs": f"""<div class="k1">{prose(9, 20)}</div>
-        <div><div>Headline</div>{BODY.replace("p>", "div>")}</div><div class="k6">{prose(14, 9)}</div>""",
+        <div><div>Headline</div>{BODY.replace("p>", "div>")}</div>
+        <div class="k6">{prose(14, 9)}</div>""",
     "table": f"""<table><tr><td class="l"><ul>{LINKS}</ul><td class="c">Headline<br>
         {"<br><br>".join(PARAGRAPHS)}<td class="r">{prose(12, 20)}</table>""",
     "one form around the page": f"""<form><div class="menu">Home</div>
@@ -61,7 +62,10 @@ def test_text_is_kept_from_each_surge_to_its_dive():
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>a&amp;b &lt;p&gt; &#233;&#x1F600; &amp;amp; &unknown;</p>", "a&b <p> é😀 &amp; &unknown;"),
+        (
+            "<p>a&amp;b &lt;p&gt; &#233;&#x1F600; &amp;amp; &unknown;</p>",
+            "a&b <p> é😀 &amp; &unknown;",
+        ),
         ("<p> one\n\t two </p><p>th<b>re</b>e<br>four</p>", "one two three four"),
         ('<p title="a > b">1 < 2 and <a href="x">a link</a></p>', "1 < 2 and a link"),
         ("<p>cut off</p><a href='", "cut off"),
@@ -76,13 +80,15 @@ def test_details_of_the_text(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>x", "<a ", "<!--", "<p a='", "<", "<b><div></b>", "<i><p>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<b>x", "<a ", "<!--", "<p a='", "<", "<b><div></b>", "<i><p>"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     assert main_text("<h1>Kept</h1>" + piece * 30_000).startswith("Kept")
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&\"' =x", "<p>", "</p>", "<td>", "<a>", "</div>", "<![", "<li>"])))
+@given(st.lists(st.sampled_from([*"<>/&\"' =x", *"<p> </p> <td> <a> </div> <![ <li>".split()])))
 def test_any_markup_gives_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -65,9 +65,13 @@ def test_every_link_is_found_once(spark, monkeypatch, n, percent):
     texts = _edited_texts(n, 600)
     links, members = jaccard_join(numbered(spark, texts), Similarity(n, percent / 100))
     id_of = {row["class"]: row.id for row in members.collect()}
-    found = sorted((*sorted([id_of[link.a], id_of[link.b]]), link.jaccard) for link in links.collect())
+    found = sorted(
+        (*sorted([id_of[link.a], id_of[link.b]]), link.jaccard) for link in links.collect()
+    )
     sets = [_shingles(text, n) for text in texts]
-    expected = [(i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in _links(sets, percent)]
+    expected = [
+        (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in _links(sets, percent)
+    ]
     assert len(expected) > 100
     assert found == expected
 
@@ -88,7 +92,9 @@ def test_a_large_family_of_near_copies_takes_few_comparisons(spark, monkeypatch)
 
     monkeypatch.setattr(module, "_verified", recording)
     original = prose(1, 200).split()
-    texts = [" ".join([*original[: n % 200], f"edit{n}", *original[n % 200 + 1 :]]) for n in range(900)]
+    texts = [
+        " ".join([*original[: n % 200], f"edit{n}", *original[n % 200 + 1 :]]) for n in range(900)
+    ]
     groups = near_duplicate_groups(numbered(spark, texts + [texts[0]] * 900))
     assert {row.component_id for row in groups.collect()} == {0}
     assert len(set(verified)) == len(verified) < 10 * len(texts)

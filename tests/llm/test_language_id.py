@@ -48,7 +48,9 @@ def test_more_languages_than_one_byte_of_mask(spark):
     def written(seed: int, alphabet: str) -> str:
         return prose(seed).lower().translate(str.maketrans("aeioulnrst", alphabet))
 
-    filters = _fitted(spark, [(f"l{n}", written(1, letters)) for n, letters in enumerate(alphabets)])
+    filters = _fitted(
+        spark, [(f"l{n}", written(1, letters)) for n, letters in enumerate(alphabets)]
+    )
     docs = numbered(spark, [written(2, letters) for letters in alphabets])
     assert by_id(identify_language(docs, filters), "lang_pred") == [f"l{n}" for n in range(11)]
 

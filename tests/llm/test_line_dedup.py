@@ -23,7 +23,9 @@ def test_a_line_is_boilerplate_only_on_the_site_where_it_is_frequent(spark):
         (None, "Footer\nx", "x"),
         ("not a url", "Footer\ny", "y"),
     ]
-    docs = spark.createDataFrame([(n, *page) for n, page in enumerate(pages)], "doc_id url text want".split())
+    docs = spark.createDataFrame(
+        [(n, *page) for n, page in enumerate(pages)], "doc_id url text want".split()
+    )
     cleaned = remove_boilerplate_lines(docs, host_of("url"), max_share=0.5, min_pages=2)
     assert by_id(cleaned, "clean_text") == [want for _, _, want in pages]
     assert by_id(cleaned, "n_lines_removed") == [1, 2, 1, 0, 0, 0, 1, 1]
@@ -32,11 +34,15 @@ def test_a_line_is_boilerplate_only_on_the_site_where_it_is_frequent(spark):
 def test_a_much_copied_page_is_not_boilerplate(spark):
     docs = numbered(spark, ["A popular article."] * 50 + [f"Text {n}\nFooter" for n in range(50)])
     cleaned = remove_boilerplate_lines(docs, "site")
-    assert by_id(cleaned, "clean_text") == ["A popular article."] * 50 + [f"Text {n}" for n in range(50)]
+    assert by_id(cleaned, "clean_text") == ["A popular article."] * 50 + [
+        f"Text {n}" for n in range(50)
+    ]
     assert cleaned.columns == [*docs.columns, "n_lines_removed"]
 
 
 def test_long_pages_with_much_boilerplate(spark):
     common = "\n".join(f"line {n}" for n in range(20_000))
     docs = numbered(spark, [f"{common}\nown {n}" for n in range(5)])
-    assert by_id(remove_boilerplate_lines(docs, "site"), "clean_text") == [f"own {n}" for n in range(5)]
+    assert by_id(remove_boilerplate_lines(docs, "site"), "clean_text") == [
+        f"own {n}" for n in range(5)
+    ]

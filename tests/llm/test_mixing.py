@@ -18,7 +18,9 @@ EVEN = np.ones(2)
 
 
 def test_raking_meets_both_marginals_and_keeps_the_odds_ratio():
-    kept = rake(np.array([400, 100, 100, 100]), GRID, [EVEN, EVEN], 120 / 700) * [400, 100, 100, 100]
+    kept = rake(
+        np.array([400, 100, 100, 100]), GRID, [EVEN, EVEN], 120 / 700
+    ) * [400, 100, 100, 100]
     assert kept == pytest.approx([40, 20, 20, 40], rel=1e-4)
 
 
@@ -28,7 +30,9 @@ def test_a_scarce_value_is_kept_whole_and_the_others_make_up_for_it():
 
 
 def test_conflicting_targets_give_probabilities_and_a_warning(caplog):
-    probabilities = rake(np.array([100, 0, 0, 100]), GRID, [np.array([9, 1]), np.array([1, 9])], 0.2)
+    probabilities = rake(
+        np.array([100, 0, 0, 100]), GRID, [np.array([9, 1]), np.array([1, 9])], 0.2
+    )
     assert ((0 <= probabilities) & (probabilities <= 1)).all()
     assert "conflict" in caplog.text
 
@@ -53,7 +57,9 @@ def test_the_sample_has_the_target_shares(spark):
         tokens.update(dict.fromkeys(["all", row.source, row.lang, row.topic], row.n_tokens))
     assert tokens["all"] == pytest.approx(0.25 * 60_000 * 150, rel=0.02)
     shares = {"all": 1, "web": 0.5, "books": 0.5, "en": 0.6, "de": 0.4, 0: 0.5, 1: 0.3, 2: 0.2}
-    assert {name: count / tokens["all"] for name, count in tokens.items()} == pytest.approx(shares, abs=0.015)
+    assert {
+        name: count / tokens["all"] for name, count in tokens.items()
+    } == pytest.approx(shares, abs=0.015)
     assert_same_rows(mix_to_targets(docs.repartition(3), targets, 0.25).where("sampled"), rows)
 
 

@@ -65,7 +65,9 @@ def test_counts_and_digests_of_a_corpus(spark, corpus, model, monkeypatch):
 
 
 def test_strict_spans_of_jumbled_text_all_stay(spark, model):
-    pieces = ["a", "_", "@b.c", "@", ".", "+1", " ", "-", "(", "0", "25.", "256.", "4111", "00000000", "😀"]
+    pieces = [
+        "a", "_", "@b.c", "@", ".", "+1", " ", "-", "(", "0", "25.", "256.", "4111", "00000000", "😀"
+    ]
     texts = ["".join(random.Random(seed).choices(pieces, k=150)) for seed in range(300)]
     lists = F.array(*(spans.listed(F.col(name)) for name in ("strict_spans", "spans")))
     found = by_id(find_pii(numbered(spark, texts), model), lists)
@@ -79,7 +81,9 @@ def test_accuracy_on_sentences_that_the_model_has_not_seen(spark, model):
     unseen = starter_sentences(spark, 8_000).join(starter_sentences(spark), "text", "left_anti")
     rows = find_pii(unseen.withColumnRenamed("spans", "truth"), model).collect()
     caught = [true in row.spans for row in rows for true in row.truth]
-    right = [span in row.truth for row in rows for span in row.spans if span not in row.strict_spans]
+    right = [
+        span in row.truth for row in rows for span in row.spans if span not in row.strict_spans
+    ]
     assert sum(caught) > 0.95 * len(caught) > 500
     assert sum(right) > 0.95 * len(right) > 300
 
@@ -102,7 +106,9 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
         None,
     ]
     found = find_pii(numbered(spark, [*expected, *harmless]), model)
-    assert by_id(found, spans.redacted(F.col("text"), F.col("spans"))) == [*expected.values(), *harmless]
+    assert by_id(found, spans.redacted(F.col("text"), F.col("spans"))) == [
+        *expected.values(), *harmless
+    ]
 
 
 def test_very_long_runs_neither_stall_nor_overflow(spark, model):

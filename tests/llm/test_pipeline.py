@@ -24,7 +24,9 @@ ODD_SURVIVORS = {
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
-    texts = {n: f"Home | News | Shop\n{text}\n{FOOTER}" if n % 2 else text for n, text in CLEAN.items()}
+    texts = {
+        n: f"Home | News | Shop\n{text}\n{FOOTER}" if n % 2 else text for n, text in CLEAN.items()
+    }
     texts |= {300: "Too short.", 301: prose(301).replace(" ", "### "), 302: "buy this now " * 40}
     texts |= {303: CLEAN[0], 304: CLEAN[2] + " Also this."}
     documents = [document(n, text, source="big" if n % 5 else "small") for n, text in texts.items()]
@@ -36,7 +38,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert tuple(output.columns) == DOCUMENT_COLUMNS
         assert output.where("n_chars <> length(text)").isEmpty()
 
-    good, stripped, unique, mixed = (dict(o.select("doc_id", "text").collect()) for o in outputs[1:-1])
+    good, stripped, unique, mixed = (
+        dict(o.select("doc_id", "text").collect()) for o in outputs[1:-1]
+    )
     assert set(good) == {*CLEAN, 303, 304} and good[1] == f"{CLEAN[1]}\n{FOOTER}"
     assert stripped == CLEAN | {303: texts[303], 304: texts[304]}
     assert unique == CLEAN

@@ -68,7 +68,9 @@ def test_each_rule_removes_its_lines(spark):
 
 def test_a_document_that_loses_too_much_is_rejected(spark):
     sentence = "x" * 68 + "."
-    texts = [f"{sentence}\n{'y' * 30}", f"{sentence}\n{'y' * 31}", f"{sentence}\n\n{sentence}", None]
+    texts = [
+        f"{sentence}\n{'y' * 30}", f"{sentence}\n{'y' * 31}", f"{sentence}\n\n{sentence}", None
+    ]
     judged = apply_quality_rules(numbered(spark, texts), QualityRules(min_words=1))
     assert by_id(judged, "kept") == [True, False, True, False]
     assert by_id(judged, "clean_text") == [sentence, sentence, texts[2], ""]

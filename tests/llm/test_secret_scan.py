@@ -16,7 +16,9 @@ from strata.llm.queries import document_secrets
 from strata.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, scan_secrets
 from tests.llm.corpora import assert_same_rows, by_id, numbered, rows_of
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 KEY = "q7Zr2LmX9vKd4TbN8sWy1HcF"
 
 
@@ -24,13 +26,17 @@ def _pattern_spans(text: str) -> list[str]:
     found = [("assign", m) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 12]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
-    return [f"{kind}:{m.start()}:{m.end()}" for kind, m in sorted(found, key=lambda f: f[1].start())]
+    return [
+        f"{kind}:{m.start()}:{m.end()}" for kind, m in sorted(found, key=lambda f: f[1].start())
+    ]
 
 
 def test_counts_and_digests_of_a_corpus(spark, corpus):
     def report(doc_id, text, *_):
         found = _pattern_spans(text or "")
-        counts = (sum(span.startswith(kind) for span in found) for kind in ("assign", "access", "hex"))
+        counts = (
+            sum(span.startswith(kind) for span in found) for kind in ("assign", "access", "hex")
+        )
         return doc_id, *counts, hashlib.sha256(",".join(found).encode()).hexdigest()
 
     expected = [report(*row) for row in rows_of(corpus)]
@@ -38,7 +44,20 @@ def test_counts_and_digests_of_a_corpus(spark, corpus):
 
 
 def test_pattern_spans_of_jumbled_text_all_stay(spark):
-    pieces = ["Token", "API_KEY", "passwd", "ſecret", "=", ": ", '"', " ", "AKIA", "ABC1234", "c0ffee12", "😀"]
+    pieces = [
+        "Token",
+        "API_KEY",
+        "passwd",
+        "ſecret",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "AKIA",
+        "ABC1234",
+        "c0ffee12",
+        "😀",
+    ]
     texts = ["".join(random.Random(seed).choices(pieces, k=120)) for seed in range(300)]
     scanned = scan_secrets(numbered(spark, texts))
     found = by_id(scanned, F.array(*(spans.listed(F.col(c)) for c in ("pattern_spans", "spans"))))

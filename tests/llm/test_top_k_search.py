@@ -25,7 +25,9 @@ def test_a_corpus_against_sql(spark, corpus):
 @given(st.lists(st.tuples(*[st.integers(0, 7)] * 5), min_size=1, max_size=150), st.integers(1, 9))
 def test_bitmap_sums_and_their_top_rows(rows, k):
     columns, every_row = np.array(rows).T[:, None], np.arange(len(rows))
-    addends = ((bit, bit_slices.as_bitmap(column >> bit & 1)) for column in columns for bit in range(3))
+    addends = (
+        (bit, bit_slices.as_bitmap(column >> bit & 1)) for column in columns for bit in range(3)
+    )
     slices, sums = bit_slices.add(addends), np.sum(rows, axis=1)
     assert list(bit_slices.numbers_at(slices, every_row * 0, every_row)) == list(sums)
     top = bit_slices.top_rows(slices, bit_slices.as_bitmap(np.ones((1, len(rows)), bool)), k)
@@ -37,7 +39,9 @@ def test_many_blocks_give_the_exact_ranking(spark, magnitude):
     matrix = np.random.default_rng(0).integers(-magnitude, magnitude, (300, 7))
     matrix[100:200] = matrix[0]
     vectors = _vectors(spark, list(enumerate(matrix.astype(float).tolist())))
-    found = search(build_index(vectors, block_rows=70), vectors.where("id % 3 = 0"), 5, block_queries=40)
+    found = search(
+        build_index(vectors, block_rows=70), vectors.where("id % 3 = 0"), 5, block_queries=40
+    )
     expected = []
     for query in range(0, 300, 3):
         scores = matrix @ matrix[query]
@@ -48,7 +52,9 @@ def test_many_blocks_give_the_exact_ranking(spark, magnitude):
 
 def test_uneven_repeated_and_oversized_vectors(spark):
     long = [1.0, 0.0, 0.0, 0.0, 5.0]
-    vectors = _vectors(spark, [(1, [2.0]), (1, [2.0]), (2, long), (3, []), (4, [1e30]), (5, [-0.5, 9.0])])
+    vectors = _vectors(
+        spark, [(1, [2.0]), (1, [2.0]), (2, long), (3, []), (4, [1e30]), (5, [-0.5, 9.0])]
+    )
     index, queries = build_index(vectors, block_rows=1), vectors.where("id = 1")
     assert_same_rows(search(index, queries, 9), [(1, 1, 2, 2), (1, 2, 3, 0), (1, 3, 5, -2)])
     assert_same_rows(search(index, vectors.where("id = 2"), 1, skip_own_id=False), [(2, 1, 2, 26)])
