@@ -1,9 +1,10 @@
 """From raw documents to training tokens: clean, deduplicate, mix and encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the corpus folder. Its
-result is written as Parquet in the shared folder and read again, so a lost executor costs no more
-than a part of one stage. All stages but the last return just the columns of ``documents``, with
-``n_chars`` kept in step with the text. An empty table gives an empty one, and texts are read whole.
+Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
+Its result is written as Parquet in the shared folder and read again, so a lost executor costs no
+more than a part of one stage. All stages but the last return just the columns of ``documents``,
+with ``n_chars`` kept in step with the text. An empty table gives an empty one, and texts are read
+whole.
 """
 
 from __future__ import annotations
@@ -53,8 +54,8 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def sample_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a sample in which the largest sources, languages and topics weigh less.
 
-    A null source or language is one more value, a null text has no tokens, and repeated rows stay or
-    go together.
+    A null source or language is one more value, a null text has no tokens, and repeated rows stay
+    or go together.
     """
     prepare_session(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
