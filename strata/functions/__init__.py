@@ -12,6 +12,7 @@ from strata.functions.parsing import (
     parse_date,
     parse_double,
     parse_integer,
+    parse_stamp,
     parse_timestamp,
 )
 
@@ -26,6 +27,7 @@ __all__ = [
     "parse_date",
     "parse_double",
     "parse_integer",
+    "parse_stamp",
     "parse_timestamp",
     "ratio",
     "rounded_mean",

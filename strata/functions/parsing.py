@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 DECIMAL = r"[+-]?\d+(?:\.\d*)?"
 BARE_FRACTION = r"[+-]?\.\d+"
 EXPONENT = r"[eE](?:-\d+|\+?[0-2]?\d\d?|\+?30[0-8])"
+STAMP = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
@@ -40,6 +41,11 @@ def parse_timestamp(text: str) -> Column:
     return _if_dated(text, f"try_cast({text} AS timestamp)")
 
 
+def parse_stamp(text: str) -> Column:
+    """An export stamp. It decides between versions, so a bare day or a zone offset is refused."""
+    return F.when(F.expr(_spelled(text, STAMP)), parse_timestamp(text))
+
+
 def parse_date(text: str) -> Column:
     """The day of ``yyyy-MM-dd`` text, which may be followed by a readable time."""
     # The cheaper cast to a date would ignore whatever follows the day.
@@ -55,19 +61,18 @@ def parse_double(text: str) -> Column:
 
 
 def parse_integer(text: str, sql_type: str = "int") -> Column:
-    """The whole part of a decimal number, null if it does not fit ``sql_type``.
+    """The whole part of any number that ``parse_double`` reads, null if it exceeds ``sql_type``.
 
     The fraction is cut from the text: a detour through a double would alter 64-bit ids.
     """
-    return F.expr(
-        f"""CASE
-            WHEN NOT contains({text}, '.') AND {_has_no_tab(text)}
-                THEN try_cast({text} AS {sql_type})
-            WHEN {_spelled(text, DECIMAL)}
-                THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
-            WHEN {_spelled(text, BARE_FRACTION)} THEN 0
-        END"""
-    )
+    plain = f"if({_has_no_tab(text)}, try_cast({text} AS {sql_type}), NULL)"
+    otherwise = f"""CASE
+        WHEN {_spelled(text, DECIMAL)} THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
+        WHEN {_spelled(text, BARE_FRACTION)} THEN 0
+        WHEN {_spelled(text, f"(?:{DECIMAL}|{BARE_FRACTION}){EXPONENT}")}
+            THEN try_cast(try_cast({text} AS decimal(38, 19)) AS {sql_type})
+    END"""
+    return F.expr(f"coalesce(if(contains({text}, '.'), NULL, {plain}), {otherwise})")
 
 
 def parse_boolean(text: str) -> Column:

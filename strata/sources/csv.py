@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from strata.functions import parse_boolean, parse_double, parse_integer, parse_timestamp
+from strata.functions import parse_boolean, parse_double, parse_integer, parse_stamp
 from strata.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TIMESTAMP, Source
 
 Reader = DataFrameReader | DataStreamReader
@@ -33,7 +33,7 @@ FIELD_PARSERS = {
     BIGINT: partial(parse_integer, sql_type=BIGINT),
     DOUBLE: parse_double,
     BOOLEAN: parse_boolean,
-    TIMESTAMP: parse_timestamp,
+    TIMESTAMP: parse_stamp,
 }
 
 

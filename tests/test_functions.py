@@ -44,6 +44,14 @@ def test_times(spark):
     assert evaluate(spark, "string", expected, fn.parse_timestamp("x")) == expected
 
 
+def test_a_stamp_needs_a_time_and_no_zone(spark):
+    expected = {
+        " 2025-12-31T08:30:15.5 ": datetime(2025, 12, 31, 8, 30, 15, 500_000),
+        **dict.fromkeys(["2025-12-31", "2025-12-31 08:30:15+02:00", "2025-02-30 08:30:15", None]),
+    }
+    assert evaluate(spark, "string", expected, fn.parse_stamp("x")) == expected
+
+
 def test_doubles(spark):
     expected = {
         **{"12.5": 12.5, " -3 ": -3.0, "+.5": 0.5, "7.": 7.0, "007": 7.0, "1.0E7": 1e7},
@@ -56,6 +64,7 @@ def test_doubles(spark):
 def test_integers_lose_their_fraction(spark):
     expected = {
         **{"7": 7, " 7.0 ": 7, "-7.9": -7, "+07": 7, ".9": 0, "2147483647.9": 2**31 - 1},
+        **{"1e2": 100, "-1.259E2": -125, "1e10": None, "1e300": None},
         **dict.fromkeys(["2147483648", "1,250", "7.5.1", "7.x1", "1 2", "\t7", "-", "", None]),
     }
     assert evaluate(spark, "string", expected, fn.parse_integer("x")) == expected
