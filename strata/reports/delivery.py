@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from strata.functions import count_where, ratio, sum_where
 from strata.plans.catalog import open_tables
 
+# The statuses of an order that has left the warehouse.
+DISPATCHED_STATUSES = ("SHIPPED", "DELIVERED")
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # An estimated quantile is off by at most 1/2000 of the values.
@@ -57,22 +60,31 @@ def order_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per warehouse and day with a change, the orders placed, first shipped and left waiting.
 
     Cancelled and undated orders are left out. One that shipped before its own date is taken to
-    have shipped on it. The running sum goes over one row per day, however many orders there are.
+    have shipped on it. One that has a shipment or a dispatched status, but no readable ship date,
+    never waits: it counts on its own date under ``shipped_day_unknown``. The running sum goes over
+    one row per day, however many orders there are.
     """
+    columns = ("warehouse_id", "order_date", "first_ship_date", "num_shipments", "status")
     orders = (
         open_tables(spark, data_dir)
-        .read("gold_fact_orders", "warehouse_id", "order_date", "first_ship_date", "status")
+        .read("gold_fact_orders", *columns)
         .where("status IS DISTINCT FROM 'CANCELLED'")
         .dropna(subset=["warehouse_id", "order_date"])
     )
-    left_on = "if(first_ship_date < order_date, order_date, first_ship_date)"
+    has_left = f"num_shipments > 0 OR status IN {DISPATCHED_STATUSES}"
+    days = {
+        "placed": "order_date",
+        "shipped": "if(first_ship_date < order_date, order_date, first_ship_date)",
+        "shipped_day_unknown": f"if(first_ship_date IS NULL AND ({has_left}), order_date, NULL)",
+    }
+    steps = ", ".join(f"{day}, '{step}'" for step, day in days.items())
     so_far = Window.partitionBy("warehouse_id").orderBy("day")
     return (
-        orders.selectExpr("warehouse_id", f"stack(2, order_date, 1, {left_on}, -1) AS (day, step)")
+        orders.selectExpr("warehouse_id", f"stack({len(days)}, {steps}) AS (day, step)")
         .where("day IS NOT NULL")
         .groupBy("warehouse_id", "day")
-        .agg(count_where("step > 0").alias("placed"), count_where("step < 0").alias("shipped"))
-        .withColumn("waiting", F.sum(F.expr("placed - shipped")).over(so_far))
+        .agg(*(count_where(f"step = '{step}'").alias(step) for step in days))
+        .withColumn("waiting", F.sum(F.expr("placed - shipped - shipped_day_unknown")).over(so_far))
     )
 
 
