@@ -8,9 +8,10 @@ from datetime import datetime, timezone
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.plans import gold, silver, telemetry
-from strata.plans.bronze import keyed
+from strata.plans.bronze import irrelevant_columns, keyed
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.raw import open_raw
 from strata.sources.schemas import SOURCES, STATE
@@ -97,12 +98,29 @@ class DerivedTables:
 
     def read(self, name: str, *columns: str) -> DataFrame:
         """The named columns of a table; by default all that are published."""
+        if name in SILVER_TABLES and (narrowed := self._narrowed(needs(name)[0], columns)):
+            return narrowed.read(name).select(*columns)
         if name not in self._planned:
             is_bronze = name in SOURCES
             rows = keyed(self._records(name)) if is_bronze else build(name, self, self._as_of)
             self._planned[name] = rows.drop(STATE)
         return self._planned[name].select(*columns) if columns else self._planned[name]
 
+    def _narrowed(self, source: str, columns: tuple[str, ...]) -> DerivedTables | None:
+        """Tables that skip what cannot affect ``columns``, if these are all the source's own.
+
+        Spark cannot see this by itself, because the current record is chosen as a whole.
+        """
+        if not columns or not set(columns) <= set(SOURCES[source].columns):
+            return None
+        records = self._records(source)
+        unread = irrelevant_columns(records, [*columns, *silver.REQUIRED_COLUMNS.get(source, ())])
+        blanks = {name: F.lit(None).cast(records.schema[name].dataType) for name in unread}
+        narrow = records.withColumns(blanks)
+        return DerivedTables(
+            self.spark, lambda name: narrow if name == source else self._records(name), self._as_of
+        )
+
 
 def open_tables(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> Tables:
     """The stored tables if ``data_dir`` is a lakehouse, else tables derived from its raw data."""

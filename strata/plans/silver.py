@@ -39,6 +39,9 @@ RETURN_REASON_GROUPS = {
     "Customer": ("CHANGED_MIND",),
 }
 
+# The columns, besides its key, without which a record is no version of anything.
+REQUIRED_COLUMNS = {"raw_inventory": ["sku"]}
+
 
 def _each(convert: Callable[[str], Column], *columns: str) -> dict[str, Column]:
     return {column: convert(column) for column in columns}
@@ -106,7 +109,8 @@ def products(raw_products: DataFrame) -> DataFrame:
 
 def inventory(raw_inventory: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Stock positions with their value and reorder state. A record without a sku is no version."""
-    positions = current(raw_inventory.where("sku IS NOT NULL")).withColumns(
+    versions = raw_inventory.dropna(subset=REQUIRED_COLUMNS["raw_inventory"])
+    positions = current(versions).withColumns(
         {
             **_each(parse_timestamp, "last_counted_at", "last_received_at"),
             "inventory_value": F.expr("qty_on_hand * unit_cost"),

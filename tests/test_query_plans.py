@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from strata.operators.dedup import latest_per_key
 from strata.operators.joins import broadcast_if_small, having_key, lacking_key, lookup
 from strata.operators.merge import newer_than
-from strata.plans.catalog import PLANS, build
+from strata.plans.catalog import PLANS, SILVER_TABLES, build, needs, open_tables
 from strata.quality.audits import audit_gold
 from strata.quality.rules import count_violations
-from strata.reports import fleet, sales
+from strata.reports import fleet, sales, slotting
+from strata.sources.schemas import SOURCES
+from tests.compare import assert_same
 
 
 @pytest.fixture
@@ -96,3 +98,24 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, odd_lake, plan_of):
     assert "TakeOrderedAndProject" in plan_of(fleet.latest_windows(spark, odd_lake.path))
     plan = plan_of(sales.top_skus_per_warehouse(spark, odd_lake.path))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_a_report_on_raw_data_reads_only_what_decides_it(spark, odd_export, plan_of, monkeypatch):
+    plans, running_totals = [], slotting.running_totals
+
+    def explained_totals(counts, **arguments):
+        plans.append(plan_of(counts))
+        return running_totals(counts, **arguments)
+
+    monkeypatch.setattr(slotting, "running_totals", explained_totals)
+    slotting.sku_abc_classes(spark, odd_export)
+    read = re.findall(r"ReadSchema: struct<(\S+)>", *plans)
+    assert read == ["line_id:bigint,order_id:bigint,sku:string,_ingested_at:timestamp"]
+
+
+@pytest.mark.parametrize("name", SILVER_TABLES)
+def test_a_narrow_read_of_raw_data_breaks_ties_alike(spark, odd_export, odd_lake, name):
+    own = [each for each in SOURCES[needs(name)[0]].columns if each in odd_lake.read(name).columns]
+    for columns in (own[:1], own[2:5]):
+        narrow = open_tables(spark, odd_export).read(name, *columns)
+        assert_same(narrow, odd_lake.read(name, *columns))
