@@ -14,7 +14,7 @@ from strata.quality.audits import audit_bronze, audit_gold, audit_silver
 from strata.quality.gate import validate
 from strata.session import checkpointed
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.raw import open_raw
+from strata.sources.raw import delivery_id, open_raw
 from strata.sources.schemas import SOURCES
 
 logger = logging.getLogger(__name__)
@@ -45,10 +45,10 @@ def run_daily(
 
     Returns the ``stage``, name, row count and status of each table, and a last row for the gate.
     """
-    lake = Lakehouse(spark, lake_dir)
+    lake, raw = Lakehouse(spark, lake_dir), open_raw(spark, raw_dir)
     lake.create_layers()
-    sources = DerivedTables(spark, open_raw(spark, raw_dir).records)
-    load = Load(lake, sources, as_of or datetime.now(timezone.utc), run_id)
+    as_of = as_of or datetime.now(timezone.utc)
+    load = Load(lake, DerivedTables(spark, raw.records), as_of, run_id, delivery=delivery_id(raw))
 
     reports = []
     for stage, tables, audit in STAGES:

@@ -1,167 +1,274 @@
 """Incremental loads: bring stored tables up to date from the records that have just arrived.
 
-Each load publishes its table once, at the end, so it can be interrupted and repeated freely. They
-rely on exports arriving whole and in order, so that a record's ``_ingested_at`` lies after that of
-every record delivered before it. The daily full load relies on nothing of the kind.
+A delivery is known by its identity, never by the stamps of its records, which may be old, equal or
+missing. Each load publishes its table once, together with a mark of the delivery. So loads can be
+interrupted and repeated freely, and deliveries may come in any order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_date, parse_timestamp
-from strata.operators.joins import broadcast_if_small, having_key
-from strata.operators.merge import append_newer, fold_into, newer_than, upsert
+from strata.jobs.load import delivery_marks, layout_of
+from strata.operators.joins import broadcast_if_small, flag_known, having_key
+from strata.operators.layout import ROWS_PER_FILE, balanced
+from strata.operators.merge import append_newer, fold_into, is_newer, upsert
 from strata.operators.unions import union_all
 from strata.plans import silver, telemetry
 from strata.plans.bronze import keyed
 from strata.plans.catalog import DerivedTables, Tables
 from strata.session import checkpointed, map_concurrently
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.raw import open_raw
-from strata.sources.schemas import INGESTED_AT, SOURCES, STATE
+from strata.sources.raw import delivery_id, open_raw
+from strata.sources.schemas import INGESTED_AT, SOURCES
 from strata.sources.table import stamped
 
 TRANSACTION_LOG = "silver_transaction_log"
+SKIPPED_TRANSACTIONS = "silver_skipped_transactions"
+
+_EVENTS, _MOVEMENTS = "raw_iot_events", "raw_inventory_transactions"
+_MART = "gold_kpi_iot_summary"
 
 # The tables that are kept up to date between daily loads, and the sources that change each.
 FOLLOWED_SOURCES = {
     "silver_orders": {"raw_orders"},
     "gold_fact_orders": {"raw_orders", "raw_order_lines", "raw_shipments", "raw_products"},
-    "gold_kpi_iot_summary": {"raw_iot_events"},
-    TRANSACTION_LOG: {"raw_inventory_transactions"},
+    _MART: {_EVENTS},
+    TRANSACTION_LOG: {_MOVEMENTS},
+    SKIPPED_TRANSACTIONS: {_MOVEMENTS},
+}
+
+# Per control total: the table, the column whose day it is grouped by, and what is summed.
+_CONTROLS = {
+    **{name: (name, INGESTED_AT, "NULL") for name in SOURCES},
+    "silver_orders": ("silver_orders", "order_date", "nvl(order_value, 0)"),
+    "gold_fact_orders": (
+        "gold_fact_orders",
+        "order_date",
+        "nvl(total_margin, 0) - nvl(total_shipping_cost, 0)",
+    ),
+    _MART: (_MART, "event_date", "total_events"),
+    "movement_log": (TRANSACTION_LOG, "txn_timestamp", "nvl(qty_change, 0)"),
+    "skipped_movements": (SKIPPED_TRANSACTIONS, "txn_timestamp", "nvl(qty_change, 0)"),
 }
 
 
-def run_increment(spark: SparkSession, batch_dir: str, lake_dir: str) -> list[str]:
+def run_increment(
+    spark: SparkSession,
+    batch_dir: str,
+    lake_dir: str,
+    delivery: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> list[str]:
     """Between two daily loads, apply a folder of newly exported records of any of the sources.
 
-    The records are appended to bronze. Then the orders, the order fact, the log of stock movements
-    and the daily telemetry mart are brought up to date; the other tables wait for the daily load.
-    Returns the names of the tables that were written.
+    The records are appended to bronze, and the ``FOLLOWED_SOURCES`` tables are brought up to date;
+    the others wait for the daily load. Returns the names of the tables that the delivery concerns.
+
+    ``delivery`` names the delivery. By default it is a digest of the files' paths, sizes and times,
+    so give a name if the same records may come again in other files. A table remembers its
+    deliveries until it is next loaded in full.
     """
     lake, batch = Lakehouse.open(spark, lake_dir), open_raw(spark, batch_dir)
-    delivered = [name for name in SOURCES if batch.has(name)]
-    arrivals = DerivedTables(
-        spark, lambda name: batch.records(name) if name in delivered else lake.read(name).limit(0)
-    )
+    arrivals = {name: keyed(batch.records(name)) for name in SOURCES if batch.has(name)}
+    delivery = delivery or delivery_id(batch)
+
+    def apply(loads: Mapping[str, Callable[[], object]], sources: set[str]) -> None:
+        due = [name for name in loads if FOLLOWED_SOURCES[name] & sources]
+        pending = [name for name in due if _awaits(lake, name, delivery)]
+        map_concurrently(spark, lambda name: loads[name](), pending)
 
     def append_to_bronze(name: str) -> None:
-        append_newer(lake.table(name), arrivals.read(name), INGESTED_AT)
+        lake.table(name).append(balanced(stamped(arrivals[name])), **delivery_marks(delivery))
 
     def changed_orders() -> DataFrame:
-        # With all versions of its orders, an old batch that is applied again undoes no correction.
-        changed = broadcast_if_small(arrivals.read("raw_orders", "order_id"))
+        # With all versions of its orders, a late old version displaces no correction.
+        changed = broadcast_if_small(arrivals["raw_orders"].select("order_id"))
         return having_key(lake.read("raw_orders"), changed)
 
-    events, movements = "raw_iot_events", "raw_inventory_transactions"
-    loads = {
-        "silver_orders": lambda: merge_orders(lake, changed_orders()),
-        "gold_fact_orders": lambda: refresh_fact_orders(lake, lake, arrivals),
-        "gold_kpi_iot_summary": lambda: refresh_telemetry_summary(lake, arrivals.read(events)),
-        TRANSACTION_LOG: lambda: append_transactions(lake, lake.read(movements)),
+    # Tables that add the arrivals up go first. Once bronze has a delivery they must not take it
+    # again, even if they have lost their marks by being rebuilt from bronze.
+    additive = {
+        _MART: lambda: refresh_telemetry_summary(lake, arrivals[_EVENTS], delivery, rows_per_file),
+        SKIPPED_TRANSACTIONS: lambda: _keep_skipped(lake, arrivals[_MOVEMENTS], delivery),
     }
-    due = [name for name in loads if not FOLLOWED_SOURCES[name].isdisjoint(delivered)]
-    map_concurrently(spark, append_to_bronze, delivered)
-    map_concurrently(spark, lambda name: loads[name](), due)
-    return delivered + due
+    from_bronze = {
+        "silver_orders": lambda: merge_orders(lake, changed_orders(), delivery),
+        "gold_fact_orders": lambda: refresh_fact_orders(
+            lake, lake, arrivals, delivery, rows_per_file
+        ),
+        TRANSACTION_LOG: lambda: append_transactions(lake, lake.read(_MOVEMENTS), delivery),
+    }
+    new_to_bronze = {name for name in arrivals if _awaits(lake, name, delivery)}
+    apply(additive, new_to_bronze)
+    map_concurrently(spark, append_to_bronze, new_to_bronze)
+    apply(from_bronze, set(arrivals))
+    return [*arrivals, *(name for name, read in FOLLOWED_SOURCES.items() if read & set(arrivals))]
+
+
+def audited_increment(
+    spark: SparkSession, batch_dir: str, lake_dir: str, delivery: str | None = None
+) -> DataFrame:
+    """Do ``run_increment``, and return per table and day the rows before and after, and a total."""
+    lake = Lakehouse.open(spark, lake_dir)
+    _start_transaction_log(lake)
+    before = _control_totals(lake).selectExpr("tbl", "day", "rows AS rows_before")
+    run_increment(spark, batch_dir, lake_dir, delivery)
+    return (
+        union_all([before, _control_totals(lake)])
+        .groupBy("tbl", "day")
+        .agg(
+            F.expr("nvl(sum(rows_before), 0) AS rows_before"),
+            F.sum("rows").alias("rows_after"),
+            F.sum("total").alias("total"),
+        )
+        .where("rows_after > 0")
+    )
+
+
+def _control_totals(lake: Lakehouse) -> DataFrame:
+    def amounts(label: str) -> DataFrame:
+        name, time, amount = _CONTROLS[label]
+        columns = f"'{label}' AS tbl", f"date({time}) AS day", f"double({amount}) AS amount"
+        return lake.read(name).selectExpr(*columns)
+
+    present = [label for label, (name, _, _) in _CONTROLS.items() if lake.table(name).exists()]
+    by_day = union_all(map_concurrently(lake.spark, amounts, present)).groupBy("tbl", "day")
+    return by_day.agg(F.count("*").alias("rows"), F.sum("amount").alias("total"))
 
 
-def append_transactions(lake: Lakehouse, raw_transactions: DataFrame) -> DataFrame:
+def _awaits(lake: Lakehouse, name: str, delivery: str) -> bool:
+    return not delivery_marks(delivery).keys() <= lake.table(name).version().marks.keys()
+
+
+def _timed(raw_transactions: DataFrame) -> DataFrame:
+    return keyed(raw_transactions).withColumn("txn_timestamp", parse_timestamp("txn_timestamp"))
+
+
+def append_transactions(
+    lake: Lakehouse, raw_transactions: DataFrame, delivery: str | None = None
+) -> DataFrame:
     """Load stock movements into their log, repeats included and numbered by load, and return it.
 
     The first load takes them all, and each later one those that are newer than the newest in the
     log. That is the cheapest kind of load, at a price: a movement that is exported late, or has no
-    readable time, is never picked up.
+    readable time, is never picked up. ``run_increment`` keeps those in a table of their own.
     """
     log = lake.table(TRANSACTION_LOG)
     load_no = log.version().marks.get("load", 0) + 1
-    movements = keyed(raw_transactions).withColumns(
-        {"txn_timestamp": parse_timestamp("txn_timestamp"), "load_no": F.lit(load_no)}
-    )
+    movements = _timed(raw_transactions).withColumn("load_no", F.lit(load_no))
     if log.exists():
-        append_newer(log, movements, "txn_timestamp", load=load_no)
+        append_newer(log, movements, "txn_timestamp", load=load_no, **delivery_marks(delivery))
     else:
-        log.overwrite(stamped(movements), load=load_no)
+        log.overwrite(stamped(movements), load=load_no, **delivery_marks(delivery))
     return lake.read(TRANSACTION_LOG)
 
 
-def merge_orders(lake: Lakehouse, raw_batch: DataFrame) -> DataFrame:
+def _start_transaction_log(lake: Lakehouse) -> None:
+    if not lake.table(TRANSACTION_LOG).exists():
+        append_transactions(lake, lake.read(_MOVEMENTS))
+
+
+def _keep_skipped(lake: Lakehouse, delivered: DataFrame, delivery: str) -> None:
+    """Keep the delivered movements that the log is about to pass over."""
+    _start_transaction_log(lake)
+    movements, time = _timed(delivered), "txn_timestamp"
+    skipped = movements.where(~is_newer(movements, time, lake.read(TRANSACTION_LOG, time)))
+    lake.table(SKIPPED_TRANSACTIONS).append(balanced(stamped(skipped)), **delivery_marks(delivery))
+
+
+def merge_orders(lake: Lakehouse, raw_batch: DataFrame, delivery: str | None = None) -> DataFrame:
     """Merge new and corrected raw orders into ``silver_orders``.
 
     Returns the table with the ``merge_action`` that each order met: inserted, updated or kept.
     """
-    changed = upsert(lake.table("silver_orders"), silver.orders(raw_batch), "order_id")
+    name, marks = "silver_orders", delivery_marks(delivery)
+    orders = silver.orders(raw_batch)
+    changed = upsert(lake.table(name), orders, "order_id", layout_of(name), **marks)
     existed = F.col("existed")
     action = F.when(existed, "updated").when(~existed, "inserted").otherwise("kept")
-    merged = lake.read("silver_orders").join(changed, "order_id", "left")
+    merged = lake.read(name).join(changed, "order_id", "left")
     return merged.withColumn("merge_action", action).drop("existed")
 
 
-def affected_orders(bronze: Tables, arrivals: Tables) -> DataFrame:
+def affected_orders(bronze: Tables, arrivals: Mapping[str, DataFrame]) -> DataFrame:
     """The ids of the orders whose fact row the arrivals may change.
 
     Bronze keeps every version of a line or shipment, so a moved one names both the order that
-    it left and the one that it joined.
+    it left and the one that it joined. Each table's keys are scanned once, and only if records have
+    arrived that bear on it.
     """
 
-    def orders_touched_by(source: str) -> DataFrame:
-        keys = arrivals.read(source, SOURCES[source].key)
-        if source == "raw_orders":
-            return keys
-        records = bronze.read("raw_order_lines" if source == "raw_products" else source)
-        return having_key(records, broadcast_if_small(keys)).select("order_id")
-
-    sources = sorted(FOLLOWED_SOURCES["gold_fact_orders"])
-    order_ids = union_all(map_concurrently(bronze.spark, orders_touched_by, sources))
-    return order_ids.where("order_id IS NOT NULL").distinct()
-
-
-def refresh_fact_orders(lake: Lakehouse, bronze: Tables, arrivals: Tables) -> DataFrame:
-    """Recompute the affected orders of ``gold_fact_orders`` and upsert them.
-
-    ``arrivals`` are the orders, lines, shipments and products that came since the last refresh, and
-    ``bronze`` holds them together with all earlier ones. Returns the fact, with ``is_new`` set on
-    the orders that this refresh added.
+    def orders_of(detail: str, *sources: str) -> list[DataFrame]:
+        records, arrived = bronze.read(detail), [name for name in sources if name in arrivals]
+        for name in arrived:
+            keys = broadcast_if_small(arrivals[name].select(SOURCES[name].key)).distinct()
+            records = flag_known(records, SOURCES[name].key, keys, name)
+        return [records.where(" OR ".join(arrived))] if arrived else []
+
+    touched = [arrivals["raw_orders"]] if "raw_orders" in arrivals else []
+    touched += orders_of("raw_order_lines", "raw_order_lines", "raw_products")
+    touched += orders_of("raw_shipments", "raw_shipments")
+    return union_all(rows.select("order_id") for rows in touched).dropna().distinct()
+
+
+def refresh_fact_orders(
+    lake: Lakehouse,
+    bronze: Tables,
+    arrivals: Mapping[str, DataFrame],
+    delivery: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> DataFrame:
+    """Recompute the affected orders of ``gold_fact_orders`` and upsert them, keeping it clustered.
+
+    ``arrivals`` are, by source, the orders, lines, shipments or products that came since the last
+    refresh, and ``bronze`` holds them together with all earlier ones. Returns the fact, with
+    ``is_new`` set on the orders that this refresh added.
     """
+    name = "gold_fact_orders"
     affected = broadcast_if_small(checkpointed(affected_orders(bronze, arrivals)))
 
-    def all_versions(name: str) -> DataFrame:
+    def all_versions(source: str) -> DataFrame:
         # The current version of a record may belong to another order than an earlier one did.
-        records = bronze.read(name)
-        ids = having_key(records, affected).select(SOURCES[name].key)
+        records = bronze.read(source)
+        ids = having_key(records, affected).select(SOURCES[source].key)
         return having_key(records, broadcast_if_small(checkpointed(ids)))
 
     details = ("raw_order_lines", "raw_shipments")
     relevant = dict(zip(details, map_concurrently(lake.spark, all_versions, details)))
     relevant["raw_orders"] = having_key(bronze.read("raw_orders"), affected)
     inputs = DerivedTables(
-        lake.spark, lambda name: relevant[name] if name in relevant else bronze.read(name)
+        lake.spark, lambda source: relevant[source] if source in relevant else bronze.read(source)
     )
-    recomputed = inputs.read("gold_fact_orders")
-    changed = upsert(lake.table("gold_fact_orders"), recomputed, "order_id")
-    refreshed = lake.read("gold_fact_orders").join(changed, "order_id", "left")
+    layout, marks = layout_of(name, rows_per_file), delivery_marks(delivery)
+    changed = upsert(lake.table(name), inputs.read(name), "order_id", layout, **marks)
+    refreshed = lake.read(name).join(changed, "order_id", "left")
     return refreshed.withColumn("is_new", F.expr("existed IS FALSE")).drop("existed")
 
 
-def refresh_telemetry_summary(lake: Lakehouse, arrivals: DataFrame) -> DataFrame:
-    """Add newly exported events to the days of ``gold_kpi_iot_summary`` on which they happened.
+def refresh_telemetry_summary(
+    lake: Lakehouse, arrivals: DataFrame, delivery: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Add a delivery of events, once, to the days of ``gold_kpi_iot_summary`` that they fall on.
 
     The arrivals are merged with the totals that the mart keeps of the earlier events, so the work
-    follows the size of the batch and not that of the history. The unknown day is a day like any
-    other. Events exported no later than the newest that the mart has counted are taken to be in it.
+    follows the size of the batch and not that of the history. The days are written clustered, and
+    the unknown day is a day like any other.
 
     Returns the mart, with ``refreshed`` set on the rows of the days that the arrivals touch.
     """
-    table = lake.table("gold_kpi_iot_summary")
-    uncounted = newer_than(arrivals, INGESTED_AT, table.read().select(f"{STATE}.last_export"))
-    additions = telemetry.without_figures(telemetry.daily_summary(uncounted))
-    fold_into(table, additions, telemetry.merge_days, "event_date")
+    if _awaits(lake, _MART, delivery):
+        additions = telemetry.without_figures(telemetry.daily_summary(arrivals))
+        layout, marks = layout_of(_MART, rows_per_file), delivery_marks(delivery)
+        fold_into(lake.table(_MART), additions, telemetry.merge_days, layout, **marks)
 
     days = keyed(arrivals).select(parse_date("event_timestamp").alias("day")).distinct()
     return (
-        lake.read("gold_kpi_iot_summary")
+        lake.read(_MART)
         .join(days.withColumn("refreshed", F.lit(True)), F.expr("event_date <=> day"), "left")
         .fillna(False, "refreshed")
         .drop("day")

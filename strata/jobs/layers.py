@@ -11,15 +11,15 @@ from strata.plans.catalog import DEFAULT_AS_OF, GOLD_TABLES, SILVER_TABLES, Deri
 from strata.quality.audits import audit_bronze, audit_gold, audit_silver
 from strata.quality.gate import validate
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.raw import open_raw
+from strata.sources.raw import delivery_id, open_raw
 from strata.sources.schemas import SOURCES
 
 
 def ingest_bronze(spark: SparkSession, raw_dir: str, lake_dir: str) -> DataFrame:
     """Load the 19 sources into bronze, without their keyless records, and audit the keys."""
-    lake = Lakehouse(spark, lake_dir)
+    lake, raw = Lakehouse(spark, lake_dir), open_raw(spark, raw_dir)
     lake.create_layers()
-    Load(lake, DerivedTables(spark, open_raw(spark, raw_dir).records)).replace(SOURCES)
+    Load(lake, DerivedTables(spark, raw.records), delivery=delivery_id(raw)).replace(SOURCES)
     return audit_bronze(lake)
 
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterable
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.layout import MEBIBYTE, balanced, file_count, scanned_bytes, z_ordered
+from strata.operators.layout import MEBIBYTE, ROWS_PER_FILE, Layout, file_count, scanned_bytes
 from strata.plans.catalog import DEFAULT_AS_OF, HOURLY_TABLE, Tables, build, open_tables
-from strata.session import cached, map_concurrently
+from strata.session import map_concurrently
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.schemas import SOURCES
 from strata.sources.table import stamped
@@ -32,23 +32,23 @@ CLUSTER_COLUMNS = {
 }
 
 # An incremental load rewrites whole partitions, so these are the units in which its tables change.
-# Below the given size of input, partitions would only make tiny files, and a table has none.
 PARTITION_COLUMNS = {
     "silver_orders": "order_month",
     "gold_fact_orders": "order_month",
     "gold_kpi_iot_summary": "event_date",
 }
-PARTITION_FROM_BYTES = 4096 * MEBIBYTE
 
 INPUT_BYTES_PER_FILE = 64 * MEBIBYTE
-ROWS_PER_CLUSTERED_FILE = 1_000_000
 
-# With less input than this, a clustered table is one sorted file, and its rows need no counting.
-_ONE_FILE_INPUT_BYTES = 4 * MEBIBYTE
 
-# Clustering looks at its two columns before it writes. For most tables Spark reduces that to a
-# narrow scan of silver; these would have to be aggregated again, so they are cached instead.
-_CACHED_FOR_CLUSTERING = {"gold_kpi_iot_summary"}
+def layout_of(name: str, rows_per_file: int = ROWS_PER_FILE) -> Layout:
+    """How a table is partitioned and clustered, by full and incremental loads alike."""
+    return Layout(PARTITION_COLUMNS.get(name), CLUSTER_COLUMNS.get(name, ()), rows_per_file)
+
+
+def delivery_marks(delivery: str | None) -> dict[str, int]:
+    """The marks by which a table remembers that it has taken a delivery."""
+    return {f"delivery {delivery}": 1} if delivery else {}
 
 
 class Load:
@@ -56,6 +56,8 @@ class Load:
 
     A table is computed from the tables that this load has written, and otherwise from ``inputs``.
     With a ``run_id``, a table that an earlier attempt of the same run finished is not loaded again.
+    Clustered tables get a file per ``rows_per_file`` rows. ``delivery`` names the raw files behind
+    ``inputs``, so that an increment will not apply them a second time.
     """
 
     def __init__(
@@ -64,13 +66,15 @@ class Load:
         inputs: Tables,
         as_of: datetime = DEFAULT_AS_OF,
         run_id: str | None = None,
-        partition_from_bytes: int = PARTITION_FROM_BYTES,
+        rows_per_file: int = ROWS_PER_FILE,
+        delivery: str | None = None,
     ) -> None:
         self.lake = lake
         self._inputs = inputs
         self._as_of = as_of
-        self._marks = {"run": run_id} if run_id else {}
-        self._partition_from_bytes = partition_from_bytes
+        self._run_id = run_id
+        self._marks = ({"run": run_id} if run_id else {}) | delivery_marks(delivery)
+        self._rows_per_file = rows_per_file
         self._loaded: set[str] = set()
 
     @classmethod
@@ -98,35 +102,19 @@ class Load:
 
     def _replace_one(self, name: str, clustered: bool) -> None:
         table = self.lake.table(name)
-        if self._marks and table.version().marks == self._marks:
+        if self._run_id and table.version().marks.get("run") == self._run_id:
             logger.info("%s is already loaded", name)
             return
         self.lake.spark.sparkContext.setJobDescription(f"Load {name}")
         rows = self._inputs.read(name) if name in SOURCES else build(name, self, self._as_of)
-        size = scanned_bytes(rows)
-        partition_by = PARTITION_COLUMNS.get(name) if size >= self._partition_from_bytes else None
-        if clustered and name in CLUSTER_COLUMNS:
-            layout = _clustered(name, rows, size, partition_by)
-        elif partition_by:
-            layout = nullcontext(balanced(rows, partition_by))
+        layout = layout_of(name, self._rows_per_file)
+        layout = layout if clustered else Layout(layout.partition_by)
+        if layout.partition_by or layout.cluster_by:
+            arrangement = layout.arranged(rows)
         else:
             # This only merges the last stage's tasks if they are many, and so costs no shuffle.
-            layout = nullcontext(rows.coalesce(file_count(size, INPUT_BYTES_PER_FILE)))
-        with layout as arranged:
-            table.overwrite(stamped(arranged), partition_by, **self._marks)
+            files = file_count(scanned_bytes(rows), INPUT_BYTES_PER_FILE)
+            arrangement = nullcontext(rows.coalesce(files))
+        with arrangement as arranged:
+            table.overwrite(stamped(arranged), layout.partition_by, **self._marks)
         logger.info("Loaded %s", name)
-
-
-@contextmanager
-def _clustered(
-    name: str, rows: DataFrame, input_bytes: int, partition_by: str | None
-) -> Iterator[DataFrame]:
-    """The table's rows in clustered order. What this caches is held until they are written."""
-    columns = CLUSTER_COLUMNS[name]
-    if input_bytes < _ONE_FILE_INPUT_BYTES:
-        yield z_ordered(rows, columns, files=1, row_count=0, partition_by=partition_by)
-        return
-    with cached(rows) if name in _CACHED_FOR_CLUSTERING else nullcontext():
-        count = rows.count()
-        files = file_count(count, ROWS_PER_CLUSTERED_FILE, least_part=1 / 10)
-        yield z_ordered(rows, columns, files, count, partition_by)

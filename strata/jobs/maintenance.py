@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.load import CLUSTER_COLUMNS, Load
+from strata.operators.joins import broadcast_if_small, lookup
 from strata.operators.layout import MEBIBYTE, packed, scanned_bytes, z_ordered
 from strata.session import map_concurrently
 from strata.sources.lakehouse import Lakehouse
@@ -21,16 +22,14 @@ from strata.sources.table import Table, partition_of
 
 MIN_FILE_BYTES, MAX_FILE_BYTES = 4 * MEBIBYTE, 128 * MEBIBYTE
 
+_COMPACTION_PASSES = 4
+
 
 def usual_file_bytes(table: Table) -> int:
     """The default size of a table's files: an eighth of it, so that a few tasks share its work."""
     return min(max(scanned_bytes(table.read()) // 8, MIN_FILE_BYTES), MAX_FILE_BYTES)
 
 
-def _files_needed(rows: DataFrame, file_bytes: int) -> int:
-    return max(1, math.ceil(scanned_bytes(rows) / file_bytes))
-
-
 def optimize(lake: Lakehouse, names: Iterable[str], file_bytes: int | None = None) -> None:
     """Cluster those of the tables that have clustering columns, and compact the others."""
 
@@ -49,36 +48,40 @@ def cluster(
     """Rewrite a whole table so that a filter on any one of ``columns`` can skip most files."""
     version = table.version()
     rows = table.read(version.folders)
-    files = max(min_files, _files_needed(rows, file_bytes or usual_file_bytes(table)))
-    table.swap(version.folders, z_ordered(rows, columns, files, rows.count(), version.partition_by))
+    needed = math.ceil(scanned_bytes(rows) / (file_bytes or usual_file_bytes(table)))
+    arranged = z_ordered(rows, columns, max(min_files, needed), partition_by=version.partition_by)
+    table.swap(version.folders, arranged)
 
 
 def compact(table: Table, file_bytes: int | None = None) -> None:
-    """Merge a table's small files into files near ``file_bytes``.
+    """Rewrite a table's ill-sized files into files near ``file_bytes``.
 
-    Folders whose files already reach half that size on average are left alone, so the work follows
-    what has been added since the last compaction. Tiny files are mostly footer and shrink when they
-    are merged, in which case the result is merged once more.
+    Folders whose files are all within a factor of two of that are left alone, as is a partition's
+    one small remainder, so the work follows what has been added since the last compaction. Rows
+    compress differently once they are regrouped; if the new files miss, they are rewritten again.
     """
     file_bytes = file_bytes or usual_file_bytes(table)
-    previous_count = math.inf
-    while small := _mergeable_folders(table, file_bytes):
-        rows = table.read(small)
-        files, count = _files_needed(rows, file_bytes), sum(small.values())
-        if not files < count < previous_count:
+    for _ in range(_COMPACTION_PASSES):
+        folders, files = _plan_compaction(table, file_bytes)
+        if not folders:
             return
-        table.swap(small, packed(rows, files, table.version().partition_by))
-        previous_count = count
+        table.swap(folders, packed(table.read(folders), table.partition_label(), files))
 
 
-def _mergeable_folders(table: Table, file_bytes: int) -> dict[str, int]:
-    """The folders with small files that are not alone in their partition, and their file counts."""
-    usage = {folder: table.usage(folder) for folder in table.version().folders}
-    small = {name: files for name, (files, size) in usage.items() if size < files * file_bytes / 2}
-    per_partition: Counter[str] = Counter()
-    for name, files in small.items():
-        per_partition[partition_of(name)] += files
-    return {name: files for name, files in small.items() if per_partition[partition_of(name)] > 1}
+def _plan_compaction(table: Table, file_bytes: int) -> tuple[list[str], dict[str, int]]:
+    """The folders to rewrite, and how many files to make of them in each partition."""
+    fits = F.col("length").between(file_bytes / 2, file_bytes * 2)
+    by_folder = table.files().groupBy("folder")
+    usage = by_folder.agg(F.count("*"), F.sum("length"), F.every(fits).alias("fits"))
+    ill_sized = usage.where("NOT fits").drop("fits").collect()
+    counts: Counter[str] = Counter()
+    sizes: Counter[str] = Counter()
+    for folder, count, size in ill_sized:
+        counts[partition_of(folder)] += count
+        sizes[partition_of(folder)] += size
+    wanted = {label: math.ceil(size / file_bytes) for label, size in sizes.items()}
+    wanted = {label: files for label, files in wanted.items() if files > 1 or counts[label] > 1}
+    return [folder for folder, _, _ in ill_sized if partition_of(folder) in wanted], wanted
 
 
 def compact_events(table: Table, file_bytes: int | None = None) -> DataFrame:
@@ -108,7 +111,16 @@ def recluster_fact_orders(spark: SparkSession, data_dir: str, min_files: int = 1
     load.ensure([name])
     table = load.lake.table(name)
     cluster(table, CLUSTER_COLUMNS[name], min_files=min_files)
-    file_no = F.expr(r"int(regexp_extract(_metadata.file_name, r'^part-(\d+)')) AS file_no")
-    return table.read().select(
-        "order_id", "order_date", "customer_id", "order_value", "total_margin", file_no
+    return with_file_numbers(table).select(
+        "order_id", "order_date", "customer_id", "order_value", "total_margin", "file_no"
     )
+
+
+def with_file_numbers(table: Table) -> DataFrame:
+    """The table's rows, each with the ``file`` that holds it and its number, ``file_no``."""
+    rows = table.read()
+    names = sorted(path.rpartition("/load=")[2] for path in rows.inputFiles())
+    listed = F.split(F.lit("\n".join(names)), "\n")
+    files = table.spark.range(1).select(F.posexplode(listed).alias("file_no", "file"))
+    placed = rows.withColumn("file", F.substring_index("_metadata.file_path", "/load=", -1))
+    return lookup(placed, broadcast_if_small(files), "file")

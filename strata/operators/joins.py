@@ -15,15 +15,19 @@ _BYTES_PER_HASHED_ROW = 32
 _NO_PARTITION_LIMIT = 2**31 - 1
 
 
+def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure stored rows, and say whether a broadcast of them takes at most ``limit`` bytes."""
+    width = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASHED_ROW
+    return (rows.select(width.alias("width")).agg(F.sum("width")).first()[0] or 0) <= limit
+
+
 def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure stored rows, and mark them for broadcast if they take no more than ``limit`` bytes.
+    """Mark stored rows for broadcast if ``is_small`` finds them so.
 
     Adaptive execution finds a small side too, but only once it has begun to shuffle the large one.
     That would make a job on a few changed keys as dear as one on the whole table.
     """
-    width = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASHED_ROW
-    size = keys.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(keys) if size <= limit else keys
+    return F.broadcast(keys) if is_small(keys, limit) else keys
 
 
 def _with_own_shuffle(side: DataFrame) -> DataFrame:

@@ -3,20 +3,49 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from strata.session import cached
+
 MEBIBYTE = 2**20
+ROWS_PER_FILE = 1_000_000
 
 # A table too small to fill a file may still be written by a few tasks, each with this part of one.
 _SMALL_TABLE_FILES = 8
 _LEAST_PART_OF_A_FILE = 1 / 128
 
 _RANK_BITS = 10
-_CUT_POINT_SAMPLE_ROWS = 20_000
+_SAMPLE_ROWS = 20_000
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are spread over files, the same way at every size.
+
+    A clustered write makes one file per ``rows_per_file`` rows, but never fewer than it takes to
+    quarter each clustering column's range.
+    """
+
+    partition_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
+    rows_per_file: int = ROWS_PER_FILE
+
+    @contextmanager
+    def arranged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows, ready to be written within the ``with`` block. They are computed only once."""
+        if not self.cluster_by:
+            yield balanced(rows, self.partition_by)
+            return
+        with cached(rows):
+            least = 4 ** len(self.cluster_by)
+            yield z_ordered(rows, self.cluster_by, least, self.rows_per_file, self.partition_by)
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -25,9 +54,9 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def file_count(amount: int, per_file: int, least_part: float = _LEAST_PART_OF_A_FILE) -> int:
-    """How many files to make of so many bytes or rows, and thus how many tasks write them."""
-    few = min(_SMALL_TABLE_FILES, int(amount / (per_file * least_part)))
+def file_count(amount: int, per_file: int) -> int:
+    """How many files to make of so many bytes, and thus how many tasks write them."""
+    few = min(_SMALL_TABLE_FILES, int(amount / (per_file * _LEAST_PART_OF_A_FILE)))
     return min(max(1, few, math.ceil(amount / per_file)), 2**31 - 1)
 
 
@@ -36,77 +65,95 @@ def balanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
 
 
-def packed(rows: DataFrame, files: int, partition_by: str | None = None) -> DataFrame:
-    """Deal stored ``rows`` into so many parts of similar size, keeping partitions together."""
-    if partition_by:
-        return rows.repartitionByRange(files, partition_by, F.xxhash64(*rows.columns))
-    # Coalescing needs no shuffle, but for few files it would leave most cores without work.
-    fills_cluster = files >= rows.sparkSession.sparkContext.defaultParallelism / 2
-    return rows.coalesce(files) if fills_cluster else rows.repartition(files)
+def packed(rows: DataFrame, label: Column, files: Mapping[str, int]) -> DataFrame:
+    """Deal the stored rows of each ``label`` evenly into as many parts as ``files`` gives it."""
+
+    def of_label(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)), F.lit(values))[label]
+
+    *firsts, parts = accumulate(files.values(), initial=0)
+    turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), of_label(list(files.values())))
+    dealt = rows.withColumn("_part", (of_label(firsts) + turn).cast("int"))
+    return dealt.repartitionById(parts, "_part").drop("_part")
 
 
 def z_ordered(
     rows: DataFrame,
     columns: Sequence[str],
-    files: int,
-    row_count: int,
+    min_files: int,
+    rows_per_file: float = math.inf,
     partition_by: str | None = None,
 ) -> DataFrame:
-    """Deal ``rows`` into so many parts of similar size, each narrow in every one of ``columns``.
+    """Deal ``rows`` into parts of similar size, each narrow in every one of ``columns``.
 
     Each column is replaced by its quantile rank, so that dates, text and skewed values weigh the
     same, and the ranks' bits are interleaved into a position on the Z curve. A filter on any one
     column can then skip most files by their min/max statistics. With ``partition_by``, the curve
-    runs through one table partition after the other.
+    runs through one table partition after the other, and there are at least two parts for each.
 
-    ``rows`` are read more than once, so they should be stored or cheap to compute. ``row_count``
-    only sizes the sample from which the quantiles are taken.
+    ``rows`` are read more than once, so they should be stored or cached. Their first column should
+    tell rows apart; it lets those of one crowded position spread over several files.
     """
     outer = [partition_by] if partition_by else []
-    if files == 1:
-        return rows.repartition(1).sortWithinPartitions(*outer, *columns)
+    row_count, partitions, cut_points = _survey(rows, columns, outer)
+    files = max(min_files, 2 * partitions * len(outer), math.ceil(row_count / rows_per_file))
     # Ranks need only be fine enough to cut each file into a few dozen cells.
     bits = min(_RANK_BITS, math.ceil(math.log2(files) / len(columns)) + 3)
-    cut_points = _cut_points(rows, columns, 2**bits, row_count)
-    ranks = {f"_rank_{i}": _rank(name, cut_points[name], bits) for i, name in enumerate(columns)}
+
+    # A binary search among the cut points, one projection per step, which Spark compiles.
+    ranks = {f"_rank_{i}": name for i, name in enumerate(columns)}
+    ranked = rows.withColumns(dict.fromkeys(ranks, F.lit(0)))
+    for stride in (2 ** (_RANK_BITS - step) for step in range(1, bits + 1)):
+        steps = {
+            rank: _advanced(rank, stride, cut_points[name], name) for rank, name in ranks.items()
+        }
+        ranked = ranked.withColumns(steps)
+    # The last column's bit leads, since a table is partitioned along the first if at all.
     position = " | ".join(
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(ranks) + offset})"
-        for bit in range(bits)
-        for offset, rank in enumerate(reversed(ranks))
+        for bit in range(_RANK_BITS - bits, _RANK_BITS)
+        for offset, rank in enumerate(ranks)
     )
     return (
-        rows.withColumns(ranks)
-        .selectExpr(*(f"`{name}`" for name in rows.columns), f"{position} AS _position")
-        # The hash lets the rows of one crowded position spread over several files.
-        .repartitionByRange(files, *outer, "_position", F.xxhash64(*rows.columns))
+        ranked.selectExpr(*(f"`{name}`" for name in rows.columns), f"{position} AS _position")
+        .repartitionByRange(files, *outer, "_position", F.xxhash64(rows.columns[0]))
         .sortWithinPartitions(*outer, "_position")
         .drop("_position")
     )
 
 
-def _cut_points(
-    rows: DataFrame, columns: Sequence[str], steps: int, row_count: int
-) -> dict[str, Column]:
-    """Per column, a literal array of evenly spaced quantiles from a sample of fixed size."""
-    sample = rows.select(*columns).sample(min(1.0, _CUT_POINT_SAMPLE_ROWS / max(row_count, 1)), 0)
-    ordered = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
+def _advanced(rank: str, stride: int, cut_points: Column, column: str) -> Column:
+    is_below = F.get(cut_points, F.col(rank) + stride - 1) < F.col(column)
+    return F.when(is_below, F.col(rank) + stride).otherwise(F.col(rank))
+
+
+def _survey(
+    rows: DataFrame, columns: Sequence[str], outer: Sequence[str]
+) -> tuple[float, int, dict[str, Column]]:
+    """In one pass, about how many rows and partitions there are, and each column's quantiles.
+
+    The sample is the rows with the least random draws, and the greatest of those draws is the share
+    of all rows that it holds.
+    """
+    sample = (
+        rows.select(*columns, F.hash(F.lit(0), *outer).alias("_part"), F.rand(0).alias("_draw"))
+        .orderBy("_draw")
+        .limit(_SAMPLE_ROWS)
+        .selectExpr(
+            f"if(count(*) < {_SAMPLE_ROWS}, count(*), count(*) / max(_draw)) AS _rows",
+            "size(collect_set(_part)) AS _partitions",
+            *(f"sort_array(collect_list(`{name}`)) AS `{name}`" for name in columns),
+        )
+    )
+    steps = 2**_RANK_BITS
     quantiles = (
         f"transform(sequence(1, {steps - 1}), i -> get(`{name}`, i * size(`{name}`) DIV {steps}))"
         for name in columns
     )
-    found = ordered.selectExpr(*(f"to_json({values})" for values in quantiles)).first()
-    return {
+    lists = (f"to_json({values})" for values in quantiles)
+    row_count, partitions, *found = sample.selectExpr("_rows", "_partitions", *lists).first()
+    cut_points = {
         name: F.from_json(F.lit(values), ArrayType(rows.schema[name].dataType))
         for name, values in zip(columns, found)
     }
-
-
-def _rank(column: str, cut_points: Column, bits: int) -> Column:
-    """How many cut points lie below the value, by binary search; 0 for a null."""
-    strides = F.lit([2**bit for bit in reversed(range(bits))])
-
-    def advance(rank: Column, stride: Column) -> Column:
-        is_below = F.get(cut_points, rank + stride - 1) < F.col(column)
-        return F.when(is_below, rank + stride).otherwise(rank)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    return row_count, partitions, cut_points

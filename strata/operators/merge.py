@@ -4,25 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small, flag_known, having_key, lacking_key
-from strata.operators.layout import balanced
-from strata.session import cached, checkpointed
+from strata.operators.joins import flag_known, having_key, is_small, lacking_key
+from strata.operators.layout import Layout, balanced
+from strata.session import cached, checkpointed, sibling_session
 from strata.sources.table import Table, stamped
 
+# With these, a scan neither splits a file nor packs several into one task.
+_FILE_BY_FILE = {"spark.sql.files.maxPartitionBytes": "4g", "spark.sql.files.openCostInBytes": "4g"}
 
-def newer_than(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
-    """The rows whose ``column`` lies after the greatest value of ``stored``, a single column.
+
+def is_newer(rows: DataFrame, column: str, stored: DataFrame) -> Column:
+    """Whether a row's ``column`` lies after the greatest value of ``stored``, a single column.
 
     Without such a high-water mark, that is every row with a value. The mark reaches the rows as a
     literal, so that a scan of typed columns can skip the files below it.
     """
     mark = stored.agg(F.max(stored.columns[0]).cast("string")).first()[0]
+    has_value = F.col(column).isNotNull()
     if mark is None:
-        return rows.where(F.col(column).isNotNull())
-    return rows.where(F.col(column) > F.lit(mark).cast(rows.schema[column].dataType))
+        return has_value
+    return has_value & (F.col(column) > F.lit(mark).cast(rows.schema[column].dataType))
+
+
+def newer_than(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
+    """The rows for which ``is_newer`` holds."""
+    return rows.where(is_newer(rows, column, stored))
 
 
 def append_newer(table: Table, source: DataFrame, column: str, **marks: int | str) -> None:
@@ -32,20 +41,33 @@ def append_newer(table: Table, source: DataFrame, column: str, **marks: int | st
     table.append(balanced(stamped(newer)), **marks)
 
 
-def upsert(table: Table, changes: DataFrame, key: str) -> DataFrame:
+def upsert(
+    table: Table, changes: DataFrame, key: str, layout: Layout, **marks: int | str
+) -> DataFrame:
     """Replace or insert whole rows by key; ``changes`` has one row per key.
 
     Only the partitions that hold a changed key are rewritten, and a row may move to another
-    partition. Rows that stay keep their load stamp. Returns each changed key with ``existed``,
-    which says whether the table held it before.
+    partition. Rows that stay keep their load stamp. If the changed keys are few enough to
+    broadcast, those rows are copied without a shuffle, a clustered table's file by file, and only
+    the changes are laid out anew. Returns each changed key with ``existed``: whether the table held
+    it before.
     """
     changes = checkpointed(stamped(changes))
-    table.create(changes.schema)
-    keys = broadcast_if_small(changes.select(key))
+    table.create(changes.schema, layout.partition_by)
+    are_few = is_small(changes.select(key))
+    keys = F.broadcast(changes.select(key)) if are_few else changes.select(key)
     before = table.read()
     outdated = table.folders_for(having_key(before, keys))
-    merged = changes.unionByName(lacking_key(table.read(outdated), keys))
-    table.swap(outdated, balanced(merged, table.version().partition_by))
+
+    if are_few:
+        session = sibling_session(table.spark, _FILE_BY_FILE) if layout.cluster_by else table.spark
+        kept = lacking_key(table.read(outdated, session), keys)
+        with layout.arranged(changes) as arranged:
+            table.swap(outdated, kept.unionByName(arranged), **marks)
+    else:
+        merged = lacking_key(table.read(outdated), keys).unionByName(changes)
+        with layout.arranged(merged) as arranged:
+            table.swap(outdated, arranged, **marks)
     return flag_known(changes.select(key), key, before.select(key), "existed")
 
 
@@ -53,7 +75,7 @@ def fold_into(
     table: Table,
     partials: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    partition_by: str | None = None,
+    layout: Layout,
     reach: Callable[[DataFrame], DataFrame] | None = None,
     **marks: int | str,
 ) -> None:
@@ -62,16 +84,15 @@ def fold_into(
     ``combine`` reduces rows with the columns of ``partials`` to one per group and may add derived
     columns. Old and new rows meet in a grouping rather than a join, so null keys match too.
 
-    ``partition_by`` applies to a table that is still empty. A partial touches the partition that
-    it falls in. Where it can combine with rows of others, ``reach(partials)`` must give a row in
-    each of those.
+    A partial touches the partition that it falls in. Where it can combine with rows of others,
+    ``reach(partials)`` must give a row in each of those.
     """
-    version = table.version()
-    if not version.folders:
-        table.overwrite(balanced(stamped(combine(partials)), partition_by), partition_by, **marks)
+    if not table.version().folders:
+        with layout.arranged(combine(partials)) as rows:
+            table.overwrite(stamped(rows), layout.partition_by, **table.version().marks | marks)
         return
     with cached(partials):
         outdated = table.folders_for(reach(partials) if reach else partials)
         stored = table.read(outdated).select(*partials.columns)
-        combined = stamped(combine(stored.unionByName(partials)))
-        table.swap(outdated, balanced(combined, version.partition_by), **marks)
+        with layout.arranged(combine(stored.unionByName(partials))) as rows:
+            table.swap(outdated, stamped(rows), **marks)

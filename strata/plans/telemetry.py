@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import date_key, parse_date, parse_timestamp, rounded_mean
 from strata.plans.bronze import keyed
-from strata.sources.schemas import INGESTED_AT, STATE
+from strata.sources.schemas import STATE
 
 DEVICE_PLACE = ("device_id", "device_type", "warehouse_id", "zone")
 ALLOWED_LATENESS = "1 hour"
@@ -35,7 +35,6 @@ _TOTALS = {
     "alert_count": ("count_if(event_type = 'ALERT')", "sum"),
     "idle_count": ("count_if(event_type = 'IDLE')", "sum"),
     "move_count": ("count_if(event_type = 'MOVE')", "sum"),
-    "last_export": (f"max({INGESTED_AT})", "max"),
 }
 
 
@@ -126,8 +125,13 @@ def hour_rows(totals: DataFrame) -> DataFrame:
     )
 
 
+def watermark(events: DataFrame) -> Column:
+    """The time up to which hours are complete once all the events have arrived."""
+    newest = keyed(events).select(F.max(parse_timestamp("event_timestamp"))).scalar()
+    return newest - F.expr(f"INTERVAL {ALLOWED_LATENESS}")
+
+
 def completed_hours(raw_iot_events: DataFrame) -> DataFrame:
     """In one batch, the rows that the hourly stream appends if all events are waiting for it."""
-    newest = keyed(raw_iot_events).select(F.max(parse_timestamp("event_timestamp"))).scalar()
-    watermark = newest - F.expr(f"INTERVAL {ALLOWED_LATENESS}")
-    return hourly_summary(raw_iot_events).where(F.col("window_end") <= watermark).drop(STATE)
+    is_complete = F.col("window_end") <= watermark(raw_iot_events)
+    return hourly_summary(raw_iot_events).where(is_complete).drop(STATE)

@@ -12,6 +12,7 @@ from strata.operators.joins import flag_known
 from strata.operators.ordered import SLICE, sliced
 from strata.operators.unions import union_all
 from strata.plans.catalog import HOURLY_TABLE, Tables, open_tables
+from strata.plans.telemetry import watermark
 from strata.quality.audits import check_report
 from strata.session import map_concurrently
 
@@ -175,11 +176,12 @@ def telemetry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and warehouse, the events of the daily mart against those of the hourly table.
 
     ``status`` is ``untimed`` for events without a day, which no hour can hold, ``equal`` where the
-    counts agree, ``open`` from the day on which the stream's completed hours end, and otherwise
-    ``differs``: mostly events that reached the stream after its watermark had passed them.
+    counts agree, ``open`` on a day whose last hour the newest event in bronze does not yet
+    complete, and otherwise ``differs``: events came after the watermark had passed them, or the
+    stream has stalled. Give it a lakehouse; on raw data there is no stream, and nothing can differ.
     """
     tables = open_tables(spark, data_dir)
-    hours = tables.read(HOURLY_TABLE, "window_start", "window_end", "warehouse_id", "total_events")
+    hours = tables.read(HOURLY_TABLE, "window_start", "warehouse_id", "total_events")
     counts = [
         tables.read("gold_kpi_iot_summary").selectExpr(
             "event_date", "warehouse_id", "total_events AS daily_events"
@@ -188,7 +190,7 @@ def telemetry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             "date(window_start) AS event_date", "warehouse_id", "total_events AS hourly_events"
         ),
     ]
-    first_open_day = hours.select(F.to_date(F.max("window_end"))).scalar()
+    first_open_day = F.to_date(watermark(tables.read("raw_iot_events")))
     status = (
         F.when(F.isnull("event_date"), "untimed")
         .when(F.col("missing_events") == 0, "equal")

@@ -15,7 +15,8 @@ SELECT
     CASE
         WHEN event_date IS NULL THEN 'untimed'
         WHEN missing_events = 0 THEN 'equal'
-        WHEN event_date < (SELECT max(window_end)::date FROM completed_hours) THEN 'differs'
+        WHEN event_date < (SELECT (max(event_time) - INTERVAL 1 HOUR)::date FROM keyed_events)
+            THEN 'differs'
         ELSE 'open'
     END AS status
 FROM days

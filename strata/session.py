@@ -38,6 +38,12 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The JVM would interpret a longer method, such as the one that types a wide CSV record.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The open hours of a long backlog need not fit the heap, and a batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Beyond 2,000 shuffle partitions Spark keeps only the average size of a task's blocks, and a hot
@@ -76,6 +82,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def sibling_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which jobs running beside it don't see."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def data_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all files under some paths, unopened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(paths)).drop("content")
 
 
 class Folder:
@@ -19,6 +27,10 @@ class Folder:
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._hadoop_path(self / pattern)) or []
 
+    def uri(self) -> str:
+        """The folder's full address, the same however its path was spelled."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._fs.exists(self._hadoop_path(self / name))
@@ -36,11 +48,6 @@ class Folder:
         entries = self._glob(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def usage(self, name: str) -> tuple[int, int]:
-        """The number of files anywhere in a sub-folder, and their size in bytes."""
-        summary = self._fs.getContentSummary(self._hadoop_path(self / name))
-        return summary.getFileCount(), summary.getLength()
-
     def make(self, name: str) -> None:
         """Create a sub-folder unless it is there."""
         self._fs.mkdirs(self._hadoop_path(self / name))

@@ -12,6 +12,9 @@ from strata.sources.table import Table
 # The layer that a table belongs to, by the first word of its name.
 LAYERS = {"raw": "bronze", "silver": "silver", "gold": "gold"}
 
+# A lakehouse has this folder once its tables have been entered in a catalog.
+_CATALOG = "_catalog"
+
 
 def layer_of(table_name: str) -> str:
     """The layer that holds a table."""
@@ -28,6 +31,7 @@ class Lakehouse:
         self.spark = configure(spark)
         self._root = Folder(spark, path)
         self.path = self._root.path
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Lakehouse:
@@ -53,7 +57,10 @@ class Lakehouse:
 
     def table(self, name: str) -> Table:
         """A handle on a table, which need not exist yet."""
-        return Table(self.spark, self._root / f"{layer_of(name)}/{name}")
+        if name not in self._tables:
+            path = self._root / f"{layer_of(name)}/{name}"
+            self._tables[name] = Table(self.spark, path, lambda: self._refresh_view(name))
+        return self._tables[name]
 
     def table_names(self) -> list[str]:
         """The published tables, layer by layer."""
@@ -70,12 +77,25 @@ class Lakehouse:
         return self._root / f"checkpoints/{stream_name}"
 
     def register_views(self) -> None:
-        """Enter every table, as it is now, in the session's catalog as ``<layer>.<table>``."""
-        for layer in LAYERS.values():
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        """Serve every table, present or future, in the session's catalog as ``<layer>.<table>``.
 
-        def register(name: str) -> None:
-            query = self.table(name).as_sql()
-            self.spark.sql(f"CREATE OR REPLACE VIEW {layer_of(name)}.{name} AS {query}")
-
-        map_concurrently(self.spark, register, self.table_names())
+        From now on, any job that shares the catalog renews a table's view as soon as it has
+        published the table. The names belong to the lakehouse that was registered last.
+        """
+        self._root.make(_CATALOG)
+        for layer in LAYERS.values():
+            location = self._root / f"{_CATALOG}/{layer}"
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{location}'")
+            self.spark.sql(f"COMMENT ON SCHEMA {layer} IS '{self._schema_comment()}'")
+        map_concurrently(self.spark, self._refresh_view, self.table_names())
+
+    def _schema_comment(self) -> str:
+        return f"Views of the lakehouse {self._root.uri()}"
+
+    def _refresh_view(self, name: str) -> None:
+        catalog, layer = self.spark.catalog, layer_of(name)
+        is_registered = self._root.exists(_CATALOG) and catalog.databaseExists(layer)
+        if is_registered and catalog.getDatabase(layer).description == self._schema_comment():
+            # Replacing a view would drop it first, and a reader might then miss it.
+            verb = "ALTER" if catalog.tableExists(f"{layer}.{name}") else "CREATE"
+            self.spark.sql(f"{verb} VIEW {layer}.{name} AS {self.table(name).as_sql()}")

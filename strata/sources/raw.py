@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from strata.session import configure
 from strata.sources import csv
-from strata.sources.files import Folder
+from strata.sources.files import Folder, data_files
 from strata.sources.schemas import SOURCES
 
 # The sources that a Parquet export still carries as CSV lines, and the table that holds them.
@@ -24,12 +26,20 @@ FEED_TABLES = {
 }
 FEED_TABLE_DDL = "file_name string, line_no bigint, feed string, line_text string"
 
+# By default Spark would pass over, in silence, any file a week older than the newest that it has
+# seen, such as a backfill that was moved in with its times kept.
+ANY_AGE = timedelta(days=365_000)
+
+
+def stream_reader(
+    spark: SparkSession, files_per_trigger: int | None, max_file_age: timedelta = ANY_AGE
+) -> DataStreamReader:
+    """A reader that takes so many new files per trigger, or all that are waiting.
 
-def stream_reader(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
-    """A reader that takes so many new files per trigger, or all that are waiting."""
-    if files_per_trigger is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    A shorter ``max_file_age`` lets a stream forget the names of old files, and skips any such file.
+    """
+    reader = spark.readStream.option("maxFileAge", f"{max_file_age // timedelta(seconds=1)}s")
+    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
 
 
 def _as_glob(path: str) -> str:
@@ -64,9 +74,8 @@ class CsvLanding:
         """The records of a source under its declared schema."""
         return csv.type_fields(self.fields(name), SOURCES[name])
 
-    def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
         """The records of a source as its files land, which must have just the declared columns."""
-        reader = stream_reader(self.spark, files_per_trigger)
         fields = csv.read_fields(reader, _as_glob(self.path_of(name)), SOURCES[name])
         return csv.type_fields(fields, SOURCES[name])
 
@@ -103,9 +112,8 @@ class ParquetExport:
             return csv.type_fields(self.fields(name), SOURCES[name])
         return self.spark.read.schema(SOURCES[name].ddl).parquet(self.path_of(name))
 
-    def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
         """The records of a source that is not a feed, as its files land."""
-        reader = stream_reader(self.spark, files_per_trigger)
         return reader.schema(SOURCES[name].ddl).parquet(_as_glob(self.path_of(name)))
 
 
@@ -116,3 +124,11 @@ def open_raw(spark: SparkSession, path: str) -> RawData:
     """Open a folder of raw data in whichever form it has."""
     holds_parquet = Folder(spark, path).last_name("*.parquet") is not None
     return ParquetExport(spark, path) if holds_parquet else CsvLanding(spark, path)
+
+
+def delivery_id(raw: RawData) -> str:
+    """A digest of the paths, sizes and modification times of all delivered files."""
+    holders = FEED_TABLES if isinstance(raw, ParquetExport) else {}
+    paths = {raw.path_of(holders.get(name, name)) for name in SOURCES if raw.has(name)}
+    digest = "hex(nvl(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return data_files(raw.spark, paths).selectExpr(digest).first()[0]

@@ -11,15 +11,15 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.sources.files import Folder
+from strata.sources.files import Folder, data_files
 from strata.sources.schemas import LOADED_AT
 
 # How long replaced files must stay for the readers that may still be using them.
@@ -51,28 +51,47 @@ class Version:
 
 
 class Table:
-    """A stored table, optionally partitioned by one date, number or month column."""
+    """A stored table, optionally partitioned by one date, number or month column.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``on_publish`` is called whenever this handle has published a version.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, on_publish: Callable[[], None] | None = None
+    ) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
         self.path = self._root.path
+        self._on_publish = on_publish
+        self._last_seen = Version()
 
     def exists(self) -> bool:
         """Whether a version of the table has been published."""
-        return self._root.last_name(f"{_VERSIONS}/*.json") is not None
+        return self.version().number > 0
 
     def version(self) -> Version:
-        """The published version; number 0 if the table does not exist."""
-        name = self._root.last_name(f"{_VERSIONS}/*.json")
-        return self._read_version(name) if name else Version()
+        """The published version; number 0 if the table does not exist.
 
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        The versions are listed only the first time. From then on, the next number is looked for.
+        """
+        seen = self._last_seen
+        if not seen.number or not self._root.exists(f"{_VERSIONS}/{_file_of(seen.number)}"):
+            name = self._root.last_name(f"{_VERSIONS}/*.json")
+            seen = self._read_version(name) if name else Version()
+        number = seen.number
+        while number and self._root.exists(f"{_VERSIONS}/{_file_of(number + 1)}"):
+            number += 1
+        self._last_seen = seen if number == seen.number else self._read_version(_file_of(number))
+        return self._last_seen
+
+    def read(
+        self, folders: Collection[str] | None = None, session: SparkSession | None = None
+    ) -> DataFrame:
         """The rows of the table, or of some of its folders. Later writes don't change them."""
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        return self._scan(version, version.folders if folders is None else folders)
+        return self._scan(version, version.folders if folders is None else folders, session)
 
     def as_sql(self) -> str:
         """A query for the rows that the table has now, which any Spark session can run."""
@@ -82,20 +101,27 @@ class Table:
     def folders_for(self, rows: DataFrame) -> list[str]:
         """The folders of the partitions that ``rows`` fall in; all, if there are no partitions.
 
-        Partitions are days or months, so no more labels are collected than the calendar has.
+        Partitions are days, months or a fixed number of buckets, so few labels are collected.
         """
         version = self.version()
-        column = version.partition_by
-        if column is None or not version.folders:
+        if version.partition_by is None or not version.folders:
             return version.folders
-        labels = rows.selectExpr(f"coalesce(string({column}), '{_NULL_PARTITION}')").distinct()
-        wanted = {f"{column}={label}" for (label,) in labels.collect()}
+        wanted = {label for (label,) in rows.select(self.partition_label()).distinct().collect()}
         return [name for name in version.folders if partition_of(name) in wanted]
 
-    def usage(self, folder: str) -> tuple[int, int]:
-        """The number of data files in one of the table's folders, and their size in bytes."""
-        files, size = self._root.usage(folder)
-        return files - self._root.exists(f"{folder}/_SUCCESS"), size
+    def partition_label(self) -> Column:
+        """For a row, what ``partition_of`` gives for its folder."""
+        column = self.version().partition_by
+        label = f"'{column}=' || coalesce(string({column}), '{_NULL_PARTITION}')"
+        return F.expr(label) if column else F.lit("")
+
+    def files(self) -> DataFrame:
+        """The ``folder`` and the ``length`` in bytes of each of the table's data files."""
+        files = data_files(self.spark, (self._root / name for name in self.version().folders))
+        levels = "load=[^/]+/[^/]+" if self.version().partition_by else "load=[^/]+"
+        return files.select(
+            F.regexp_extract("path", f".*/({levels})/", 1).alias("folder"), "length"
+        )
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Publish an empty table unless one exists."""
@@ -154,11 +180,13 @@ class Table:
     def _read_version(self, name: str) -> Version:
         return Version(**json.loads(self._root.read_text(f"{_VERSIONS}/{name}")))
 
-    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
+    def _scan(
+        self, version: Version, folders: Collection[str], session: SparkSession | None = None
+    ) -> DataFrame:
+        schema, session = StructType.fromJson(version.schema), session or self.spark
         if not folders:
-            return self.spark.sql(self._query(schema, folders))
-        reader, paths = self.spark.read.schema(schema), [self._root / name for name in folders]
+            return session.sql(self._query(schema, folders))
+        reader, paths = session.read.schema(schema), [self._root / name for name in folders]
         if version.partition_by is None:
             return reader.option("recursiveFileLookup", True).parquet(*paths)
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
@@ -193,7 +221,13 @@ class Table:
         successor = replace(version, number=version.number + 1)
         draft = f"{_VERSIONS}/{uuid.uuid4().hex}.draft"
         self._root.write_text(draft, json.dumps(asdict(successor)))
-        self._root.rename(draft, f"{_VERSIONS}/{successor.number:012d}.json")
+        self._root.rename(draft, f"{_VERSIONS}/{_file_of(successor.number)}")
+        if self._on_publish:
+            self._on_publish()
+
+
+def _file_of(version_number: int) -> str:
+    return f"{version_number:012d}.json"
 
 
 def _new_load() -> str:

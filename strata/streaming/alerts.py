@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions import count_where, ratio
 from strata.operators.joins import lookup
+from strata.operators.layout import Layout
 from strata.operators.merge import fold_into
 from strata.plans.catalog import Tables, open_tables
 from strata.plans.telemetry import timed_events
@@ -75,7 +76,7 @@ def start_region_alerts(
         if batch.is_pending(table):
             regions = (dimensions or lake).read("gold_dim_warehouse", "warehouse_id", "region")
             shares = _window_shares(delivery, regions)
-            fold_into(table, shares, _merge_windows, "window_date", **batch.marks)
+            fold_into(table, shares, _merge_windows, Layout("window_date"), **batch.marks)
 
     return start(readings, lake, REGION_ALERTS, update, interval)
 

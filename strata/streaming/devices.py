@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions import count_where
+from strata.operators.joins import broadcast_if_small, having_key, lacking_key
+from strata.operators.layout import Layout, balanced
 from strata.operators.merge import fold_into
 from strata.operators.sessions import join_spells, spells
 from strata.plans.telemetry import timed_events
+from strata.session import cached
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.schemas import INGESTED_AT, STATE
-from strata.streaming.runtime import TRIGGER_INTERVAL, Batch, backlog, start
+from strata.sources.table import stamped
+from strata.streaming.runtime import TRIGGER_INTERVAL, Batch, backlog, compact_when_due, start
 
 DEVICE_STATE = "gold_device_state"
 DEVICE_SESSIONS = "gold_device_sessions"
 
 SESSION_GAP = timedelta(minutes=15)
 
+# Devices are filed by a hash of their id. The number must stay as it is for a table's life.
+_DEVICE_BUCKETS = 32
+
 # What makes one event of a device more recent than another; after the id, what picks among copies.
 _RECENCY = (
     "event_time",
@@ -42,7 +49,7 @@ def _device_events(events: DataFrame) -> DataFrame:
 
 
 def _merge_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("device_id").agg(
+    return states.groupBy("device_id", "bucket").agg(
         F.max(STATE).alias(STATE),
         F.sum("total_events").alias("total_events"),
         F.max("last_alert_at").alias("last_alert_at"),
@@ -57,24 +64,38 @@ def _merge_and_unpack_states(states: DataFrame) -> DataFrame:
         "total_events",
         "last_alert_at",
         STATE,
+        "bucket",
     )
 
 
 def start_device_state(
     events: DataFrame, lake: Lakehouse, interval: str | None = TRIGGER_INTERVAL
 ) -> StreamingQuery:
-    """Keep each device's last place, activity and battery level in ``gold_device_state``."""
+    """Keep each device's last place, activity and battery level in ``gold_device_state``.
+
+    A batch regroups only the devices that it has heard from. The others in their buckets are copied
+    without a shuffle, and the other buckets are left alone.
+    """
     table = lake.table(DEVICE_STATE)
     single_events = _device_events(events).selectExpr(
         "device_id",
         f"struct({', '.join(_RECENCY)}) AS {STATE}",
         "1 AS total_events",
         "if(event_type = 'ALERT', event_time, NULL) AS last_alert_at",
+        f"pmod(hash(device_id), {_DEVICE_BUCKETS}) AS bucket",
     )
 
     def update(delivery: DataFrame, batch: Batch) -> None:
-        if batch.is_pending(table):
-            fold_into(table, _merge_states(delivery), _merge_and_unpack_states, **batch.marks)
+        if not batch.is_pending(table):
+            return
+        with cached(_merge_states(delivery)) as heard:
+            table.create(stamped(_merge_and_unpack_states(heard)).schema, "bucket")
+            outdated = table.folders_for(heard)
+            stored, ids = table.read(outdated), broadcast_if_small(heard.select("device_id"))
+            states = having_key(stored, ids).select(heard.columns).unionByName(heard)
+            merged = balanced(stamped(_merge_and_unpack_states(states)), "bucket")
+            table.swap(outdated, lacking_key(stored, ids).unionByName(merged), **batch.marks)
+        compact_when_due(table, batch)
 
     return start(single_events, lake, DEVICE_STATE, update, interval)
 
@@ -83,7 +104,7 @@ def catch_up_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting events, and return the state of every device."""
     events, lake = backlog(spark, data_dir)
     start_device_state(events, lake, interval=None).awaitTermination()
-    return lake.read(DEVICE_STATE)
+    return lake.read(DEVICE_STATE).drop("bucket")
 
 
 def _spells_of(events: DataFrame) -> DataFrame:
@@ -128,8 +149,8 @@ def start_device_sessions(
 
     def extend(delivery: DataFrame, batch: Batch) -> None:
         if batch.is_pending(table):
-            new = _spells_of(delivery)
-            fold_into(table, new, _sessions_of, "session_date", _dates_in_reach, **batch.marks)
+            new, layout = _spells_of(delivery), Layout("session_date")
+            fold_into(table, new, _sessions_of, layout, _dates_in_reach, **batch.marks)
 
     return start(readings, lake, DEVICE_SESSIONS, extend, interval)
 

@@ -1,8 +1,8 @@
 """Hourly telemetry figures, in two forms that trade completeness against finality.
 
 The *rollup* appends an hour once, when the watermark has passed it, and never changes it; events
-that come later still are not counted there. The *live* table shows every hour at once and revises
-it for an event of any age.
+that come later still are counted as dropped in a table beside it. The *live* table shows every hour
+at once and revises it for an event of any age.
 """
 
 from __future__ import annotations
@@ -12,16 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from strata.functions import count_where
 from strata.jobs.maintenance import optimize
+from strata.operators.layout import Layout
 from strata.operators.merge import fold_into
+from strata.operators.unions import union_all
 from strata.plans import telemetry
 from strata.plans.catalog import HOURLY_TABLE
 from strata.plans.telemetry import ALLOWED_LATENESS, DEVICE_PLACE
+from strata.session import cached
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.schemas import STATE
+from strata.sources.schemas import INGESTED_AT, STATE
+from strata.sources.table import Table
 from strata.streaming.runtime import TRIGGER_INTERVAL, Batch, append_batch, backlog, start
 
 LIVE_HOURLY_TABLE = "gold_kpi_iot_live"
+DROPPED_EVENTS = "gold_kpi_iot_dropped"
+
+# The hour of the day, in UTC, at which the daily load takes delivery of the exports.
+_DAILY_LOAD_HOUR = 6
 
 # Dashboards are built on the rollup's table before it has rows, so its columns are declared.
 HOURLY_SCHEMA = """
@@ -32,16 +41,24 @@ HOURLY_SCHEMA = """
     alert_count bigint, idle_count bigint, move_count bigint, alert_rate double,
     date_key int, event_hour int, _loaded_at timestamp
 """
+_DROPPED_SCHEMA = """
+    delivered_at timestamp, warehouse_id string,
+    total_events bigint, dropped_events bigint, dropped_alerts bigint, _loaded_at timestamp
+"""
 
 
-def hourly_windows(events: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """The stream of completed hours. Spark keeps state only for the hours that are still open."""
+def _clocked(events: DataFrame) -> DataFrame:
     # A watermark starts at 1970, and Spark would drop earlier events as late. They wait in its
     # first window instead, under their own hour.
     clock = F.greatest("event_time", F.timestamp_seconds(F.lit(0)))
+    return telemetry.timed_events(events).withColumn("clock", clock)
+
+
+def hourly_windows(events: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """The stream of completed hours. Spark keeps state only for the hours that are still open."""
     totals = (
-        telemetry.timed_events(events)
-        .withColumns({"window_start": F.date_trunc("hour", "event_time"), "clock": clock})
+        _clocked(events)
+        .withColumn("window_start", F.date_trunc("hour", "event_time"))
         .withWatermark("clock", lateness)
         .groupBy(F.window("clock", "1 hour"), "window_start", *DEVICE_PLACE)
         .agg(*telemetry.event_totals())
@@ -55,19 +72,66 @@ def start_hourly_rollup(
     interval: str | None = TRIGGER_INTERVAL,
     lateness: str = ALLOWED_LATENESS,
 ) -> StreamingQuery:
-    """Append each completed hour once to ``gold_kpi_iot_stream``, creating it if it is absent."""
+    """Append each completed hour once to ``gold_kpi_iot_stream``, creating it if it is absent.
+
+    Events that come too late for their hour are counted; see ``dropped_events``.
+    """
     windows = hourly_windows(events, lateness)
-    table = lake.table(HOURLY_TABLE)
+    table, dropped = lake.table(HOURLY_TABLE), lake.table(DROPPED_EVENTS)
     table.create(StructType.fromDDL(HOURLY_SCHEMA))
+    dropped.create(StructType.fromDDL(_DROPPED_SCHEMA))
+    # Spark does not say which events it drops. So a short note of each travels past the aggregation
+    # in the same batch.
+    offset = f"INTERVAL {_DAILY_LOAD_HOUR} HOURS"
+    notes = _clocked(events).selectExpr(
+        f"date_trunc('day', {INGESTED_AT} - {offset}) + {offset} + INTERVAL 1 DAY AS delivered_at",
+        "warehouse_id",
+        "event_type = 'ALERT' AS is_alert",
+        "clock",
+    )
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            # Spark saves a batch's state only as its output is read, so this runs for a repeat too.
+            newest, hours = rows.selectExpr("unix_millis(max(clock))", "count(window_end)").first()
+            if batch.is_pending(table) and hours:
+                append_batch(table, rows.where("clock IS NULL").select(windows.columns), batch)
+            if batch.is_pending(dropped) and newest is not None:
+                _count_dropped(dropped, rows.where("clock IS NOT NULL"), newest, lateness, batch)
+
+    return start(union_all([windows, notes]), lake, HOURLY_TABLE, append, interval)
+
+
+def _count_dropped(
+    table: Table, notes: DataFrame, newest: int, lateness: str, batch: Batch
+) -> None:
+    """Append the counts of a batch's events, whose ``newest`` time is given in milliseconds.
+
+    Spark closes hours one batch after the events that move its watermark, and drops what comes for
+    them from the batch after that. The table's marks follow the newest time in the same way.
+    """
+    marks = table.version().marks
+    follows_directly = marks.get("batch") == batch.number - 1
+    closing_time = marks.get("newest_before" if follows_directly else "newest", 0)
+    watermark = f"timestamp_millis({closing_time}) - INTERVAL {lateness}"
+    is_dropped = f"date_trunc('hour', clock) + INTERVAL 1 HOUR <= {watermark}"
+    counts = notes.groupBy("delivered_at", "warehouse_id").agg(
+        F.count("*").alias("total_events"),
+        count_where(is_dropped).alias("dropped_events"),
+        count_where(f"is_alert AND {is_dropped}").alias("dropped_alerts"),
+    )
+    before = marks.get("newest", 0)
+    append_batch(table, counts, batch, newest=max(newest, before), newest_before=before)
 
-    def append(completed: DataFrame, batch: Batch) -> None:
-        if batch.is_pending(table):
-            append_batch(table, completed, batch)
-        else:
-            # Spark saves a batch's state only as its output is read, so a repeat is read too.
-            completed.write.format("noop").mode("append").save()
 
-    return start(windows, lake, HOURLY_TABLE, append, interval)
+def dropped_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How many events the rollup has received, and how many of them came too late to be in it.
+
+    They are counted per warehouse and per the daily load that follows their export.
+    """
+    batches = Lakehouse.open(spark, lake_dir).read(DROPPED_EVENTS)
+    sums = (F.sum(count).alias(count) for count in batches.columns[2:])
+    return batches.groupBy("delivered_at", "warehouse_id").agg(*sums)
 
 
 def catch_up_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +165,6 @@ def start_live_hours(
     def revise(delivery: DataFrame, batch: Batch) -> None:
         if batch.is_pending(table):
             hours = telemetry.without_figures(telemetry.hourly_summary(delivery))
-            fold_into(table, hours, telemetry.merge_hours, "date_key", **batch.marks)
+            fold_into(table, hours, telemetry.merge_hours, Layout("date_key"), **batch.marks)
 
     return start(events, lake, LIVE_HOURLY_TABLE, revise, interval)

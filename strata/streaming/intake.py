@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions import parse_timestamp
 from strata.operators.dedup import earliest_per_key
-from strata.operators.joins import having_key
-from strata.operators.layout import balanced
+from strata.operators.joins import broadcast_if_small, having_key
+from strata.operators.layout import Layout, balanced
 from strata.operators.merge import fold_into
 from strata.plans.bronze import keyed
 from strata.session import cached
@@ -38,6 +38,11 @@ ARRIVAL_COUNTS = "gold_kpi_iot_arrivals"
 
 ON_TIME_LAG = timedelta(hours=1)
 
+# Unique events are filed by ranges of their id. The ranges wrap around, so that even random ids
+# make no more partitions than this. Both numbers must stay as they are for a table's life.
+IDS_PER_RANGE = 2**22
+_ID_RANGES = 4096
+
 
 def start_event_log(
     events: DataFrame, lake: Lakehouse, interval: str | None = TRIGGER_INTERVAL
@@ -74,44 +79,42 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Keep the first exported copy of each event in ``silver_iot_events``.
 
-    A resend may come after any length of time, so the table, not stream state, is the memory.
+    A resend may come after any length of time, so the table, not stream state, is the memory. It is
+    filed by id, and a batch reads only the ranges of ids in which its events lie.
     """
     table = lake.table(UNIQUE_EVENTS)
 
     def keep_first_copies(delivery: DataFrame, batch: Batch) -> None:
         if not batch.is_pending(table):
             return
-        arrivals = _with_ingest_date(earliest_per_key(delivery, "event_id", INGESTED_AT))
-        if table.version().folders:
-            with cached(arrivals):
-                _merge_first_copies(table, arrivals, batch)
-        else:
-            by_day = balanced(stamped(arrivals), "ingest_date")
-            table.overwrite(by_day, "ingest_date", **batch.marks)
+        id_range = F.expr(f"int(pmod(event_id DIV {IDS_PER_RANGE}, {_ID_RANGES}))")
+        first_copies = earliest_per_key(delivery, "event_id", INGESTED_AT)
+        with cached(first_copies.withColumn("id_range", id_range)) as arrivals:
+            table.create(stamped(arrivals).schema, "id_range")
+            _merge_first_copies(table, arrivals, batch)
         compact_when_due(table, batch)
 
     return start(events, lake, UNIQUE_EVENTS, keep_first_copies, interval)
 
 
 def _merge_first_copies(table: Table, arrivals: DataFrame, batch: Batch) -> None:
-    """Append the new events. A stored day is rewritten only if an arrival may predate a copy in it.
+    """Append the new events. A range is rewritten only if an arrival may predate a copy in it.
 
-    Of the stored events only ids and stamps are read, from files whose ids overlap the arrivals'.
+    Of the stored events only ids and stamps are read, and they are probed with the arrivals' ids.
     """
-    lowest, highest = arrivals.agg(F.min("event_id"), F.max("event_id")).first()
-    in_range = table.read().where(F.col("event_id").between(lowest, highest))
-    known = having_key(in_range, arrivals.select("event_id")).select(
+    in_reach = table.read(table.folders_for(arrivals))
+    known = having_key(in_reach, broadcast_if_small(arrivals.select("event_id"))).select(
         "event_id", F.col(INGESTED_AT).alias("stored_at")
     )
     no_resends = arrivals.join(known, "event_id", "left").where(
         f"({INGESTED_AT} > stored_at) IS NOT TRUE"
     )
     with cached(no_resends):
-        contested = no_resends.where("stored_at IS NOT NULL")
-        outdated = table.folders_for(contested.select(F.to_date("stored_at").alias("ingest_date")))
-        copies = table.read(outdated).unionByName(stamped(no_resends.drop("stored_at")))
-        first_copies = earliest_per_key(copies, "event_id", INGESTED_AT)
-        table.swap(outdated, balanced(first_copies, "ingest_date"), **batch.marks)
+        outdated = table.folders_for(no_resends.where("stored_at IS NOT NULL"))
+        rows = table.read(outdated).unionByName(stamped(no_resends.drop("stored_at")))
+        rows = earliest_per_key(rows, "event_id", INGESTED_AT) if outdated else rows
+        by_id = balanced(rows, "id_range").sortWithinPartitions("id_range", "event_id")
+        table.swap(outdated, by_id, **batch.marks)
 
 
 def catch_up_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +174,8 @@ def start_quarantine(
             append_batch(quarantine, delivery.where("arrival <> 'on_time'"), batch)
         if batch.is_pending(counts):
             singly = delivery.selectExpr("*", "1 AS total_events", "lag_seconds AS max_lag_seconds")
-            partials = _merge_arrival_counts(singly)
-            fold_into(counts, partials, _merge_arrival_counts, "ingest_date", **batch.marks)
+            partials, layout = _merge_arrival_counts(singly), Layout("ingest_date")
+            fold_into(counts, partials, _merge_arrival_counts, layout, **batch.marks)
 
     return start(with_arrival(events), lake, QUARANTINE, sort_out, interval)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.jobs.maintenance import compact
 from strata.operators.layout import balanced
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.raw import open_raw, stream_reader
+from strata.sources.raw import ANY_AGE, open_raw, stream_reader
 from strata.sources.schemas import SOURCES
 from strata.sources.table import Table, stamped
 
@@ -56,15 +57,34 @@ class Batch:
 
 
 def read_events(
-    spark: SparkSession, data_dir: str, files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
+    max_file_age: timedelta = ANY_AGE,
 ) -> DataFrame:
     """Stream the event log if ``data_dir`` is a lakehouse, else the event files landing in it."""
-    lake = Lakehouse(spark, data_dir)
+    lake, reader = Lakehouse(spark, data_dir), stream_reader(spark, files_per_trigger, max_file_age)
     if not lake.exists():
-        return open_raw(spark, data_dir).stream(EVENTS.name, files_per_trigger)
+        return open_raw(spark, data_dir).stream(EVENTS.name, reader)
     # Compaction writes to folders with other names, so a follower never sees an event twice.
-    deliveries = f"{lake.table(EVENT_LOG).path}/{DELIVERY_PREFIX}*"
-    return stream_reader(spark, files_per_trigger).schema(EVENTS.ddl).parquet(deliveries)
+    return reader.schema(EVENTS.ddl).parquet(f"{lake.table(EVENT_LOG).path}/{DELIVERY_PREFIX}*")
+
+
+def start_always_on(
+    job: Callable[[DataFrame, Lakehouse, str | None], StreamingQuery],
+    data_dir: str,
+    lake: Lakehouse,
+    interval: str = TRIGGER_INTERVAL,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+    max_file_age: timedelta = ANY_AGE,
+) -> StreamingQuery:
+    """Let a ``start_*`` job take all waiting files as one batch, then keep it running at its pace.
+
+    Waiting files are in no order. Taken one by one, an early one would move a watermark past the
+    events of the others.
+    """
+    job(read_events(lake.spark, data_dir, None, max_file_age), lake, None).awaitTermination()
+    return job(read_events(lake.spark, data_dir, files_per_trigger, max_file_age), lake, interval)
 
 
 def backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lakehouse]:
@@ -96,13 +116,13 @@ def start(
     )
 
 
-def append_batch(table: Table, rows: DataFrame, batch: Batch) -> None:
+def append_batch(table: Table, rows: DataFrame, batch: Batch, **marks: int) -> None:
     """Append the rows of a batch to a table, stamped and in as few files as they need."""
     rows = stamped(rows)
     table.create(rows.schema)
     # A stateful stream's session has no adaptive execution and would write a file per partition of
     # its state. The union moves the write to the table's session.
-    table.append(balanced(table.read(folders=[]).unionByName(rows)), **batch.marks)
+    table.append(balanced(table.read(folders=[]).unionByName(rows)), **batch.marks, **marks)
     compact_when_due(table, batch)
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from strata.crosscheck import sql_for
 
@@ -76,3 +79,13 @@ def assert_matches_sql(
 ) -> None:
     """Fail unless a result equals that of the named cross-check SQL over an export."""
     assert_same(actual, query(export_dir, sql_for(name)), ordered)
+
+
+def mean_spread(rows: DataFrame, file: Column | str, column: str) -> float:
+    """The mean share of a column's values that lie strictly inside the range of a file."""
+    by_file = defaultdict(list)
+    for name, value in rows_of(rows.select(file, column).dropna()):
+        by_file[name].append(value)
+    values = sorted(value for held in by_file.values() for value in held)
+    inside = (bisect_left(values, v[-1]) - bisect_right(values, v[0]) for v in by_file.values())
+    return fmean(max(0, count) / len(values) for count in inside)

@@ -1,16 +1,20 @@
 """Incremental loads end where a full load would, and leave the rest of a table alone."""
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.jobs import incremental
-from strata.jobs.load import PARTITION_COLUMNS, Load
+from strata.jobs.load import CLUSTER_COLUMNS, PARTITION_COLUMNS, Load, layout_of
+from strata.operators import merge
 from strata.plans.catalog import DerivedTables, open_tables
+from strata.sources.raw import delivery_id, open_raw
 from strata.sources.schemas import INGESTED_AT
-from strata.sources.table import partition_of
-from tests.compare import assert_matches_sql, assert_same, rows_of
-from tests.exports import land_csv, odd_records, raw, write_export
+from strata.sources.table import Table, partition_of
+from tests.compare import assert_matches_sql, assert_same, mean_spread, rows_of
+from tests.exports import land_csv, odd_records, raw, records, write_export
 
 OLD, NEW = datetime(2025, 11, 1), datetime(2025, 12, 1)
 
@@ -24,7 +28,7 @@ def tables_of(spark, condition="true", **sources):
 
 def load_partitioned(lake, name, inputs):
     """Load a table, and return a function that lists the partitions that are still as loaded."""
-    Load(lake, inputs, partition_from_bytes=0).replace([name])
+    Load(lake, inputs).replace([name])
     loaded = set(lake.table(name).version().folders)
     return lambda: sorted(map(partition_of, loaded & set(lake.table(name).version().folders)))
 
@@ -87,7 +91,7 @@ def test_moved_records_and_new_costs_refresh_just_their_orders(spark, lake):
         ),
     }
     earlier = tables_of(spark, f"{INGESTED_AT} < '{NEW}'", **sources)
-    arrivals = tables_of(spark, f"{INGESTED_AT} >= '{NEW}'", **sources)
+    arrivals = {name: rows.where(f"{INGESTED_AT} >= '{NEW}'") for name, rows in sources.items()}
     bronze = tables_of(spark, **sources)
     untouched = load_partitioned(lake, "gold_fact_orders", earlier)
 
@@ -101,40 +105,86 @@ def test_late_events_top_up_their_days_once(spark, lake):
     columns = "event_id event_timestamp speed_mph _ingested_at"
     times = ["2025-11-01 08:00:00", "2025-11-02 08:00:00", "2025-11-02 09:00:00", "N/A"]
     stored = raw(spark, "raw_iot_events", columns, *((1, time, 1.004, OLD) for time in times))
-    late = raw(spark, "raw_iot_events", columns, *((2, time, 1.007, NEW) for time in times[2:]))
+    late = raw(spark, "raw_iot_events", columns, (2, times[2], 1.007, OLD), (2, "N/A", 1.007, None))
     name = "gold_kpi_iot_summary"
     untouched = load_partitioned(lake, name, tables_of(spark, raw_iot_events=stored))
+    (loaded_at,) = lake.read(name, "_loaded_at").first()
 
     for _ in range(2):
-        mart = incremental.refresh_telemetry_summary(lake, late)
+        mart = incremental.refresh_telemetry_summary(lake, late, "monday")
         assert rows_of(mart, "event_date", "total_events", "avg_speed_mph", "refreshed") == [
             (None, 2, 1.01, True),
             (date(2025, 11, 1), 1, 1.0, False),
             (date(2025, 11, 2), 3, 1.01, True),
         ]
     assert untouched() == ["event_date=2025-11-01"]
+    as_loaded = lake.table(name).read().where(F.col("_loaded_at") == loaded_at)
+    assert rows_of(as_loaded, "event_date") == [(date(2025, 11, 1),)]
+
+
+def test_records_arrive_once_whatever_their_stamps(spark, tmp_path, lake):
+    name, columns = "raw_customers", "customer_id _ingested_at"
+    first = raw(spark, name, columns, ("same", NEW))
+    Load(lake, tables_of(spark, raw_customers=first)).replace([name])
+    late = records(columns, ("same", NEW), ("equal", NEW), ("older", OLD), ("unstamped", None))
+    batch = land_csv(tmp_path / "batch", raw_customers=late)
+    incremental.run_increment(spark, batch, lake.path)
+    version = lake.table(name).version()
+    incremental.run_increment(spark, batch, lake.path)
+    assert lake.table(name).version() == version
+
+    for folder in ("sent", "sent again"):
+        named = land_csv(tmp_path / folder, raw_customers=records(columns, ("named", OLD)))
+        incremental.run_increment(spark, named, lake.path, delivery="noon")
+    stored = [key for (key,) in rows_of(lake.read(name), "customer_id")]
+    assert stored == ["equal", "named", "older", "same", "same", "unstamped"]
+
+
+@pytest.mark.parametrize("few", [True, False], ids=["few changes", "too many to broadcast"])
+def test_an_upsert_keeps_the_fact_clustered(spark, lake, sample_export, monkeypatch, capsys, few):
+    name, swap = "gold_fact_orders", Table.swap
+    Load(lake, open_tables(spark, sample_export)).replace([name], clustered=True)
+    before = lake.read(name)
+
+    def explained_swap(table, folders, rows):
+        rows.explain()
+        swap(table, folders, rows)
+
+    monkeypatch.setattr(Table, "swap", explained_swap)
+    monkeypatch.setattr(merge, "is_small", lambda _: few)
+    merge.upsert(lake.table(name), before.where("order_id % 10 = 0"), "order_id", layout_of(name))
+
+    assert_same(lake.read(name), before)
+    for column in CLUSTER_COLUMNS[name]:
+        assert mean_spread(lake.read(name), F.input_file_name(), column) < 0.6
+    above_kept_rows = capsys.readouterr().out.partition("FileScan")[0]
+    assert bool(re.search(r"\bExchange", above_kept_rows)) != few
 
 
-@pytest.mark.parametrize("partition_from_bytes", [0, 2**40], ids=["partitioned", "unpartitioned"])
 def test_interrupted_and_replayed_increments_end_like_a_full_load(
-    spark, tmp_path, lake, crash, odd_export, odd_lake, partition_from_bytes
+    spark, tmp_path, lake, crash, odd_export, odd_lake
 ):
     names = sorted(set().union(*incremental.FOLLOWED_SOURCES.values()))
     everything = odd_records()
     earlier = {name: [row for row in everything[name] if row[INGESTED_AT] < NEW] for name in names}
     later = {name: [row for row in everything[name] if row[INGESTED_AT] >= NEW] for name in names}
     old_batch = write_export(tmp_path / "earlier", **earlier)
-    load = Load(lake, open_tables(spark, old_batch), partition_from_bytes=partition_from_bytes)
+    first_delivery = delivery_id(open_raw(spark, old_batch))
+    load = Load(lake, open_tables(spark, old_batch), delivery=first_delivery)
     load.replace([*names, "raw_carriers", *PARTITION_COLUMNS], clustered=True)
 
     batch = land_csv(tmp_path / "later", **later)
-    with crash("gold_fact_orders"):
-        incremental.run_increment(spark, batch, lake.path)
+    for doomed in ("raw_iot_events", "gold_fact_orders"):
+        with crash(doomed):
+            incremental.run_increment(spark, batch, lake.path)
     written = incremental.run_increment(spark, batch, lake.path)
     incremental.run_increment(spark, old_batch, lake.path)
 
-    assert set(written) == {*names, *PARTITION_COLUMNS, incremental.TRANSACTION_LOG}
+    assert set(written) == {*names, *incremental.FOLLOWED_SOURCES}
     for name in names:
         assert_same(lake.read(name), odd_lake.read(name))
     for name in PARTITION_COLUMNS:
         assert_matches_sql(lake.read(name), name, odd_export)
+    logged = lake.read(incremental.TRANSACTION_LOG, "txn_id")
+    skipped = lake.read(incremental.SKIPPED_TRANSACTIONS, "txn_id")
+    assert_same(logged.union(skipped), lake.read("raw_inventory_transactions", "txn_id"))

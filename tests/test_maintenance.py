@@ -1,27 +1,19 @@
 """Clustering and compaction change files, never rows."""
 
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from statistics import fmean
-
 import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import load
-from strata.jobs.maintenance import cluster, compact, recluster_fact_orders
+from strata.jobs.maintenance import (
+    cluster,
+    compact,
+    compact_events,
+    event_control_totals,
+    recluster_fact_orders,
+)
 from strata.operators.layout import MEBIBYTE, file_count, scanned_bytes
 from strata.plans.catalog import open_tables
-from tests.compare import assert_matches_sql, assert_same, rows_of
-
-
-def mean_spread(rows, file, column):
-    """The mean share of a column's values that lie strictly inside the range of a file."""
-    by_file = defaultdict(list)
-    for name, value in rows_of(rows.select(file, column).dropna()):
-        by_file[name].append(value)
-    values = sorted(value for held in by_file.values() for value in held)
-    inside = (bisect_left(values, v[-1]) - bisect_right(values, v[0]) for v in by_file.values())
-    return fmean(max(0, count) / len(values) for count in inside)
+from tests.compare import assert_matches_sql, assert_same, mean_spread, rows_of
 
 
 def scattered(spark, count, files):
@@ -84,6 +76,18 @@ def test_compaction_reaches_the_target_and_then_rests(spark, lake):
     assert table.version() == version
 
 
+def test_hundreds_of_uneven_files_are_all_brought_near_the_target(spark, lake, sample_export):
+    table, target = lake.table("raw_iot_events"), 64 * 1024
+    events = open_tables(spark, sample_export).read("raw_iot_events")
+    one_large_many_tiny = F.expr("int(if(event_id % 4 = 0, pmod(hash(event_id), 200), 0))")
+    table.overwrite(events.repartitionById(200, one_large_many_tiny))
+    sizes = rows_of(table.files(), "length")
+    assert len(sizes) == 200 and sizes[0][0] < target / 8 and sizes[-1][0] > 2 * target
+
+    assert_same(compact_events(table, target), event_control_totals(events))
+    assert all(target / 2 <= size <= 2 * target for (size,) in rows_of(table.files(), "length"))
+
+
 def test_compaction_leaves_tidy_partitions_alone(spark, lake):
     table, rows = lake.table("raw_scattered"), scattered(spark, 600, files=1)
     table.overwrite(rows, "month")
@@ -100,15 +104,13 @@ def test_the_order_fact_is_reclustered_with_its_rows_unchanged(spark, sample_exp
     placed = recluster_fact_orders(spark, sample_export)
     fact = open_tables(spark, sample_export).read("gold_fact_orders", *placed.columns[:-1])
     assert_same(placed.drop("file_no"), fact)
-    assert placed.select("file_no").distinct().count() == 16
+    assert placed.select("file_no").distinct().count() == len(placed.inputFiles()) >= 16
     for column in ("order_date", "customer_id"):
         assert mean_spread(placed, "file_no", column) < 0.6
 
 
 @pytest.mark.parametrize("name", ["gold_fact_shipments", "gold_kpi_iot_summary"])
-def test_a_large_table_is_clustered_as_it_is_loaded(spark, lake, sample_export, monkeypatch, name):
-    monkeypatch.setattr(load, "_ONE_FILE_INPUT_BYTES", 0)
-    monkeypatch.setattr(load, "ROWS_PER_CLUSTERED_FILE", 100)
+def test_a_table_of_any_size_is_clustered_as_it_is_loaded(spark, lake, sample_export, name):
     load.Load(lake, open_tables(spark, sample_export)).replace([name], clustered=True)
     assert_matches_sql(lake.read(name), name, sample_export)
     for column in load.CLUSTER_COLUMNS[name]:

@@ -1,12 +1,17 @@
 """The streams: any split of the input, and a crash at any point, must give the same tables."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
 
+from strata.jobs.load import Load
 from strata.jobs.maintenance import compact
-from strata.plans.catalog import HOURLY_TABLE
+from strata.plans.catalog import HOURLY_TABLE, open_tables
+from strata.quality.reconciliation import telemetry_reconciliation
+from strata.sources.files import Folder
 from strata.sources.lakehouse import Lakehouse
+from strata.sources.table import Table, partition_of
 from strata.streaming import alerts, devices, hourly, intake, runtime
 from strata.streaming.runtime import EVENT_LOG, read_events
 from tests.compare import assert_matches_sql, assert_same, rows_of
@@ -15,10 +20,10 @@ from tests.exports import land_csv, odd_records, records
 # Per cross-check: the job, its table, and the table's partition column if that is not published.
 ORDER_FREE_JOBS = {
     "all_hours": (hourly.start_live_hours, hourly.LIVE_HOURLY_TABLE),
-    "first_event_copies": (intake.start_deduplication, intake.UNIQUE_EVENTS, "ingest_date"),
+    "first_event_copies": (intake.start_deduplication, intake.UNIQUE_EVENTS, "id_range"),
     "arrival_counts": (intake.start_quarantine, intake.ARRIVAL_COUNTS),
     "region_alerts": (alerts.start_region_alerts, alerts.REGION_ALERTS, "window_date"),
-    "device_states": (devices.start_device_state, devices.DEVICE_STATE),
+    "device_states": (devices.start_device_state, devices.DEVICE_STATE, "bucket"),
     "device_sessions": (devices.start_device_sessions, devices.DEVICE_SESSIONS, "session_date"),
 }
 
@@ -177,3 +182,93 @@ def test_a_stream_that_has_lost_its_checkpoint_is_stopped(tmp_path, lake, delive
     with pytest.raises(Exception, match="another checkpoint"):
         deliver(devices.start_device_state, events_at("20 09:00"))
     assert rows_of(lake.read(devices.DEVICE_STATE), "total_events") == [(1,)]
+
+
+def test_a_file_of_any_age_is_read_once(tmp_path, lake, deliver):
+    deliver(intake.start_event_log, events_at("20 08:00"))
+    land_csv(tmp_path / "landing", raw_iot_events=events_at("01 08:00"))
+    last_year = (datetime.now() - timedelta(days=365)).timestamp()
+    os.utime(tmp_path / "landing/raw_iot_events/2.csv", (last_year, last_year))
+    for _ in range(2):
+        deliver(intake.start_event_log)
+        assert lake.read(EVENT_LOG).count() == 2
+
+
+def test_the_always_on_rollup_loses_nothing_of_a_backlog(spark, tmp_path, lake, odd_export):
+    events = odd_records()["raw_iot_events"]
+    for first in range(12):
+        landing = land_csv(tmp_path / "landing", raw_iot_events=events[first::12])
+    lake.register_views()
+    rollup = runtime.start_always_on(hourly.start_hourly_rollup, landing, lake)
+    try:
+        assert rollup.isActive
+        shown = spark.table(f"gold.{HOURLY_TABLE}").drop("_loaded_at")
+        assert_matches_sql(shown, "completed_hours", odd_export)
+    finally:
+        rollup.stop()
+
+
+def test_every_event_is_in_an_hour_or_counted_as_dropped(spark, lake, deliver):
+    late = events_at("20 08:30", "20 11:30", "20 13:30")
+    deliver(hourly.start_hourly_rollup, events_at("20 08:10", "20 10:00"))
+    deliver(hourly.start_hourly_rollup, late, late, events_at("20 15:00"), late, [], late)
+    query = deliver(hourly.start_hourly_rollup, events_at("21 00:00"))
+
+    counts = hourly.dropped_events(spark, lake.path)
+    ((received, dropped),) = rows_of(counts, "total_events", "dropped_events")
+    in_hours, still_open = sum(count for _, count in hours_in(lake)), 1
+    assert received == 16 == in_hours + dropped + still_open and dropped >= 4
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_reconciliation_shows_late_events_and_a_stalled_stream(spark, tmp_path, lake, deliver):
+    deliver(hourly.start_hourly_rollup, events_at("19 08:00", "20 08:00", "21 08:00"))
+    deliver(hourly.start_hourly_rollup, events_at("20 09:00"))
+    unread = [*events_at("27 08:00", "28 01:00"), {"event_id": 9, "event_timestamp": "N/A"}]
+    landing = land_csv(tmp_path / "landing", raw_iot_events=unread)
+    Load(lake, open_tables(spark, landing)).replace(["raw_iot_events", "gold_kpi_iot_summary"])
+
+    report = telemetry_reconciliation(spark, lake.path)
+    assert rows_of(report.selectExpr("day(event_date)", "missing_events", "status")) == [
+        (None, 1, "untimed"),
+        (19, 0, "equal"),
+        (20, 1, "differs"),
+        (21, 1, "differs"),
+        (27, 1, "differs"),
+        (28, 1, "open"),
+    ]
+
+
+def test_an_old_resend_is_looked_up_in_its_own_range_only(lake, deliver, monkeypatch):
+    ids = [number * intake.IDS_PER_RANGE for number in range(5)]
+    deliver(intake.start_deduplication, records("event_id", *zip(ids)))
+    stored, scanned, scan = lake.table(intake.UNIQUE_EVENTS).version().folders, set(), Table._scan
+
+    def noted_scan(table, version, folders, session=None):
+        scanned.update(map(partition_of, folders))
+        return scan(table, version, folders, session)
+
+    monkeypatch.setattr(Table, "_scan", noted_scan)
+    later = datetime(2026, 1, 1)
+    resend_and_new = records("event_id _ingested_at", (ids[0], later), (ids[4] + 1, later))
+    deliver(intake.start_deduplication, resend_and_new)
+    assert scanned == {"id_range=0", "id_range=4"}
+    assert set(stored) < set(lake.table(intake.UNIQUE_EVENTS).version().folders)
+    assert lake.read(intake.UNIQUE_EVENTS).count() == 6
+
+
+def test_a_batch_rewrites_one_bucket_of_devices_and_lists_no_versions(lake, deliver, monkeypatch):
+    fleet = [{**events_at("20 08:00")[0], "device_id": f"DEV-{number}"} for number in range(40)]
+    deliver(devices.start_device_state, fleet)
+    table, listed, last_name = lake.table(devices.DEVICE_STATE), [], Folder.last_name
+    before = set(table.version().folders)
+
+    def noted_listing(folder, pattern):
+        listed.append(pattern)
+        return last_name(folder, pattern)
+
+    monkeypatch.setattr(Folder, "last_name", noted_listing)
+    deliver(devices.start_device_state, events_at("20 09:00"))
+    assert len(before - set(table.version().folders)) == 1 < len(before)
+    assert rows_of(table.read(), "total_events") == [(1,)] * 39 + [(2,)]
+    assert not any("_versions" in pattern for pattern in listed)

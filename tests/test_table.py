@@ -108,8 +108,9 @@ def test_readers_get_the_load_stamp_only_on_request(spark, lake, table):
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
-def test_a_registered_view_shows_just_the_published_rows(spark, lake, table, partition_by):
+def test_a_registered_view_always_shows_just_the_published_rows(spark, lake, table, partition_by):
     rows = frame(spark, "day date, amount int", [(MONDAY, 1), (None, 2)])
+    Lakehouse(spark, lake.path).register_views()
     for write in (
         lambda: table.create(rows.schema, partition_by),
         lambda: table.append(rows.where("day IS NULL")),
@@ -117,5 +118,20 @@ def test_a_registered_view_shows_just_the_published_rows(spark, lake, table, par
         lambda: table.append(rows),
     ):
         write()
-        lake.register_views()
         assert_same(spark.table("gold.gold_numbers"), table.read())
+
+
+def test_the_names_belong_to_the_lakehouse_that_was_registered_last(spark, tmp_path, lake, table):
+    other = Lakehouse(spark, str(tmp_path / "other"))
+    other.table("gold_numbers").overwrite(spark.range(1))
+    lake.register_views()
+    other.register_views()
+    table.overwrite(spark.range(5))
+    assert spark.table("gold.gold_numbers").count() == 1
+
+
+def test_a_handle_sees_what_other_jobs_have_published(spark, lake, table):
+    table.overwrite(spark.range(1))
+    for _ in range(2):
+        Lakehouse(spark, lake.path).table("gold_numbers").append(spark.range(1))
+    assert table.read().count() == 3
