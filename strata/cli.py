@@ -9,11 +9,14 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from strata.jobs import layers
+from strata.jobs.changes import compare_gold_loads
 from strata.jobs.daily import run_daily
-from strata.jobs.incremental import run_increment
+from strata.jobs.incremental import audited_increment, run_increment
 from strata.jobs.maintenance import optimize
+from strata.jobs.release import Releases, release_gold
 from strata.jobs.tables import rebuild
 from strata.models import demand, device_usage, dock_time, late_delivery
 from strata.operators.layout import MEBIBYTE
@@ -22,6 +25,7 @@ from strata.quality import gate, profiling, reconciliation, rules
 from strata.reports import delivery, fleet, operations, restatements, sales, slotting, stock
 from strata.session import session_builder
 from strata.sources.lakehouse import Lakehouse
+from strata.sources.raw import ANY_AGE
 from strata.streaming import alerts, devices, hourly, intake, runtime
 
 logger = logging.getLogger(__name__)
@@ -142,18 +146,39 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     rebuild(spark, Lakehouse.open(spark, args.lake).path, args.table, args.as_of, clustered=True)
 
 
-def _increment(spark: SparkSession, args: argparse.Namespace) -> None:
+def _increment(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Apply newly exported records between two daily loads."""
-    logger.info("Updated: %s", ", ".join(run_increment(spark, args.raw, args.lake)) or "nothing")
+    if args.totals:
+        return audited_increment(spark, args.raw, args.lake, args.delivery)
+    updated = run_increment(spark, args.raw, args.lake, args.delivery)
+    logger.info("Up to date: %s", ", ".join(updated) or "nothing")
+    return None
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Release gold to report readers, without the rows that break a rule, if it passes the gate."""
+    return release_gold(spark, Lakehouse.open(spark, args.lake).path, args.as_of)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store and count the rows in which a lakehouse's gold differs from an earlier one's."""
+    return compare_gold_loads(spark, args.earlier, args.lake, args.changes)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a telemetry stream until it is stopped, or once over the waiting files."""
-    files, interval = (None, None) if args.once else (args.files_per_trigger, args.interval)
-    events = runtime.read_events(spark, args.data, files)
-    if args.max_clock_lead is not None:
-        events = intake.without_fast_clocks(events, timedelta(minutes=args.max_clock_lead))
-    query = STREAMS[args.job](events, Lakehouse(spark, args.lake), interval)
+
+    def job(events: DataFrame, lake: Lakehouse, interval: str | None) -> StreamingQuery:
+        if args.max_clock_lead is not None:
+            events = intake.without_fast_clocks(events, timedelta(minutes=args.max_clock_lead))
+        return STREAMS[args.job](events, lake, interval)
+
+    lake, age = Lakehouse(spark, args.lake), timedelta(days=args.max_file_age)
+    if args.once:
+        query = job(runtime.read_events(spark, args.data, None, age), lake, None)
+    else:
+        pace = args.interval, args.files_per_trigger
+        query = runtime.start_always_on(job, args.data, lake, *pace, age)
     try:
         while not query.awaitTermination(_PROGRESS_SECONDS):
             logger.info("%s", runtime.progress(query))
@@ -161,6 +186,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query.stop()
 
 
+def _dropped(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the events that came too late for the hourly stream."""
+    return hourly.dropped_events(spark, args.lake)
+
+
 def _optimize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact and cluster tables. Stop any stream that writes to them first."""
     file_bytes = args.file_mib * MEBIBYTE if args.file_mib else None
@@ -176,7 +206,7 @@ def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Point the catalog's bronze, silver and gold views at the tables as they are now."""
+    """Serve the tables as bronze, silver and gold views, which every later write keeps current."""
     Lakehouse.open(spark, args.lake).register_views()
 
 
@@ -189,7 +219,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run an audit, a report or a model."""
     options = {name: getattr(args, name) for name in _options_of(args.report)}
-    return args.report(spark, args.data, **options)
+    if not args.released:
+        return args.report(spark, args.data, **options)
+    release = Releases(Lakehouse.open(spark, args.data)).current()
+    if release is None:
+        raise FileNotFoundError(f"No gold of {args.data} has been released")
+    return args.report(spark, release.path, **options)
 
 
 def _moment(text: str) -> datetime:
@@ -201,6 +236,8 @@ _ARGUMENTS = {
     "raw": {"help": "folder of raw CSV files or of a Parquet export"},
     "lake": {"help": "root folder of the lakehouse"},
     "data": {"help": "a lakehouse, or a folder of raw data"},
+    "earlier": {"help": "root folder of the lakehouse or release to compare with"},
+    "changes": {"help": "root folder under which the changed rows are stored"},
     "table": {"choices": [*SILVER_TABLES, *GOLD_TABLES], "metavar": "table"},
     "tables": {"nargs": "+"},
     "job": {"choices": list(STREAMS)},
@@ -208,6 +245,12 @@ _ARGUMENTS = {
     "--as-of": {"type": _moment, "default": "now", "help": "UTC time that ages count from"},
     "--warn-only": {"action": "store_true", "help": "let failed checks pass with a warning"},
     "--run-id": {"help": "skip the tables that an attempt with the same id has finished"},
+    "--delivery": {"help": "name by which a repeat is known; by default a digest of the files"},
+    "--totals": {
+        "action": "store_true", "help": "show each table's rows per day, before and after"
+    },
+    "--released": {"action": "store_true", "help": "read the released gold tables only"},
+    "--max-file-age": {"type": int, "default": ANY_AGE.days, "help": "skip files so many days old"},
     "--interval": {"default": runtime.TRIGGER_INTERVAL, "help": "time between batches"},
     "--files-per-trigger": {"type": int, "default": runtime.FILES_PER_TRIGGER},
     "--once": {"action": "store_true", "help": "take all waiting files as one batch and stop"},
@@ -223,8 +266,14 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "gold": (_gold, "lake --as-of"),
     "validate": (_validate, "lake --warn-only"),
     "rebuild": (_rebuild, "lake table --as-of"),
-    "increment": (_increment, "raw lake"),
-    "stream": (_stream, "job data lake --interval --files-per-trigger --once --max-clock-lead"),
+    "increment": (_increment, "raw lake --delivery --totals"),
+    "release": (_release, "lake --as-of"),
+    "changes": (_changes, "earlier lake changes"),
+    "stream": (
+        _stream,
+        "job data lake --interval --files-per-trigger --once --max-clock-lead --max-file-age",
+    ),
+    "dropped": (_dropped, "lake --output"),
     "optimize": (_optimize, "lake tables --file-mib"),
     "expired": (_expired, "lake"),
     "register": (_register, "lake"),
@@ -260,7 +309,7 @@ def build_parser() -> argparse.ArgumentParser:
     for report in REPORTS:
         command = reports.add_parser(report.__name__, **_help_for(report))
         command.set_defaults(run=_report, report=report)
-        for argument in ("data", "--output"):
+        for argument in ("data", "--released", "--output"):
             command.add_argument(argument, **_ARGUMENTS[argument])
         for name, default in _options_of(report).items():
             option = f"--{name.replace('_', '-')}"

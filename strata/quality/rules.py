@@ -37,11 +37,19 @@ class TableRules:
 
     def breaches(self, tables: Tables) -> DataFrame:
         """Each row's ``row_key`` and, per rule, whether the row breaks it."""
-        rows = tables.read(self.table)
+        flagged = self._flagged(tables.read(self.table), tables)
+        return flagged.selectExpr(f"string({self.key}) AS row_key", *self.names)
+
+    def with_broken_rules(self, rows: DataFrame, parents: Tables) -> DataFrame:
+        """Rows of the table, each with the names of its ``broken_rules``."""
+        broken = F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in self.names)))
+        return self._flagged(rows, parents).select(*rows.columns, broken.alias("broken_rules"))
+
+    def _flagged(self, rows: DataFrame, parents: Tables) -> DataFrame:
         for rule, (column, parent) in self.must_exist.items():
-            rows = flag_known(rows, column, tables.read(parent, column), f"meets_{rule}")
+            rows = flag_known(rows, column, parents.read(parent, column), f"meets_{rule}")
         return rows.selectExpr(
-            f"string({self.key}) AS row_key",
+            "*",
             *(f"({condition}) IS FALSE AS {rule}" for rule, condition in self.must_hold.items()),
             *(f"NOT meets_{rule} AS {rule}" for rule in self.must_exist),
         )
