@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.frames import stored, working_name
+from strata.llm.linked_groups import merged_groups
 from strata.llm.ngram_sets import SIGNATURE_WORDS, Similarity, class_of, rare_first_sets
-from strata.operators.components import connected_components
 from strata.operators.joins import broadcast_if_small, lacking_key, lookup
 from strata.operators.layout import MEBIBYTE
 
@@ -157,9 +157,7 @@ def _find_merges(sets: DataFrame, similarity: Similarity) -> list[DataFrame]:
             pairs = lacking_key(pairs, earlier.select("a", "b"))
         tried.append(stored(pairs))
         links = stored(_verified(tried[-1], sets, similarity).select("group_a", "group_b"))
-        merges.append(
-            stored(connected_components(links).selectExpr("node AS group", "component AS merged"))
-        )
+        merges.append(merged_groups(links))
 
     postings = _postings(sets).withColumn("is_stray", F.lit(True))
     crowded = math.inf

@@ -83,7 +83,8 @@ def rare_first_sets(docs: DataFrame, text: str, similarity: Similarity, blocks:
     def order_block(texts: pa.Table, replies: pa.Table) -> pa.Table:
         classes, sets = _distinct_sets(texts, similarity.words)
         keys, frequencies, _ = _unpacked(replies.sort_by("bucket"))
-        described = [_describe(each, keys, frequencies, blocks, similarity) for each in sets]
+        threshold = Fraction(*similarity.ratio)
+        described = [_describe(each, keys, frequencies, blocks, threshold) for each in sets]
         shared, signatures = (pa.array(each, pa.list_(pa.int64())) for each in zip(*described))
         sizes = pa.array(map(len, sets), pa.int32())
         return pa.table(
@@ -183,7 +184,7 @@ def _describe(
     keys: np.ndarray,
     frequencies: np.ndarray,
     buckets: int,
-    similarity: Similarity,
+    threshold: Fraction,
 ) -> tuple[np.ndarray, np.ndarray]:
     """A set's shared n-grams in order and their signatures, given its block's shared ``keys``."""
     nothing = np.empty(0, np.int64)
@@ -192,7 +193,7 @@ def _describe(
     own_keys = _counting_keys(ngrams, buckets)
     entry = np.searchsorted(keys[:-1], own_keys)
     is_shared = keys[entry] == own_keys
-    least_overlap = math.ceil(Fraction(*similarity.ratio) * len(ngrams))
+    least_overlap = math.ceil(threshold * len(ngrams))
     in_prefix = np.count_nonzero(is_shared) - least_overlap + 1
     if in_prefix <= 0:
         return nothing, nothing

@@ -6,9 +6,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import jaccard_join as module
 from strata.llm.jaccard_join import drop_near_duplicates, jaccard_join, near_duplicate_groups
+from strata.llm.linked_groups import merged_groups
 from strata.llm.ngram_sets import Similarity
 from strata.llm.queries import near_duplicate_components
 from tests.llm.corpora import assert_same_rows, by_id, numbered, prose, rows_of, words_of
@@ -108,3 +110,10 @@ def test_one_whole_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(everything, Similarity(1, 0.8))
     assert kept.columns == docs.columns
     assert by_id(kept, "doc_id") == [0, 2, 3, 4, 5, 6, 7, 9, 10]
+
+
+def test_a_long_chain_of_links_over_many_batches_is_one_group(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 400})
+    shuffled = spark.range(1_000).where("id <> 500").orderBy(F.hash("id"))
+    merges = merged_groups(shuffled.selectExpr("binary(string(id))", "binary(string(id + 1))"))
+    assert sorted(row["count"] for row in merges.groupBy("merged").count().collect()) == [500, 501]
