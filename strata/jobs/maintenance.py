@@ -122,5 +122,5 @@ def with_file_numbers(table: Table) -> DataFrame:
     names = sorted(path.rpartition("/load=")[2] for path in rows.inputFiles())
     listed = F.split(F.lit("\n".join(names)), "\n")
     files = table.spark.range(1).select(F.posexplode(listed).alias("file_no", "file"))
-    placed = rows.withColumn("file", F.substring_index("_metadata.file_path", "/load=", -1))
+    placed = rows.withColumn("file", F.substring_index(F.input_file_name(), "/load=", -1))
     return lookup(placed, broadcast_if_small(files), "file")

@@ -95,7 +95,7 @@ def z_ordered(
     tell rows apart; it lets those of one crowded position spread over several files.
     """
     outer = [partition_by] if partition_by else []
-    row_count, partitions, cut_points = _survey(rows, columns, outer)
+    row_count, partitions, cut_points = _statistics(rows, columns, outer)
     files = max(min_files, 2 * partitions * len(outer), math.ceil(row_count / rows_per_file))
     # Ranks need only be fine enough to cut each file into a few dozen cells.
     bits = min(_RANK_BITS, math.ceil(math.log2(files) / len(columns)) + 3)
@@ -127,7 +127,7 @@ def _advanced(rank: str, stride: int, cut_points: Column, column: str) -> Column
     return F.when(is_below, F.col(rank) + stride).otherwise(F.col(rank))
 
 
-def _survey(
+def _statistics(
     rows: DataFrame, columns: Sequence[str], outer: Sequence[str]
 ) -> tuple[float, int, dict[str, Column]]:
     """In one pass, about how many rows and partitions there are, and each column's quantiles.

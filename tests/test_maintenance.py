@@ -11,7 +11,7 @@ from strata.jobs.maintenance import (
     event_control_totals,
     recluster_fact_orders,
 )
-from strata.operators.layout import MEBIBYTE, file_count, scanned_bytes
+from strata.operators.layout import MEBIBYTE, Layout, file_count, scanned_bytes
 from strata.plans.catalog import open_tables
 from tests.compare import assert_matches_sql, assert_same, mean_spread, rows_of
 
@@ -48,6 +48,21 @@ def test_clustering_narrows_both_columns_despite_a_hot_key(spark, lake, partitio
     assert sizes.agg(F.max("count")).first()[0] < 2 * 12_000 / 32
 
 
+def test_rows_are_computed_once_however_often_clustering_looks_at_them(spark, lake):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(customer):
+        computed.add(1)
+        return customer
+
+    rows = scattered(spark, 900, files=2).withColumn("customer", counted("customer"))
+    with Layout(cluster_by=("day", "customer"), rows_per_file=30).arranged(rows) as arranged:
+        lake.table("gold_scattered").overwrite(arranged)
+    assert computed.value == 900
+    assert len(lake.read("gold_scattered").inputFiles()) == 30
+
+
 def test_an_interrupted_rewrite_leaves_the_old_files(spark, lake, crash):
     table = lake.table("gold_scattered")
     table.overwrite(scattered(spark, 100, files=4))
