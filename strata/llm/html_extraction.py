@@ -21,7 +21,7 @@ from strata.llm.html_lines import page_lines
 WINDOW = 3
 SURGE_SHARE = 0.4
 
-# Text counts so many times its length for each landmark, main or article, that encloses it.
+# Text counts so many times its length for each landmark that encloses it.
 _LANDMARK_WEIGHT = 8
 
 

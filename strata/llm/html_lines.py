@@ -53,7 +53,10 @@ _MENU_LINKS = 3
 
 @dataclass
 class Line:
-    """A block of text. ``landmarks`` counts the main and article elements around it."""
+    """A block of text.
+
+    ``landmarks`` counts which of these enclose it: a main element, an article, a headline's box.
+    """
 
     text: str
     links: int
@@ -71,6 +74,7 @@ class _Element:
     box: _Element | None = None
     article: _Element | None = None
     in_main: bool = False
+    in_headed_box: bool = False
     is_furniture: bool = False
     holds_headline: bool = False
     chars: int = 0
@@ -135,7 +139,7 @@ class _Page:
 
     def finish(self) -> list[Line]:
         self._end_line()
-        self._settle_furniture()
+        self._settle_marks()
         lines = [(block, _line(block, pieces)) for block, pieces in self._blocks]
         links_in_list: Counter[int] = Counter()
         for block, line in lines:
@@ -159,9 +163,10 @@ class _Page:
             self._blocks.append((self._current.block, self._pieces))
         self._pieces = []
 
-    def _settle_furniture(self) -> None:
-        """Pass the mark down to children, unless the marked element turns out to wrap the page."""
+    def _settle_marks(self) -> None:
+        """Pass marks down to children. What wraps most of the page is no furniture after all."""
         for element in reversed(self._elements):
+            element.box.in_headed_box |= element.tag == "h1"
             element.parent.chars += element.chars
             element.parent.holds_headline |= element.holds_headline
         for element in self._elements:
@@ -170,6 +175,7 @@ class _Page:
             if is_wrapper and element.tag not in _FURNITURE_TAGS | {"header"}:
                 element.is_furniture = False
             element.is_furniture |= element.parent.is_furniture
+            element.in_headed_box |= element.parent.in_headed_box
 
 
 def _child(parent: _Element, tag: str, rest: str) -> _Element:
@@ -204,10 +210,12 @@ def _line(block: _Element, pieces: list[tuple[str, _Element, bool]]) -> Line:
     shown = [(text, is_link) for text, element, is_link in pieces if not element.is_furniture]
     linked = [len(text.strip()) for text, is_link in shown if is_link and not text.isspace()]
     text = " ".join("".join(text for text, _ in shown).split())
-    return Line(text, len(linked), sum(linked), block.in_main + (block.article is not None))
+    landmarks = block.in_main + block.in_headed_box + (block.article is not None)
+    return Line(text, len(linked), sum(linked), landmarks)
 
 
 def _is_mostly_links(line: Line) -> bool:
+    """Whether links make up two thirds of the line, leaving aside a separator after each."""
     return 3 * line.linked_chars > 2 * (len(line.text) - 3 * line.links)
 
 

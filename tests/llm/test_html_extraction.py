@@ -33,7 +33,7 @@ LAYOUTS = {
     "unnamed divs": f"""<div class="k1">{prose(9, 20)}</div><div class="k2"><ul>{LINKS}</ul></div>
         <div class="k3"><h1>Headline</h1><div class="k4">{BODY}</div></div>
         <div class="k5"><div><b>Ann</b><p>{prose(10, 25)}</p></div>
-        <div><b>Bo</b><p>{prose(11, 25)}</p></div></div><div class="k6">{prose(14, 20)}</div>""",
+        <div><b>Bo</b><p>{prose(11, 250)}</p></div></div><div class="k6">{prose(14, 20)}</div>""",
     "divs for paragraphs": f"""<div class="k1">{prose(9, 20)}</div>
         <div><div>Headline</div>{BODY.replace("p>", "div>")}</div>
         <div class="k6">{prose(14, 9)}</div>""",
