@@ -74,7 +74,7 @@ def test_the_order_fact_joins_without_shuffling_its_totals_again(odd_lake, plan_
 
 
 def test_all_rules_of_a_table_share_one_scan(odd_lake, plan_of):
-    scanned = re.findall(r"/gold/(\w+)/", plan_of(count_violations(odd_lake)))
+    scanned = re.findall(r"FileScan.*?/gold/(\w+)/", plan_of(count_violations(odd_lake)))
     assert len(scanned) == len(set(scanned)) == 6
 
 
