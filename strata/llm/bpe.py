@@ -34,10 +34,15 @@ def load_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: dict[bytes, int], text: str = "text", with_decoded: bool = False
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    text: str = "text",
+    packed: bool = False,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Add each text's ``token_ids``. No token is special, and of equal pairs the leftmost merges.
 
+    The ids are an array, or if ``packed`` the little-endian 32-bit integers that trainers read.
     ``with_decoded`` also adds ``decoded``, as ``decode`` would, without a second trip to Python.
 
     A null or empty text has no tokens. A text or word of any length is encoded whole.
@@ -45,9 +50,11 @@ def encode(
 
     def convert(codec: Codec, texts: pa.Array) -> list[pa.Array]:
         ids = codec.encode(texts)
-        return [ids, codec.decode(ids)] if with_decoded else [ids]
+        decoded = [codec.decode(ids)] if with_decoded else []
+        return [_packed(ids) if packed else ids, *decoded]
 
-    fields = {"token_ids": "array<int>"} | ({"decoded": "binary"} if with_decoded else {})
+    fields = {"token_ids": "binary" if packed else "array<int>"}
+    fields |= {"decoded": "binary"} if with_decoded else {}
     return _with_converted(docs, ranks, text_or_empty(text), convert, fields)
 
 
@@ -64,6 +71,10 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") ->
     return _with_converted(docs, ranks, F.col(ids), convert, {"decoded": "binary"})
 
 
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return pa.array([each.values.to_numpy().astype("<u4").tobytes() for each in ids], pa.binary())
+
+
 def _with_converted(
     docs: DataFrame,
     ranks: dict[bytes, int],

@@ -69,7 +69,7 @@ GROUP BY text
 
 # A word takes one step per merge, so a longer one is merged in segments, which are then joined.
 _SEGMENT_BYTES = 256
-_ROWS_PER_QUERY = 2**19
+_ROWS_PER_QUERY = 2**17
 # The bytes with which white space can begin in UTF-8.
 _SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 

@@ -7,12 +7,10 @@ digests, so that two runs are cheap to compare.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterable
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,16 +144,11 @@ def document_tokens(
     spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's number of tokens, and digests of the ids and of the bytes they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
     docs = read_table(spark, corpus_dir, "documents")
-    return bpe.encode(docs, production_ranks(tokenizer_dir), with_decoded=True).select(
+    encoded = bpe.encode(docs, production_ranks(tokenizer_dir), packed=True, with_decoded=True)
+    return encoded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
