@@ -5,10 +5,8 @@ Everything happens within a row, in Spark's own functions, so there is no shuffl
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from strata.llm.frames import text_or_empty, with_fields
 _SENTENCE_END = r"""[.!?…:]["'”’»)\]]*+(?:\s|\z)|[。！？؟।]"""
 # Marks that prose uses sparingly, and those that stand between the entries of a menu.
 _SYMBOL = r"[!#$%&*+<=>?@\\^_{|}~]"
-_SEPARATOR = r"[|›→•·]|\s[>»/]\s"
+_SEPARATORS = ("|", "›", "→", "•", "·", " > ", " » ", " / ")
 _LEAST_SYMBOLS = 4
 _LEAST_SEPARATORS = 2
 
@@ -133,9 +131,13 @@ def _is_navigation(line: Column, rules: QualityRules) -> Column:
         is_dense = F.length(line) <= (separators + 1) * rules.max_menu_entry_chars
         return (separators >= _LEAST_SEPARATORS) & is_dense
 
+    def occurrences(separator: str) -> Column:
+        removed = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
+        return removed / len(separator.encode())
+
     label = F.lower(F.regexp_replace(line, r"^\P{L}+|\P{L}+\z", ""))
     is_label = (F.length(line) <= rules.max_menu_entry_chars) & label.isin(*rules.navigation_labels)
-    return is_label | let(F.regexp_count(line, F.lit(_SEPARATOR)), is_menu)
+    return is_label | let(sum(map(occurrences, _SEPARATORS)), is_menu)
 
 
 def _is_boilerplate(line: Column, rules: QualityRules) -> Column:
@@ -191,22 +193,37 @@ def _word_measures(words: Column) -> Column:
 def _repeated_window_starts(words: Column) -> Column:
     """Where the windows begin that occur more than once, in ascending order.
 
-    Sorting the windows by their 64-bit hash puts equal ones side by side.
+    Sorting the windows puts equal ones side by side. They are first sorted as plain numbers, a
+    short hash above the start, which is cheap. Only those that then have a twin are sorted by their
+    words.
     """
 
-    def window(_: Column, start: Column) -> Column:
-        members = (words[start + offset] for offset in range(_REPEAT_WINDOW))
-        return record(hash=F.xxhash64(*members), start=start)
+    def members(start: Column) -> list[Column]:
+        return [words[start], *(words[start + offset] for offset in range(1, _REPEAT_WINDOW))]
 
-    def with_twin(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            twins = (entry["hash"].eqNullSafe(F.get(ordered, i + side)["hash"]) for side in (-1, 1))
-            return reduce(operator.or_, twins)
+    def numbered(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*members(start)), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return record(words=F.concat_ws(" ", *members(start)), start=start)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), with_twin)
+    suspects = _with_twin(F.transform(first_words, numbered), lambda each: F.shiftright(each, 32))
+    repeats = _with_twin(F.transform(suspects, spelled), lambda each: each["words"])
+    return F.sort_array(repeats["start"])
+
+
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key``, which must be their leading part, another value has too."""
+
+    def among(ordered: Column) -> Column:
+        def equals(value: Column, i: Column) -> Column:
+            return key(value).eqNullSafe(key(F.get(ordered, i)))
+
+        return F.filter(ordered, lambda value, i: equals(value, i - 1) | equals(value, i + 1))
+
+    return let(F.sort_array(values), among)
 
 
 def _words_covered(starts: Column) -> Column:
