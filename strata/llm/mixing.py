@@ -4,8 +4,8 @@ Spark sums the tokens of every combination of the three. Iterative proportional
 the sampling probabilities of these cells to each target in turn until all are met, and each
 document is kept with its cell's probability. The texts are never shuffled.
 
-Values that the targets do not name are pooled. The number of cells, which are all that the driver
-sees, is therefore set by the targets and not by the corpus.
+Values that the targets do not name are pooled. Only the cells are collected, and their number is
+therefore set by the targets and not by the corpus.
 """
 
 from __future__ import annotations
@@ -70,6 +70,7 @@ def mix_to_targets(
     tokens: str = "n_tokens",
     identity: Sequence[str] = ("doc_id",),
     seed: int = 0,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Add each document's sampling ``probability``, and whether it was ``sampled``.
 
@@ -81,6 +82,8 @@ def mix_to_targets(
     The draw is a hash of the ``identity`` columns and the ``seed``, the same on every run; rows
     that agree in them, nulls included, share a draw. A null or negative token count is 0, and such
     a document is sampled like the others of its cell.
+
+    ``docs`` are read twice, unless their ``totals`` of tokens by the target columns are given.
     """
     shape = [len(marginal.shares) + 1 for marginal in targets.values()]
     if math.prod(shape) > MAX_CELLS:
@@ -89,8 +92,8 @@ def mix_to_targets(
         raise ValueError("keep_share must lie between 0 and 1")
 
     cell, chance = working_name(), working_name()
-    placed = docs.withColumn(cell, _cell_number(targets))
-    cells = placed.groupBy(cell).agg(F.sum(_token_count(tokens))).toArrow().sort_by(cell)
+    by_cell = (docs if totals is None else totals).groupBy(_cell_number(targets).alias(cell))
+    cells = by_cell.agg(F.sum(_token_count(tokens))).toArrow().sort_by(cell)
     numbers, sizes = (column.to_numpy() for column in cells.columns)
     wanted = [np.array([marginal.rest, *marginal.shares.values()]) for marginal in targets.values()]
     probabilities = rake(sizes, np.unravel_index(numbers, shape), wanted, keep_share)
@@ -98,7 +101,7 @@ def mix_to_targets(
     calibrated = docs.sparkSession.createDataFrame(pa.table({cell: numbers, chance: probabilities}))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _DRAW_BITS) / 2**_DRAW_BITS
     return (
-        lookup(placed, F.broadcast(calibrated), cell)
+        lookup(docs.withColumn(cell, _cell_number(targets)), F.broadcast(calibrated), cell)
         .withColumns({"probability": F.col(chance), "sampled": draw < F.col(chance)})
         .drop(cell, chance)
     )

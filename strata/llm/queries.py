@@ -11,7 +11,7 @@ import os
 from collections.abc import Iterable
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, spans, top_k_search
@@ -78,27 +78,18 @@ def _span_report(docs: DataFrame, base: str, kinds: Iterable[str]) -> DataFrame:
 
 
 def tempered_mix(docs: DataFrame) -> DataFrame:
-    """Sample 60% of the tokens, with less weight on the largest sources, languages and topics.
-
-    Returns, per document and without its text, the columns that decide and the decision.
-    ``identity`` is ``document_identity()``.
-    """
-    identified = with_profile(docs).withColumn("identity", document_identity())
-    profiles = stored(identified.select("doc_id", "identity", *MIX_COLUMNS, "n_tokens"))
-    targets = {
-        name: tempered_marginal(profiles, name, "n_tokens", MIX_EXPONENT) for name in MIX_COLUMNS
-    }
-    return mix_to_targets(profiles, targets, MIX_KEEP_SHARE, identity=["identity"])
-
-
-def document_identity() -> Column:
-    """A hash that tells documents apart even where their ids are null or repeated."""
-    return F.xxhash64("doc_id", "text", F.isnull("source"), "source", "lang")
+    """Mark 60% of the tokens, with less weight on the largest sources, languages and topics."""
+    profiled = with_profile(docs)
+    totals = stored(profiled.groupBy(*MIX_COLUMNS).agg(F.sum("n_tokens").alias("n_tokens")))
+    targets = {by: tempered_marginal(totals, by, "n_tokens", MIX_EXPONENT) for by in MIX_COLUMNS}
+    identity = ("doc_id", "text")
+    return mix_to_targets(profiled, targets, MIX_KEEP_SHARE, identity=identity, totals=totals)
 
 
 def document_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document with its probability in the ``tempered_mix``, and whether it was sampled."""
-    return tempered_mix(read_table(spark, corpus_dir, "documents")).drop("identity")
+    mix = tempered_mix(read_table(spark, corpus_dir, "documents"))
+    return mix.select("doc_id", *MIX_COLUMNS, "n_tokens", "probability", "sampled")
 
 
 def documents_without_boilerplate(spark: SparkSession, corpus_dir: str) -> DataFrame:
