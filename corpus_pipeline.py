@@ -18,8 +18,7 @@ from strata.llm.jaccard_join import drop_near_duplicates
 from strata.llm.line_dedup import remove_boilerplate_lines
 from strata.llm.ngram_sets import Similarity
 from strata.llm.quality_rules import apply_quality_rules
-from strata.llm.queries import document_identity, production_ranks, tempered_mix
-from strata.operators.joins import broadcast_if_small, having_key
+from strata.llm.queries import production_ranks, tempered_mix
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -58,10 +57,7 @@ def sample_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     or go together.
     """
     prepare_session(spark)
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    sampled = stored(tempered_mix(docs).where("sampled").select("identity"))
-    identified = docs.withColumn("identity", document_identity())
-    return having_key(identified, broadcast_if_small(sampled)).select(*DOCUMENT_COLUMNS)
+    return tempered_mix(docs).where("sampled").select(*DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
