@@ -140,6 +140,20 @@ def test_records_arrive_once_whatever_their_stamps(spark, tmp_path, lake):
     assert stored == ["equal", "named", "older", "same", "same", "unstamped"]
 
 
+def test_control_totals_show_what_the_movement_log_took_and_passed_over(spark, tmp_path, lake):
+    name, columns = "raw_inventory_transactions", "txn_id txn_timestamp qty_change"
+    first = raw(spark, name, columns, (1, "2025-01-02 08:00:00", 5))
+    Load(lake, tables_of(spark, raw_inventory_transactions=first)).replace([name])
+    new = [(2, "2025-01-02 09:00:00", 2), (3, "2025-01-02 08:00:00", -1), (4, "N/A", None)]
+    batch = land_csv(tmp_path / "batch", raw_inventory_transactions=records(columns, *new))
+    assert rows_of(incremental.audited_increment(spark, batch, lake.path)) == [
+        ("movement_log", date(2025, 1, 2), 1, 2, 7.0),
+        (name, date(2025, 6, 1), 1, 4, None),
+        ("skipped_movements", None, 0, 1, 0.0),
+        ("skipped_movements", date(2025, 1, 2), 0, 1, -1.0),
+    ]
+
+
 @pytest.mark.parametrize("few", [True, False], ids=["few changes", "too many to broadcast"])
 def test_an_upsert_keeps_the_fact_clustered(spark, lake, sample_export, monkeypatch, capsys, few):
     name, swap = "gold_fact_orders", Table.swap

@@ -103,6 +103,13 @@ def test_hundreds_of_uneven_files_are_all_brought_near_the_target(spark, lake, s
     assert all(target / 2 <= size <= 2 * target for (size,) in rows_of(table.files(), "length"))
 
 
+def test_a_table_without_files_needs_no_compaction(spark, lake):
+    table = lake.table("raw_scattered")
+    table.create(spark.range(0).schema)
+    compact(table)
+    assert table.version().number == 1
+
+
 def test_compaction_leaves_tidy_partitions_alone(spark, lake):
     table, rows = lake.table("raw_scattered"), scattered(spark, 600, files=1)
     table.overwrite(rows, "month")
