@@ -28,8 +28,7 @@ JOIN vocabulary AS tail ON tail.hex = substring(whole.hex, whole.cut + 1)
 
 # A row is a token of a word, the bytes from start to stop that it covers, and the token after it.
 # Each step finds every word's leftmost pair of least rank, packed into one number. The pair's left
-# row goes, its right row becomes the merged token, and the row before them learns of its new
-# neighbour.
+# row goes, its right row becomes the merged token, and the row before gets a new neighbour.
 MERGE_WORDS_SQL = """
 WITH RECURSIVE state AS (
     SELECT word, start, start + 1 AS stop, token, following, false AS is_final FROM word_bytes

@@ -31,8 +31,7 @@ def extract_main_text(
     """Add each page's article as ``text``: its blocks in order, joined by single spaces.
 
     Lengths are summed over ``window`` lines, and a surge is a sum of at least ``surge_share`` of
-    the page's highest. So the shortest article is still found, and equally high surges are all
-    kept.
+    the page's highest. So the shortest article is still found, and equal surges are all kept.
 
     A null or empty page, or one without an article, gives the empty text. A page of any length is
     read whole, and faulty or cut-off markup is read as far as it goes.

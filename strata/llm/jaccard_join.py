@@ -146,8 +146,7 @@ def _find_merges(sets: DataFrame, similarity: Similarity) -> list[DataFrame]:
 
     Two classes need no comparing once they are in one group. So each n-gram's postings are first
     compared with two leaders among them, which gathers any number of near copies in linear time.
-    That is repeated while it thins out crowded n-grams. Last, all remaining pairs across groups are
-    tried.
+    That is repeated while it thins out crowded n-grams. Last come all other pairs across groups.
     """
     merges: list[DataFrame] = []
     tried: list[DataFrame] = []

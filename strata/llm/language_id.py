@@ -96,8 +96,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
 
     The score is the winner's lead over the runner-up, as a share of its own count. A tie scores 0
     and goes to the language that had more training rows. A text of any length is read whole. One
-    that is null or has no letter is ``und`` with score 0, as is every text if no language was
-    learned.
+    that is null or has no letter is ``und`` with score 0, as is any text if nothing was learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(filters))
 
@@ -114,8 +113,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts end to end as lower-case code points, 0 for a non-letter, and where each begins.
 
-    Each is padded with non-letters to a multiple of eight, so that it fills whole bytes of a
-    bitmap.
+    Each is padded with non-letters to a multiple of eight, to fill whole bytes of a bitmap.
     """
     padded = [f" {text}" + " " * (8 - (len(text) + 1) % 8) for text in texts.to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)

@@ -38,8 +38,7 @@ class Similarity:
     """Two texts link if the Jaccard similarity of their sets of n-grams reaches ``threshold``.
 
     Words lie between ASCII white space, with A to Z in lower case, and an n-gram is ``words`` of
-    them. A shorter text is one n-gram. A null text, or one without a word, has none and links to
-    nothing.
+    them. A shorter text is one n-gram. A null or wordless text has none and links to nothing.
     """
 
     words: int = 5

@@ -62,11 +62,9 @@ _ENDINGS = ("", ".", ", thanks", " and so on", "\nNext line", "!!", ") or else",
 def starter_sentences(spark: SparkSession, count: int = 6_000) -> DataFrame:
     """So many made-up sentences, each a ``text`` with its true ``spans``, the same on every run.
 
-    Each holds one random value in a personal or a look-alike format, after a telling or a plain
-    word.
+    Each holds one random value in a personal or look-alike format, after a telling or plain word.
     """
-    # Each case is a format, the words that may come before it, and the kind of data that it then
-    # is.
+    # Each case is a format, the words that may come before it, and the kind of data that it is.
     cases = [(form, _PLAIN_OPENINGS + OTHER_CUES, None) for form in _HARMLESS]
     for kind, forms in _PERSONAL.items():
         for form in forms:

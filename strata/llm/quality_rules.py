@@ -194,8 +194,7 @@ def _repeated_window_starts(words: Column) -> Column:
     """Where the windows begin that occur more than once, in ascending order.
 
     Sorting the windows puts equal ones side by side. They are first sorted as plain numbers, a
-    short hash above the start, which is cheap. Only those that then have a twin are sorted by their
-    words.
+    short hash above the start, which is cheap. Only those with a twin are sorted by their words.
     """
 
     def members(start: Column) -> list[Column]:

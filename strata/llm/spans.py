@@ -19,8 +19,7 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty text.
 
-    Each is a span with its ``value``, and the text ``before`` and ``after`` it up to the next
-    match.
+    Each is a span with its ``value``, and the unmatched text ``before`` and ``after`` it.
     """
 
     def locate(values: Column, gaps: Column) -> Column:

@@ -43,8 +43,7 @@ def quantised(rows: DataFrame, key: str, vector: str, scale: float) -> DataFrame
 def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
     """Index ``quantised`` vectors as a table with one row per block of about ``block_rows``.
 
-    Blocks are chosen by hash, so equal vectors spread evenly. Rows equal in id and vector count
-    once.
+    Blocks are chosen by hash, so equal vectors spread out. Rows equal in id and vector count once.
     """
     distinct = stored(vectors.distinct())
     blocks = max(1, math.ceil(distinct.count() / block_rows))
@@ -158,8 +157,7 @@ def _weighted_sums(
     """Each query's bit-sliced scores, and the constant that must be added to them.
 
     Each bit of the weights selects a subset of every group, whose sum is shifted by that bit's
-    place. The sign bit counts negatively, and subtracting a bitmap is adding its complement, less
-    one.
+    place. The sign bit counts negatively, and to subtract a bit is to add its complement less one.
     """
     sign_bit = int(np.abs(weights).max()).bit_length()
     grouped = weights.reshape(len(weights), -1, _COMPONENTS_PER_GROUP)
