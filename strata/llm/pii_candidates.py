@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,12 +89,34 @@ def _is_phone(value: Column) -> Column:
     return F.length(digits_of(value)).between(8, 15)
 
 
+def _per_kind(
+    text: Column, search: Callable[[Column, str], Column], kinds: Iterable[str]
+) -> Column:
+    """The results of ``search`` for each kind in turn.
+
+    No address lacks an at sign, plain or spelled out, and no number a digit. A text without any is
+    searched as the empty text, which spares it the slow patterns.
+    """
+    has_at = text.contains("@") | text.contains("at]") | text.contains("at)")
+    texts = record(
+        email=F.when(has_at, text).otherwise(""),
+        number=F.when(text.rlike("[0-9]"), text).otherwise(""),
+    )
+
+    def search_all(texts: Column) -> Column:
+        return F.concat(*(search(texts[k if k == "email" else "number"], k) for k in kinds))
+
+    return let(texts, search_all)
+
+
 def strict_spans(text: Column) -> Column:
     """The well-formed addresses and numbers of a text, by kind and then by start."""
     checks = {"ip": _is_ip, "card": _is_card, "phone": _is_phone}
-    return F.concat(
-        *(valid_spans(text, kind, form, checks.get(kind)) for kind, form in STRICT_FORMATS.items())
-    )
+
+    def search(text: Column, kind: str) -> Column:
+        return valid_spans(text, kind, STRICT_FORMATS[kind], checks.get(kind))
+
+    return _per_kind(text, search, STRICT_FORMATS)
 
 
 def candidates(text: Column) -> Column:
@@ -102,7 +126,7 @@ def candidates(text: Column) -> Column:
         features = (F.coalesce(each.cast("double"), F.lit(0.0)) for each in _features(match))
         return record(span=as_span(match), features=F.array(*features))
 
-    proposed = F.concat(*(matches(text, kind, pattern) for kind, pattern in GENERATORS.items()))
+    proposed = _per_kind(text, lambda text, kind: matches(text, kind, GENERATORS[kind]), GENERATORS)
     return F.transform(proposed, describe)
 
 
