@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import in_chunks
 from strata.llm.bpe_codec import Codec
+from strata.llm.bpe_words import word_pattern
 from strata.llm.frames import text_or_empty, with_fields
 
 _CHUNK_SIZE = 2**23
@@ -82,11 +83,11 @@ def _with_converted(
     convert: Callable[[Codec, pa.Array], list[pa.Array]],
     fields: dict[str, str],
 ) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, word_pattern()))
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with closing(Codec(shared.value)) as codec:
+        with closing(Codec(*shared.value)) as codec:
             for batch in batches:
                 for chunk in in_chunks(batch, _CHUNK_SIZE):
                     yield pa.StructArray.from_arrays(convert(codec, chunk), list(fields))

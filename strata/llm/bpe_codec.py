@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
@@ -10,13 +11,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from strata.llm.batches import in_chunks, offsets_of
 
-# The pattern that cuts a text into the words that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Two tokens merge if their bytes together are a token, whose id is also the rank of the merge.
 MERGE_TABLE_SQL = """
 CREATE TABLE merges AS
@@ -74,14 +71,18 @@ _SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 class Codec:
-    """Encodes and decodes Arrow arrays. ``ranks`` gives each token's id and holds all 256 bytes."""
+    """Encodes and decodes Arrow arrays.
+
+    ``ranks`` gives each token's id and holds all 256 bytes. ``pattern`` is the ``word_pattern``,
+    which takes too long to build in every task.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: re.Pattern[str]) -> None:
         self._bytes_of = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(ranks.keys(), pa.binary())
         self._ids = pa.array(ranks.values(), pa.int32())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._pattern = pattern
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         entries = pa.table({"id": self._ids, "hex": [token.hex() for token in ranks]})
         self._database.register("entries", entries)
@@ -95,9 +96,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Whatever the texts have in common is split and merged only once."""
         fragments, per_text = _fragments(texts)
-        split = [
-            self._pattern.findall(each, concurrent=False) for each in fragments.dictionary.tolist()
-        ]
+        split = [self._pattern.findall(each) for each in fragments.dictionary.tolist()]
         words = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
         of_words = self._encode_words(words.dictionary).take(words.indices)
         of_fragments = _concatenated(of_words, [len(each) for each in split])

@@ -13,7 +13,8 @@ import pytest
 import tiktoken
 
 from strata.llm import bpe
-from strata.llm.bpe_codec import SPLIT_PATTERN, Codec
+from strata.llm.bpe_codec import Codec
+from strata.llm.bpe_words import SPLIT_PATTERN, word_pattern
 from strata.llm.queries import document_tokens, production_ranks
 from tests.llm.corpora import assert_same_rows, by_id, numbered, rows_of
 
@@ -25,7 +26,7 @@ def _tiktoken(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 def _assert_encoded_as_by_tiktoken(ranks: dict[bytes, int], texts: list[str]) -> None:
-    with closing(Codec(ranks)) as codec:
+    with closing(Codec(ranks, word_pattern())) as codec:
         ids = codec.encode(pa.array(texts))
         assert ids.to_pylist() == _tiktoken(ranks).encode_ordinary_batch(texts)
         assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
@@ -55,6 +56,26 @@ def test_jumbled_spaces_scripts_and_contractions(ranks):
     _assert_encoded_as_by_tiktoken(ranks, [*texts, "<|endoftext|>"])
 
 
+def test_letters_and_digits_of_recent_unicode_versions(ranks):
+    recent = "\u1c89\u088f\ua7ce\U000105c0\U00010940\U00010d40\U00011de0\U000323b0"
+    _assert_encoded_as_by_tiktoken(ranks, [f"a{each}'s 1{each}'ll {each}." for each in recent])
+
+
+@pytest.mark.parametrize("lead", ["a", "1", "!"])
+def test_every_character_continues_the_same_words_as_in_tiktoken(lead):
+    # With these ranks, the lead stays a token of its own only where its word ends.
+    singles = [bytes([byte]) for byte in range(256)]
+    tokens = [*singles, *(lead.encode() + single for single in singles)]
+    encoding = _tiktoken({token: rank for rank, token in enumerate(tokens)})
+    pairs = [lead + chr(point) for point in (*range(0xD800), *range(0xE000, 0x110000))]
+    pattern = word_pattern()
+    assert not [
+        pair
+        for pair in pairs
+        if (encoding.encode_ordinary(pair)[0] == ord(lead)) != (pattern.match(pair)[0] == lead)
+    ]
+
+
 def test_very_long_words(ranks):
     letters = "".join(random.Random(0).choices(string.ascii_letters, k=8_000))
     texts = [
