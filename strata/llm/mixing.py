@@ -1,36 +1,24 @@
 """Sample a corpus so that its tokens meet target shares by source, language and topic at once.
 
-Spark sums the tokens of every combination of the three. Iterative proportional fitting then scales
-the sampling probabilities of these cells to each target in turn until all are met, and each
-document is kept with its cell's probability. The texts are never shuffled.
-
-Values that the targets do not name are pooled. Only the cells are collected, and their number is
-therefore set by the targets and not by the corpus.
+Spark sums the tokens of every combination of the three. Iterative proportional fitting (see
+``raking``) then scales the sampling probabilities of these cells to each target in turn until all
+are met, and each document is kept with its cell's probability. The texts are not shuffled unless
+the cells are too many to broadcast.
 """
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.frames import working_name
-from strata.operators.joins import lookup
-
-logger = logging.getLogger(__name__)
-
-MAX_CELLS = 2_000_000
+from strata.llm.frames import stored, working_name
+from strata.llm.raking import cell_key, rake
+from strata.operators.joins import broadcast_if_small, lookup
 
-_MAX_SWEEPS = 500
-_TOLERANCE = 1e-6
 _DRAW_BITS = 53
-_LARGEST_WEIGHT = 1e100
 
 
 @dataclass(frozen=True)
@@ -43,121 +31,70 @@ class Marginal:
     shares: Mapping[str, float]
     rest: float = 0.0
 
+    def label(self, value: Column) -> Column:
+        """The value if it has a share of its own, else null."""
+        return F.when(value.isin(*self.shares), value)
 
-def tempered_marginal(
-    docs: DataFrame, column: str, tokens: str, exponent: float, named_values: int = 100
-) -> Marginal:
-    """Shares in proportion to each value's tokens raised to ``exponent``.
+    def share(self, label: Column, tokens: Column) -> Column:
+        """The share that is wanted for a label."""
+        names = F.lit(list(self.shares)).cast("array<string>")
+        shares = F.lit([float(each) for each in self.shares.values()]).cast("array<double>")
+        return F.coalesce(F.map_from_arrays(names, shares)[label], F.lit(float(self.rest)))
 
-    At 1 the mix stays as it is, and towards 0 it grows even. The largest ``named_values`` get a
-    share each. The others, and null, are one more value together, and are sampled alike.
+
+@dataclass(frozen=True)
+class Tempered:
+    """A share for every value of a column, null included: its tokens raised to ``exponent``.
+
+    At 1 the mix stays as it is, and towards 0 it grows even.
     """
-    sizes = docs.groupBy(F.col(column).cast("string").alias("value")).agg(
-        F.sum(_token_count(tokens)).alias("size")
-    )
-    largest = sizes.dropna().where("size > 0").orderBy(F.desc("size"), "value").limit(named_values)
-    overall = sizes.select(F.lit(None).alias("value"), F.sum("size").alias("size"))
-    named = dict(largest.unionByName(overall).collect())
-    rest = (named.pop(None) or 0) - sum(named.values())
-    shares = {value: size**exponent for value, size in sorted(named.items())}
-    return Marginal(shares, rest**exponent if rest else 0.0)
+
+    exponent: float
+
+    def label(self, value: Column) -> Column:
+        """The value itself, as none is pooled."""
+        return value
+
+    def share(self, label: Column, tokens: Column) -> Column:
+        """The share that is wanted for a label with so many tokens."""
+        return F.when(tokens > 0, F.pow(tokens, float(self.exponent))).otherwise(0.0)
 
 
 def mix_to_targets(
     docs: DataFrame,
-    targets: Mapping[str, Marginal],
+    targets: Mapping[str, Marginal | Tempered],
     keep_share: float,
     tokens: str = "n_tokens",
     identity: Sequence[str] = ("doc_id",),
     seed: int = 0,
-    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Add each document's sampling ``probability``, and whether it was ``sampled``.
 
     The sample is expected to hold ``keep_share`` of all tokens, divided in each column of
-    ``targets`` as its marginal says. No document is repeated. So a value with too few tokens is
-    kept whole and the others make up for it, and targets that exclude one another are met nearly,
-    with a warning.
+    ``targets`` as its target says. No document is repeated. So a value with too few tokens is kept
+    whole and the others make up for it. Of targets that exclude one another, the first is met and
+    the others nearly, with a warning. The first column may have any number of values; the others
+    together may make ``raking.MAX_GRID_CELLS`` combinations, and more are refused.
 
     The draw is a hash of the ``identity`` columns and the ``seed``, the same on every run; rows
     that agree in them, nulls included, share a draw. A null or negative token count is 0, and such
-    a document is sampled like the others of its cell.
-
-    ``docs`` are read twice, unless their ``totals`` of tokens by the target columns are given.
+    a document is sampled like the others of its cell. ``docs`` are read twice.
     """
-    shape = [len(marginal.shares) + 1 for marginal in targets.values()]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets make more than {MAX_CELLS} combinations")
-    if not 0 <= keep_share <= 1:
-        raise ValueError("keep_share must lie between 0 and 1")
+    if not targets or not 0 <= keep_share <= 1:
+        raise ValueError("A mix needs a target, and keep_share must lie between 0 and 1")
 
-    cell, chance = working_name(), working_name()
-    by_cell = (docs if totals is None else totals).groupBy(_cell_number(targets).alias(cell))
-    cells = by_cell.agg(F.sum(_token_count(tokens))).toArrow().sort_by(cell)
-    numbers, sizes = (column.to_numpy() for column in cells.columns)
-    wanted = [np.array([marginal.rest, *marginal.shares.values()]) for marginal in targets.values()]
-    probabilities = rake(sizes, np.unravel_index(numbers, shape), wanted, keep_share)
+    labels = F.array(*(target.label(F.col(by).cast("string")) for by, target in targets.items()))
+    token_count = F.greatest(F.col(tokens).cast("long"), F.lit(0))
+    counted = docs.select(labels.alias("labels"), token_count.alias("tokens"))
+    cells = stored(counted.groupBy("labels").agg(F.sum("tokens").alias("tokens")))
 
-    calibrated = docs.sparkSession.createDataFrame(pa.table({cell: numbers, chance: probabilities}))
+    cell, chance = working_name(), working_name()
+    raked = rake(cells, [target.share for target in targets.values()], keep_share)
+    calibrated = broadcast_if_small(stored(raked.toDF(cell, chance)))
+    probability = F.coalesce(F.col(chance), F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _DRAW_BITS) / 2**_DRAW_BITS
     return (
-        lookup(docs.withColumn(cell, _cell_number(targets)), F.broadcast(calibrated), cell)
-        .withColumns({"probability": F.col(chance), "sampled": draw < F.col(chance)})
+        lookup(docs.withColumn(cell, cell_key(labels)), calibrated, cell)
+        .withColumns({"probability": probability, "sampled": draw < probability})
         .drop(cell, chance)
     )
-
-
-def rake(
-    sizes: np.ndarray, values: Sequence[np.ndarray], shares: Sequence[np.ndarray], keep_share: float
-) -> np.ndarray:
-    """The probability of each cell, given its tokens and, per dimension, its index into ``shares``.
-
-    A cell's weight is a product of one factor per dimension, and its probability is that, up to 1.
-    """
-    budget = keep_share * sizes.sum()
-    is_wanted = np.all([share[value] > 0 for value, share in zip(values, shares)], axis=0)
-    goals = [
-        _attainable(share, np.bincount(value, sizes * is_wanted, len(share)), budget)
-        for value, share in zip(values, shares)
-    ]
-    weights = float(keep_share) * is_wanted
-    for _ in range(_MAX_SWEEPS):
-        worst_miss = 0.0
-        for value, goal in zip(values, goals):
-            expected = np.bincount(value, sizes * np.minimum(weights, 1), len(goal))
-            worst_miss = max(worst_miss, np.abs(expected - goal).max())
-            factors = np.divide(goal, expected, out=np.ones(len(goal)), where=expected > 0)
-            weights = np.minimum(weights * factors[value], _LARGEST_WEIGHT)
-        if worst_miss <= _TOLERANCE * budget:
-            break
-    else:
-        logger.warning(
-            "The targets conflict: one is missed by %.2g of the sample", worst_miss / budget
-        )
-    return np.minimum(weights, 1)
-
-
-def _attainable(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Divide the budget by the shares, giving no value more than it has and the others the rest."""
-    goals = np.zeros(len(shares))
-    wanted = np.flatnonzero(shares > 0)
-    scarcest_first = wanted[np.argsort(available[wanted] / shares[wanted])]
-    unserved_shares = np.cumsum(shares[scarcest_first][::-1])[::-1]
-    for value, unserved in zip(scarcest_first, unserved_shares):
-        goals[value] = min(available[value], budget * shares[value] / unserved)
-        budget -= goals[value]
-    return goals
-
-
-def _token_count(tokens: str) -> Column:
-    return F.greatest(F.col(tokens).cast("long"), F.lit(0))
-
-
-def _cell_number(targets: Mapping[str, Marginal]) -> Column:
-    """The row's place in the grid of all combinations, in which 0 stands for the unnamed values."""
-    number = F.lit(0).cast("long")
-    for column, marginal in targets.items():
-        named = F.lit(list(marginal.shares)).cast("array<string>")
-        place = F.coalesce(F.array_position(named, F.col(column).cast("string")), F.lit(0))
-        number = number * (len(marginal.shares) + 1) + place
-    return number

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, spans, top_k_search
-from strata.llm.frames import read_table, stored
+from strata.llm.frames import read_table
 from strata.llm.html_extraction import extract_main_text
 from strata.llm.jaccard_join import near_duplicate_groups
 from strata.llm.language_id import fit_language_filters, identify_language
 from strata.llm.line_dedup import remove_boilerplate_lines
-from strata.llm.mixing import mix_to_targets, tempered_marginal
+from strata.llm.mixing import Tempered, mix_to_targets
 from strata.llm.ngram_sets import Similarity
 from strata.llm.pii import find_pii
 from strata.llm.pii_candidates import STRICT_FORMATS
@@ -79,11 +79,8 @@ def _span_report(docs: DataFrame, base: str, kinds: Iterable[str]) -> DataFrame:
 
 def tempered_mix(docs: DataFrame) -> DataFrame:
     """Mark 60% of the tokens, with less weight on the largest sources, languages and topics."""
-    profiled = with_profile(docs)
-    totals = stored(profiled.groupBy(*MIX_COLUMNS).agg(F.sum("n_tokens").alias("n_tokens")))
-    targets = {by: tempered_marginal(totals, by, "n_tokens", MIX_EXPONENT) for by in MIX_COLUMNS}
-    identity = ("doc_id", "text")
-    return mix_to_targets(profiled, targets, MIX_KEEP_SHARE, identity=identity, totals=totals)
+    targets = dict.fromkeys(MIX_COLUMNS, Tempered(MIX_EXPONENT))
+    return mix_to_targets(with_profile(docs), targets, MIX_KEEP_SHARE, identity=("doc_id", "text"))
 
 
 def document_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -8,35 +8,64 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.mixing import Marginal, mix_to_targets, rake, tempered_marginal
+from strata.llm import raking
+from strata.llm.mixing import Marginal, Tempered, mix_to_targets
 from strata.llm.profiles import with_profile
 from strata.llm.queries import MIX_COLUMNS, document_mix
 from tests.llm.corpora import assert_same_rows, by_id, numbered, rows_of, words_of
 
-GRID = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
-EVEN = np.ones(2)
+EVEN = Marginal({"0": 1, "1": 1})
 
 
-def test_raking_meets_both_marginals_and_keeps_the_odds_ratio():
-    kept = rake(
-        np.array([400, 100, 100, 100]), GRID, [EVEN, EVEN], 120 / 700
-    ) * [400, 100, 100, 100]
+def _raked_square(spark, tokens, keep_share, source=EVEN, lang=EVEN) -> np.ndarray:
+    """The probabilities of two sources by two languages, given their tokens row by row."""
+    rows = [(n, n // 2, n % 2, count) for n, count in enumerate(tokens)]
+    docs = spark.createDataFrame(rows, "doc_id int, source int, lang int, n_tokens int")
+    mix = mix_to_targets(docs, {"source": source, "lang": lang}, keep_share)
+    return np.array(by_id(mix, "probability"))
+
+
+def _assert_tempered(mix, columns, exponent, keep_share):
+    """Every value gets its tempered share, unless it has fewer tokens than that."""
+    expected = mix.n_tokens * mix.probability
+    assert expected.sum() == pytest.approx(keep_share * mix.n_tokens.sum(), rel=1e-4)
+    for column in columns:
+        available = mix.n_tokens.groupby(mix[column], dropna=False).sum()
+        reached = expected.groupby(mix[column], dropna=False).sum()
+        wanted = available**exponent * (reached / available**exponent).max()
+        assert list(reached) == pytest.approx(list(np.minimum(wanted, available)), rel=1e-3)
+
+
+def test_raking_meets_both_marginals_and_keeps_the_odds_ratio(spark):
+    tokens = [400, 100, 100, 100]
+    kept = _raked_square(spark, tokens, 120 / 700) * tokens
     assert kept == pytest.approx([40, 20, 20, 40], rel=1e-4)
 
 
-def test_a_scarce_value_is_kept_whole_and_the_others_make_up_for_it():
-    probabilities = rake(np.array([450, 450, 50, 50]), GRID, [EVEN, EVEN], 0.5)
-    assert probabilities == pytest.approx([4 / 9, 4 / 9, 1, 1])
+def test_a_scarce_value_is_kept_whole_and_the_others_make_up_for_it(spark):
+    assert _raked_square(spark, [450, 450, 50, 50], 0.5) == pytest.approx([4 / 9, 4 / 9, 1, 1])
+    assert _raked_square(spark, [450, 50, 450, 50], 0.5) == pytest.approx([4 / 9, 1, 4 / 9, 1])
 
 
-def test_conflicting_targets_give_probabilities_and_a_warning(caplog):
-    probabilities = rake(
-        np.array([100, 0, 0, 100]), GRID, [np.array([9, 1]), np.array([1, 9])], 0.2
-    )
+def test_of_conflicting_targets_the_first_is_met_with_a_warning(spark, caplog):
+    source, lang = Marginal({"0": 9, "1": 1}), Marginal({"0": 1, "1": 9})
+    probabilities = _raked_square(spark, [100, 0, 0, 100], 0.2, source, lang)
     assert ((0 <= probabilities) & (probabilities <= 1)).all()
+    assert probabilities[[0, 3]] == pytest.approx([0.36, 0.04])
     assert "conflict" in caplog.text
 
 
+@pytest.mark.parametrize("keep_share", [0, 1])
+def test_keeping_nothing_or_everything(spark, keep_share):
+    assert list(_raked_square(spark, [400, 100, 10, 1], keep_share)) == [keep_share] * 4
+
+
+def test_too_large_a_grid_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(raking, "MAX_GRID_CELLS", 1)
+    with pytest.raises(ValueError, match="most values first"):
+        _raked_square(spark, [1, 1, 1, 1], 0.5)
+
+
 def test_the_sample_has_the_target_shares(spark):
     docs = spark.range(60_000).selectExpr(
         "id AS doc_id",
@@ -63,23 +92,37 @@ def test_the_sample_has_the_target_shares(spark):
     assert_same_rows(mix_to_targets(docs.repartition(3), targets, 0.25).where("sampled"), rows)
 
 
-def test_small_values_and_nulls_share_one_tempered_target(spark):
-    rows = [("a", 400), ("b", 100), ("c", 9), (None, 16), ("d", None), ("e", -5)]
-    docs = spark.createDataFrame(rows, "source string, n_tokens int")
-    marginal = tempered_marginal(docs, "source", "n_tokens", exponent=0.5, named_values=2)
-    assert marginal == Marginal({"a": 20, "b": 10}, rest=5)
+def test_small_values_and_null_each_have_a_tempered_target(spark):
+    sizes = [("a", 400), ("b", 100), ("c", 9), (None, 16), ("d", None), ("e", -5)]
+    rows = [(n, *size) for n, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, n_tokens int")
+    mix = mix_to_targets(docs, {"source": Tempered(0.5)}, keep_share=37 / 525)
+    assert by_id(mix, "probability") == pytest.approx([20 / 400, 10 / 100, 3 / 9, 4 / 16, 0, 0])
+
+
+def test_thousands_of_sources_and_a_hot_one_each_meet_their_target(spark):
+    docs = spark.range(90_000).selectExpr(
+        "id AS doc_id",
+        "IF(id % 3 = 0, -1, int(3000 * pow(id / 90000, 3))) AS source",
+        "IF(pmod(hash(id), 10) < 4, pmod(source, 4), pmod(hash(id, 1), 5)) AS lang",
+        "int(sqrt(pmod(hash(id, 2), 36))) AS topic",
+        "1 + pmod(hash(id, 3), 200) AS n_tokens",
+    )
+    mix = mix_to_targets(docs, dict.fromkeys(MIX_COLUMNS, Tempered(0.7)), keep_share=0.5)
+    _assert_tempered(mix.toPandas(), MIX_COLUMNS, 0.7, 0.5)
 
 
 def test_expected_tokens_of_the_sample_corpus_meet_all_targets(spark, sample_corpus):
-    mix = document_mix(spark, sample_corpus).toPandas()
-    expected = mix.n_tokens * mix.probability
-    assert expected.sum() == pytest.approx(0.6 * mix.n_tokens.sum(), rel=1e-4)
-    for column in MIX_COLUMNS:
-        available = mix.n_tokens.groupby(mix[column], dropna=False).sum()
-        reached = expected.groupby(mix[column], dropna=False).sum()
-        # Every value gets its tempered share, unless it has fewer tokens than that.
-        wanted = available**0.7 * (reached / available**0.7).max()
-        assert list(reached) == pytest.approx(list(np.minimum(wanted, available)), rel=1e-3)
+    _assert_tempered(document_mix(spark, sample_corpus).toPandas(), MIX_COLUMNS, 0.7, 0.6)
+
+
+def test_columns_named_like_working_ones_pass_through(spark):
+    names = ["labels", "tokens", "cell", "weight", "probability"]
+    docs = spark.range(4).selectExpr(
+        "id AS doc_id", "id % 2 AS value", "10 AS n_tokens", *(f"'own' AS {each}" for each in names)
+    )
+    mix = mix_to_targets(docs, {"value": Marginal({}, rest=1)}, keep_share=0.5)
+    assert_same_rows(mix.select(names), [("own", "own", "own", "own", 0.5)] * 4)
 
 
 def test_every_document_gets_a_probability(spark, corpus):
