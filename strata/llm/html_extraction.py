@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import record
 from strata.llm.frames import text_or_empty, with_fields
-from strata.llm.html_lines import page_lines
+from strata.llm.html_lines import Line, page_lines
 
 WINDOW = 3
 SURGE_SHARE = 0.4
@@ -47,15 +47,29 @@ def extract_main_text(
 
 
 def main_text(html: str, window: int = WINDOW, surge_share: float = SURGE_SHARE) -> str:
-    """The article of one page."""
-    texts, lengths = [], []
-    for line in page_lines(html):
-        blank_lines = window * line.is_set_apart
-        texts += [""] * blank_lines + [line.text]
-        unlinked_chars = max(len(line.text) - line.linked_chars, 1)
-        lengths += [0] * blank_lines + [unlinked_chars * _LANDMARK_WEIGHT**line.landmarks]
+    """The article of one page.
+
+    An advert or a section break makes the curve dive, and a short paragraph after it need not make
+    it surge again. So whatever continues the longest line is kept as well.
+    """
+    lines, positions, lengths = page_lines(html), [], []
+    if not lines:
+        return ""
+    for line in lines:
+        lengths += [0] * window * line.is_set_apart + [_weighted_length(line)]
+        positions.append(len(lengths) - 1)
     stretches = surges_and_dives(lengths, window, surge_share)
-    return " ".join(text for surge, dive in stretches for text in texts[surge:dive] if text)
+    between = {position for surge, dive in stretches for position in range(surge, dive)}
+    main_flow = max(lines, key=_weighted_length).flow
+    return " ".join(
+        line.text
+        for line, position in zip(lines, positions)
+        if position in between or (main_flow is not None and line.flow == main_flow)
+    )
+
+
+def _weighted_length(line: Line) -> int:
+    return max(len(line.text) - line.linked_chars, 1) * _LANDMARK_WEIGHT**line.landmarks
 
 
 def surges_and_dives(

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
+from itertools import chain
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
@@ -28,6 +30,8 @@ _BLOCKS = _BOXES | set(
     "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 li "
     "menu ol p pre summary table th tr ul".split()
 )
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+_STORY_TAGS = {"article", "h1", "h2", "main"}
 # Open elements that the start of another one ends.
 _ENDED_BY = {
     "a": {"a"},
@@ -39,13 +43,29 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 # Elements, and words in a class, id or role, by which a page marks what is not its article.
-_FURNITURE_TAGS = set("aside button dialog footer label menu nav select svg template".split())
-_FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer foot footer masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+_FURNITURE_TAGS = set(
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
+_COMMENT_WORDS = set("comment commentlist comments disqus replies reply respond responses".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
+    "ad ads adsbygoogle advert advertisement advertising adverts alertdialog aside banner "
+    "breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog "
+    "disclaimer foot footer gdpr masthead menu menubar modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar trending widget".split()
+)
+# Captions with which a box of furniture begins.
+_FURNITURE_CAPTION = re.compile(
+    r"(?:(?:[0-9]+ |reader |user )?(?:comments?|replies|responses)(?: \([0-9]+\))?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|most (?:popular|read)"
+    r"|you m(?:ay|ight) also like|advertisement|sponsored(?: content| links)?):?",
+    re.IGNORECASE,
+)
+# A word of a name may end in a number. Letters between digits are only part of a generated name.
+_NAME_WORD = re.compile(r"(?<![a-z0-9])[a-z]++(?=[0-9]*+(?![a-z]))")
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HOME_LINK = re.compile(r"(?:https?://[^/]++)?/(?:index\.\w+)?")
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?")
 _MENU_LINKS = 3
@@ -56,12 +76,14 @@ class Line:
     """A block of text.
 
     ``landmarks`` counts which of these enclose it: a main element, an article, a headline's box.
+    Lines of one ``flow`` continue one another, whatever stands between them.
     """
 
     text: str
     links: int
     linked_chars: int
     landmarks: int
+    flow: tuple | None
     is_set_apart: bool = False
 
 
@@ -75,10 +97,18 @@ class _Element:
     article: _Element | None = None
     in_main: bool = False
     in_headed_box: bool = False
+    is_marked: bool = False
     is_furniture: bool = False
+    is_comments: bool = False
     holds_headline: bool = False
+    holds_story: bool = False
+    first_line: int = 0
     chars: int = 0
 
+    @property
+    def is_page(self) -> bool:
+        return self.tag in ("#root", "html", "body")
+
 
 def page_lines(html: str) -> list[Line]:
     """The lines of a page in order, without menus and what the page itself marks as furniture."""
@@ -124,6 +154,7 @@ class _Page:
         while self._current.tag in _ENDED_BY.get(tag, ()):
             self.close(self._current.tag)
         self._current = _child(self._current, tag, rest)
+        self._current.first_line = len(self._blocks)
         self._elements.append(self._current)
         self._open_tags[tag] += 1
 
@@ -164,45 +195,88 @@ class _Page:
         self._pieces = []
 
     def _settle_marks(self) -> None:
-        """Pass marks down to children. What wraps most of the page is no furniture after all."""
+        """Decide what is furniture. What wraps most of the page and its headline is not.
+
+        If that leaves nothing, a lesser heading or an article element will do for a headline.
+        """
         for element in reversed(self._elements):
-            element.box.in_headed_box |= element.tag == "h1"
+            element.box.in_headed_box |= element.tag == "h1" and element.holds_headline
             element.parent.chars += element.chars
             element.parent.holds_headline |= element.holds_headline
+            element.parent.holds_story |= element.holds_story
+        self._mark_captioned_boxes()
+        self._pass_marks_down(lambda element: element.holds_headline)
+        if not self._shows_content():
+            self._pass_marks_down(lambda element: element.holds_story and not element.is_comments)
+
+    def _mark_captioned_boxes(self) -> None:
+        """Mark the boxes that are, or are headed by, a caption like "3 comments"."""
+        for number, (block, pieces) in enumerate(self._blocks):
+            box = block.box
+            is_caption = block.tag in _SUBHEADINGS or block.chars == box.chars
+            is_content = box.is_page or box.holds_headline or box is box.article
+            if box.first_line == number and is_caption and not is_content:
+                caption = "".join(text for text, _, _ in pieces).strip()
+                box.is_marked |= _FURNITURE_CAPTION.fullmatch(caption) is not None
+
+    def _pass_marks_down(self, is_essential: Callable[[_Element], bool]) -> None:
         for element in self._elements:
-            page_chars = self._elements[0].parent.chars
-            is_wrapper = element.holds_headline and 2 * element.chars > page_chars
-            if is_wrapper and element.tag not in _FURNITURE_TAGS | {"header"}:
-                element.is_furniture = False
-            element.is_furniture |= element.parent.is_furniture
+            is_most = 2 * element.chars > self._elements[0].parent.chars
+            may_wrap = element.tag not in _FURNITURE_TAGS and element.tag != "header"
+            is_wrapper = may_wrap and is_most and is_essential(element)
+            is_marked = element.is_marked and not is_wrapper
+            element.is_furniture = is_marked or element.parent.is_furniture
             element.in_headed_box |= element.parent.in_headed_box
 
+    def _shows_content(self) -> bool:
+        """Whether a heading, an article, however empty, or unlinked text is outside furniture."""
+        stories = (element for element in self._elements if element.tag in _STORY_TAGS)
+        with_text = (
+            element
+            for _, pieces in self._blocks
+            for text, element, is_link in pieces
+            if not is_link and any(map(str.isalpha, text))
+        )
+        return not all(element.is_furniture for element in chain(stories, with_text))
+
 
 def _child(parent: _Element, tag: str, rest: str) -> _Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
     labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = tuple(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", labels).lower().split()) if rest else ()
     telling = " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))
-    words = set(re.findall("[a-z]+", telling)) if telling else set()
+    words = set(_NAME_WORD.findall(telling)) if telling else set()
 
     element = _Element(tag, tuple(attributes.get("class", labels).split()), parent)
     element.block = element if tag in _BLOCKS else parent.block
     element.box = element if tag in _BOXES else parent.box
     element.in_main = parent.in_main or tag == "main" or attributes.get("role") == "main"
     element.holds_headline = tag in ("h1", "main")
-    is_page = tag in ("html", "body")
-    is_article = tag == "article" or (not is_page and any(map(_ARTICLE_NAME.fullmatch, names)))
+    element.holds_story = tag in _STORY_TAGS
+    element.article = parent.article
+    if element.is_page:
+        return element
+
+    is_article = tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names))
     element.article = parent.article or (element if is_article else None)
-    element.is_furniture = not is_page and (
+    in_content = element.article is not None or element.in_main
+    # Within the content, a header holds its headline, and another article is a reader's comment.
+    is_banner = (tag == "header" or "header" in words) and not in_content
+    is_nested = tag == "article" and parent.article is not None and parent.article.tag == "article"
+    element.is_marked = (
         tag in _FURNITURE_TAGS
         or tag == "form"
         or (element.block.tag != "pre" and not words.isdisjoint(_FURNITURE_WORDS))
-        # Within an article, a header holds its headline, and another article is a reader's comment.
-        or (element.article is None and (tag == "header" or "header" in words))
-        or (tag == "article" and parent.article is not None and parent.article.tag == "article")
+        or is_banner
+        or is_nested
         or "hidden" in attributes
-        or "display:none" in attributes.get("style", "").replace(" ", "")
+        or _HIDDEN_STYLE.search(attributes.get("style", "")) is not None
     )
+    element.is_comments = not words.isdisjoint(_COMMENT_WORDS)
+    # Outside the content, a first-rank heading that leads to the home page is the site's name.
+    may_be_logo = tag == "a" and element.block.tag == "h1" and not in_content
+    if may_be_logo and _HOME_LINK.fullmatch(attributes.get("href", "")):
+        element.block.holds_headline, element.block.is_marked = False, True
     return element
 
 
@@ -211,7 +285,7 @@ def _line(block: _Element, pieces: list[tuple[str, _Element, bool]]) -> Line:
     linked = [len(text.strip()) for text, is_link in shown if is_link and not text.isspace()]
     text = " ".join("".join(text for text, _ in shown).split())
     landmarks = block.in_main + block.in_headed_box + (block.article is not None)
-    return Line(text, len(linked), sum(linked), landmarks)
+    return Line(text, len(linked), sum(linked), landmarks, _flow(block))
 
 
 def _is_mostly_links(line: Line) -> bool:
@@ -220,7 +294,7 @@ def _is_mostly_links(line: Line) -> bool:
 
 
 def _list_of(block: _Element) -> int:
-    return id(block.parent if block.tag in ("li", "td") else block)
+    return id(block.parent if block.tag in ("div", "li", "td") else block)
 
 
 def _place(block: _Element) -> tuple:
@@ -228,5 +302,20 @@ def _place(block: _Element) -> tuple:
     if block.article is not None:
         return (id(block.article),)
     if block.tag in _BOXES:
-        return id(block.parent.box), *block.names
+        return id(block.parent.box), block.in_headed_box, *block.names
     return (id(block.box),)
+
+
+def _flow(block: _Element) -> tuple | None:
+    """Equal for the lines of one place, or of look-alike sections under one headline.
+
+    What stands directly in the page, and not in a box of its own, belongs to no flow.
+    """
+    box = block.parent.box if block.tag in _BOXES else block.box
+    if box.is_page:
+        return None
+    around = box.parent.box
+    is_section = block.tag not in _BOXES and (box.tag == "section" or bool(box.names))
+    if is_section and (around.in_main or around.in_headed_box) and not around.is_page:
+        return id(around), box.tag, box.names
+    return _place(block)

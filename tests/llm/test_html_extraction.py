@@ -17,6 +17,8 @@ PARAGRAPHS = [prose(1, 60), "Short.", prose(2, 90), prose(3, 40), "The end."]
 ARTICLE = " ".join(["Headline", *PARAGRAPHS])
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 6)}</a></li>' for n in range(8))
+ASIDES = "".join(f"<p>{prose(20 + n, 70)}</p>" for n in range(4))
+TEASERS = LINKS.replace("li>", "div>")
 
 LAYOUTS = {
     "semantic": f"""<html><head><title>Site</title><style>p {{}}</style></head><body>
@@ -45,6 +47,31 @@ LAYOUTS = {
         {BODY.replace("</p>", '</p><div class="ad"><p>Buy</div><script>a = "</p><p>x"</script>')}
         <ul>{LINKS}</ul><p hidden>Hidden</p><!-- <p>Draft</p> --></article>""",
     "unclosed": f"<ARTICLE><H1>Headline</H1>{BODY.replace('</p>', '').replace('<p>', '<P><b>')}",
+    "a form around a page without a first-rank heading": f"""<form><ul>{LINKS}</ul>
+        <div><h2>Headline</h2>{BODY}</div><div id="footer">{prose(9)}</div></form>""",
+    "a wrapper named after its sidebar": f"""<div class="page sidebar-right">
+        <article><h2>Headline</h2>{BODY}</article><div class="sidebar">{ASIDES}</div></div>""",
+    "a section per paragraph": f"""<div><h1>Headline</h1>
+        {"".join(f"<section><p>{each}</p></section>" for each in PARAGRAPHS)}</div>
+        <section><p>{prose(9, 20)}</p></section>""",
+    "a box per paragraph": f"""<div><h1>Headline</h1>
+        {"".join(f"<div class='k1'><p>{each}</p></div>" for each in PARAGRAPHS)}
+        <div class="k2"><p>{prose(9, 12)}</p></div></div>""",
+    "unmarked adverts": f"""<div><h1>Headline</h1>
+        {BODY.replace("</p>", '</p><div class="k9">Buy our made-up soap</div>')}</div>""",
+    "a header in the main element": f"""<header>{prose(9)}</header>
+        <main><header><h1>Headline</h1></header>{BODY}</main>""",
+    "unnamed cells": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>Headline</h1>
+        {"<br><br>".join(PARAGRAPHS)}<td>{prose(12, 20)}</table>""",
+    "the site's name as first-rank heading": f"""<div class="k1"><h1><a href="/">Site</a></h1>
+        <p>{prose(9, 20)}</p></div><div class="k2"><h2>Headline</h2>{BODY}</div>""",
+    "captioned furniture": f"""<article><div><h5>Advertisement</h5><p>{prose(9)}</p></div>
+        <h1>Headline</h1>{BODY}<section><h3>4 Comments</h3>{ASIDES}</section></article>""",
+    "links in boxes": f"<article><h1>Headline</h1>{BODY}<div>{TEASERS}</div></article>",
+    "dialogs and hidden boxes": f"""<div role="dialog">{ASIDES}</div><div><p>Headline</p>{BODY}
+        <p style="DISPLAY : none">{prose(9)}</p></div><div id="disqus_thread">{ASIDES}</div>""",
+    "generated class names": f"""<h1>Headline</h1><div class="c4ad7e">{BODY}</div>
+        <div class="ad2">{ASIDES}</div>""",
 }
 
 
@@ -72,6 +99,11 @@ def test_text_is_kept_from_each_surge_to_its_dive():
         ("<p>open</p><script>never closed", "open"),
         (f"<div class='ad'>{prose(1)}</div><article>Tiny</article><p>Ten letters</p>", "Tiny"),
         ("<nav>Home</nav><article></article><footer>Legal</footer>", ""),
+        ("<article></article><div class='sidebar'><h2>More</h2><p>Other things</p></div>", ""),
+        ("<nav>Home</nav><div id='comments'><h2>Said</h2><p>A reader's words</p></div>", ""),
+        ("<article><h2>Comments</h2><p>Use a hash.</p></article>", "Comments Use a hash."),
+        ("<div><p class='ad'>Advertisement</p><p>The story.</p></div>", "The story."),
+        ("<h1>Title</h1><div><div>Advertisement</div></div><p>The story.</p>", "Title The story."),
         ("<div class='a'>equal</div><div class='b'>peaks</div>", "equal peaks"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
