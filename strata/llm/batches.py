@@ -20,6 +20,11 @@ def in_chunks(values: pa.Array, size: int) -> Iterator[pa.Array]:
         yield values.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Hand Arrow's freed buffers back. A worker outlives its task and would keep them."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each item begins if they are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import in_chunks
+from strata.llm.batches import in_chunks, release_memory
 from strata.llm.bpe_codec import Codec
 from strata.llm.bpe_words import word_pattern
 from strata.llm.frames import text_or_empty, with_fields
 
-_CHUNK_SIZE = 2**23
+_CHUNK_SIZE = 2**22
 
 
 def load_ranks(path: str | Path) -> dict[bytes, int]:
@@ -91,5 +91,7 @@ def _with_converted(
             for batch in batches:
                 for chunk in in_chunks(batch, _CHUNK_SIZE):
                     yield pa.StructArray.from_arrays(convert(codec, chunk), list(fields))
+                release_memory()
+        release_memory()
 
     return with_fields(docs, converted(values))

@@ -18,7 +18,7 @@ def prepare_session(spark: SparkSession) -> None:
     """Apply the library's settings, and keep batches of long texts small unless told otherwise."""
     configure(spark)
     if not spark.conf.get(_ARROW_BATCH_BYTES, None):
-        spark.conf.set(_ARROW_BATCH_BYTES, 8 * MEBIBYTE)
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * MEBIBYTE)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

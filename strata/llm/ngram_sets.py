@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import offsets_of, split_words, tally
+from strata.llm.batches import offsets_of, release_memory, split_words, tally
 
 SIGNATURE_WORDS = 4
 
@@ -74,6 +74,7 @@ def rare_first_sets(docs: DataFrame, text: str, similarity: Similarity, blocks:
 
     def count_block(texts: pa.Table) -> pa.Table:
         _, sets = _distinct_sets(texts, similarity.words)
+        release_memory()
         keys, counts = tally(_counting_keys(np.concatenate(sets), blocks))
         buckets, sizes = tally(keys >> 32)
         block = np.full(len(buckets), texts["block"][0].as_py())
@@ -81,6 +82,7 @@ def rare_first_sets(docs: DataFrame, text: str, similarity: Similarity, blocks:
 
     def order_block(texts: pa.Table, replies: pa.Table) -> pa.Table:
         classes, sets = _distinct_sets(texts, similarity.words)
+        release_memory()
         keys, frequencies, _ = _unpacked(replies.sort_by("bucket"))
         threshold = Fraction(*similarity.ratio)
         described = [_describe(each, keys, frequencies, blocks, threshold) for each in sets]
@@ -110,6 +112,7 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         new = {each: row for row, each in enumerate(batch["class"].tolist()) if each not in seen}
         seen.update(new)
         yield batch.take(pa.array(new.values(), pa.int32()))
+    release_memory()
 
 
 def _distinct_sets(texts: pa.Table, n: int) -> tuple[pa.Array, list[np.ndarray]]:

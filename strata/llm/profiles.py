@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import in_chunks, split_words
+from strata.llm.batches import in_chunks, release_memory, split_words
 from strata.llm.frames import with_fields
 
 _LEAST_KEYWORD_LETTERS = 7
@@ -29,6 +29,7 @@ def with_profile(docs: DataFrame, topics: int = 8, text: str = "text") -> DataFr
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(_profile, in_chunks(batch, _CHUNK_BYTES))
+        release_memory()
 
     topic = F.when(F.isnotnull("keyword"), F.pmod(F.xxhash64("keyword"), topics).cast("int"))
     return with_fields(docs, profile(F.col(text))).withColumn("topic", topic)
