@@ -21,8 +21,10 @@ def in_chunks(values: pa.Array, size: int) -> Iterator[pa.Array]:
 
 
 def release_memory() -> None:
-    """Hand Arrow's freed buffers back. A worker outlives its task and would keep them."""
+    """Hand freed buffers back. A worker outlives its task and would keep them."""
     pa.default_memory_pool().release_unused()
+    # This pool is the C heap, from which numpy and Python take their larger buffers too.
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

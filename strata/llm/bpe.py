@@ -20,7 +20,7 @@ from strata.llm.bpe_codec import Codec
 from strata.llm.bpe_words import word_pattern
 from strata.llm.frames import text_or_empty, with_fields
 
-_CHUNK_SIZE = 2**22
+_CHUNK_SIZE = 2**20
 
 
 def load_ranks(path: str | Path) -> dict[bytes, int]:

@@ -65,7 +65,10 @@ GROUP BY text
 
 # A word takes one step per merge, so a longer one is merged in segments, which are then joined.
 _SEGMENT_BYTES = 256
-_ROWS_PER_QUERY = 2**17
+_ROWS_PER_QUERY = 2**16
+_BYTES_PER_SPLIT = 2**15
+# Frequent words come early, so a task remembers the first words that it merges, up to this size.
+_REMEMBERED_BYTES = 2**23
 # The bytes with which white space can begin in UTF-8.
 _SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -79,12 +82,12 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: re.Pattern[str]) -> None:
         self._bytes_of = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(ranks.keys(), pa.binary())
-        self._ids = pa.array(ranks.values(), pa.int32())
+        tokens, ids = pa.array(ranks.keys(), pa.binary()), pa.array(ranks.values(), pa.int32())
+        self._known = pa.table({"word": tokens, "ids": _lists(ids, np.ones(len(ids), int))})
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pattern = pattern
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        entries = pa.table({"id": self._ids, "hex": [token.hex() for token in ranks]})
+        entries = pa.table({"id": ids, "hex": [token.hex() for token in ranks]})
         self._database.register("entries", entries)
         self._database.execute("CREATE TABLE vocabulary AS SELECT * FROM entries")
         self._database.execute(MERGE_TABLE_SQL)
@@ -96,10 +99,9 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Whatever the texts have in common is split and merged only once."""
         fragments, per_text = _fragments(texts)
-        split = [self._pattern.findall(each) for each in fragments.dictionary.tolist()]
-        words = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
+        words, per_fragment = self._split(fragments.dictionary)
         of_words = self._encode_words(words.dictionary).take(words.indices)
-        of_fragments = _concatenated(of_words, [len(each) for each in split])
+        of_fragments = _concatenated(of_words, per_fragment)
         return _concatenated(of_fragments.take(fragments.indices), per_text)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -116,20 +118,38 @@ class Codec:
         is_empty = pc.equal(ids.value_lengths(), 0)
         return pc.if_else(is_empty, b"", by_text.combine_chunks().cast(pa.binary()))
 
+    def _split(self, fragments: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all fragments, and how many each has. Few are Python strings at a time."""
+        word_lists = pa.list_(pa.binary())
+        parts = [
+            pa.array(map(self._pattern.findall, chunk.tolist()), word_lists, size=len(chunk))
+            for chunk in in_chunks(fragments, _BYTES_PER_SPLIT)
+        ]
+        split = pa.chunked_array(parts, word_lists).combine_chunks()
+        return split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """A word that is a token is that token, and the others are merged from their bytes."""
-        entry = pc.index_in(words, self._tokens)
-        is_token = entry.is_valid().to_numpy(zero_copy_only=False)
-        is_long = (pc.binary_length(words).to_numpy() > _SEGMENT_BYTES) & ~is_token
-        is_short = ~is_token & ~is_long
+        """The ids of distinct words. Only those that are no token and not remembered are merged."""
+        found_at = pc.index_in(self._known["word"], words)
+        known_places = found_at.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[known_places] = False
+        is_long = is_new & (pc.binary_length(words).to_numpy() > _SEGMENT_BYTES)
+        is_short = is_new & ~is_long
         parts = [
-            _lists(self._ids.take(entry.drop_null()), np.ones(is_token.sum(), int)),
-            *map(self._merge, in_chunks(words.filter(is_short), _ROWS_PER_QUERY)),
+            *self._known["ids"].filter(found_at.is_valid()).chunks,
+            *map(self._merge_and_remember, in_chunks(words.filter(is_short), _ROWS_PER_QUERY)),
             self._merge_long(words.filter(is_long).tolist()),
         ]
-        places = np.concatenate([np.flatnonzero(kind) for kind in (is_token, is_short, is_long)])
+        places = np.concatenate([known_places, np.flatnonzero(is_short), np.flatnonzero(is_long)])
         return pa.concat_arrays(parts).take(np.argsort(places))
 
+    def _merge_and_remember(self, words: pa.Array) -> pa.ListArray:
+        ids = self._merge(words)
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
+        return ids
+
     def _merge(self, words: pa.Array) -> pa.ListArray:
         data, offsets = _end_to_end(words)
         tokens = self._byte_ids[data]

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from strata.llm import bpe
+from strata.llm import bpe, bpe_codec
 from strata.llm.bpe_codec import Codec
 from strata.llm.bpe_words import SPLIT_PATTERN, word_pattern
 from strata.llm.queries import document_tokens, production_ranks
@@ -93,6 +93,17 @@ def test_a_vocabulary_whose_ranks_are_in_no_order(seed):
     _assert_encoded_as_by_tiktoken({token: rank for rank, token in enumerate(tokens)}, texts)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 2**23])
+def test_later_batches_with_and_without_room_to_remember(ranks, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(bpe_codec, "_REMEMBERED_BYTES", remembered_bytes)
+    rng, encoding = random.Random(0), _tiktoken(ranks)
+    words = ["".join(rng.choices("aeknrtü", k=rng.randint(1, 12))) for _ in range(400)]
+    with closing(Codec(ranks, word_pattern())) as codec:
+        for size in (100, 0, 300, 300):
+            texts = [" ".join(rng.choices([*words, "z" * 300], k=size)) for _ in range(3)]
+            assert codec.encode(pa.array(texts)).tolist() == encoding.encode_ordinary_batch(texts)
+
+
 def test_only_empty_texts(ranks):
     _assert_encoded_as_by_tiktoken(ranks, ["", ""])
 
