@@ -160,6 +160,12 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return release_gold(spark, Lakehouse.open(spark, args.lake).path, args.as_of)
 
 
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point report readers back at the release before the current one."""
+    release = Releases(Lakehouse.open(spark, args.lake)).roll_back()
+    logger.info("The current release is %s", release.path)
+
+
 def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store and count the rows in which a lakehouse's gold differs from an earlier one's."""
     return compare_gold_loads(spark, args.earlier, args.lake, args.changes)
@@ -268,6 +274,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "rebuild": (_rebuild, "lake table --as-of"),
     "increment": (_increment, "raw lake --delivery --totals"),
     "release": (_release, "lake --as-of"),
+    "rollback": (_rollback, "lake"),
     "changes": (_changes, "earlier lake changes"),
     "stream": (
         _stream,

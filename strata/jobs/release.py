@@ -49,7 +49,33 @@ class Releases:
     def publish(self, candidate: Lakehouse) -> None:
         """Make a candidate the current release."""
         name = candidate.path.rpartition("/")[2]
-        self._pointer.overwrite(self._spark.sql("SELECT :name AS name", {"name": name}))
+        self._point_at(name, [each for each in self._history() if each != name])
+
+    def roll_back(self) -> Lakehouse:
+        """Withdraw the current release and return the one before it, which readers now get.
+
+        No rows are copied, and all tables change at once. Each call goes back one more release. If
+        there is none, or one of its tables is gone, this fails and the current release stays.
+        """
+        earlier = self._history()[:-1]
+        if not earlier:
+            raise FileNotFoundError(f"There is no earlier release in {self._path}")
+        previous = self._named(earlier[-1])
+        if missing := [name for name in GOLD_TABLES if not previous.table(name).exists()]:
+            raise FileNotFoundError(f"{previous.path} lacks {', '.join(missing)}")
+        self._point_at(earlier[-1], earlier[:-1])
+        return previous
+
+    def _history(self) -> list[str]:
+        """The names of the releases that were not withdrawn, ending with the current one."""
+        if not self._pointer.exists():
+            return []
+        earlier = self._pointer.version().marks.get("earlier", "")
+        return [*earlier.split(), self._pointer.read().first().name]
+
+    def _point_at(self, name: str, earlier: list[str]) -> None:
+        row = self._spark.sql("SELECT :name AS name", {"name": name})
+        self._pointer.overwrite(row, earlier=" ".join(earlier))
 
     def _named(self, name: str) -> Lakehouse:
         return Lakehouse(self._spark, f"{self._path}/{name}")

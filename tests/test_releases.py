@@ -1,5 +1,9 @@
 """Checked releases of gold, and the changes between two loads."""
 
+import pytest
+from pyspark.sql.types import StructType
+
+from strata.cli import main
 from strata.jobs.changes import changes_table, compare_gold_loads
 from strata.jobs.release import Releases, release_gold
 from strata.operators.differences import changed_rows
@@ -37,6 +41,38 @@ def test_broken_rows_are_held_and_a_failed_gate_keeps_the_release(
     assert releases.current().path == released.path
 
 
+def with_empty_tables(lake, names=GOLD_TABLES):
+    for name in names:
+        lake.table(name).create(StructType.fromDDL("id int"))
+    return lake
+
+
+def test_rollbacks_walk_back_and_skip_withdrawn_releases(lake):
+    releases = Releases(with_empty_tables(lake))
+    first, second, bad, last = (with_empty_tables(releases.new_candidate()) for _ in range(4))
+    for candidate in (first, second, bad, bad):
+        releases.publish(candidate)
+    assert releases.roll_back().path == releases.current().path == second.path
+
+    releases.publish(last)
+    for expected in (second, first):
+        assert main(["rollback", lake.path]) == 0
+        assert releases.current().path == expected.path
+    with pytest.raises(FileNotFoundError, match="no earlier release"):
+        releases.roll_back()
+    assert releases.current().path == first.path
+
+
+def test_no_rollback_to_a_release_that_lacks_a_table(lake):
+    releases, (lost, *others) = Releases(lake), GOLD_TABLES
+    releases.publish(with_empty_tables(releases.new_candidate(), others))
+    current = with_empty_tables(releases.new_candidate())
+    releases.publish(current)
+    with pytest.raises(FileNotFoundError, match=f"lacks {lost}"):
+        releases.roll_back()
+    assert releases.current().path == current.path
+
+
 def test_changed_rows_match_null_keys_and_forgive_rounding(spark):
     ddl = "id int, name string, amount double"
     old = [(None, "a", 1.0), (1, "b", 1e12), (2, "c", None), (3, "d", 0.0), (4, "gone", 1.0)]
