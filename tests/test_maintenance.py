@@ -11,7 +11,7 @@ from strata.jobs.maintenance import (
     event_control_totals,
     recluster_fact_orders,
 )
-from strata.operators.layout import MEBIBYTE, Layout, file_count, scanned_bytes
+from strata.operators.layout import MEBIBYTE, Layout, file_count, scanned_bytes, z_ordered
 from strata.plans.catalog import open_tables
 from tests.compare import assert_matches_sql, assert_same, mean_spread, rows_of
 
@@ -137,3 +137,26 @@ def test_a_table_of_any_size_is_clustered_as_it_is_loaded(spark, lake, sample_ex
     assert_matches_sql(lake.read(name), name, sample_export)
     for column in load.CLUSTER_COLUMNS[name]:
         assert mean_spread(lake.read(name), F.input_file_name(), column) < 0.6
+
+
+def test_clustering_samples_only_the_columns_that_place_a_row(spark, lake):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(month):
+        computed.add(1)
+        return month
+
+    table = lake.table("gold_scattered")
+    table.overwrite(scattered(spark, 900, files=2))
+    rows = table.read().withColumn("month", counted("month"))
+    table.overwrite(z_ordered(rows, ["day", "customer"], min_files=18))
+    assert computed.value == 900
+    sizes = table.read().withColumn("file", F.input_file_name()).groupBy("file").count()
+    assert rows_of(sizes, "count") == [(50,)] * 18
+
+
+def test_a_fact_of_one_stored_table_is_clustered_without_a_cache(lake, odd_lake, monkeypatch):
+    monkeypatch.setattr("strata.operators.layout.cached", lambda _: pytest.fail("Rows were cached"))
+    load.Load(lake, odd_lake).replace(["gold_fact_shipments"], clustered=True)
+    assert_same(lake.read("gold_fact_shipments"), odd_lake.read("gold_fact_shipments"))
