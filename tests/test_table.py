@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.table import partition_of, stamped
+from strata.sources.table import Table, partition_of, stamped
 from tests.compare import assert_same, rows_of
 from tests.exports import frame
 
@@ -135,3 +135,18 @@ def test_a_handle_sees_what_other_jobs_have_published(spark, lake, table):
     for _ in range(2):
         Lakehouse(spark, lake.path).table("gold_numbers").append(spark.range(1))
     assert table.read().count() == 3
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_files_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, lake, partition_by):
+    session = spark.newSession()
+    table = Table(session, lake.table("raw_numbers").path)
+    rows = session.range(4).selectExpr("id", "id % 2 AS part")
+
+    def written_codecs():
+        table.overwrite(rows, partition_by)
+        return {file.split(".")[-2] for file in table.read().inputFiles()}
+
+    assert written_codecs() == {"zstd"}
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert written_codecs() == {"snappy"}
