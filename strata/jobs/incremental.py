@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_date, parse_timestamp
-from strata.jobs.load import delivery_marks, layout_of
+from strata.jobs.load import INPUT_BYTES_PER_FILE, delivery_marks, layout_of
 from strata.operators.joins import broadcast_if_small, flag_known, having_key
-from strata.operators.layout import ROWS_PER_FILE, balanced
+from strata.operators.layout import ROWS_PER_FILE, balanced, file_count, scanned_bytes
 from strata.operators.merge import append_newer, fold_into, is_newer, upsert
 from strata.operators.unions import union_all
 from strata.plans import silver, telemetry
@@ -83,7 +83,9 @@ def run_increment(
         map_concurrently(spark, lambda name: loads[name](), pending)
 
     def append_to_bronze(name: str) -> None:
-        lake.table(name).append(balanced(stamped(arrivals[name])), **delivery_marks(delivery))
+        # As in a full load, the files are sized from the input, which takes no shuffle.
+        files = file_count(scanned_bytes(arrivals[name]), INPUT_BYTES_PER_FILE)
+        lake.table(name).append(stamped(arrivals[name].coalesce(files)), **delivery_marks(delivery))
 
     def changed_orders() -> DataFrame:
         # With all versions of its orders, a late old version displaces no correction.
@@ -116,29 +118,39 @@ def audited_increment(
     """Do ``run_increment``, and return per table and day the rows before and after, and a total."""
     lake = Lakehouse.open(spark, lake_dir)
     _start_transaction_log(lake)
-    before = _control_totals(lake).selectExpr("tbl", "day", "rows AS rows_before")
+    before = {name: set(lake.table(name).version().folders) for name, _, _ in _CONTROLS.values()}
     run_increment(spark, batch_dir, lake_dir, delivery)
-    return (
-        union_all([before, _control_totals(lake)])
-        .groupBy("tbl", "day")
-        .agg(
-            F.expr("nvl(sum(rows_before), 0) AS rows_before"),
-            F.sum("rows").alias("rows_after"),
-            F.sum("total").alias("total"),
-        )
-        .where("rows_after > 0")
-    )
+    return _control_totals(lake, before).where("rows_after > 0")
 
 
-def _control_totals(lake: Lakehouse) -> DataFrame:
+def _control_totals(lake: Lakehouse, folders_before: Mapping[str, set[str]]) -> DataFrame:
+    """Folders never change, so one that a table has both before and after is read only once."""
+
     def amounts(label: str) -> DataFrame:
         name, time, amount = _CONTROLS[label]
-        columns = f"'{label}' AS tbl", f"date({time}) AS day", f"double({amount}) AS amount"
-        return lake.read(name).selectExpr(*columns)
+        table = lake.table(name)
+        before, after = folders_before[name], set(table.version().folders)
+
+        def part(folders: set[str], was_there: bool, is_there: bool) -> DataFrame:
+            return table.read(sorted(folders)).selectExpr(
+                f"'{label}' AS tbl",
+                f"date({time}) AS day",
+                f"{was_there} AS was_there",
+                f"{is_there} AS is_there",
+                f"double({amount if is_there else 'NULL'}) AS amount",
+            )
+
+        changes = (before - after, True, False), (after - before, False, True)
+        changed = (part(folders, *presence) for folders, *presence in changes if folders)
+        return union_all([part(before & after, True, True), *changed])
 
     present = [label for label, (name, _, _) in _CONTROLS.items() if lake.table(name).exists()]
     by_day = union_all(map_concurrently(lake.spark, amounts, present)).groupBy("tbl", "day")
-    return by_day.agg(F.count("*").alias("rows"), F.sum("amount").alias("total"))
+    return by_day.agg(
+        F.count_if("was_there").alias("rows_before"),
+        F.count_if("is_there").alias("rows_after"),
+        F.sum("amount").alias("total"),
+    )
 
 
 def _awaits(lake: Lakehouse, name: str, delivery: str) -> bool:

@@ -202,3 +202,26 @@ def test_interrupted_and_replayed_increments_end_like_a_full_load(
     logged = lake.read(incremental.TRANSACTION_LOG, "txn_id")
     skipped = lake.read(incremental.SKIPPED_TRANSACTIONS, "txn_id")
     assert_same(logged.union(skipped), lake.read("raw_inventory_transactions", "txn_id"))
+
+
+def test_arrivals_are_not_shuffled_and_history_is_counted_in_one_scan(
+    spark, tmp_path, lake, monkeypatch, capsys
+):
+    name, append = "raw_inventory_transactions", Table.append
+    first = raw(spark, name, "txn_id", (1,), (2,))
+    Load(lake, tables_of(spark, raw_inventory_transactions=first)).replace([name])
+
+    def explained_append(table, rows, **marks):
+        rows.explain()
+        append(table, rows, **marks)
+
+    monkeypatch.setattr(Table, "append", explained_append)
+    batch = land_csv(tmp_path / "batch", raw_customers=records("customer_id", ("new",)))
+    totals = incremental.audited_increment(spark, batch, lake.path)
+    appending = capsys.readouterr().out
+    assert "FileScan csv" in appending and "Exchange" not in appending
+
+    totals.explain()
+    assert capsys.readouterr().out.count("FileScan") == 3
+    counts = rows_of(totals, "tbl", "rows_before", "rows_after")
+    assert counts == [("movement_log", 2, 2), ("raw_customers", 0, 1), (name, 2, 2)]
