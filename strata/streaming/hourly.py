@@ -91,37 +91,44 @@ def start_hourly_rollup(
     )
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
+        # The notes are counted as they pass, so only the counts and the hours need to be kept.
+        tallied = _tallied(rows, _watermark(dropped, batch, lateness))
+        with cached(tallied.coalesce(lake.spark.sparkContext.defaultParallelism)) as kept:
             # Spark saves a batch's state only as its output is read, so this runs for a repeat too.
-            newest, hours = rows.selectExpr("unix_millis(max(clock))", "count(window_end)").first()
+            newest, hours = kept.selectExpr("unix_millis(max(clock))", "count(completed)").first()
             if batch.is_pending(table) and hours:
-                append_batch(table, rows.where("clock IS NULL").select(windows.columns), batch)
+                append_batch(table, kept.where("clock IS NULL").select("completed.*"), batch)
             if batch.is_pending(dropped) and newest is not None:
-                _count_dropped(dropped, rows.where("clock IS NOT NULL"), newest, lateness, batch)
+                counts = kept.where("clock IS NOT NULL").drop("completed", "clock")
+                before = dropped.version().marks.get("newest", 0)
+                marks = {"newest": max(newest, before), "newest_before": before}
+                append_batch(dropped, counts, batch, **marks)
 
-    return start(union_all([windows, notes]), lake, HOURLY_TABLE, append, interval)
+    completed = windows.select(F.struct("*").alias("completed"))
+    return start(union_all([completed, notes]), lake, HOURLY_TABLE, append, interval)
 
 
-def _count_dropped(
-    table: Table, notes: DataFrame, newest: int, lateness: str, batch: Batch
-) -> None:
-    """Append the counts of a batch's events, whose ``newest`` time is given in milliseconds.
+def _watermark(dropped: Table, batch: Batch, lateness: str) -> str:
+    """SQL for the time up to which a batch finds the hours closed.
 
     Spark closes hours one batch after the events that move its watermark, and drops what comes for
     them from the batch after that. The table's marks follow the newest time in the same way.
     """
-    marks = table.version().marks
+    marks = dropped.version().marks
     follows_directly = marks.get("batch") == batch.number - 1
     closing_time = marks.get("newest_before" if follows_directly else "newest", 0)
-    watermark = f"timestamp_millis({closing_time}) - INTERVAL {lateness}"
-    is_dropped = f"date_trunc('hour', clock) + INTERVAL 1 HOUR <= {watermark}"
-    counts = notes.groupBy("delivered_at", "warehouse_id").agg(
+    return f"timestamp_millis({closing_time}) - INTERVAL {lateness}"
+
+
+def _tallied(rows: DataFrame, watermark: str) -> DataFrame:
+    """Reduce a batch's notes to counts and their newest ``clock``. Each hour stays as it is."""
+    is_dropped = f"clock < date_trunc('hour', {watermark})"
+    return rows.groupBy("completed", "delivered_at", "warehouse_id").agg(
         F.count("*").alias("total_events"),
         count_where(is_dropped).alias("dropped_events"),
         count_where(f"is_alert AND {is_dropped}").alias("dropped_alerts"),
+        F.max("clock").alias("clock"),
     )
-    before = marks.get("newest", 0)
-    append_batch(table, counts, batch, newest=max(newest, before), newest_before=before)
 
 
 def dropped_events(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streams: any split of the input, and a crash at any point, must give the same tables."""
 
 import os
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -272,3 +273,19 @@ def test_a_batch_rewrites_one_bucket_of_devices_and_lists_no_versions(lake, deli
     assert len(before - set(table.version().folders)) == 1 < len(before)
     assert rows_of(table.read(), "total_events") == [(1,)] * 39 + [(2,)]
     assert not any("_versions" in pattern for pattern in listed)
+
+
+def test_the_rollup_keeps_hours_and_counts_but_no_single_events(spark, lake, deliver, monkeypatch):
+    sizes, cached = [], hourly.cached
+
+    @contextmanager
+    def measured(rows):
+        with cached(rows):
+            yield rows
+            sizes.append(rows.count())
+
+    monkeypatch.setattr(hourly, "cached", measured)
+    deliver(hourly.start_hourly_rollup, events_at(*["20 08:10"] * 500, "20 10:00"))
+    assert hours_in(lake) == [(8, 500)]
+    assert rows_of(hourly.dropped_events(spark, lake.path), "total_events") == [(501,)]
+    assert sizes == [1, 1]
